@@ -1,0 +1,72 @@
+"""Stored tables that take small updates by key without being rewritten each time.
+
+An update is appended as a folder of its own and combined with the base when the table is read. Once
+the updates are many or large, the combination becomes the new base.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from varve.operators.joins import lacking_keys, union_all
+from varve.sources.tables import MAX_SMALL_FOLDERS, ROWS, Table
+
+# The size of the updates, relative to the base, at which the base is rewritten.
+REWRITE_SHARE = 0.25
+
+
+class KeyedTable(Table, ABC):
+    """A table whose appended rows update those of the same `keys`."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None
+    ):
+        super().__init__(spark, path, schema)
+        self.keys = keys
+
+    def read(self, *sections: str) -> DataFrame:
+        return self._combined(self.folders(*sections))
+
+    def _consolidated(self, folders: list[str]) -> list[str]:
+        base, *updates = folders
+        if updates and self._size(updates) > REWRITE_SHARE * self._size([base]):
+            return self.write(self._combined(folders))
+        if len(updates) >= MAX_SMALL_FOLDERS:
+            return [base, *self.write(self._combined(updates))]
+        return folders
+
+    def _combined(self, folders: Sequence[str]) -> DataFrame:
+        if len(folders) <= 1:
+            return self.read_folders(folders)
+        return self._combine([self.read_folders([folder]) for folder in folders])
+
+    @abstractmethod
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        """The content that a base and its updates, oldest first, amount to."""
+
+
+class UpsertTable(KeyedTable):
+    """An update replaces all stored rows of the keys that it holds. Keys are never null."""
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        base, *updates = layers
+        numbered = union_all(update.withColumn("_layer", F.lit(number)) for number, update in enumerate(updates))
+        recency = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+        newest = numbered.withColumn("_recency", recency).where(F.col("_recency") == 1).select(base.columns)
+        return lacking_keys(base, numbered, self.keys).unionByName(newest)
+
+
+class CountTable(KeyedTable):
+    """An update adds its other columns to the stored counts of its keys. Null is a key like any other."""
+
+    def append(self, rows: DataFrame, **progress: Any) -> None:
+        super().append(self._combine([rows]), **progress)
+
+    def _combine(self, layers: list[DataFrame]) -> DataFrame:
+        counts = layers[0].drop(*self.keys).columns
+        totals = union_all(layers).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
+        return totals.where(" OR ".join(f"{name} <> 0" for name in counts)).select(layers[0].columns)
