@@ -1,0 +1,63 @@
+"""Gradient boosting on log loss that grows several trees per pass over the data.
+
+Spark needs one job per tree level, so 400 trees of depth 6 that are boosted one by one take 2,400 jobs
+in a row, whatever the size of the data. At a small learning rate the gradient hardly moves from one tree
+to the next. So the trees of a step are grown together, each on its own resample, and the gradient is
+renewed between steps. Every tree still enters the sum with the learning rate as its weight.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from varve.bots.features import LABEL, SEED
+
+# The bound on a single row's Newton step, from LogitBoost (Friedman, Hastie and Tibshirani, 2000).
+MAX_RESPONSE = 4.0
+MIN_CURVATURE = 1e-6
+STEPS_PER_CHECKPOINT = 4
+
+
+def boost(vectors: DataFrame, steps: Sequence[int], depth: int, learning_rate: float) -> list[RandomForestRegressionModel]:
+    """Grow as many trees in each step as `steps` says, starting from even odds. One forest per step."""
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
+    gradient = F.col(LABEL) - probability
+    curvature = F.greatest(probability * (1 - probability), F.abs(gradient) / MAX_RESPONSE, F.lit(MIN_CURVATURE))
+    # A leaf's weighted mean response is then its summed gradient over its summed curvature: a Newton step.
+    newton = {"response": gradient / curvature, "curvature": curvature}
+
+    state = vectors.withColumn("log_odds", F.lit(0.0))
+    forests = []
+    for number, trees in enumerate(steps):
+        if number and number % STEPS_PER_CHECKPOINT == 0:
+            state = state.checkpoint()
+        forest = RandomForestRegressor(
+            labelCol="response",
+            weightCol="curvature",
+            predictionCol=f"step_{number}",
+            numTrees=trees,
+            maxDepth=depth,
+            featureSubsetStrategy="all",
+            bootstrap=trees > 1,
+            seed=SEED + (number << 20),
+        ).fit(state.withColumns(newton))
+        forests.append(forest)
+        moved = F.col("log_odds") + F.expr(_contribution(forest, learning_rate))
+        state = forest.transform(state).select(*vectors.columns, moved.alias("log_odds"))
+    return forests
+
+
+def boosted_model(forests: Sequence[RandomForestRegressionModel], learning_rate: float) -> PipelineModel:
+    """The stages that add up the forests into log odds (`rawPrediction`) and a `probability`."""
+    total = " + ".join(_contribution(forest, learning_rate) for forest in forests)
+    statement = f"SELECT *, {total} AS rawPrediction, 1 / (1 + exp(-({total}))) AS probability FROM __THIS__"
+    return PipelineModel([*forests, SQLTransformer(statement=statement)])
+
+
+def _contribution(forest: RandomForestRegressionModel, learning_rate: float) -> str:
+    """A forest predicts the mean of its trees, where boosting wants their sum."""
+    return f"{learning_rate * forest.getNumTrees!r}D * {forest.getPredictionCol()}"
