@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.bots.features import ACCOUNT, FEATURES, LABEL, labelled_rows
-from varve.bots.models import BoostedTrees, Family, Logistic, RandomForest, SupportVectors
+from varve.bots.models import BoostedTrees, Family, Logistic, RandomForest, SupportVectors, fit_logistic
 from varve.bots.oversampling import oversample
 from varve.bots.preparation import Preparation
 from varve.bots.run_log import LAYER, best_saved_model
 from varve.bots.splitting import SPLIT
 from varve.bots.training import score_accounts, split_accounts, train_models
-from varve.bots.tuning import Vectors, best_trial, cross_validate, leak_free_folds
+from varve.bots.tuning import best_trial, cross_validate, leak_free_folds
+from varve.bots.vectors import Vectors
 from varve.domain.current import newest_rows
 from varve.plans.gold import ACCOUNT_MASTER
 from varve.session import literal_rows, materialize
@@ -130,6 +131,6 @@ def bot_logistic_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = Vectors.of(Preparation.learn(accounts).standardize(accounts))
     weights = []
     if len(vectors.labels) == 2:
-        model = Logistic().fit(vectors.rows, vectors.labels.total(), {"C": 1}, tolerance=1e-12)
+        model = fit_logistic(vectors, c=1, tolerance=1e-12)
         weights = [*zip(FEATURES, model.coefficients.toArray().tolist()), ("intercept", model.intercept)]
     return literal_rows(spark, weights, "term string, weight double")

@@ -1,0 +1,95 @@
+"""Ensembles of hundreds of trees, put together from small Spark ML forests.
+
+Spark grows all trees of a forest in the same passes over the data, with one job per tree level. Boosting
+400 trees of depth 6 one by one would take 2,400 jobs in a row, whatever the size of the data. And one
+forest of 400 deep trees sends every task the statistics of some 100,000 nodes. Forests of a few dozen
+trees avoid both.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from varve.bots.features import LABEL, SEED
+from varve.session import run_concurrently
+
+MAX_FOREST_TREES = 50
+STEPS_PER_CHECKPOINT = 5
+MIN_BOOSTED_LEAF_ROWS = 10
+# The bound on a single row's Newton step, from LogitBoost (Friedman, Hastie and Tibshirani, 2000).
+MAX_RESPONSE = 4.0
+MIN_CURVATURE = 1e-6
+
+type Forest = RandomForestRegressionModel
+
+
+def forest_sizes(totals: Sequence[int], largest: int) -> list[int]:
+    """Sizes of at most `largest` whose running sum passes through each of `totals`."""
+    edges = sorted({*totals, *range(0, max(totals), largest)})
+    return [high - low for low, high in pairwise(edges)]
+
+
+def bag(vectors: DataFrame, sizes: Sequence[int], depth: int) -> list[Forest]:
+    """Independent random forests, grown side by side. Each leaf holds the share of bots among its rows.
+
+    On a label of 0 or 1, splitting by variance is splitting by Gini impurity.
+    """
+
+    def grow(number: int) -> Forest:
+        return _learner(number, sizes[number], depth).setParams(featureSubsetStrategy="sqrt").fit(vectors)
+
+    return run_concurrently(vectors.sparkSession, grow, range(len(sizes)))
+
+
+def boost(vectors: DataFrame, sizes: Sequence[int], depth: int, learning_rate: float) -> list[Forest]:
+    """Gradient boosting on log loss from even odds, with one forest per step.
+
+    At a small learning rate the gradient hardly moves from one tree to the next. So the trees of a step
+    are fitted to the same gradient, each on its own resample, and the gradient is renewed between steps.
+    Every tree enters the log odds with the learning rate as its weight.
+    """
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
+    gradient = F.col(LABEL) - probability
+    curvature = F.greatest(probability * (1 - probability), F.abs(gradient) / MAX_RESPONSE, F.lit(MIN_CURVATURE))
+    # A leaf's weighted mean response is then its summed gradient over its summed curvature: a Newton step.
+    newton = ("features", (gradient / curvature).alias(LABEL), curvature.alias("weight"))
+
+    state = vectors.withColumn("log_odds", F.lit(0.0))
+    forests = []
+    for number, size in enumerate(sizes):
+        if number and number % STEPS_PER_CHECKPOINT == 0:
+            state = state.checkpoint()
+        learner = _learner(number, size, depth).setParams(
+            weightCol="weight",
+            featureSubsetStrategy="all",
+            minInstancesPerNode=MIN_BOOSTED_LEAF_ROWS,
+            bootstrap=size > 1,
+        )
+        forests.append(learner.fit(state.select(*newton)))
+        moved = F.col("log_odds") + F.col("prediction") * (learning_rate * size)
+        state = forests[-1].transform(state).select(LABEL, "features", moved.alias("log_odds"))
+    return forests
+
+
+def weighted_sum(spark: SparkSession, forests: Sequence[Forest], trees: int, weight: float) -> GBTRegressionModel:
+    """One model whose `rawPrediction` is `weight` times the sum over the first `trees` trees of the forests."""
+    # The constructor that takes trees and their weights is public in Scala, but has no Python wrapper.
+    jvm, regression = spark._jvm, spark._jvm.org.apache.spark.ml.regression
+    chosen = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, trees)
+    weights = spark.sparkContext._gateway.new_array(jvm.double, trees)
+    jvm.java.util.Arrays.fill(weights, float(weight))
+    filled = 0
+    for forest in forests:
+        taken = min(forest.getNumTrees, trees - filled)
+        jvm.System.arraycopy(forest._java_obj.trees(), 0, chosen, filled, taken)
+        filled += taken
+    model = GBTRegressionModel(regression.GBTRegressionModel(f"{forests[0].uid}_{trees}", chosen, weights))
+    return model.setPredictionCol("rawPrediction")
+
+
+def _learner(number: int, size: int, depth: int) -> RandomForestRegressor:
+    # Spark adds the partition number to the seed, so the seeds of different forests lie far apart.
+    return RandomForestRegressor(numTrees=size, maxDepth=depth, seed=SEED + (number << 24))
