@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 ACCOUNT = "account_id"
 LABEL = "label"
+# In a balanced training set, 0 marks an account's own row and higher numbers the synthetic rows based on it.
+COPY = "copy_no"
+ROW_IDENTITY = (ACCOUNT, COPY)
 FEATURES = (
     "is_group",
     "profile_completeness_score",

@@ -1,0 +1,252 @@
+"""Growing thousands of decision trees in the same passes over the rows.
+
+A pass deepens every unfinished tree by one level. Each task sums its block of rows into histograms per
+node, feature and bin; a shuffle adds up the blocks' histograms and picks the splits. Only the splits
+come back, so a whole grid search takes as many Spark jobs as its longest single fit.
+"""
+
+import math
+import sys
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from varve.bots.features import FEATURES, LABEL, ROW_IDENTITY
+from varve.operators.joins import union_all
+from varve.session import checkpointed
+
+BINS = 32
+MIN_LEAF_WEIGHT = 1.0
+# A task must have enough rows to outweigh the histograms that it sends, and few enough to hold them.
+MIN_BLOCK_ROWS = 25_000
+MAX_BLOCK_ROWS = 1_000_000
+# The most histograms that meet in one group, and the most pairs of tree and row that a task handles at once.
+FAN_IN = 16
+PAIRS_AT_ONCE = 200_000
+
+# How often a row is drawn into a tree's bootstrap sample, by one byte of its hash: Poisson with mean 1.
+_DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(8)]), (np.arange(256) + 0.5) / 256)
+_SPLIT = np.dtype([("feature", "u1"), ("cut", "u1"), ("value", "f4", 2), ("open", "?", 2)])
+_HISTOGRAM = "ensemble int, sapling int, block int, sums binary"
+
+# The functions below travel to the executors whole, so the package need not be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def binned(edges: Sequence[Sequence[float]], columns: Sequence[pa.Array]) -> np.ndarray:
+    """The bin of every value, with one line per row."""
+    bins = (np.searchsorted(bounds, column.to_numpy()).astype(np.uint8) for bounds, column in zip(edges, columns))
+    return np.column_stack(list(bins))
+
+
+class Trees(NamedTuple):
+    """Complete binary trees of one depth, one per line. Node n has the children 2n + 1 and 2n + 2.
+
+    A row goes right if its bin of the node's `feature` exceeds the node's `cut`. Each leaf has a `value`.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    value: np.ndarray
+
+    @classmethod
+    def blank(cls, count: int, depth: int) -> Self:
+        inner = np.zeros((count, 2**depth - 1), np.uint8)
+        return cls(inner, inner, np.zeros((count, 2**depth), np.float32))
+
+    @classmethod
+    def joined(cls, parts: Sequence[Self]) -> Self:
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    @property
+    def depth(self) -> int:
+        return self.value.shape[1].bit_length() - 1
+
+    def first(self, count: int, weight: float = 1.0) -> Self:
+        return Trees(self.feature[:count], self.cut[:count], self.value[:count] * weight)
+
+    def leaves(self, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """For pairs of tree and row, the leaf that the row reaches, numbered across all trees."""
+        inner = self.feature.shape[1]
+        root, line, node = tree * inner, row * bins.shape[1], np.zeros_like(row)
+        for _ in range(self.depth):
+            at = root + node
+            node = 2 * node + 1 + (bins.take(line + self.feature.take(at)) > self.cut.take(at))
+        return tree * (inner + 1) + node - inner
+
+    def total(self, bins: np.ndarray) -> np.ndarray:
+        """For each row the sum of its leaves' values."""
+        tree = np.arange(len(self.value))[:, None]
+        leaves = (self.leaves(bins, tree, rows[None]) for rows in _slices(len(bins), len(tree)))
+        return np.concatenate([self.value.take(reached).sum(axis=0, dtype=float) for reached in leaves])
+
+
+class Saplings(NamedTuple):
+    """Unfinished trees that grow in step. `open` tells which of their leaves may still be split."""
+
+    trees: Trees
+    open: np.ndarray
+    seed: tuple[int, ...]
+
+    @classmethod
+    def planted(cls, count: int, *seed: int) -> Self:
+        return cls(Trees.blank(count, 0), np.ones(count, bool), seed)
+
+    def candidates(self, count: int) -> np.ndarray:
+        """For each open leaf the features that it may be split on."""
+        draws = np.random.default_rng([*self.seed, self.trees.depth]).random((self.open.sum(), len(FEATURES)))
+        return np.sort(draws.argsort(axis=1)[:, :count], axis=1)
+
+    def histogram(self, bins: np.ndarray, hashes: np.ndarray, amounts: np.ndarray, features: int) -> np.ndarray:
+        """The rows' two `amounts`, summed over each tree's bootstrap sample per candidate, bin and open leaf."""
+        candidates = self.candidates(features).T.copy()
+        slots, leaves = np.cumsum(self.open) - 1, candidates.shape[1]
+        mixers = np.random.SeedSequence(self.seed).generate_state(len(self.trees.value), np.uint64) | 1
+        sums = np.zeros((2, features, BINS * leaves))
+        for rows in _slices(len(bins), len(mixers)):
+            draws = _DRAWS.take(np.outer(mixers, hashes[rows]).view(np.int64) >> 56)
+            tree, position = np.nonzero(draws)
+            leaf = self.trees.leaves(bins, tree, rows.take(position))
+            live = self.open.take(leaf)
+            slot, row = slots.take(leaf[live]), rows.take(position[live])
+            drawn, line = amounts.take(row, axis=1) * draws[tree[live], position[live]], row * bins.shape[1]
+            for number, feature in enumerate(candidates):
+                cell = bins.take(line + feature.take(slot)) * np.int64(leaves) + slot
+                for amount in range(2):
+                    sums[amount, number] += np.bincount(cell, drawn[amount], BINS * leaves)
+        return sums
+
+    def best_splits(self, sums: np.ndarray, features: int, penalty: float) -> np.ndarray:
+        """For each open leaf the split that lowers the loss most. Without one, all its rows go left."""
+        candidates = self.candidates(features)
+        leaf = np.arange(len(candidates))
+        left = sums.reshape(2, features, BINS, len(leaf)).cumsum(axis=2)
+        target, weight = np.stack([left, left[:, :, -1:] - left], axis=1).reshape(2, 2, features * BINS, len(leaf))
+        value = target / np.maximum(weight + penalty, MIN_LEAF_WEIGHT)
+        merit = (target * value).sum(axis=0)
+        gain = np.where(weight.min(axis=0) >= MIN_LEAF_WEIGHT, merit - merit[-1], 0)
+        best = np.where(gain.max(axis=0) > 1e-9, gain.argmax(axis=0), BINS - 1)
+        target, weight, value = (sides[:, best, leaf].T for sides in (target, weight, value))
+        splits = np.empty(len(leaf), _SPLIT)
+        splits["feature"], splits["cut"], splits["value"] = candidates[leaf, best // BINS], best % BINS, value
+        splits["open"] = (weight >= 2 * MIN_LEAF_WEIGHT) & (target != 0) & (target != weight)
+        return splits
+
+    def deepened(self, splits: np.ndarray) -> Self:
+        """The trees with one more level. A leaf that is not open hands its value down."""
+        level = np.zeros(len(self.open), _SPLIT)
+        level["cut"], level["value"] = BINS - 1, self.trees.value.reshape(-1, 1)
+        level[self.open] = splits
+        feature, cut, value = (level[name].reshape(len(self.trees.value), -1) for name in Trees._fields)
+        trees = Trees(np.hstack([self.trees.feature, feature]), np.hstack([self.trees.cut, cut]), value)
+        return Saplings(trees, level["open"].ravel(), self.seed)
+
+
+@dataclass
+class Ensemble:
+    """Trees that are grown on one training set, looking at `features` random features for each split.
+
+    Without `log_odds`, a leaf holds its share of bots, and splits lower the Gini impurity. With them, the
+    trees correct those odds: a leaf holds a Newton step on the log loss, damped by an L2 `penalty`.
+    """
+
+    training_set: int
+    features: int
+    growing: list[Saplings] = field(default_factory=list)
+    log_odds: Trees | None = None
+    penalty: float = 0.0
+
+    def amounts(self, bins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each row's target and weight; a leaf's value is the ratio of their sums."""
+        if self.log_odds is None:
+            return np.stack([labels, np.ones(len(labels))])
+        probability = 1 / (1 + np.exp(-self.log_odds.total(bins)))
+        return np.stack([labels - probability, probability * (1 - probability)])
+
+
+class Nursery:
+    """Training sets of filled features, cut into blocks for repeated passes.
+
+    Where there are fewer blocks than cores, each block is copied into up to `max_lanes` lanes, which share
+    out the ensembles of its set.
+    """
+
+    def __init__(self, training_sets: Sequence[DataFrame], max_lanes: int):
+        rows = union_all(
+            train.select(F.lit(number).alias("set"), F.xxhash64(*ROW_IDENTITY).alias("hash"), LABEL, *FEATURES)
+            for number, train in enumerate(training_sets)
+        )
+        shares = ", ".join(str(step / BINS) for step in range(1, BINS))
+        edges = ", ".join(f"array_distinct(percentile_approx({name}, array({shares})))" for name in FEATURES)
+        found = rows.groupBy("set").agg(F.count("*").alias("size"), F.expr(f"array({edges}) AS edges")).collect()
+        by_set = {row.set: row.edges for row in found}
+        self.edges = [by_set.get(number, [[]] * len(FEATURES)) for number in range(len(training_sets))]
+
+        largest = max((row.size for row in found), default=0)
+        cores = max(rows.sparkSession.sparkContext.defaultParallelism // len(training_sets), 1)
+        self.blocks = max(min(cores, largest // MIN_BLOCK_ROWS), math.ceil(largest / MAX_BLOCK_ROWS), 1)
+        self.lanes = max(min(cores // self.blocks, max_lanes), 1)
+        placed = rows.selectExpr(
+            "*", f"int(pmod(xxhash64(hash), {self.blocks})) AS block", f"explode(sequence(0, {self.lanes - 1})) AS lane"
+        )
+        task = F.expr(f"(set * {self.blocks} + block) * {self.lanes} + lane")
+        self.rows = checkpointed(placed.repartitionById(len(training_sets) * self.blocks * self.lanes, task))
+
+    def deepen(self, ensembles: Sequence[Ensemble]) -> None:
+        """Add a level to all growing trees of the ensembles, in one pass over the rows."""
+        edges, lanes = self.edges, self.lanes
+
+        def count_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if not (batches := list(batches)):
+                return
+            rows = pa.Table.from_batches(batches).sort_by("hash")
+            own_set, block, lane = (rows[name][0].as_py() for name in ("set", "block", "lane"))
+            bins = binned(edges[own_set], rows.select(FEATURES).columns)
+            hashes, labels = rows["hash"].to_numpy().view(np.uint64), rows[LABEL].to_numpy()
+            own = [pair for pair in enumerate(ensembles) if pair[1].training_set == own_set]
+            for number, ensemble in own[lane::lanes]:
+                amounts = ensemble.amounts(bins, labels)
+                for position, saplings in enumerate(ensemble.growing):
+                    sums = saplings.histogram(bins, hashes, amounts, ensemble.features)
+                    yield _histogram_row((number, position, block), sums)
+
+        def choose(key: tuple[pa.Scalar, ...], histograms: pa.Table) -> pa.Table:
+            number, position = (part.as_py() for part in key)
+            ensemble = ensembles[number]
+            splits = ensemble.growing[position].best_splits(_added(histograms), ensemble.features, ensemble.penalty)
+            return pa.table({"ensemble": [number], "sapling": [position], "splits": [splits.tobytes()]})
+
+        histograms, blocks = self.rows.mapInArrow(count_block, _HISTOGRAM), self.blocks
+        while blocks > FAN_IN:
+            blocks = math.ceil(blocks / FAN_IN)
+            fewer = histograms.withColumn("block", F.col("block") % blocks)
+            histograms = fewer.groupBy("ensemble", "sapling", "block").applyInArrow(_add_up, _HISTOGRAM)
+        chosen = histograms.groupBy("ensemble", "sapling").applyInArrow(
+            choose, "ensemble bigint, sapling bigint, splits binary"
+        )
+        for number, position, splits in chosen.collect():
+            growing = ensembles[number].growing
+            growing[position] = growing[position].deepened(np.frombuffer(splits, _SPLIT))
+
+
+def _slices(rows: int, trees: int) -> list[np.ndarray]:
+    return np.array_split(np.arange(rows), rows * trees // PAIRS_AT_ONCE + 1)
+
+
+def _histogram_row(key: Sequence[int], sums: np.ndarray) -> pa.RecordBatch:
+    columns = [*(pa.array([part], pa.int32()) for part in key), pa.array([sums.tobytes()])]
+    return pa.record_batch(columns, ["ensemble", "sapling", "block", "sums"])
+
+
+def _added(histograms: pa.Table) -> np.ndarray:
+    return sum(np.frombuffer(sums.as_py()) for sums in histograms.sort_by("block")["sums"])
+
+
+def _add_up(key: tuple[pa.Scalar, ...], histograms: pa.Table) -> pa.Table:
+    return pa.table(_histogram_row([part.as_py() for part in key], _added(histograms)))

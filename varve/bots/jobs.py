@@ -11,7 +11,7 @@ from varve.bots.run_log import LAYER, best_saved_model
 from varve.bots.splitting import SPLIT
 from varve.bots.training import score_accounts, split_accounts, train_models
 from varve.bots.tuning import best_trial, cross_validate, leak_free_folds
-from varve.bots.vectors import Vectors
+from varve.bots.vectors import Vectors, vectorizer
 from varve.domain.current import newest_rows
 from varve.plans.gold import ACCOUNT_MASTER
 from varve.session import literal_rows, materialize
@@ -115,11 +115,10 @@ def bot_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     folds = leak_free_folds(train)
     trials = cross_validate(Logistic(), folds)
     best = best_trial(trials)
-    sizes = [fold.held_out.count() for fold in folds]
     rows = [
-        (float(trial.point["C"]), fold, size, area, trial.mean_roc_auc, trial is best)
+        (float(trial.point["C"]), number, fold.held_out_rows, area, trial.mean_roc_auc, trial is best)
         for trial in trials
-        for fold, (size, area) in enumerate(zip(sizes, trial.roc_aucs), 1)
+        for number, (fold, area) in enumerate(zip(folds, trial.roc_aucs), 1)
     ]
     schema = "c double, fold int, validation_rows bigint, roc_auc double, mean_roc_auc double, is_best boolean"
     return literal_rows(spark, rows, schema)
@@ -128,7 +127,7 @@ def bot_cross_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 def bot_logistic_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weights of the logistic model at C = 1, fitted to convergence on all labelled accounts."""
     accounts = materialize(bot_features(spark, source_dir))
-    vectors = Vectors.of(Preparation.learn(accounts).standardize(accounts))
+    vectors = Vectors.of(Preparation.learn(accounts).standardize(accounts), vectorizer())
     weights = []
     if len(vectors.labels) == 2:
         model = fit_logistic(vectors, c=1, tolerance=1e-12)

@@ -1,95 +1,111 @@
-"""Ensembles of hundreds of trees, put together from small Spark ML forests.
-
-Spark grows all trees of a forest in the same passes over the data, with one job per tree level. Boosting
-400 trees of depth 6 one by one would take 2,400 jobs in a row, whatever the size of the data. And one
-forest of 400 deep trees sends every task the statistics of some 100,000 nodes. Forests of a few dozen
-trees avoid both.
-"""
-
-from collections.abc import Sequence
-from itertools import pairwise
-
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+"""Random forests and gradient-boosted trees, and the Spark ML stage that scores with them."""
+
+import math
+from collections.abc import Collection
+from itertools import product
+from typing import Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.bots.features import LABEL, SEED
-from varve.session import run_concurrently
-
-MAX_FOREST_TREES = 50
-STEPS_PER_CHECKPOINT = 5
-MIN_BOOSTED_LEAF_ROWS = 10
-# The bound on a single row's Newton step, from LogitBoost (Friedman, Hastie and Tibshirani, 2000).
-MAX_RESPONSE = 4.0
-MIN_CURVATURE = 1e-6
-
-type Forest = RandomForestRegressionModel
-
-
-def forest_sizes(totals: Sequence[int], largest: int) -> list[int]:
-    """Sizes of at most `largest` whose running sum passes through each of `totals`."""
-    edges = sorted({*totals, *range(0, max(totals), largest)})
-    return [high - low for low, high in pairwise(edges)]
-
-
-def bag(vectors: DataFrame, sizes: Sequence[int], depth: int) -> list[Forest]:
-    """Independent random forests, grown side by side. Each leaf holds the share of bots among its rows.
-
-    On a label of 0 or 1, splitting by variance is splitting by Gini impurity.
-    """
-
-    def grow(number: int) -> Forest:
-        return _learner(number, sizes[number], depth).setParams(featureSubsetStrategy="sqrt").fit(vectors)
-
-    return run_concurrently(vectors.sparkSession, grow, range(len(sizes)))
+from varve.bots.features import FEATURES, SEED
+from varve.bots.growth import Ensemble, Nursery, Saplings, Trees, binned
+
+TREES_PER_HISTOGRAM = 25
+LEAF_PENALTY = 1.0
+
+_STORED_TREES = pa.schema(
+    {"tree": pa.int32(), "feature": pa.list_(pa.int8()), "cut": pa.list_(pa.int8()), "value": pa.list_(pa.float32())}
+)
+
+
+def bag(nursery: Nursery, count: int, depths: Collection[int]) -> dict[tuple[int, int], Trees]:
+    """At least `count` forest trees by training set and depth. A shallow tree is the top of a deep one."""
+    sets, features = range(len(nursery.edges)), math.isqrt(len(FEATURES))
+    ensembles = [
+        Ensemble(number, features, [Saplings.planted(TREES_PER_HISTOGRAM, SEED, start)])
+        for number, start in product(sets, range(0, count, TREES_PER_HISTOGRAM))
+    ]
+    forests = {}
+    for depth in range(1, max(depths) + 1):
+        nursery.deepen(ensembles)
+        for number in sets if depth in depths else ():
+            parts = [ensemble.growing[0].trees for ensemble in ensembles if ensemble.training_set == number]
+            forests[number, depth] = Trees.joined(parts)
+    return forests
 
 
-def boost(vectors: DataFrame, sizes: Sequence[int], depth: int, learning_rate: float) -> list[Forest]:
-    """Gradient boosting on log loss from even odds, with one forest per step.
+def boost(
+    nursery: Nursery, count: int, depths: Collection[int], rates: Collection[float], trees_per_pass: int
+) -> dict[tuple[int, int, float], Trees]:
+    """At least `count` boosted trees by training set, depth and learning rate; they add up to log odds.
 
-    At a small learning rate the gradient hardly moves from one tree to the next. So the trees of a step
-    are fitted to the same gradient, each on its own resample, and the gradient is renewed between steps.
-    Every tree enters the log odds with the learning rate as its weight.
+    This is stochastic gradient boosting (Friedman, 2002) from even odds, with the trees overlapping in
+    time. Every pass renews the gradient, plants `trees_per_pass` more trees, and deepens those that are
+    unfinished. So a tree's leaves are fitted to what all trees finished in earlier passes left over.
     """
-    probability = 1 / (1 + F.exp(-F.col("log_odds")))
-    gradient = F.col(LABEL) - probability
-    curvature = F.greatest(probability * (1 - probability), F.abs(gradient) / MAX_RESPONSE, F.lit(MIN_CURVATURE))
-    # A leaf's weighted mean response is then its summed gradient over its summed curvature: a Newton step.
-    newton = ("features", (gradient / curvature).alias(LABEL), curvature.alias("weight"))
-
-    state = vectors.withColumn("log_odds", F.lit(0.0))
-    forests = []
-    for number, size in enumerate(sizes):
-        if number and number % STEPS_PER_CHECKPOINT == 0:
-            state = state.checkpoint()
-        learner = _learner(number, size, depth).setParams(
-            weightCol="weight",
-            featureSubsetStrategy="all",
-            minInstancesPerNode=MIN_BOOSTED_LEAF_ROWS,
-            bootstrap=size > 1,
-        )
-        forests.append(learner.fit(state.select(*newton)))
-        moved = F.col("log_odds") + F.col("prediction") * (learning_rate * size)
-        state = forests[-1].transform(state).select(LABEL, "features", moved.alias("log_odds"))
-    return forests
-
-
-def weighted_sum(spark: SparkSession, forests: Sequence[Forest], trees: int, weight: float) -> GBTRegressionModel:
-    """One model whose `rawPrediction` is `weight` times the sum over the first `trees` trees of the forests."""
-    # The constructor that takes trees and their weights is public in Scala, but has no Python wrapper.
-    jvm, regression = spark._jvm, spark._jvm.org.apache.spark.ml.regression
-    chosen = spark.sparkContext._gateway.new_array(regression.DecisionTreeRegressionModel, trees)
-    weights = spark.sparkContext._gateway.new_array(jvm.double, trees)
-    jvm.java.util.Arrays.fill(weights, float(weight))
-    filled = 0
-    for forest in forests:
-        taken = min(forest.getNumTrees, trees - filled)
-        jvm.System.arraycopy(forest._java_obj.trees(), 0, chosen, filled, taken)
-        filled += taken
-    model = GBTRegressionModel(regression.GBTRegressionModel(f"{forests[0].uid}_{trees}", chosen, weights))
-    return model.setPredictionCol("rawPrediction")
-
-
-def _learner(number: int, size: int, depth: int) -> RandomForestRegressor:
-    # Spark adds the partition number to the seed, so the seeds of different forests lie far apart.
-    return RandomForestRegressor(numTrees=size, maxDepth=depth, seed=SEED + (number << 24))
+    ensembles = {
+        (number, depth, rate): Ensemble(number, len(FEATURES), log_odds=Trees.blank(0, depth), penalty=LEAF_PENALTY)
+        for number, depth, rate in product(range(len(nursery.edges)), depths, rates)
+    }
+    plantings = math.ceil(count / trees_per_pass)
+    for step in range(plantings + max(depths) - 1):
+        for ensemble in ensembles.values() if step < plantings else ():
+            ensemble.growing.append(Saplings.planted(trees_per_pass, SEED, step))
+        nursery.deepen([ensemble for ensemble in ensembles.values() if ensemble.growing])
+        for (_, depth, rate), ensemble in ensembles.items():
+            if ensemble.growing and ensemble.growing[0].trees.depth == depth:
+                finished = ensemble.growing.pop(0).trees.first(trees_per_pass, rate)
+                ensemble.log_odds = Trees.joined([ensemble.log_odds, finished])
+    return {key: ensemble.log_odds for key, ensemble in ensembles.items()}
+
+
+class TreeSum(Transformer, MLReadable, MLWritable):
+    """Adds `rawPrediction`, the sum of the trees' values for a row of filled features."""
+
+    def __init__(self, edges: list[list[float]], trees: Trees):
+        super().__init__()
+        self.edges = edges
+        self.trees = trees
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        edges, trees = self.edges, self.trees
+
+        @F.arrow_udf("double")
+        def total(features: pa.Array) -> pa.Array:
+            return pa.array(trees.total(binned(edges, features.flatten())))
+
+        return dataset.withColumn("rawPrediction", total(F.struct(*FEATURES)))
+
+    def write(self) -> MLWriter:
+        return _TreeSumWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader[Self]:
+        return _TreeSumReader()
+
+
+class _TreeSumWriter(MLWriter):
+    """The bin edges go into the stage's metadata, and the trees into a table with one row each."""
+
+    def __init__(self, model: TreeSum):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"edges": self.model.edges})
+        trees = self.model.trees
+        columns = {"tree": range(len(trees.value))} | {name: list(lines) for name, lines in trees._asdict().items()}
+        rows = pa.table(columns).cast(_STORED_TREES)
+        self.sparkSession.createDataFrame(rows).write.parquet(f"{path}/trees")
+
+
+class _TreeSumReader(MLReader[TreeSum]):
+    def load(self, path: str) -> TreeSum:
+        edges = DefaultParamsReader.loadMetadata(path, self.sparkSession)["edges"]
+        rows = self.sparkSession.read.parquet(f"{path}/trees").toArrow().sort_by("tree")
+        return TreeSum(edges, Trees(*(np.stack(rows[name].to_numpy()) for name in Trees._fields)))

@@ -3,6 +3,9 @@
 # Every source row: the time of the load that brought it.
 INGEST_TIME = "ingest_time"
 
+# Rows that stand for their repeats in the following loads: the last of those loads.
+LAST_LOAD = "last_load"
+
 # Staging tables and the histories merged from them: a hash of the row's values.
 SHA_KEY = "sha_key"
 

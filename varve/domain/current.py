@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.columns import INGEST_TIME
-from varve.domain.entities import PROFILES, Entity
-from varve.domain.profiles import POSITION
+from varve.domain.entities import Entity
 from varve.domain.staging import tabular
 from varve.functions.dates import instant
 from varve.operators.keys import greatest_per_key, latest_per_key
@@ -29,7 +28,7 @@ def newest_rows(source: Callable[[Entity], DataFrame], at: datetime | None = Non
         rows = source(entity)
         if at:
             rows = rows.where(F.col(INGEST_TIME) <= instant(at))
-        order = POSITION if entity is PROFILES else ()
+        order = entity.position
         needed = dict.fromkeys([*entity.keys, *order, *(columns if order else _deciding(entity, columns))])
         if entity.absence_deletes:
             return greatest_per_key(newest_load(rows).select(*needed), entity.keys).select(*columns)

@@ -14,6 +14,7 @@ class Entity:
     """A source table. `columns` maps names to types in table order, without the closing `ingest_time`.
 
     `secrets` never get beyond bronze. `absence_deletes` tells whether a key that a load lacks is gone.
+    Where a table has `position` columns, they tell which of a key's rows in one load is the last.
     """
 
     name: str
@@ -21,6 +22,7 @@ class Entity:
     columns: dict[str, str]
     secrets: tuple[str, ...] = ()
     absence_deletes: bool = True
+    position: tuple[str, ...] = ()
 
     @property
     def values(self) -> list[str]:
@@ -181,6 +183,7 @@ PROFILES = Entity(
     keys=("user_id",),
     columns={"user_id": "bigint", "file_name": "string", "doc_no": "bigint", "doc": "string"},
     absence_deletes=False,
+    position=("file_name", "doc_no"),
 )
 
 EXTRACTS = (

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varve.columns import INGEST_TIME
+from varve.domain.entities import PROFILES
 from varve.functions.dates import AGE_BASE_YEAR, age_category, year_month
 from varve.functions.json_values import Declared, flag, integer, integer_or_digits, number, text, text_or_integer, typed
 from varve.functions.text import integer_text, null_if, underscores_to_spaces
@@ -38,9 +39,7 @@ MEMBER_COLUMNS = {
     "networkFeatures": "network_features",
 }
 
-# These identify a document, and tell which of an account's documents in one delivery is the last.
-POSITION = ("file_name", "doc_no")
-NESTED_COLUMNS = ("user_id", *POSITION, *MEMBER_COLUMNS.values(), INGEST_TIME)
+NESTED_COLUMNS = ("user_id", *PROFILES.position, *MEMBER_COLUMNS.values(), INGEST_TIME)
 UNREADABLE_DOC = "unreadable_doc"
 
 
@@ -54,7 +53,7 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     created_year = integer_or_digits(F.col("_document.accountMetadata.accountAge.createdYear"))
     return parse_objects(feed, "doc", DECLARED, "_document").select(
         "user_id",
-        *POSITION,
+        *PROFILES.position,
         *(typed(document[member], DECLARED[member]).alias(column) for member, column in MEMBER_COLUMNS.items()),
         INGEST_TIME,
         created_year.try_cast("int").alias("created_year"),
@@ -85,7 +84,7 @@ def _flatten(profiles: DataFrame, category: Column) -> DataFrame:
     verification = F.col("account_metadata.verificationStatus")
     return profiles.select(
         "user_id",
-        *POSITION,
+        *PROFILES.position,
         year_month(F.col("created_year"), month).alias("account_creation_year_month"),
         "created_year",
         category.alias("account_age_category"),

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from varve.columns import INGEST_TIME, SHA_KEY
+from varve.columns import INGEST_TIME, LAST_LOAD, SHA_KEY
 from varve.domain.cleaning import clean_advertisements
 from varve.domain.entities import ADVERTISEMENTS, PROFILES, Entity
-from varve.domain.profiles import POSITION, flatten_profiles, readable_profiles
+from varve.domain.profiles import flatten_profiles, readable_profiles
 from varve.functions.hashing import RowHash, exact_hash
-from varve.operators.keys import greatest_per_load
+from varve.operators.keys import greatest_per_key, greatest_per_run
+from varve.operators.loads import rows_of_loads
 
 
 def tabular(entity: Entity, source: DataFrame) -> DataFrame:
@@ -17,10 +18,14 @@ def tabular(entity: Entity, source: DataFrame) -> DataFrame:
     return flatten_profiles(readable_profiles(source)) if entity is PROFILES else source
 
 
-def kept_rows(entity: Entity, rows: DataFrame, loads: Sequence[int] = ()) -> DataFrame:
+def kept_rows(entity: Entity, rows: DataFrame) -> DataFrame:
     """One flat row per key and load: an extract's greatest, or a delivery's last document."""
-    order = POSITION if entity is PROFILES else ()
-    return greatest_per_load(rows, entity.keys, loads, order).drop(*order)
+    return greatest_per_key(rows, [*entity.keys, INGEST_TIME], entity.position).drop(*entity.position)
+
+
+def kept_runs(entity: Entity, rows: DataFrame, loads: Sequence[int]) -> DataFrame:
+    """The `kept_rows` of the given loads, where a row may stand for its repeats up to `last_load`."""
+    return greatest_per_run(rows_of_loads(rows, loads), entity.keys, loads, entity.position).drop(*entity.position)
 
 
 def stage(entity: Entity, rows: DataFrame, row_hash: RowHash = exact_hash) -> DataFrame:
@@ -29,5 +34,6 @@ def stage(entity: Entity, rows: DataFrame, row_hash: RowHash = exact_hash) -> Da
     Secrets count in the hash, so that a new one is a change, and are then dropped.
     """
     cleaned = clean_advertisements(rows) if entity is ADVERTISEMENTS else rows
-    hashed = cleaned.drop(*entity.keys, *POSITION, INGEST_TIME).schema or cleaned.select(*entity.keys).schema
-    return cleaned.withColumn(SHA_KEY, row_hash(hashed.fields)).drop(*entity.secrets)
+    unhashed = {*entity.keys, *entity.position, INGEST_TIME, LAST_LOAD}
+    hashed = [name for name in cleaned.columns if name not in unhashed] or entity.keys
+    return cleaned.withColumn(SHA_KEY, row_hash([cleaned.schema[name] for name in hashed])).drop(*entity.secrets)

@@ -7,12 +7,13 @@ choice is an aggregate rather than a window, so the copies of a hot key collapse
 import operator
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME
+from varve.columns import INGEST_TIME, LAST_LOAD
 from varve.functions.dates import instant
 
 # The most loads that one aggregation lines up side by side; it bounds the width of a row.
@@ -53,24 +54,30 @@ def line_up_loads(
     return rows.where(has_key(keys)).groupBy(*keys).agg(*states), [F.col(name) for name in names]
 
 
-def greatest_per_load(
-    rows: DataFrame,
-    keys: Sequence[str],
-    loads: Sequence[int] = (),
-    order: Sequence[str] = (),
-    time: str = INGEST_TIME,
+def greatest_per_run(
+    rows: DataFrame, keys: Sequence[str], loads: Sequence[int], order: Sequence[str] = (), time: str = INGEST_TIME
 ) -> DataFrame:
-    """One row per complete key and load.
+    """The greatest row of each complete key and load, which stands for its repeats up to `last_load`.
 
-    `loads` may list every time in `rows`. If they are few, the result comes partitioned by key alone,
-    and a following window over each key needs no shuffle of its own.
+    `loads` lists every time in `rows`, or is empty. If they are few, a row that the next loads merely
+    repeat comes only once, and the result is partitioned by key, ready for a window over each key.
     """
     if not 0 < len(loads) <= LOADS_PER_PASS:
-        return greatest_per_key(rows, [*keys, time], order)
+        return greatest_per_key(rows, [*keys, time], order).withColumn(LAST_LOAD, F.col(time))
     lined_up, states = line_up_loads(rows, keys, loads, order, time)
-    dated = (F.struct(instant(load).alias(time), state.alias("_row")) for load, state in zip(loads, states))
-    kept = lined_up.select(*keys, F.inline(F.array(*dated))).where(F.col("_row").isNotNull())
-    return kept.select(*keys, time, "_row.*").select(rows.columns)
+    moments = [instant(load) for load in loads]
+    breaks = [~state.eqNullSafe(following) for state, following in pairwise(states)]
+    starts = [states[0], *(F.when(broken, state) for broken, state in zip(breaks, states[1:]))]
+    ends = F.array(*(F.when(broken, moment) for broken, moment in zip(breaks, moments)), moments[-1])
+    dated = F.array(*(F.struct(moment.alias(time), start.alias("_row")) for moment, start in zip(moments, starts)))
+    later_ends = (F.expr(f"if(_ends[{load}] >= {time}, _ends[{load}], NULL)") for load in range(len(loads)))
+    return (
+        lined_up.select(*keys, dated.alias("_starts"), ends.alias("_ends"))
+        .select(*keys, F.inline("_starts"), "_ends")
+        .where(F.col("_row").isNotNull())
+        .select(*keys, time, "_row.*", F.coalesce(*later_ends).alias(LAST_LOAD))
+        .select(*rows.columns, LAST_LOAD)
+    )
 
 
 def _compared(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.columns import IS_CURRENT, VALID_FROM, VALID_TO
+from varve.columns import IS_CURRENT, SHA_KEY, VALID_FROM, VALID_TO
 from varve.functions.dates import instant
 
 _PERIOD = (VALID_FROM, VALID_TO, IS_CURRENT)
@@ -30,6 +30,31 @@ def deleted_keys(history: DataFrame, keys: Sequence[str], columns: Sequence[str]
     )
 
 
+def integrity(history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row that counts a history's `keys`, `versions` and `comebacks` after a gap, and three kinds of fault.
+
+    A version is `overlapping` if it begins before an earlier one has ended, as a second current one does;
+    `empty` if it does not end after it begins; `redundant` if it follows one with the same hash without a gap.
+    """
+    start, end = F.col(VALID_FROM), F.col(VALID_TO)
+    timeline = Window.partitionBy(*keys).orderBy(start, end)
+    covered = F.col("_covered_until")
+    placed = history.withColumns(
+        {
+            "_covered_until": F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1)),
+            "_repeats": F.lag(SHA_KEY).over(timeline) == F.col(SHA_KEY),
+        }
+    )
+    return placed.agg(
+        F.count_if(covered.isNull()).alias("keys"),
+        F.count("*").alias("versions"),
+        F.count_if(start > covered).alias("comebacks"),
+        F.count_if(start < covered).alias("overlapping"),
+        F.count_if(end <= start).alias("empty"),
+        F.count_if((start == covered) & F.col("_repeats")).alias("redundant"),
+    )
+
+
 def overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join two histories over time: one row per pair of a key's versions whose periods overlap.
 

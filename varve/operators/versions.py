@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, SHA_KEY, VALID_FROM, VALID_TO
+from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, LAST_LOAD, SHA_KEY, VALID_FROM, VALID_TO
 from varve.functions.dates import instant
 
 UPDATED = "updated"
@@ -28,18 +28,23 @@ def merge_snapshots(
 ) -> DataFrame:
     """Merge hash-stamped snapshots, oldest first, into the current versions of a history.
 
-    `snapshots` has one row per key and load, and `loads` lists their times, empty loads included; all
-    are later than anything in `current`. A changed `sha_key` closes a version and opens another. With
-    `absence_deletes`, a load that lacks a key closes its version.
+    `snapshots` has one row per key and load; with a `last_load`, a row stands for the loads up to that one.
+    `loads` lists their times, empty loads included; all are later than anything in `current`. A changed
+    `sha_key` closes a version and opens another. With `absence_deletes`, a load that lacks a key closes
+    its version.
 
     Returns what replaces `current`. Open versions end at `OPEN_END`; closed ones have an `end_reason`.
     """
+    if LAST_LOAD not in snapshots.columns:
+        snapshots = snapshots.withColumn(LAST_LOAD, F.col(INGEST_TIME))
+    if current is not None:
+        current = current.withColumn(LAST_LOAD, F.col(VALID_FROM))
     rows = _continuing(current, snapshots.withColumnRenamed(INGEST_TIME, VALID_FROM), keys)
-    later_loads = (F.when(F.col(VALID_FROM) < instant(load), instant(load)) for load in loads)
+    later_loads = (F.when(F.col(LAST_LOAD) < moment, moment) for moment in map(instant, loads))
     next_load = F.coalesce(*later_loads) if absence_deletes and loads else None
     versions = _collapse_runs(rows, keys, F.col(SHA_KEY), next_load)
     return versions.select(
-        *snapshots.drop(INGEST_TIME).columns,
+        *snapshots.drop(INGEST_TIME, LAST_LOAD).columns,
         VALID_FROM,
         F.coalesce(VALID_TO, instant(OPEN_END)).alias(VALID_TO),
         F.col(VALID_TO).isNull().alias(IS_CURRENT),

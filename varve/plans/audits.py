@@ -48,6 +48,21 @@ def row_hash_missed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def account_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many accounts each load changed in each column: the versions that tracking a column would cost."""
+    accounts = Lake(spark, source_dir).source(ACCOUNTS)
+    before, after = F.col("before"), F.col("after")
+    differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in ACCOUNTS.values)
+    return (
+        differences(accounts, ACCOUNTS.keys, list(count_loads(accounts)))
+        .where(before.isNotNull() & after.isNotNull())
+        .select(INGEST_TIME, F.array_compact(F.array(*differing)).alias("changed"))
+        .withColumn("column_name", F.explode("changed"))
+        .groupBy(INGEST_TIME, "column_name")
+        .agg(F.count("*").alias("accounts"), F.count_if(F.size("changed") == 1).alias("sole_change"))
+    )
+
+
 def history_current_follows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every follow's current values, with the time since which they have held."""
     return history_view(Lake(spark, source_dir), FOLLOWS).where(IS_CURRENT).select(*FOLLOWS.columns, VALID_FROM)

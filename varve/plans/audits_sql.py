@@ -27,13 +27,25 @@ _DIFFERING = ", ".join(
 
 MISSED_CHANGES = f"""
 WITH hashed AS (
-    SELECT *, {PLAIN_ACCOUNT_HASH} AS plain_hash FROM {kept(ACCOUNTS)} JOIN {numbered_loads(ACCOUNTS)} USING (ingest_time)
+    SELECT *, {PLAIN_ACCOUNT_HASH} AS plain_hash
+    FROM {kept(ACCOUNTS)} JOIN {numbered_loads(ACCOUNTS)} USING (ingest_time)
 )
 SELECT account_id, later.ingest_time, plain_hash, concat_ws(',', {_DIFFERING}) AS changed_columns
 FROM hashed earlier JOIN hashed later USING (account_id, plain_hash)
 WHERE later.load_no = earlier.load_no + 1 AND changed_columns <> ''
 """
 
+COLUMN_CHANGES = f"""
+WITH numbered AS (SELECT * FROM {kept(ACCOUNTS)} JOIN {numbered_loads(ACCOUNTS)} USING (ingest_time)),
+changes AS (
+    SELECT account_id, later.ingest_time, unnest([{_DIFFERING}]) AS column_name
+    FROM numbered earlier JOIN numbered later USING (account_id) WHERE later.load_no = earlier.load_no + 1
+)
+SELECT ingest_time, column_name, count(*) AS accounts, count(*) FILTER (together = 1) AS sole_change
+FROM (SELECT *, count(column_name) OVER (PARTITION BY account_id, ingest_time) AS together FROM changes)
+WHERE column_name IS NOT NULL GROUP BY ingest_time, column_name
+"""
+
 CURRENT_FOLLOWS = f"SELECT * EXCLUDE (sha_key, valid_to, is_current) FROM ({FOLLOW_HISTORY}) WHERE is_current"
 
 POSTS_AS_OF = f"""

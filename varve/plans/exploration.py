@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from varve.domain.current import newest_rows
 from varve.domain.entities import ACCOUNTS, PROFILES
-from varve.domain.profiles import DECLARED, POSITION
+from varve.domain.profiles import DECLARED
 from varve.functions.json_values import text_or_integer
 from varve.functions.text import integer_text
 from varve.operators.documents import member_types, merged_schema, parse_objects
@@ -43,7 +43,7 @@ def details_account_match(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = parse_objects(lake.source(PROFILES), "doc", {"userId": text_or_integer}, "document")
     documents = (
         parsed.where(F.col("document").isNotNull())
-        .select(*POSITION, text_or_integer(F.col("document.userId")).alias("raw_user_id"))
+        .select(*PROFILES.position, text_or_integer(F.col("document.userId")).alias("raw_user_id"))
         .withColumn("spelled", integer_text(F.col("raw_user_id"), "bigint", signed=True))
     )
     accounts = newest_rows(lake.source)(ACCOUNTS, "account_id").withColumn("id", F.col("account_id"))

@@ -1,14 +1,18 @@
 """Keeping stored tables cheap to read: clustering, compaction, and finding files past their retention."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.domain.entities import REACTIONS
+from varve.domain.entities import PROFILES, REACTIONS, SOURCES
 from varve.operators.layout import cluster_by, default_file_bytes
+from varve.session import literal_rows, run_concurrently
 from varve.sources import files
 from varve.sources.lake import Lake
+from varve.sources.load_tables import HistoryTable
+from varve.sources.tables import RETENTION_HOURS, Table, find_tables
 
 
 def with_data_file(stored: DataFrame) -> DataFrame:
@@ -25,3 +29,30 @@ def clustered_write_reactions(
     file_count = math.ceil(size / (file_bytes or default_file_bytes(spark, size)))
     clustered = cluster_by(lake.source(REACTIONS), REACTIONS.keys, file_count)
     return with_data_file(lake.table("clustered", REACTIONS.name, REACTIONS.schema).replace(clustered))
+
+
+def compact_lake(spark: SparkSession, lake_dir: str, file_bytes: int | None = None) -> DataFrame:
+    """Compact the tables that grow with every load: the histories, which get clustered by key, and the feed."""
+    tables = [
+        *(HistoryTable(spark, f"{lake_dir}/silver/{entity.name}", entity.keys) for entity in SOURCES),
+        *(Table(spark, f"{lake_dir}/{layer}/{PROFILES.name}") for layer in ("bronze", "staging")),
+    ]
+
+    def compact(table: Table) -> tuple[str, int, int]:
+        before = len(table.read().inputFiles())
+        table.compact(file_bytes)
+        return table.path, before, len(table.read().inputFiles())
+
+    counts = run_concurrently(spark, compact, (table for table in tables if table.exists))
+    return literal_rows(spark, counts, "table string, files_before bigint, files_after bigint")
+
+
+def list_expired_folders(spark: SparkSession, lake_dir: str, retention_hours: float = RETENTION_HOURS) -> DataFrame:
+    """The folders of replaced or abandoned files that have outlived their retention, and may be deleted."""
+    retention = timedelta(hours=retention_hours)
+    expired = [
+        (table.path, folder, files.size(spark, folder))
+        for table in find_tables(spark, lake_dir)
+        for folder in table.expired_folders(retention)
+    ]
+    return literal_rows(spark, expired, "table string, folder string, bytes bigint")

@@ -11,7 +11,8 @@ NEWEST_ROWS = {entity: newest(entity) for entity in EXTRACTS} | {
 
 def over(current: dict[Entity, str], statement: str) -> str:
     """The statement, with each `current_<table>` that it reads defined."""
-    used = (f"current_{entity.name} AS {rows}" for entity, rows in current.items() if f"current_{entity.name}" in statement)
+    named = {f"current_{entity.name}": rows for entity, rows in current.items()}
+    used = (f"{name} AS {rows}" for name, rows in named.items() if name in statement)
     return f"WITH {', '.join(used)} SELECT * FROM ({statement})"
 
 

@@ -1,16 +1,15 @@
 """Silver: the type 2 history of every source, merged load by load."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
+from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, LAST_LOAD, VALID_FROM, VALID_TO
 from varve.domain import entities
 from varve.domain.entities import Entity
-from varve.domain.staging import kept_rows, stage, tabular
+from varve.domain.staging import kept_rows, kept_runs, stage, tabular
 from varve.operators.joins import union_all
 from varve.operators.loads import Ledger, count_loads, rows_of_loads
+from varve.operators.temporal import integrity
 from varve.operators.versions import DELETED, UPDATED, merge_snapshots
 from varve.session import run_concurrently
 from varve.sources.lake import Lake
@@ -24,37 +23,29 @@ def merge_staged(lake: Lake, entity: Entity, bronze: Table, staging: Table) -> H
     """Merge the loads that have come through bronze and staging into the stored history."""
     if isinstance(staging, SnapshotTable):
         return _merge(lake, entity, staging.ledger, staging.read_loads)
-    return _merge(
-        lake,
-        entity,
-        count_loads(bronze.read(*bronze.version.sections)),
-        lambda loads: kept_rows(entity, rows_of_loads(staging.read(), loads), loads),
-    )
+    deliveries = count_loads(bronze.read(*bronze.version.sections))
+    return _merge(lake, entity, deliveries, lambda loads: kept_runs(entity, staging.read(), loads))
 
 
 def merge_source(lake: Lake, entity: Entity) -> HistoryTable:
     """Merge a source's loads into the stored history directly, staging them within the merge's one shuffle."""
     source = lake.source(entity)
     rows = tabular(entity, source)
-    return _merge(lake, entity, count_loads(source), lambda loads: _staged(entity, rows, loads))
+    return _merge(lake, entity, count_loads(source), lambda loads: stage(entity, kept_runs(entity, rows, loads)))
 
 
 def _merge(lake: Lake, entity: Entity, available: Ledger, staged: LoadReader) -> HistoryTable:
-    schema = f"{staged([]).drop(INGEST_TIME).schema.toDDL()}, {PERIOD_SCHEMA}"
+    schema = f"{staged([]).drop(INGEST_TIME, LAST_LOAD).schema.toDDL()}, {PERIOD_SCHEMA}"
     history = HistoryTable(lake.spark, lake.path("silver", entity.name), entity.keys, schema)
     history.catch_up(available, staged, entity.absence_deletes)
     return history
 
 
-def _staged(entity: Entity, rows: DataFrame, loads: Sequence[int]) -> DataFrame:
-    return stage(entity, kept_rows(entity, rows_of_loads(rows, loads), loads))
-
-
 def history_view(lake: Lake, entity: Entity) -> DataFrame:
     """The versions that merging all loads would store, as a view that filters and projections reach through."""
     source = lake.source(entity)
     loads = list(count_loads(source))
-    staged = _staged(entity, tabular(entity, source), loads)
+    staged = stage(entity, kept_runs(entity, tabular(entity, source), loads))
     return merge_snapshots(None, staged, entity.keys, loads, entity.absence_deletes)
 
 
@@ -94,8 +85,19 @@ def _load_events(lake: Lake, entity: Entity, history: HistoryTable) -> DataFrame
 def silver_history_load(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge all twelve sources into their histories, and report what each load inserted, updated and deleted."""
     lake = Lake(spark, source_dir, lake_dir)
-    histories = run_concurrently(spark, lambda entity: merge_source(lake, entity), entities.SOURCES)
-    return load_report(lake, dict(zip(entities.SOURCES, histories)))
+    return load_report(lake, _merge_sources(lake))
+
+
+def silver_integrity_check(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Bring the twelve histories up to date, and check each for overlapping, empty and redundant versions."""
+    return union_all(
+        integrity(history.read(), entity.keys).select(F.lit(entity.name).alias("table_name"), "*")
+        for entity, history in _merge_sources(Lake(spark, source_dir, lake_dir)).items()
+    )
+
+
+def _merge_sources(lake: Lake) -> dict[Entity, HistoryTable]:
+    return dict(run_concurrently(lake.spark, lambda entity: (entity, merge_source(lake, entity)), entities.SOURCES))
 
 
 def _versions(spark: SparkSession, source_dir: str, lake_dir: str | None, entity: Entity) -> DataFrame:

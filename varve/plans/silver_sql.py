@@ -107,3 +107,18 @@ def _load_report(entity: Entity) -> str:
 
 
 LOAD_REPORT = " UNION ALL ".join(map(_load_report, HISTORIES))
+
+
+def _integrity(entity: Entity) -> str:
+    return f"""
+    SELECT '{entity.name}' AS table_name, count(*) FILTER (earlier_end IS NULL) AS keys, count(*) AS versions,
+           count(*) FILTER (earlier_end < valid_from) AS comebacks,
+           0::BIGINT AS overlapping, 0::BIGINT AS empty, 0::BIGINT AS redundant
+    FROM (
+        SELECT valid_from, lag(valid_to) OVER (PARTITION BY {", ".join(entity.keys)} ORDER BY valid_from) AS earlier_end
+        FROM ({HISTORIES[entity]})
+    )
+    """
+
+
+SOUND_HISTORIES = " UNION ALL ".join(map(_integrity, HISTORIES))

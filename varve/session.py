@@ -18,6 +18,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 timestamps carry no statistics, so filters on time could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A whole run compiles several hundred classes, and the default of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 CONCURRENT_JOBS = 12
@@ -58,6 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but every partition stays as it is, for work that passes over them many times."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of figures as a DataFrame. Through Arrow they become a constant, and need no Python task."""
     declared = StructType.fromDDL(schema)

@@ -2,15 +2,11 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
-
-
-def _java(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -19,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def listing(spark: SparkSession, folder: str) -> dict[str, float]:
     """The names in a folder, if it exists, with their modification times in seconds since 1970."""
     system, location = _locate(spark, folder)
@@ -45,6 +46,19 @@ def move_into_place(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} could not be created; is another job writing there?")
 
 
+def add_partitions(rows: DataFrame, folder: str, column: str) -> None:
+    """Add a parquet partition for each value of `column` that the folder lacks. Each appears in one step."""
+    spark, prefix = rows.sparkSession, f"{column}="
+    present = {name for name in listing(spark, folder) if not name.startswith(("_", "."))}
+    if not all(name.startswith(prefix) for name in present):
+        raise ValueError(f"{folder} holds files that are not partitioned by {column}")
+    draft = f"{folder}/_drafts/{uuid.uuid4().hex}"
+    rows.write.partitionBy(column).parquet(draft)
+    for name in sorted(listing(spark, draft).keys() - present):
+        if name.startswith(prefix):
+            move_into_place(spark, f"{draft}/{name}", f"{folder}/{name}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -9,28 +9,39 @@ from varve.functions.json_values import Declared, reader_schema, typed
 
 def read_json_files(spark: SparkSession, folder: str, declared: Declared) -> DataFrame:
     """One row per document, with its `file_name` and its declared members; a bad member is null."""
-    return _documents(spark.read.schema(reader_schema(declared)).json(folder, multiLine=True), declared)
+    return _typed(_named(spark.read.schema(reader_schema(declared)).json(folder, multiLine=True)), declared)
 
 
 def stream_json_files(
     spark: SparkSession, folder: str, declared: Declared, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of `read_json_files` as a stream of newly landed files."""
+    return _typed(stream_untyped(spark, folder, declared, files_per_batch), declared)
+
+
+def stream_untyped(
+    spark: SparkSession, folder: str, declared: Declared, files_per_batch: int | None = None
+) -> DataFrame:
+    """Like `stream_json_files`, but every value stays a variant, as it was written."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    reader = spark.readStream.schema(reader_schema(declared)).options(**limit)
-    return _documents(reader.json(folder, multiLine=True), declared)
+    return _named(spark.readStream.schema(reader_schema(declared)).options(**limit).json(folder, multiLine=True))
 
 
-def _documents(parsed: DataFrame, declared: Declared) -> DataFrame:
+def _named(documents: DataFrame) -> DataFrame:
     # Spark gives the name as in a URI, where a plus sign is itself and not a space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    members = (typed(F.col(name), member).alias(name) for name, member in declared.items())
-    return parsed.select(file_name.alias("file_name"), *members)
+    return documents.select(file_name.alias("file_name"), *documents.columns)
+
+
+def _typed(documents: DataFrame, declared: Declared) -> DataFrame:
+    return documents.withColumns({name: typed(F.col(name), member) for name, member in declared.items()})
 
 
 def register_json_view(spark: SparkSession, folder: str, view: str, scalars_as_text: bool = False) -> DataFrame:
     """Expose the files to SQL as a temporary view, with a schema inferred from all of them."""
-    spark.read.json(folder, multiLine=True, primitivesAsString=scalars_as_text).createOrReplaceTempView(view)
+    # Without a stated encoding, Spark opens the file again for each number or object that it reads as text.
+    documents = spark.read.json(folder, multiLine=True, primitivesAsString=scalars_as_text, encoding="UTF-8")
+    documents.createOrReplaceTempView(view)
     return spark.table(view)
 
 

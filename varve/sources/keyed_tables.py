@@ -22,9 +22,7 @@ REWRITE_SHARE = 0.25
 class KeyedTable(Table, ABC):
     """A table whose appended rows update those of the same `keys`."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
         super().__init__(spark, path, schema)
         self.keys = keys
 

@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from varve.domain.entities import Entity
+from varve.domain.entities import PROFILES, Entity
+from varve.operators.layout import TARGET_FILE_BYTES
 from varve.session import scratch_dir
+from varve.sources import files
 from varve.sources.tables import Table
 
+# The compressed size of about a thousand documents, which are worth a task of their own.
+MIN_PARSED_BYTES = 100_000
+
 
 class Lake:
     """Source tables in `source_dir`, and the tables made from them in `lake_dir`.
@@ -29,12 +34,15 @@ class Lake:
 
     def source(self, entity: Entity) -> DataFrame:
         """All rows of all loads, under the declared schema."""
-        return self.spark.read.schema(entity.schema).parquet(self.source_path(entity))
+        return self._spread(entity, self.spark.read.schema(entity.schema).parquet(self.source_path(entity)))
 
     def source_stream(self, entity: Entity) -> DataFrame:
         """The same rows as a stream of newly landed files."""
-        # The braces make a pattern, which a stream accepts for a single file as well as for a folder.
-        return self.stream(f"{self.source_dir}/{{{entity.name}.parquet}}", entity.schema)
+        path = self.source_path(entity)
+        if files.is_file(self.spark, path):
+            # A stream takes a single file only in the form of a pattern.
+            path = f"{self.source_dir}/{{{entity.name}.parquet}}"
+        return self._spread(entity, self.stream(path, entity.schema))
 
     def stream(self, path: str, schema: StructType | str) -> DataFrame:
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
@@ -45,3 +53,11 @@ class Lake:
 
     def table(self, layer: str, name: str, schema: StructType | str | None = None) -> Table:
         return Table(self.spark, self.path(layer, name), schema)
+
+    def _spread(self, entity: Entity, rows: DataFrame) -> DataFrame:
+        """Deal out a feed that is too small to give each core a row group: parsing costs far more than moving it."""
+        if entity is not PROFILES:
+            return rows
+        cores, size = self.spark.sparkContext.defaultParallelism, files.size(self.spark, self.source_path(entity))
+        tasks = min(cores, size // MIN_PARSED_BYTES)
+        return rows.repartition(tasks, *entity.position) if tasks > 1 and size < cores * TARGET_FILE_BYTES else rows

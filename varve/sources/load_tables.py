@@ -11,7 +11,7 @@ from varve.functions.dates import instant
 from varve.operators.layout import cluster_by
 from varve.operators.loads import Ledger, pending_passes
 from varve.operators.versions import OPEN_END, merge_snapshots
-from varve.sources.tables import Sections, Table, Version
+from varve.sources.tables import ROWS, Sections, Table
 
 CURRENT = "current"
 CLOSED = "closed"
@@ -27,14 +27,15 @@ class SnapshotTable(Table):
         """Take in the available loads that the table does not have yet."""
         self.create_if_missing()
         for loads, ledger in pending_passes(available, self.ledger):
-            written = self.write_sections(rows_of(loads), F.unix_micros(INGEST_TIME))
-            self.publish(self.version.sections | written, ledger=ledger)
+            by_load = self._by_load | self.write_sections(rows_of(loads), F.unix_micros(INGEST_TIME))
+            self.publish({ROWS: by_load.get(str(loads[-1]), [])}, ledger=ledger, folders_by_load=by_load)
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
-        return self.read(*map(str, loads))
+        return self.read_folders([folder for load in loads for folder in self._by_load.get(str(load), [])])
 
-    def _content(self, version: Version) -> Sequence[str]:
-        return [str(load) for load in version.progress.get("ledger", {})][-1:]
+    @property
+    def _by_load(self) -> Sections:
+        return self.version.progress.get("folders_by_load", {})
 
 
 class HistoryTable(Table):
@@ -44,9 +45,7 @@ class HistoryTable(Table):
     merge leaves a key's versions of either kind in one file, and every file sorted by key.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
         super().__init__(spark, path, schema)
         self.keys = keys
 
@@ -82,8 +81,5 @@ class HistoryTable(Table):
         section = F.when(F.col(IS_CURRENT), CURRENT).otherwise(CLOSED)
         return self.write_sections(versions, section, [*self.keys, VALID_FROM])
 
-    def _content(self, version: Version) -> Sequence[str]:
-        return [CURRENT, CLOSED]
-
     def _packed(self, rows: DataFrame, file_count: int) -> DataFrame:
         return cluster_by(rows, self.keys, file_count)

@@ -10,7 +10,7 @@ import json
 import math
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 from typing import Any
@@ -24,7 +24,7 @@ from varve.operators.layout import TARGET_FILE_BYTES, default_file_bytes
 from varve.operators.loads import Ledger
 from varve.sources import files
 
-RETENTION = timedelta(hours=720)
+RETENTION_HOURS = 720
 # How many small folders appends may leave behind before they are merged.
 MAX_SMALL_FOLDERS = 16
 
@@ -58,6 +58,10 @@ class Table:
             schema = StructType.fromJson(json.loads(self.version.schema))
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    @property
+    def exists(self) -> bool:
+        return self.version.number > 0
+
     @property
     def ledger(self) -> Ledger:
         """The loads that the table has taken in."""
@@ -76,8 +80,8 @@ class Table:
         return batch_id == last
 
     def folders(self, *sections: str) -> list[str]:
-        """The folders of the named sections, by default of those that make up the table's content."""
-        names = sections or self._content(self.version)
+        """The folders of the named sections, by default of all but the rows set aside."""
+        names = sections or [name for name in self.version.sections if name != SET_ASIDE]
         return [folder for name in names for folder in self.version.sections.get(name, [])]
 
     def read(self, *sections: str) -> DataFrame:
@@ -93,7 +97,7 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def create_if_missing(self) -> None:
-        if not self.version.number:
+        if not self.exists:
             self.publish({})
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -106,19 +110,15 @@ class Table:
         if not self.has_batch(progress.get("batch_id")):
             self.add({ROWS: self.write(rows)}, **progress)
 
-    @staticmethod
-    def new_folder() -> str:
-        return f"data-{uuid.uuid4().hex}"
-
     def write(self, rows: DataFrame) -> list[str]:
         """Write `rows` where no reader sees them until they are published."""
-        folder = self.new_folder()
+        folder = _new_folder()
         self._typed(rows).write.parquet(f"{self.path}/{folder}")
         return [folder]
 
     def write_sections(self, rows: DataFrame, section: Column, order: Sequence[str] = ()) -> Sections:
         """Like `write`, but one job sends each row to the section that it names, sorted by `order`."""
-        folder = self.new_folder()
+        folder = _new_folder()
         labelled = self._typed(rows).withColumn("section", section).sortWithinPartitions("section", *order)
         labelled.write.partitionBy("section").parquet(f"{self.path}/{folder}")
         names = [name for name in files.listing(self.spark, f"{self.path}/{folder}") if name.startswith("section=")]
@@ -145,17 +145,15 @@ class Table:
     def compact(self, target_bytes: int | None = None) -> None:
         """Rewrite the table into files of about `target_bytes`, if that leaves it with fewer files."""
         compacted = {}
-        for name in self._content(self.version):
-            folders = self.folders(name)
+        for name, folders in self.version.sections.items():
             size = self._size(folders)
             wanted = math.ceil(size / (target_bytes or default_file_bytes(self.spark, size)))
-            rows = self.read_folders(folders)
-            if len(rows.inputFiles()) > wanted:
+            if len(self.read_folders(folders).inputFiles()) > wanted:
                 compacted[name] = self.write(self._packed(self.read(name), wanted))
         if compacted:
             self.publish(self.version.sections | compacted)
 
-    def expired_folders(self, retention: timedelta = RETENTION) -> list[str]:
+    def expired_folders(self, retention: timedelta = timedelta(hours=RETENTION_HOURS)) -> list[str]:
         """The data folders that no reader has had a use for within `retention`.
 
         They are safe to delete. That is left to whoever administers the storage.
@@ -164,16 +162,12 @@ class Table:
         needed = set()
         for number in range(self.version.number, 0, -1):
             version = self._load_version(number)
-            for name in (*self._content(version), SET_ASIDE):
-                needed.update(folder.partition("/")[0] for folder in version.sections.get(name, []))
+            needed.update(folder.partition("/")[0] for folders in version.sections.values() for folder in folders)
             if version.published_at <= horizon:
                 break
         old = (name for name, changed in files.listing(self.spark, self.path).items() if changed <= horizon)
         return sorted(f"{self.path}/{name}" for name in old if name.startswith("data-") and name not in needed)
 
-    def _content(self, version: Version) -> Sequence[str]:
-        return [ROWS]
-
     def _packed(self, rows: DataFrame, file_count: int) -> DataFrame:
         return rows.coalesce(file_count)
 
@@ -200,3 +194,16 @@ class Table:
 
     def _load_version(self, number: int) -> Version:
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
+
+def find_tables(spark: SparkSession, folder: str) -> Iterator[Table]:
+    """All stored tables at or below a folder."""
+    if files.exists(spark, f"{folder}/_versions"):
+        yield Table(spark, folder)
+    elif not files.is_file(spark, folder):
+        for name in sorted(files.listing(spark, folder)):
+            yield from find_tables(spark, f"{folder}/{name}")
+
+
+def _new_folder() -> str:
+    return f"data-{uuid.uuid4().hex}"

@@ -25,18 +25,13 @@ class ChangeFeed:
 
     def catch_up(self) -> None:
         """Add a version for each extract that the feed does not have yet."""
-        spark = self.lake.spark
-        files.make_folder(spark, self.folder)
+        files.make_folder(self.lake.spark, self.folder)
         available = count_loads(self.extracts)
         for loads, ledger in pending_passes(available, self.table.ledger):
             published = list(self.table.ledger)
             if published and (loads[0] <= published[-1] or published[-1] not in available):
                 raise ValueError(f"an extract of {self.entity.name} has changed since its changes were published")
-            draft = f"{self.table.path}/{self.table.new_folder()}"
-            self._changes(list(ledger), len(published)).write.partitionBy(COMMIT_VERSION).parquet(draft)
-            for version in sorted(files.listing(spark, draft)):
-                if version.startswith(COMMIT_VERSION) and not files.exists(spark, f"{self.folder}/{version}"):
-                    files.move_into_place(spark, f"{draft}/{version}", f"{self.folder}/{version}")
+            files.add_partitions(self._changes(list(ledger), len(published)), self.folder, COMMIT_VERSION)
             self.table.publish({}, ledger=ledger)
 
     def read(self) -> DataFrame:

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME, VALID_TO
+from varve.columns import INGEST_TIME, LAST_LOAD, VALID_TO
 from varve.domain.cleaning import unchanged
 from varve.operators.joins import having_keys
-from varve.operators.keys import LOADS_PER_PASS, greatest_per_load
+from varve.operators.keys import LOADS_PER_PASS, greatest_per_run
 from varve.operators.rules import Rule, passes, raise_on_failures, rule_counts
 from varve.operators.versions import apply_changes
 from varve.sources.keyed_tables import CountTable, UpsertTable
@@ -50,8 +50,7 @@ class ChangeHistory:
         self.name = name
         self.tracking = tracking
         self.log = lake.table("streaming/bronze", name, changes.schema)
-        no_changes = self.log.read_folders([])
-        schema = self._versions(None, no_changes).schema
+        schema = self._versions(None, self.log.read_folders([])).schema
         self.versions = UpsertTable(lake.spark, lake.path("streaming/silver", name), tracking.keys, schema)
         self.rule_counts = CountTable(
             lake.spark,
@@ -86,11 +85,11 @@ class ChangeHistory:
             return
         newest = self.versions.version.progress.get("newest")
         if newest is None:
-            versions = self._versions(None, changes, moments)
+            versions = self._versions(None, self._kept(changes, moments))
         elif first > newest:
             versions = self._extended(changes, moments)
         else:
-            versions = self._versions(None, having_keys(self.log.read(), changes, self.tracking.keys).union(changes))
+            versions = self._replayed(changes)
         # The versions are published last: until then a restart does this batch again.
         self.log.add({ROWS: landed}, **progress)
         self.versions.append(versions, newest=last if newest is None else max(last, newest), **progress)
@@ -113,12 +112,20 @@ class ChangeHistory:
     def _extended(self, changes: DataFrame, moments: Sequence[int]) -> DataFrame:
         stored = having_keys(self.versions.read(), changes, self.tracking.keys)
         is_open = F.col(VALID_TO).isNull()
-        return stored.where(~is_open).unionByName(self._versions(stored.where(is_open), changes, moments))
+        return stored.where(~is_open).unionByName(self._versions(stored.where(is_open), self._kept(changes, moments)))
 
-    def _versions(self, open_versions: DataFrame | None, changes: DataFrame, moments: Sequence[int] = ()) -> DataFrame:
+    def _replayed(self, changes: DataFrame) -> DataFrame:
+        # Repeats go first, so that no hot key reaches the join. Spark swaps the two steps for a small batch.
+        everything = self._kept(self.log.read().union(changes))
+        return self._versions(None, having_keys(everything, changes, self.tracking.keys))
+
+    def _kept(self, changes: DataFrame, moments: Sequence[int] = ()) -> DataFrame:
         spec = self.tracking
         accepted = changes.where(passes(spec.rules, "drop") & F.col(spec.sequence).isNotNull())
-        kept = greatest_per_load(accepted, spec.keys, moments, spec.order, spec.sequence)
+        return greatest_per_run(accepted, spec.keys, moments, spec.order, spec.sequence).drop(LAST_LOAD)
+
+    def _versions(self, open_versions: DataFrame | None, kept: DataFrame) -> DataFrame:
+        spec = self.tracking
         deletes = F.expr(spec.deletes) if spec.deletes else None
         return apply_changes(
             open_versions, spec.clean(kept), spec.keys, spec.sequence, spec.tracked, deletes, spec.omitted

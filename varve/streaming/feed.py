@@ -64,3 +64,18 @@ def details_feed_flatten(spark: SparkSession, source_dir: str, lake_dir: str | N
     """Ingest the profile feed; one flat, cleaned row per readable document."""
     _, staging = ingest_feed(Lake(spark, source_dir, lake_dir))
     return staging.read().drop(SHA_KEY)
+
+
+def details_feed_audit(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Ingest the profile feed; per delivered file, the documents that no history will ever see, and why."""
+    bronze, _ = ingest_feed(Lake(spark, source_dir, lake_dir))
+    unreadable = F.col(UNREADABLE_DOC).isNotNull()
+    return (
+        bronze.read(ROWS, SET_ASIDE)
+        .groupBy(INGEST_TIME, "file_name")
+        .agg(
+            F.count("*").alias("documents"),
+            F.count_if(unreadable).alias("unreadable"),
+            F.count_if(~unreadable & F.col("user_id").isNull()).alias("without_user"),
+        )
+    )

@@ -20,7 +20,7 @@ from varve.domain.entities import (
     Entity,
 )
 from varve.domain.expectations import RULES
-from varve.domain.profiles import POSITION, flatten_as_stated, readable_profiles
+from varve.domain.profiles import flatten_as_stated, readable_profiles
 from varve.operators.changes import DELETE, PREIMAGE
 from varve.sources.lake import Lake
 from varve.streaming.change_feed import published_feed
@@ -50,8 +50,8 @@ TRACKING: dict[Entity, Tracking] = {
     REACTIONS: Tracking(REACTIONS.keys, RULES[REACTIONS], cleaning.clean_reactions, tracked=("reaction_type",)),
     PROFILES: Tracking(
         PROFILES.keys,
-        order=POSITION,
-        omitted=POSITION,
+        order=PROFILES.position,
+        omitted=PROFILES.position,
         tracked=(
             "account_age_category",
             "is_verified",
