@@ -13,7 +13,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.domain.entities import SOURCES, Entity
+from varve.domain.entities import ACCOUNTS, SOURCES, Entity
+from varve.session import literal_rows
 from varve.sources.tables import Table
 
 ARROW_TYPES = {
@@ -40,6 +41,12 @@ def micros(number: int) -> int:
     return (day(number) - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
 
 
+def account(account_id: int | None, load: int, **values) -> tuple:
+    """A row of the account table. Its login and password are made up for the tests."""
+    given = {"account_id": account_id, "login": "someone", "password": "made-up-password"} | values
+    return (*(given.get(name) for name in ACCOUNTS.columns), day(load))
+
+
 def land(source_dir: str | Path, entity: Entity, rows: Iterable[tuple]) -> Path:
     """Add a file of rows, each ending with its ingest_time, to a source table."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in entity.columns.items()]
@@ -50,6 +57,10 @@ def land(source_dir: str | Path, entity: Entity, rows: Iterable[tuple]) -> Path:
     return path
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return literal_rows(spark, list(rows), schema)
+
+
 def source_rows(source_dir: str, entity: Entity) -> list[tuple]:
     return tuples(pq.read_table(f"{source_dir}/{entity.name}.parquet"))
 
@@ -94,7 +105,7 @@ def _same(ours, theirs) -> bool:
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan that Spark settles on when it runs the query."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 @contextmanager

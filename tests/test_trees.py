@@ -1,0 +1,102 @@
+"""Tree growth against brute force and against Spark ML's own learners."""
+
+import numpy as np
+import pytest
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+from tests.support import assert_rows, frame
+from varve.bots import growth
+from varve.bots.features import FEATURES
+from varve.bots.growth import BINS, Grower, GrowingTrees, Trees
+from varve.bots.models import BoostedTrees, RandomForest
+from varve.bots.trees import TreeSum, bag
+from varve.bots.vectors import vectorizer
+from varve.session import materialize
+
+
+def accounts(spark, count, seed):
+    """Rows whose label follows an interaction of two features, which no single one reveals."""
+    chance = np.random.default_rng(seed)
+    values = chance.normal(size=(count, len(FEATURES)))
+    values[:, 0] = 0
+    labels = values[:, 1] * (values[:, 2] + 0.3) + 0.3 * chance.normal(size=count) > 0
+    schema = ", ".join(["account_id bigint, copy_no int, label int", *(f"{name} double" for name in FEATURES)])
+    return materialize(frame(spark, schema, [(n, 0, int(labels[n]), *values[n]) for n in range(count)]).coalesce(1))
+
+
+@pytest.fixture(scope="module")
+def train(spark):
+    return accounts(spark, 2000, seed=1)
+
+
+def test_trees_send_rows_where_a_walk_from_the_root_does():
+    chance = np.random.default_rng(1)
+    trees = Trees(chance.integers(9, size=(4, 7)), chance.integers(BINS, size=(4, 7)), chance.random((4, 8)))
+    bins = chance.integers(BINS, size=(9, 3001), dtype=np.uint8)
+
+    def walk(feature, cut, value, row):
+        node = 0
+        while node < 7:
+            node = 2 * node + (2 if row[feature[node]] > cut[node] else 1)
+        return value[node - 7]
+
+    assert trees.total(bins) == pytest.approx([sum(walk(*tree, row) for tree in zip(*trees)) for row in bins.T])
+
+
+def test_the_chosen_split_has_the_least_impurity():
+    chance = np.random.default_rng(2)
+    bins = chance.integers(BINS, size=(300, len(FEATURES)))
+    labels = (bins[:, 4] + chance.normal(scale=9, size=300) > 20).astype(float)
+    sums = np.array([[np.bincount(column, amount, BINS) for column in bins.T] for amount in (labels, np.ones(300))])
+    [split] = GrowingTrees.roots(1, 0).best_splits(sums, len(FEATURES), penalty=0)
+
+    def impurity(feature, cut):
+        sides = labels[bins[:, feature] <= cut], labels[bins[:, feature] > cut]
+        return sum(len(side) * side.var() for side in sides if len(side))
+
+    least = min(impurity(feature, cut) for feature in range(len(FEATURES)) for cut in range(BINS))
+    right = bins[:, split["feature"]] > split["cut"]
+    assert impurity(split["feature"], split["cut"]) == pytest.approx(least)
+    assert split["value"] == pytest.approx([labels[~right].mean(), labels[right].mean()])
+
+
+def test_a_forest_does_not_depend_on_how_the_rows_are_cut_into_blocks(train, monkeypatch):
+    whole = Grower([train], max_lanes=2)
+    monkeypatch.setattr(growth, "MAX_BLOCK_ROWS", 400)
+    monkeypatch.setattr(growth, "FAN_IN", 2)
+    cut_up = Grower([train], max_lanes=2)
+    assert (whole.blocks, cut_up.blocks) == (1, 5)
+    for ours, theirs in zip(*(bag(grower, 50, [3])[0, 3] for grower in (whole, cut_up))):
+        assert np.array_equal(ours, theirs)
+
+
+@pytest.mark.parametrize(
+    ("family", "rival"),
+    [
+        (RandomForest(trees=[50], depth=[6]), lambda: RandomForestClassifier(numTrees=50, maxDepth=6, seed=1)),
+        (BoostedTrees(trees=[100], depth=[4], learning_rate=[0.05]), lambda: GBTClassifier(maxDepth=4, seed=1)),
+    ],
+    ids=["forest", "boosting"],
+)
+def test_held_out_quality_matches_spark_ml(spark, train, family, rival):
+    held_out = accounts(spark, 2000, seed=2)
+    grown = PipelineModel(family.fitter([train])(0, family.grid[0]))
+    models = grown, Pipeline(stages=[vectorizer(), rival()]).fit(train)
+    ours, theirs = (BinaryClassificationEvaluator().evaluate(model.transform(held_out)) for model in models)
+    assert ours > max(0.85, theirs - 0.02)
+
+
+def test_saved_trees_score_alike(train, tmp_path):
+    family = RandomForest(trees=[7], depth=[2])
+    [model] = family.fitter([train])(0, family.grid[0])
+    model.save(str(tmp_path / "trees"))
+    loaded = TreeSum.load(str(tmp_path / "trees"))
+    assert loaded.trees.value.shape == (7, 4)
+    assert_rows(loaded.transform(train), model.transform(train))
+
+
+def test_boosting_refuses_passes_that_would_overshoot():
+    with pytest.raises(ValueError, match="overshoot"):
+        BoostedTrees(learning_rate=[0.3])

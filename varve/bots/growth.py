@@ -9,6 +9,7 @@ import math
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import product
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -26,23 +27,24 @@ MIN_LEAF_WEIGHT = 1.0
 # A task must have enough rows to outweigh the histograms that it sends, and few enough to hold them.
 MIN_BLOCK_ROWS = 25_000
 MAX_BLOCK_ROWS = 1_000_000
-# The most histograms that meet in one group, and the most pairs of tree and row that a task handles at once.
+# The most histograms that meet in one group.
 FAN_IN = 16
-PAIRS_AT_ONCE = 200_000
+# A task works on pieces that fit the processor's cache.
+ROWS_AT_ONCE = 2048
+TREES_AT_ONCE = 25
 
 # How often a row is drawn into a tree's bootstrap sample, by one byte of its hash: Poisson with mean 1.
 _DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(8)]), (np.arange(256) + 0.5) / 256)
 _SPLIT = np.dtype([("feature", "u1"), ("cut", "u1"), ("value", "f4", 2), ("open", "?", 2)])
-_HISTOGRAM = "ensemble int, sapling int, block int, sums binary"
+_HISTOGRAM = "ensemble int, position int, block int, sums binary"
 
 # The functions below travel to the executors whole, so the package need not be installed there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def binned(edges: Sequence[Sequence[float]], columns: Sequence[pa.Array]) -> np.ndarray:
-    """The bin of every value, with one line per row."""
-    bins = (np.searchsorted(bounds, column.to_numpy()).astype(np.uint8) for bounds, column in zip(edges, columns))
-    return np.column_stack(list(bins))
+    """The bin of every value, with one line per feature."""
+    return np.array([np.searchsorted(bounds, column.to_numpy()) for bounds, column in zip(edges, columns)], np.uint8)
 
 
 class Trees(NamedTuple):
@@ -71,23 +73,33 @@ class Trees(NamedTuple):
     def first(self, count: int, weight: float = 1.0) -> Self:
         return Trees(self.feature[:count], self.cut[:count], self.value[:count] * weight)
 
-    def leaves(self, bins: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """For pairs of tree and row, the leaf that the row reaches, numbered across all trees."""
-        inner = self.feature.shape[1]
-        root, line, node = tree * inner, row * bins.shape[1], np.zeros_like(row)
-        for _ in range(self.depth):
-            at = root + node
-            node = 2 * node + 1 + (bins.take(line + self.feature.take(at)) > self.cut.take(at))
-        return tree * (inner + 1) + node - inner
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """Per tree and row, the leaf that the row reaches, numbered across all trees.
+
+        The rows at a node are kept as a bit set, so that they move down many at a time.
+        """
+        count, rows = len(self.value), bins.shape[1]
+        exceeding = np.packbits(bins[:, None] > np.arange(BINS, dtype=np.uint8)[:, None], axis=2)
+        sides = [np.full((count, 1, exceeding.shape[2]), 0xFF, np.uint8)]
+        leaf = np.zeros((count, rows), np.min_scalar_type(2**self.depth))
+        for level in range(self.depth):
+            nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+            at_node = np.stack(sides, axis=2).reshape(count, 2**level, -1)
+            right = at_node & exceeding[self.feature[:, nodes], self.cut[:, nodes]]
+            leaf += leaf + np.unpackbits(np.bitwise_or.reduce(right, axis=1), axis=1, count=rows)
+            sides = [at_node ^ right, right]
+        return leaf + (np.arange(count) << self.depth)[:, None]
 
     def total(self, bins: np.ndarray) -> np.ndarray:
         """For each row the sum of its leaves' values."""
-        tree = np.arange(len(self.value))[:, None]
-        leaves = (self.leaves(bins, tree, rows[None]) for rows in _slices(len(bins), len(tree)))
-        return np.concatenate([self.value.take(reached).sum(axis=0, dtype=float) for reached in leaves])
+        totals = np.zeros(bins.shape[1])
+        for chosen, rows in product(_slices(len(self.value), TREES_AT_ONCE), _slices(len(totals), ROWS_AT_ONCE)):
+            some = Trees(*(lines[chosen] for lines in self))
+            totals[rows] += some.value.take(some.leaves(bins[:, rows])).sum(axis=0, dtype=float)
+        return totals
 
 
-class Saplings(NamedTuple):
+class GrowingTrees(NamedTuple):
     """Unfinished trees that grow in step. `open` tells which of their leaves may still be split."""
 
     trees: Trees
@@ -95,7 +107,7 @@ class Saplings(NamedTuple):
     seed: tuple[int, ...]
 
     @classmethod
-    def planted(cls, count: int, *seed: int) -> Self:
+    def roots(cls, count: int, *seed: int) -> Self:
         return cls(Trees.blank(count, 0), np.ones(count, bool), seed)
 
     def candidates(self, count: int) -> np.ndarray:
@@ -105,28 +117,28 @@ class Saplings(NamedTuple):
 
     def histogram(self, bins: np.ndarray, hashes: np.ndarray, amounts: np.ndarray, features: int) -> np.ndarray:
         """The rows' two `amounts`, summed over each tree's bootstrap sample per candidate, bin and open leaf."""
-        candidates = self.candidates(features).T.copy()
-        slots, leaves = np.cumsum(self.open) - 1, candidates.shape[1]
+        candidates = np.zeros((features, len(self.open)), int)
+        candidates[:, self.open] = self.candidates(features).T
+        # Slot 0 takes the rows of all closed leaves, and is left out of the result.
+        slots, width = np.cumsum(self.open) * self.open, self.open.sum() + 1
         mixers = np.random.SeedSequence(self.seed).generate_state(len(self.trees.value), np.uint64) | 1
-        sums = np.zeros((2, features, BINS * leaves))
-        for rows in _slices(len(bins), len(mixers)):
-            draws = _DRAWS.take(np.outer(mixers, hashes[rows]).view(np.int64) >> 56)
-            tree, position = np.nonzero(draws)
-            leaf = self.trees.leaves(bins, tree, rows.take(position))
-            live = self.open.take(leaf)
-            slot, row = slots.take(leaf[live]), rows.take(position[live])
-            drawn, line = amounts.take(row, axis=1) * draws[tree[live], position[live]], row * bins.shape[1]
+        # As one complex number, both amounts are added in a single step.
+        paired, sums = amounts[0] + 1j * amounts[1], np.zeros((features, BINS * width), complex)
+        for rows in _slices(len(hashes), ROWS_AT_ONCE):
+            drawn = paired[rows] * _DRAWS.take(np.outer(mixers, hashes[rows]).view(np.int64) >> 56)
+            own, leaf = bins[:, rows], self.trees.leaves(bins[:, rows])
+            slot = slots.take(leaf)
             for number, feature in enumerate(candidates):
-                cell = bins.take(line + feature.take(slot)) * np.int64(leaves) + slot
-                for amount in range(2):
-                    sums[amount, number] += np.bincount(cell, drawn[amount], BINS * leaves)
-        return sums
+                values = own[number] if features == len(own) else np.take_along_axis(own, feature.take(leaf), 0)
+                np.add.at(sums[number], (values * width + slot).ravel(), drawn.ravel())
+        return np.stack([sums.real, sums.imag]).reshape(2, features, BINS, width)[..., 1:]
 
     def best_splits(self, sums: np.ndarray, features: int, penalty: float) -> np.ndarray:
         """For each open leaf the split that lowers the loss most. Without one, all its rows go left."""
         candidates = self.candidates(features)
         leaf = np.arange(len(candidates))
         left = sums.reshape(2, features, BINS, len(leaf)).cumsum(axis=2)
+        # Both by side, possible split and leaf. A cut after the last bin leaves the leaf whole.
         target, weight = np.stack([left, left[:, :, -1:] - left], axis=1).reshape(2, 2, features * BINS, len(leaf))
         value = target / np.maximum(weight + penalty, MIN_LEAF_WEIGHT)
         merit = (target * value).sum(axis=0)
@@ -145,7 +157,7 @@ class Saplings(NamedTuple):
         level[self.open] = splits
         feature, cut, value = (level[name].reshape(len(self.trees.value), -1) for name in Trees._fields)
         trees = Trees(np.hstack([self.trees.feature, feature]), np.hstack([self.trees.cut, cut]), value)
-        return Saplings(trees, level["open"].ravel(), self.seed)
+        return GrowingTrees(trees, level["open"].ravel(), self.seed)
 
 
 @dataclass
@@ -158,7 +170,7 @@ class Ensemble:
 
     training_set: int
     features: int
-    growing: list[Saplings] = field(default_factory=list)
+    growing: list[GrowingTrees] = field(default_factory=list)
     log_odds: Trees | None = None
     penalty: float = 0.0
 
@@ -170,7 +182,7 @@ class Ensemble:
         return np.stack([labels - probability, probability * (1 - probability)])
 
 
-class Nursery:
+class Grower:
     """Training sets of filled features, cut into blocks for repeated passes.
 
     Where there are fewer blocks than cores, each block is copied into up to `max_lanes` lanes, which share
@@ -212,36 +224,36 @@ class Nursery:
             own = [pair for pair in enumerate(ensembles) if pair[1].training_set == own_set]
             for number, ensemble in own[lane::lanes]:
                 amounts = ensemble.amounts(bins, labels)
-                for position, saplings in enumerate(ensemble.growing):
-                    sums = saplings.histogram(bins, hashes, amounts, ensemble.features)
+                for position, trees in enumerate(ensemble.growing):
+                    sums = trees.histogram(bins, hashes, amounts, ensemble.features)
                     yield _histogram_row((number, position, block), sums)
 
         def choose(key: tuple[pa.Scalar, ...], histograms: pa.Table) -> pa.Table:
             number, position = (part.as_py() for part in key)
             ensemble = ensembles[number]
             splits = ensemble.growing[position].best_splits(_added(histograms), ensemble.features, ensemble.penalty)
-            return pa.table({"ensemble": [number], "sapling": [position], "splits": [splits.tobytes()]})
+            return pa.table({"ensemble": [number], "position": [position], "splits": [splits.tobytes()]})
 
         histograms, blocks = self.rows.mapInArrow(count_block, _HISTOGRAM), self.blocks
         while blocks > FAN_IN:
             blocks = math.ceil(blocks / FAN_IN)
             fewer = histograms.withColumn("block", F.col("block") % blocks)
-            histograms = fewer.groupBy("ensemble", "sapling", "block").applyInArrow(_add_up, _HISTOGRAM)
-        chosen = histograms.groupBy("ensemble", "sapling").applyInArrow(
-            choose, "ensemble bigint, sapling bigint, splits binary"
+            histograms = fewer.groupBy("ensemble", "position", "block").applyInArrow(_add_up, _HISTOGRAM)
+        chosen = histograms.groupBy("ensemble", "position").applyInArrow(
+            choose, "ensemble bigint, position bigint, splits binary"
         )
         for number, position, splits in chosen.collect():
             growing = ensembles[number].growing
             growing[position] = growing[position].deepened(np.frombuffer(splits, _SPLIT))
 
 
-def _slices(rows: int, trees: int) -> list[np.ndarray]:
-    return np.array_split(np.arange(rows), rows * trees // PAIRS_AT_ONCE + 1)
+def _slices(count: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, count, size)]
 
 
 def _histogram_row(key: Sequence[int], sums: np.ndarray) -> pa.RecordBatch:
     columns = [*(pa.array([part], pa.int32()) for part in key), pa.array([sums.tobytes()])]
-    return pa.record_batch(columns, ["ensemble", "sapling", "block", "sums"])
+    return pa.record_batch(columns, ["ensemble", "position", "block", "sums"])
 
 
 def _added(histograms: pa.Table) -> np.ndarray:

@@ -23,7 +23,9 @@ def _master_view(lake: Lake) -> DataFrame:
 
 
 def _gold_master(lake: Lake) -> DataFrame:
-    return ACCOUNT_MASTER.refresh(lake, newest_rows(lake.source))
+    """The lake's account master, which is built first if the lake has none yet."""
+    stored = lake.table("gold", ACCOUNT_MASTER.name)
+    return stored.read() if stored.exists else ACCOUNT_MASTER.refresh(lake, newest_rows(lake.source))
 
 
 def _prepared(lake: Lake) -> tuple[DataFrame, DataFrame, Preparation]:

@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.bots.features import FEATURES, SEED
-from varve.bots.growth import Ensemble, Nursery, Saplings, Trees, binned
+from varve.bots.growth import TREES_AT_ONCE, Ensemble, Grower, GrowingTrees, Trees, binned
 
-TREES_PER_HISTOGRAM = 25
 LEAF_PENALTY = 1.0
 
 _STORED_TREES = pa.schema(
@@ -23,16 +22,16 @@ _STORED_TREES = pa.schema(
 )
 
 
-def bag(nursery: Nursery, count: int, depths: Collection[int]) -> dict[tuple[int, int], Trees]:
+def bag(grower: Grower, count: int, depths: Collection[int]) -> dict[tuple[int, int], Trees]:
     """At least `count` forest trees by training set and depth. A shallow tree is the top of a deep one."""
-    sets, features = range(len(nursery.edges)), math.isqrt(len(FEATURES))
+    sets, features = range(len(grower.edges)), math.isqrt(len(FEATURES))
     ensembles = [
-        Ensemble(number, features, [Saplings.planted(TREES_PER_HISTOGRAM, SEED, start)])
-        for number, start in product(sets, range(0, count, TREES_PER_HISTOGRAM))
+        Ensemble(number, features, [GrowingTrees.roots(TREES_AT_ONCE, SEED, start)])
+        for number, start in product(sets, range(0, count, TREES_AT_ONCE))
     ]
     forests = {}
     for depth in range(1, max(depths) + 1):
-        nursery.deepen(ensembles)
+        grower.deepen(ensembles)
         for number in sets if depth in depths else ():
             parts = [ensemble.growing[0].trees for ensemble in ensembles if ensemble.training_set == number]
             forests[number, depth] = Trees.joined(parts)
@@ -40,23 +39,23 @@ def bag(nursery: Nursery, count: int, depths: Collection[int]) -> dict[tuple[int
 
 
 def boost(
-    nursery: Nursery, count: int, depths: Collection[int], rates: Collection[float], trees_per_pass: int
+    grower: Grower, count: int, depths: Collection[int], rates: Collection[float], trees_per_pass: int
 ) -> dict[tuple[int, int, float], Trees]:
     """At least `count` boosted trees by training set, depth and learning rate; they add up to log odds.
 
     This is stochastic gradient boosting (Friedman, 2002) from even odds, with the trees overlapping in
-    time. Every pass renews the gradient, plants `trees_per_pass` more trees, and deepens those that are
+    time. Every pass renews the gradient, starts `trees_per_pass` more trees, and deepens those that are
     unfinished. So a tree's leaves are fitted to what all trees finished in earlier passes left over.
     """
     ensembles = {
         (number, depth, rate): Ensemble(number, len(FEATURES), log_odds=Trees.blank(0, depth), penalty=LEAF_PENALTY)
-        for number, depth, rate in product(range(len(nursery.edges)), depths, rates)
+        for number, depth, rate in product(range(len(grower.edges)), depths, rates)
     }
-    plantings = math.ceil(count / trees_per_pass)
-    for step in range(plantings + max(depths) - 1):
-        for ensemble in ensembles.values() if step < plantings else ():
-            ensemble.growing.append(Saplings.planted(trees_per_pass, SEED, step))
-        nursery.deepen([ensemble for ensemble in ensembles.values() if ensemble.growing])
+    starts = math.ceil(count / trees_per_pass)
+    for step in range(starts + max(depths) - 1):
+        for ensemble in ensembles.values() if step < starts else ():
+            ensemble.growing.append(GrowingTrees.roots(trees_per_pass, SEED, step))
+        grower.deepen([ensemble for ensemble in ensembles.values() if ensemble.growing])
         for (_, depth, rate), ensemble in ensembles.items():
             if ensemble.growing and ensemble.growing[0].trees.depth == depth:
                 finished = ensemble.growing.pop(0).trees.first(trees_per_pass, rate)

@@ -72,7 +72,8 @@ def cleaned_advertisements(rows: str) -> str:
 
 
 def _member(path: str, json_types: str, data_type: str) -> str:
-    return f"CASE WHEN json_type(doc, '$.{path}') IN ({json_types}) THEN try_cast(doc ->> '$.{path}' AS {data_type}) END"
+    value = f"try_cast(doc ->> '$.{path}' AS {data_type})"
+    return f"CASE WHEN json_type(doc, '$.{path}') IN ({json_types}) THEN {value} END"
 
 
 def _text(path: str) -> str:

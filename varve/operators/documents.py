@@ -92,11 +92,11 @@ def _branches(rows: DataFrame, text: str) -> DataFrame:
             return union_all(found).where(F.size("branch") > 0).distinct()
 
 
-def merged_schema(types: DataFrame) -> T.StructType:
-    """The result of `member_types` as a schema that a JSON reader can be given."""
+def merged_schema(types: DataFrame) -> T.StructType | T.VariantType:
+    """The result of `member_types` as a schema that `from_json` can be given; a variant if no struct will do."""
     paths = types.select("steps", "data_type").limit(MAX_SCHEMA_PATHS + 1).collect()
     if len(paths) > MAX_SCHEMA_PATHS:
-        raise ValueError(f"the documents have more than {MAX_SCHEMA_PATHS} member paths")
+        return T.VariantType()
     children: dict[tuple, dict] = {}
     for (*parent, name), data_type in paths:
         children.setdefault(tuple(parent), {})[name] = data_type

@@ -1,9 +1,7 @@
 """Data quality rules that warn about a row, drop it, or fail the job."""
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +37,13 @@ class Rule:
         return f"{self.column}_{self.check}"
 
     @property
-    def holds(self) -> Column:
-        return F.expr(f"({self.predicate}) IS TRUE")
+    def holds(self) -> str:
+        """The predicate with null as false."""
+        return f"(({self.predicate}) IS TRUE)"
+
+    @property
+    def broken(self) -> Column:
+        return F.expr(f"NOT {self.holds}")
 
 
 def not_null(column: str, action: Action = "warn") -> Rule:
@@ -57,29 +60,24 @@ def non_negative(column: str, action: Action = "warn") -> Rule:
 
 def passes(rules: Sequence[Rule], action: Action) -> Column:
     """Whether a row meets every rule with that action."""
-    return reduce(operator.and_, (rule.holds for rule in rules if rule.action == action), F.lit(True))
+    return F.expr(_all_hold(rules, action))
 
 
 def broken_rules(rules: Sequence[Rule]) -> Column:
     """The names of the rules that a row breaks, joined by commas; null if it breaks none."""
-    return names_where({rule.name: ~rule.holds for rule in rules})
+    return names_where({rule.name: rule.broken for rule in rules})
 
 
 def rule_counts(rows: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Passes and failures of all rules, in one pass. 'fail' rules see only rows that are not dropped."""
-    kept = passes(rules, "drop")
 
-    def outcome(rule):
-        judged = F.when(kept, rule.holds) if rule.action == "fail" else rule.holds
-        return F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.check).alias("rule"),
-            F.lit(rule.action).alias("action"),
-            F.count_if(judged).alias("passed"),
-            F.count_if(~judged).alias("failed"),
-        )
+    def outcome(rule: Rule) -> str:
+        judged = f"if({_all_hold(rules, 'drop')}, {rule.holds}, NULL)" if rule.action == "fail" else rule.holds
+        described = f"'{rule.column}' AS column_name, '{rule.check}' AS rule, '{rule.action}' AS action"
+        return f"struct({described}, count_if({judged}) AS passed, count_if(NOT {judged}) AS failed)"
 
-    return rows.groupBy(*by).agg(F.array(*map(outcome, rules)).alias("_rules")).select(*by, F.inline("_rules"))
+    outcomes = F.expr(f"array({', '.join(map(outcome, rules))}) AS _rules")
+    return rows.groupBy(*by).agg(outcomes).select(*by, F.inline("_rules"))
 
 
 def rule_name() -> Column:
@@ -101,7 +99,7 @@ def judge_loads(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The first load with a violation is 'stopped', all later ones are 'blocked', the rest 'published'.
     """
     kept = passes(rules, "drop")
-    breaches = {rule.name: F.bool_or(kept & ~rule.holds) for rule in rules if rule.action == "fail"}
+    breaches = {rule.name: F.bool_or(kept & rule.broken) for rule in rules if rule.action == "fail"}
     loads = rows.groupBy(INGEST_TIME).agg(
         F.count_if(kept).alias("rows_checked"),
         F.count_if(kept & ~passes(rules, "fail")).alias("violations"),
@@ -110,3 +108,7 @@ def judge_loads(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     earlier = F.sum("violations").over(Window.orderBy(INGEST_TIME).rowsBetween(Window.unboundedPreceding, -1))
     status = F.when(earlier > 0, "blocked").when(F.col("violations") > 0, "stopped").otherwise("published")
     return loads.withColumn("status", status)
+
+
+def _all_hold(rules: Sequence[Rule], action: Action) -> str:
+    return " AND ".join(rule.holds for rule in rules if rule.action == action) or "TRUE"

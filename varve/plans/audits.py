@@ -1,6 +1,6 @@
 """Questions about change: what a load would alter, what held when, and what has gone.
 
-The histories here are views of the sources. The operators work just as well on stored history tables.
+With a `lake_dir`, the jobs ask that lake's stored histories. Without one, they work straight on the sources.
 """
 
 from datetime import UTC, datetime
@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.columns import INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
-from varve.domain.entities import ACCOUNTS, FOLLOWS, POSTS, PROFILES, REACTIONS
+from varve.domain.entities import ACCOUNTS, FOLLOWS, POSTS, PROFILES, REACTIONS, Entity
 from varve.functions.hashing import joined_text
 from varve.functions.text import names_where
 from varve.operators.changes import classify_changes, differences
 from varve.operators.keys import latest_per_key
 from varve.operators.loads import count_loads
 from varve.operators.temporal import as_of, deleted_keys, overlap
-from varve.plans.silver import history_view
+from varve.plans.silver import history_view, merge_source
 from varve.sources.lake import Lake
 
 DEFAULT_MOMENT = datetime(2026, 2, 15, tzinfo=UTC)
@@ -63,35 +63,43 @@ def account_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def history_current_follows(spark: SparkSession, source_dir: str) -> DataFrame:
+def history_current_follows(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Every follow's current values, with the time since which they have held."""
-    return history_view(Lake(spark, source_dir), FOLLOWS).where(IS_CURRENT).select(*FOLLOWS.columns, VALID_FROM)
+    return _history(spark, source_dir, lake_dir, FOLLOWS).where(IS_CURRENT).select(*FOLLOWS.columns, VALID_FROM)
 
 
-def history_posts_as_of(spark: SparkSession, source_dir: str, moment: datetime = DEFAULT_MOMENT) -> DataFrame:
+def history_posts_as_of(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, moment: datetime = DEFAULT_MOMENT
+) -> DataFrame:
     """All posts as they stood at a moment."""
-    return as_of(history_view(Lake(spark, source_dir), POSTS), moment).select(*POSTS.columns, VALID_FROM, VALID_TO)
+    return as_of(_history(spark, source_dir, lake_dir, POSTS), moment).select(*POSTS.columns, VALID_FROM, VALID_TO)
 
 
-def history_deleted_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+def history_deleted_accounts(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The accounts that were deleted at the source and have not come back, with the time of deletion."""
-    return deleted_keys(history_view(Lake(spark, source_dir), ACCOUNTS), ACCOUNTS.keys, ["account_name"])
+    return deleted_keys(_history(spark, source_dir, lake_dir, ACCOUNTS), ACCOUNTS.keys, ["account_name"])
 
 
-def history_account_lookup(spark: SparkSession, source_dir: str, account_id: int | None = None) -> DataFrame:
+def history_account_lookup(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, account_id: int | None = None
+) -> DataFrame:
     """Every version of one account, by default of the one with the smallest id."""
-    lake = Lake(spark, source_dir)
     if account_id is None:
-        account_id = lake.source(ACCOUNTS).agg(F.min("account_id")).first()[0]
-    versions = history_view(lake, ACCOUNTS).where(F.col("account_id") == account_id)
+        account_id = Lake(spark, source_dir).source(ACCOUNTS).agg(F.min("account_id")).first()[0]
+    versions = _history(spark, source_dir, lake_dir, ACCOUNTS).where(F.col("account_id") == account_id)
     return versions.select("account_id", "account_name", "is_group", "display_name", *_PERIOD)
 
 
-def account_master_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+def account_master_timeline(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Each account's name and flags for every period in which both it and its details are known."""
-    lake = Lake(spark, source_dir)
-    accounts = history_view(lake, ACCOUNTS).select("account_id", "account_name", "is_group", *_PERIOD)
-    details = history_view(lake, PROFILES).select(
-        F.col("user_id").alias("account_id"), "friends_count", "is_verified", "potential_bot", *_PERIOD
+    accounts, details = (_history(spark, source_dir, lake_dir, entity) for entity in (ACCOUNTS, PROFILES))
+    return overlap(
+        accounts.select("account_id", "account_name", "is_group", *_PERIOD),
+        details.select(F.col("user_id").alias("account_id"), "friends_count", "is_verified", "potential_bot", *_PERIOD),
+        ACCOUNTS.keys,
     )
-    return overlap(accounts, details, ACCOUNTS.keys)
+
+
+def _history(spark: SparkSession, source_dir: str, lake_dir: str | None, entity: Entity) -> DataFrame:
+    lake = Lake(spark, source_dir, lake_dir)
+    return merge_source(lake, entity).read() if lake_dir else history_view(lake, entity)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, VariantType
 
 from varve.domain.current import newest_rows
 from varve.domain.entities import ACCOUNTS, PROFILES
@@ -28,9 +28,10 @@ def json_schema_inference(spark: SparkSession, source_dir: str, lake_dir: str |
     return table.read().select("path", "data_type")
 
 
-def inferred_feed_schema(lake: Lake) -> StructType:
+def inferred_feed_schema(lake: Lake) -> StructType | VariantType:
     """The schema that the last `json_schema_inference` in this lake arrived at."""
-    return StructType.fromJson(_member_table(lake).version.progress["feed_schema"])
+    stored = _member_table(lake).version.progress["feed_schema"]
+    return StructType.fromJson(stored) if isinstance(stored, dict) else VariantType()
 
 
 def _member_table(lake: Lake) -> Table:

@@ -17,7 +17,7 @@ from varve.sources.tables import RETENTION_HOURS, Table, find_tables
 
 def with_data_file(stored: DataFrame) -> DataFrame:
     """Add `data_file`, the stored file that holds each row."""
-    return stored.withColumn("data_file", F.col("_metadata.file_path"))
+    return stored.withColumn("data_file", F.input_file_name())
 
 
 def clustered_write_reactions(

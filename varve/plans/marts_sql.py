@@ -115,6 +115,19 @@ POST_POPULARITY_PRODUCT = over(
         "greatest(r, 1) * greatest(c, 1) * h",
     ),
 )
+# The same scores by forming every combination, which only small tables can afford.
+POST_POPULARITY_OVER_JOINED_ROWS = over(
+    NEWEST_ROWS,
+    """
+    SELECT year, month, post_id, author_id, visibility, language_code, reaction_type,
+           count(reaction_id) AS num_reacts, count(comment_id) AS num_comments, count(hashtag_id) AS num_hashtags
+    FROM (SELECT * FROM current_posts LEFT JOIN current_time_dim ON time_id = created_at_time WHERE NOT is_deleted)
+    LEFT JOIN current_reactions USING (post_id)
+    LEFT JOIN current_post_comments USING (post_id)
+    LEFT JOIN current_post_hashtag USING (post_id)
+    GROUP BY ALL
+    """,
+)
 USER_TOP_HASHTAGS = over(NEWEST_ROWS, FAVOURITE_LISTS)
 ACCOUNT_MASTER = over(NEWEST_ROWS, MASTER)
 MART_SIZES = mart_sizes(NEWEST_ROWS, MASTER)

@@ -43,7 +43,7 @@ FIRST_DAY_ENGAGEMENT = over(
                (SELECT count(*) FROM current_reactions other
                 WHERE other.post_id = post.post_id AND reacted_at_time = post.created_at_time) AS first_day_reactions,
                (SELECT count(*) FROM current_post_comments other
-                WHERE other.post_id = post.post_id AND other.created_at_time = post.created_at_time) AS first_day_comments
+                WHERE other.post_id = post.post_id AND created_at_time = post.created_at_time) AS first_day_comments
         FROM current_posts post WHERE NOT is_deleted AND created_at_time IS NOT NULL
     )
     """,

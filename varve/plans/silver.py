@@ -1,46 +1,57 @@
 """Silver: the type 2 history of every source, merged load by load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, LAST_LOAD, VALID_FROM, VALID_TO
+from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
 from varve.domain import entities
 from varve.domain.entities import Entity
 from varve.domain.staging import kept_rows, kept_runs, stage, tabular
 from varve.operators.joins import union_all
-from varve.operators.loads import Ledger, count_loads, rows_of_loads
+from varve.operators.loads import count_loads, rows_of_loads
 from varve.operators.temporal import integrity
 from varve.operators.versions import DELETED, UPDATED, merge_snapshots
 from varve.session import run_concurrently
 from varve.sources.lake import Lake
-from varve.sources.load_tables import HistoryTable, LoadReader, SnapshotTable
-from varve.sources.tables import Table
+from varve.sources.load_tables import HistoryTable, SnapshotTable
+from varve.sources.tables import ROWS, SET_ASIDE, Table
 
 PERIOD_SCHEMA = f"{VALID_FROM} timestamp, {VALID_TO} timestamp, {IS_CURRENT} boolean, {END_REASON} string"
 
 
 def merge_staged(lake: Lake, entity: Entity, bronze: Table, staging: Table) -> HistoryTable:
     """Merge the loads that have come through bronze and staging into the stored history."""
+    history = _history_table(lake, entity, staging.schema)
     if isinstance(staging, SnapshotTable):
-        return _merge(lake, entity, staging.ledger, staging.read_loads)
-    deliveries = count_loads(bronze.read(*bronze.version.sections))
-    return _merge(lake, entity, deliveries, lambda loads: kept_runs(entity, staging.read(), loads))
+        history.catch_up(staging.ledger, staging.read_loads, entity.absence_deletes)
+    else:
+        deliveries = count_loads(bronze.read(ROWS, SET_ASIDE))
+        history.catch_up(deliveries, lambda loads: kept_runs(entity, staging.read(), loads), entity.absence_deletes)
+    return history
 
 
 def merge_source(lake: Lake, entity: Entity) -> HistoryTable:
     """Merge a source's loads into the stored history directly, staging them within the merge's one shuffle."""
     source = lake.source(entity)
     rows = tabular(entity, source)
-    return _merge(lake, entity, count_loads(source), lambda loads: stage(entity, kept_runs(entity, rows, loads)))
 
+    def staged(loads: Sequence[int]) -> DataFrame:
+        return stage(entity, kept_runs(entity, rows, loads))
 
-def _merge(lake: Lake, entity: Entity, available: Ledger, staged: LoadReader) -> HistoryTable:
-    schema = f"{staged([]).drop(INGEST_TIME, LAST_LOAD).schema.toDDL()}, {PERIOD_SCHEMA}"
-    history = HistoryTable(lake.spark, lake.path("silver", entity.name), entity.keys, schema)
-    history.catch_up(available, staged, entity.absence_deletes)
+    history = _history_table(lake, entity, stage(entity, rows).schema)
+    history.catch_up(count_loads(source), staged, entity.absence_deletes)
     return history
 
 
+def _history_table(lake: Lake, entity: Entity, staged: StructType) -> HistoryTable:
+    versioned = [field for field in staged if field.name not in (*entity.position, INGEST_TIME)]
+    schema = StructType(versioned + StructType.fromDDL(PERIOD_SCHEMA).fields).toNullable()
+    return HistoryTable(lake.spark, lake.path("silver", entity.name), entity.keys, schema)
+
+
 def history_view(lake: Lake, entity: Entity) -> DataFrame:
     """The versions that merging all loads would store, as a view that filters and projections reach through."""
     source = lake.source(entity)

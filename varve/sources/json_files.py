@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from varve.functions.json_values import Declared, reader_schema, typed
+from varve.sources import files
 
 
 def read_json_files(spark: SparkSession, folder: str, declared: Declared) -> DataFrame:
@@ -39,8 +40,11 @@ def _typed(documents: DataFrame, declared: Declared) -> DataFrame:
 
 def register_json_view(spark: SparkSession, folder: str, view: str, scalars_as_text: bool = False) -> DataFrame:
     """Expose the files to SQL as a temporary view, with a schema inferred from all of them."""
-    # Without a stated encoding, Spark opens the file again for each number or object that it reads as text.
-    documents = spark.read.json(folder, multiLine=True, primitivesAsString=scalars_as_text, encoding="UTF-8")
+    if files.listing(spark, folder):
+        # Without a stated encoding, Spark opens the file again for each number or object that it reads as text.
+        documents = spark.read.json(folder, multiLine=True, primitivesAsString=scalars_as_text, encoding="UTF-8")
+    else:
+        documents = spark.read.schema(T.StructType()).json(folder)
     documents.createOrReplaceTempView(view)
     return spark.table(view)
 

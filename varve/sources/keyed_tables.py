@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.operators.joins import lacking_keys, union_all
-from varve.sources.tables import MAX_SMALL_FOLDERS, ROWS, Table
+from varve.sources.tables import MAX_SMALL_FOLDERS, Sections, Table
 
 # The size of the updates, relative to the base, at which the base is rewritten.
 REWRITE_SHARE = 0.25
@@ -29,6 +29,9 @@ class KeyedTable(Table, ABC):
     def read(self, *sections: str) -> DataFrame:
         return self._combined(self.folders(*sections))
 
+    def publish(self, sections: Sections, **progress: Any) -> None:
+        super().publish(sections, combined_as=type(self).__name__, keys=list(self.keys), **progress)
+
     def _consolidated(self, folders: list[str]) -> list[str]:
         base, *updates = folders
         if updates and self._size(updates) > REWRITE_SHARE * self._size([base]):
@@ -68,3 +71,11 @@ class CountTable(KeyedTable):
         counts = layers[0].drop(*self.keys).columns
         totals = union_all(layers).groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in counts))
         return totals.where(" OR ".join(f"{name} <> 0" for name in counts)).select(layers[0].columns)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The present content of a stored table of any kind."""
+    table = Table(spark, path)
+    progress = table.version.progress
+    kind = {kind.__name__: kind for kind in (UpsertTable, CountTable)}.get(progress.get("combined_as"))
+    return (kind(spark, path, progress["keys"]) if kind else table).read()

@@ -92,8 +92,7 @@ class Table:
         if self.schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
         if not folders:
-            columns = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
-            return self.spark.range(0).select(*columns).limit(0)
+            return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def create_if_missing(self) -> None:
