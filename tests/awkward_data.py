@@ -38,6 +38,7 @@ BY_COLUMN = {
     "reaction_id": (None, *range(-2, 120)),
     "comment_id": (None, *range(-2, 40)),
 }
+FILE_STEMS = ("b", "B", "_a/b c+ż%:")
 UNREADABLE = ("", "null", "7", '"text"', '[{"userId": 1}]', '{"userId": 1', '{"userId": 1}}', '{"a": 1} x', "{'a': 1}")
 WRONG = (None, "n/d", "7", 2, 1.0, 2.5, True, 2**31, [], [1], {}, {"x": None})
 
@@ -50,7 +51,7 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> None:
         for part in range(3):
             land(folder, entity, rows[part::3])
     documents = [
-        (chance.choice(IDS), f"{chance.choice(['b', 'B', 'a b+ż%'])}_{load}.json", number, _document(chance), day(load))
+        (chance.choice(IDS), f"{chance.choice(FILE_STEMS)}_{load}.json", number, _document(chance), day(load))
         for load in range(0, 90, 10)
         for number in range(25)
     ]

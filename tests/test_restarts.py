@@ -34,6 +34,12 @@ def newest_first(rows):
     return by_time(rows)[::-1]
 
 
+def with_stragglers(rows):
+    """Waves in time order, of which every tenth row comes with the last wave."""
+    first, second, third = by_time([row for number, row in enumerate(rows) if number % 10])
+    return [first, second, third + rows[::10]]
+
+
 def table_versions(spark, folder):
     return {table.path: table.version.number for table in find_tables(spark, folder)}
 
@@ -100,7 +106,7 @@ def test_each_document_is_appended_once(awkward_dir, lake):
     assert bronze.read().count() == staging.read().count() == readable
 
 
-@pytest.mark.parametrize("waves", [by_time, mixed, newest_first])
+@pytest.mark.parametrize("waves", [by_time, mixed, newest_first, with_stragglers])
 def test_a_streamed_history_survives_any_order_and_a_stop(awkward_dir, lake, waves):
     first, second, third = waves(source_rows(awkward_dir, COMMENTS))
     land(lake.source_dir, COMMENTS, first)
@@ -115,6 +121,19 @@ def test_a_streamed_history_survives_any_order_and_a_stop(awkward_dir, lake, wav
     assert_rows(judged.select("rows").distinct(), [(len(first + second + third),)])
 
 
+def test_a_batch_writes_only_the_keys_that_it_alters(lake):
+    tags = {key: f"tag {key}" for key in range(5000)}
+    land(lake.source_dir, HASHTAGS, [(key, tag, 0, day(1)) for key, tag in tags.items()])
+    histories.follow_source(lake, HASHTAGS)
+    extract = [(key, tag, 0, day(2)) for key, tag in (tags | {1: "renamed"}).items()]
+    land(lake.source_dir, HASHTAGS, [*extract, (2, "late", 0, day(0))])
+    versions = histories.follow_source(lake, HASHTAGS).versions
+    assert_rows(
+        versions.read_folders(versions.folders()[1:]).select("tag_text", "valid_from", "valid_to"),
+        [("tag 1", day(1), day(2)), ("renamed", day(2), None), ("late", day(0), day(1)), ("tag 2", day(1), None)],
+    )
+
+
 def test_deletes_may_arrive_before_their_inserts_and_twice(spark, awkward_dir, lake):
     changes = reactions_change_feed(spark, awkward_dir).where("change_type <> 'update_preimage'")
     history = ChangeHistory(lake, "reactions", changes, histories.REACTION_FEED_TRACKING)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from varve.operators.keys import has_key
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-SMALLEST_TARGET_BYTES = 64 * 1024
 
 
-def default_file_bytes(spark: SparkSession, table_bytes: int) -> int:
+def default_file_bytes(spark: SparkSession, table_bytes: int, at_least: int) -> int:
     """The usual target file size, lowered for a table too small to give every core a file of that size."""
     per_core = table_bytes // spark.sparkContext.defaultParallelism + 1
-    return min(TARGET_FILE_BYTES, max(SMALLEST_TARGET_BYTES, per_core))
+    return min(TARGET_FILE_BYTES, max(at_least, per_core))
 
 
 def cluster_by(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:

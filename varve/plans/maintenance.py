@@ -14,6 +14,8 @@ from varve.sources.lake import Lake
 from varve.sources.load_tables import HistoryTable
 from varve.sources.tables import RETENTION_HOURS, Table, find_tables
 
+MIN_CLUSTERED_BYTES = 64 * 1024
+
 
 def with_data_file(stored: DataFrame) -> DataFrame:
     """Add `data_file`, the stored file that holds each row."""
@@ -26,7 +28,7 @@ def clustered_write_reactions(
     """Rewrite all reactions into files of about `file_bytes`, so that a lookup by id reads one of them."""
     lake = Lake(spark, source_dir, lake_dir)
     size = files.size(spark, lake.source_path(REACTIONS))
-    file_count = math.ceil(size / (file_bytes or default_file_bytes(spark, size)))
+    file_count = math.ceil(size / (file_bytes or default_file_bytes(spark, size, MIN_CLUSTERED_BYTES)))
     clustered = cluster_by(lake.source(REACTIONS), REACTIONS.keys, file_count)
     return with_data_file(lake.table("clustered", REACTIONS.name, REACTIONS.schema).replace(clustered))
 

@@ -87,25 +87,23 @@ def hashtag_audiences(spark: SparkSession, source_dir: str) -> DataFrame:
 def advertiser_bot_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many of the reactions to each advertiser's promoted posts come from accounts flagged as bots."""
     current = newest_rows(Lake(spark, source_dir).source)
-    ads = current(ADVERTISEMENTS, "advertisement_id", "advertiser_id")
-    promoted = look_up(marts.live_posts(current, "advertisement_id"), "advertisement_id", ads, "advertisement_id")
-    reactions = look_up(current(REACTIONS, "account_id", "post_id"), "post_id", promoted, "post_id")
     flags = marts.account_master(current, details=["potential_bot"]).select("account_id", "potential_bot")
-    audience = reactions.groupBy("advertiser_id", "account_id").count()
-    flag, count = F.col("potential_bot"), F.col("count")
     counts = {
-        "reactions": count,
-        "bot_reactions": F.when(flag == 1, count),
-        "unknown_reactions": F.when(flag.isNull(), count),
+        "reactions": F.count("*"),
+        "bot_reactions": F.count_if(F.col("potential_bot") == 1),
+        "unknown_reactions": F.count_if(F.col("potential_bot").isNull()),
     }
-    exposure = (
-        look_up(audience, "account_id", flags, "account_id", "left")
-        .groupBy("advertiser_id")
-        .agg(*(F.sum(value).alias(name) for name, value in counts.items()))
-    )
+
+    def summed(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in counts))
+
+    flagged = look_up(current(REACTIONS, "account_id", "post_id"), "account_id", flags, "account_id", "left")
+    per_post = flagged.groupBy("post_id").agg(*(count.alias(name) for name, count in counts.items()))
+    per_ad = summed(per_post.join(marts.live_posts(current, "advertisement_id"), "post_id"), "advertisement_id")
+    ads = current(ADVERTISEMENTS, "advertisement_id", "advertiser_id")
     return (
         current(ADVERTISERS, "advertiser_id")
-        .join(exposure, "advertiser_id", "left")
+        .join(summed(per_ad.join(ads, "advertisement_id"), "advertiser_id"), "advertiser_id", "left")
         .fillna(0, list(counts))
         .withColumn("bot_share", F.try_divide("bot_reactions", "reactions"))
     )

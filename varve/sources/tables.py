@@ -27,6 +27,7 @@ from varve.sources import files
 RETENTION_HOURS = 720
 # How many small folders appends may leave behind before they are merged.
 MAX_SMALL_FOLDERS = 16
+MIN_COMPACTED_BYTES = 4 * 1024 * 1024
 
 ROWS = "rows"
 SET_ASIDE = "set_aside"
@@ -146,7 +147,7 @@ class Table:
         compacted = {}
         for name, folders in self.version.sections.items():
             size = self._size(folders)
-            wanted = math.ceil(size / (target_bytes or default_file_bytes(self.spark, size)))
+            wanted = math.ceil(size / (target_bytes or default_file_bytes(self.spark, size, MIN_COMPACTED_BYTES)))
             if len(self.read_folders(folders).inputFiles()) > wanted:
                 compacted[name] = self.write(self._packed(self.read(name), wanted))
         if compacted:

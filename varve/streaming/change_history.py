@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from varve.columns import INGEST_TIME, LAST_LOAD, VALID_TO
 from varve.domain.cleaning import unchanged
-from varve.operators.joins import having_keys
+from varve.functions.dates import instant
+from varve.operators.joins import having_keys, lacking_keys
 from varve.operators.keys import LOADS_PER_PASS, greatest_per_run
 from varve.operators.rules import Rule, passes, raise_on_failures, rule_counts
 from varve.operators.versions import apply_changes
+from varve.session import materialize
 from varve.sources.keyed_tables import CountTable, UpsertTable
 from varve.sources.lake import Lake
 from varve.sources.tables import ROWS
@@ -41,8 +43,8 @@ class ChangeHistory:
     """Three stored tables: the raw changes (`log`), their `rule_counts`, and the `versions`.
 
     Changes that are newer than all before them only extend the open versions. A late change can split
-    a version, and what lay inside that version is known only to the log; so the keys of a late batch
-    are replayed from there. Either way only the keys of the batch are written.
+    a version, and what lay inside that version is known only to the log; so the keys of late changes
+    are replayed from there. The versions of a key that a batch lacks, or just repeats, are not rewritten.
     """
 
     def __init__(self, lake: Lake, name: str, changes: DataFrame, tracking: Tracking):
@@ -84,12 +86,16 @@ class ChangeHistory:
         if first is None:
             return
         newest = self.versions.version.progress.get("newest")
+        kept = self._kept(changes, moments)
         if newest is None:
-            versions = self._versions(None, self._kept(changes, moments))
+            versions = self._versions(None, kept)
         elif first > newest:
-            versions = self._extended(changes, moments)
+            versions = self._extended(changes, kept)
         else:
-            versions = self._replayed(changes)
+            late = changes.where(F.col(self.tracking.sequence) <= instant(newest))
+            versions = self._replayed(changes, late)
+            if last > newest:
+                versions = versions.union(self._extended(changes, lacking_keys(kept, late, self.tracking.keys)))
         # The versions are published last: until then a restart does this batch again.
         self.log.add({ROWS: landed}, **progress)
         self.versions.append(versions, newest=last if newest is None else max(last, newest), **progress)
@@ -109,15 +115,19 @@ class ChangeHistory:
             return [], earliest[0], times.agg(F.max("time")).first()[0]
         return earliest, min(earliest, default=None), max(earliest, default=None)
 
-    def _extended(self, changes: DataFrame, moments: Sequence[int]) -> DataFrame:
-        stored = having_keys(self.versions.read(), changes, self.tracking.keys)
-        is_open = F.col(VALID_TO).isNull()
-        return stored.where(~is_open).unionByName(self._versions(stored.where(is_open), self._kept(changes, moments)))
+    def _extended(self, changes: DataFrame, kept: DataFrame) -> DataFrame:
+        """All versions of the keys whose open version is altered by the `kept` rows of the changes."""
+        keys = self.tracking.keys
+        before = having_keys(self.open_versions(), changes, keys)
+        altered = materialize(self._versions(before, kept).exceptAll(before))
+        closed = self.versions.read().where(F.col(VALID_TO).isNotNull())
+        return having_keys(closed, altered, keys).union(altered)
 
-    def _replayed(self, changes: DataFrame) -> DataFrame:
+    def _replayed(self, changes: DataFrame, late: DataFrame) -> DataFrame:
+        """All versions of the keys of the `late` rows among the changes."""
         # Repeats go first, so that no hot key reaches the join. Spark swaps the two steps for a small batch.
         everything = self._kept(self.log.read().union(changes))
-        return self._versions(None, having_keys(everything, changes, self.tracking.keys))
+        return self._versions(None, having_keys(everything, late, self.tracking.keys))
 
     def _kept(self, changes: DataFrame, moments: Sequence[int] = ()) -> DataFrame:
         spec = self.tracking
