@@ -31,7 +31,7 @@ MAX_BLOCK_ROWS = 1_000_000
 FAN_IN = 16
 # A task works on pieces that fit the processor's cache.
 ROWS_AT_ONCE = 2048
-TREES_AT_ONCE = 25
+LEAVES_AT_ONCE = 8192
 
 # How often a row is drawn into a tree's bootstrap sample, by one byte of its hash: Poisson with mean 1.
 _DRAWS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(8)]), (np.arange(256) + 0.5) / 256)
@@ -92,8 +92,8 @@ class Trees(NamedTuple):
 
     def total(self, bins: np.ndarray) -> np.ndarray:
         """For each row the sum of its leaves' values."""
-        totals = np.zeros(bins.shape[1])
-        for chosen, rows in product(_slices(len(self.value), TREES_AT_ONCE), _slices(len(totals), ROWS_AT_ONCE)):
+        totals, trees_at_once = np.zeros(bins.shape[1]), max(LEAVES_AT_ONCE >> self.depth, 1)
+        for chosen, rows in product(_slices(len(self.value), trees_at_once), _slices(len(totals), ROWS_AT_ONCE)):
             some = Trees(*(lines[chosen] for lines in self))
             totals[rows] += some.value.take(some.leaves(bins[:, rows])).sum(axis=0, dtype=float)
         return totals

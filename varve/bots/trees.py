@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varve.bots.features import FEATURES, SEED
-from varve.bots.growth import TREES_AT_ONCE, Ensemble, Grower, GrowingTrees, Trees, binned
+from varve.bots.growth import Ensemble, Grower, GrowingTrees, Trees, binned
 
+TREES_PER_HISTOGRAM = 25
 LEAF_PENALTY = 1.0
 
 _STORED_TREES = pa.schema(
@@ -26,8 +27,8 @@ def bag(grower: Grower, count: int, depths: Collection[int]) -> dict[tuple[int,
     """At least `count` forest trees by training set and depth. A shallow tree is the top of a deep one."""
     sets, features = range(len(grower.edges)), math.isqrt(len(FEATURES))
     ensembles = [
-        Ensemble(number, features, [GrowingTrees.roots(TREES_AT_ONCE, SEED, start)])
-        for number, start in product(sets, range(0, count, TREES_AT_ONCE))
+        Ensemble(number, features, [GrowingTrees.roots(TREES_PER_HISTOGRAM, SEED, start)])
+        for number, start in product(sets, range(0, count, TREES_PER_HISTOGRAM))
     ]
     forests = {}
     for depth in range(1, max(depths) + 1):

@@ -48,8 +48,7 @@ def number(value: Column) -> Column:
 
 def flag(value: Column) -> Column:
     """A boolean written as true/false or as 1/0."""
-    bit = _only(value, ["BOOLEAN", "BIGINT"], "bigint")
-    return F.when(bit.isin(0, 1), bit == 1)
+    return F.get(F.lit([False, True]), _only(value, ["BOOLEAN", "BIGINT"], "int"))
 
 
 def text_or_integer(value: Column) -> Column:

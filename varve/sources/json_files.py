@@ -39,7 +39,10 @@ def _typed(documents: DataFrame, declared: Declared) -> DataFrame:
 
 
 def register_json_view(spark: SparkSession, folder: str, view: str, scalars_as_text: bool = False) -> DataFrame:
-    """Expose the files to SQL as a temporary view, with a schema inferred from all of them."""
+    """Expose the files to SQL as a temporary view, with a schema inferred from all of them.
+
+    Members whose names differ only in case need a session with `spark.sql.caseSensitive`.
+    """
     if files.listing(spark, folder):
         # Without a stated encoding, Spark opens the file again for each number or object that it reads as text.
         documents = spark.read.json(folder, multiLine=True, primitivesAsString=scalars_as_text, encoding="UTF-8")
@@ -63,7 +66,10 @@ def inferred_member(schema: T.StructType, *steps: str | int) -> Column:
             case T.ArrayType(), int():
                 value, data_type = F.get(value, step), data_type.elementType
             case T.StringType(), _:
-                return F.get_json_object(value, "$" + "".join(f"[{rest!r}]" for rest in steps[position:]))
+                path = "$" + "".join(f"[{rest!r}]" for rest in steps[position:])
+                # get_json_object keeps a number as written, but spells out a null element as text.
+                present = F.try_variant_get(F.try_parse_json(value), path, "string").isNotNull()
+                return F.when(present, F.get_json_object(value, path))
             case _:
                 return F.lit(None).cast("string")
     return value.cast("string") if isinstance(data_type, T.AtomicType) else F.to_json(value)
