@@ -134,7 +134,19 @@ def test_a_batch_writes_only_the_keys_that_it_alters(lake):
     )
 
 
-def test_deletes_may_arrive_before_their_inserts_and_twice(spark, awkward_dir, lake):
+def test_a_change_that_its_own_batch_undoes_still_makes_versions(lake):
+    for wave in ([(1, "a", 0, day(0))], [(1, "a", 0, day(1)), (1, "b", 0, day(2)), (1, "a", 0, day(3))]):
+        land(lake.source_dir, HASHTAGS, wave)
+        versions = histories.follow_source(lake, HASHTAGS).versions.read()
+    assert_rows(
+        versions.select("tag_text", "valid_from", "valid_to"),
+        [("a", day(0), day(2)), ("b", day(2), day(3)), ("a", day(3), None)],
+    )
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1000])
+def test_deletes_may_arrive_before_their_inserts_and_twice(spark, awkward_dir, lake, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("varve.streaming.change_history.MAX_BROADCAST_KEYS", broadcast_keys)
     changes = reactions_change_feed(spark, awkward_dir).where("change_type <> 'update_preimage'")
     history = ChangeHistory(lake, "reactions", changes, histories.REACTION_FEED_TRACKING)
     history.apply(changes.where("change_type = 'delete'"))

@@ -31,6 +31,7 @@ def land_extracts(
     """Add a full extract of each named database table to its source table.
 
     The tables are read one after another, so the database never serves more than its `connections`.
+    An empty table adds no load, and so deletes nothing from its history.
     """
     for entity, name in tables.items():
         extract = with_ingest_time(DatabaseTable(lake.spark, database, name, entity.keys).read(), load_time)

@@ -3,10 +3,10 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME, LAST_LOAD, VALID_TO
+from varve.columns import INGEST_TIME, LAST_LOAD, VALID_FROM, VALID_TO
 from varve.domain.cleaning import unchanged
 from varve.functions.dates import instant
 from varve.operators.joins import having_keys, lacking_keys
@@ -19,6 +19,9 @@ from varve.sources.lake import Lake
 from varve.sources.tables import ROWS
 from varve.streaming.runner import drain
 
+# The most late keys that are broadcast, to filter the log as it is read.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -35,7 +38,7 @@ class Tracking:
     tracked: Sequence[str] | None = None
     sequence: str = INGEST_TIME
     order: Sequence[str] = ()
-    deletes: str | None = None
+    deletes: str = "false"
     omitted: Sequence[str] = ()
 
 
@@ -52,7 +55,7 @@ class ChangeHistory:
         self.name = name
         self.tracking = tracking
         self.log = lake.table("streaming/bronze", name, changes.schema)
-        schema = self._versions(None, self.log.read_folders([])).schema
+        schema = self._versions(None, tracking.clean(self.log.read_folders([]))).schema
         self.versions = UpsertTable(lake.spark, lake.path("streaming/silver", name), tracking.keys, schema)
         self.rule_counts = CountTable(
             lake.spark,
@@ -90,12 +93,12 @@ class ChangeHistory:
         if newest is None:
             versions = self._versions(None, kept)
         elif first > newest:
-            versions = self._extended(changes, kept)
+            versions = self._extended(kept)
         else:
-            late = changes.where(F.col(self.tracking.sequence) <= instant(newest))
+            late = self._late_keys(changes, newest)
             versions = self._replayed(changes, late)
             if last > newest:
-                versions = versions.union(self._extended(changes, lacking_keys(kept, late, self.tracking.keys)))
+                versions = versions.union(self._extended(lacking_keys(kept, late, self.tracking.keys)))
         # The versions are published last: until then a restart does this batch again.
         self.log.add({ROWS: landed}, **progress)
         self.versions.append(versions, newest=last if newest is None else max(last, newest), **progress)
@@ -115,28 +118,38 @@ class ChangeHistory:
             return [], earliest[0], times.agg(F.max("time")).first()[0]
         return earliest, min(earliest, default=None), max(earliest, default=None)
 
-    def _extended(self, changes: DataFrame, kept: DataFrame) -> DataFrame:
-        """All versions of the keys whose open version is altered by the `kept` rows of the changes."""
-        keys = self.tracking.keys
-        before = having_keys(self.open_versions(), changes, keys)
-        altered = materialize(self._versions(before, kept).exceptAll(before))
-        closed = self.versions.read().where(F.col(VALID_TO).isNotNull())
-        return having_keys(closed, altered, keys).union(altered)
+    def _extended(self, kept: DataFrame) -> DataFrame:
+        """All versions of the keys that are altered by `kept` rows, none of which is late."""
+        spec, stored = self.tracking, self.versions.read()
+        values = F.struct(*stored.drop(VALID_FROM, VALID_TO).columns)
+        compared = kept.join(self.open_versions().select(*spec.keys, values.alias("_open")), list(spec.keys), "left")
+        # Only a key's first row can be skipped: a later one that equals the open version may undo a change.
+        is_first = F.row_number().over(Window.partitionBy(*spec.keys).orderBy(spec.sequence)) == 1
+        repeats = is_first & values.eqNullSafe(F.col("_open")) & F.expr(f"({spec.deletes}) IS NOT TRUE")
+        news = materialize(compared.withColumn("_repeats", repeats).where("NOT _repeats").select(kept.columns))
+        altered, is_open = having_keys(stored, news, spec.keys), F.col(VALID_TO).isNull()
+        return altered.where(~is_open).union(self._versions(altered.where(is_open), news))
+
+    def _late_keys(self, changes: DataFrame, newest: int) -> DataFrame:
+        late = changes.where(F.col(self.tracking.sequence) <= instant(newest))
+        return materialize(late.select(*self.tracking.keys).distinct())
 
     def _replayed(self, changes: DataFrame, late: DataFrame) -> DataFrame:
-        """All versions of the keys of the `late` rows among the changes."""
-        # Repeats go first, so that no hot key reaches the join. Spark swaps the two steps for a small batch.
-        everything = self._kept(self.log.read().union(changes))
-        return self._versions(None, having_keys(everything, late, self.tracking.keys))
+        """All versions of the `late` keys, from the log and the new changes."""
+        keys, everything = list(self.tracking.keys), self.log.read().union(changes)
+        if late.count() <= MAX_BROADCAST_KEYS:
+            kept = self._kept(everything.join(F.broadcast(late), keys, "left_semi").select(everything.columns))
+        else:
+            # This join shuffles, so the copies of a hot key must collapse before it.
+            kept = having_keys(self._kept(everything), late, keys)
+        return self._versions(None, kept)
 
     def _kept(self, changes: DataFrame, moments: Sequence[int] = ()) -> DataFrame:
+        """The changes that count, cleaned, with at most one per key and moment."""
         spec = self.tracking
         accepted = changes.where(passes(spec.rules, "drop") & F.col(spec.sequence).isNotNull())
-        return greatest_per_run(accepted, spec.keys, moments, spec.order, spec.sequence).drop(LAST_LOAD)
+        return spec.clean(greatest_per_run(accepted, spec.keys, moments, spec.order, spec.sequence).drop(LAST_LOAD))
 
     def _versions(self, open_versions: DataFrame | None, kept: DataFrame) -> DataFrame:
-        spec = self.tracking
-        deletes = F.expr(spec.deletes) if spec.deletes else None
-        return apply_changes(
-            open_versions, spec.clean(kept), spec.keys, spec.sequence, spec.tracked, deletes, spec.omitted
-        )
+        spec, deletes = self.tracking, F.expr(self.tracking.deletes)
+        return apply_changes(open_versions, kept, spec.keys, spec.sequence, spec.tracked, deletes, spec.omitted)
