@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.llm import bpe, decontamination, line_dedup, secret_scan, simhash, token_files
-from varve.llm.corpus import read_documents, read_table
+from varve.llm import bpe, decontamination, line_dedup, pii, secret_scan, simhash, token_files, toxicity, vector_search
+from varve.llm.corpus import document_key, read_documents, read_table
+from varve.llm.pii_candidates import CONCLUSIVE_KINDS, KINDS
+from varve.llm.pii_examples import synthetic_examples
+from varve.llm.ppm import PpmModel
 from varve.llm.tokenizer import tokenizer_file
+from varve.llm.unigrams import UnigramModel
 from varve.session import scratch_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -51,6 +55,30 @@ def token_file_read_back(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The labels that toxicity is learned from. A fifth are held out, so that the model can be judged."""
+    return read_table(spark, sf_dir, "labels").where(~_in_fold(0, 5))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether its label was held out from learning."""
+    documents = read_documents(spark, sf_dir)
+    model = toxicity.fit(documents, training_labels(spark, sf_dir))
+    scored = documents.select("doc_id", _in_fold(0, 5).alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings by cosine, for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return vector_search.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, with a digest of what remains."""
     return line_dedup.dedup_lines(read_documents(spark, sf_dir).select("doc_id", "text")).select(
@@ -58,6 +86,38 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability by PPM and by a unigram baseline, both trained on six sevenths of them."""
+    documents = read_documents(spark, sf_dir).select(
+        document_key().alias("key"), _in_fold(2, 7).alias("held_out"), "text"
+    )
+    training = documents.where(~F.col("held_out"))
+    unigrams = UnigramModel.fit(training)
+    baseline = unigrams.score(documents).withColumnRenamed("score", "base_score").dropDuplicates(["document"])
+    return (
+        PpmModel.fit(training)
+        .score(documents)
+        .join(baseline, "document")
+        .select(
+            "document.key.doc_id",
+            "document.held_out",
+            "n_tokens",
+            "n_known",
+            F.lit(unigrams.n_tokens).cast("long").alias("train_tokens"),
+            "base_score",
+            "score",
+            "bits_per_symbol",
+        )
+    )
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the conclusive spans, and a list of all."""
+    found = pii.find_personal_data(read_documents(spark, sf_dir), pii.fit(synthetic_examples(spark)))
+    conclusive = F.filter("spans", lambda span: span["conclusive"])
+    return found.select("document.doc_id", *_span_report(F.col("spans"), KINDS, conclusive, CONCLUSIVE_KINDS))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets in each document. Given the same `ledger_dir` again, it scans only texts that are new."""
     ledger = secret_scan.SecretLedger(spark, ledger_dir or scratch_dir(spark, "secret-ledger"))
