@@ -2,7 +2,8 @@
 
 What has been seen is kept as levelled runs: tables of line hashes with their numbers of documents, bucketed and
 sorted by hash. A batch adds one run at level 0, and whenever a level is full its runs are merged into one of the
-next. The batch's lines are then merge-anti-joined with the runs, which need no shuffle for that.
+next. The batch's sorted hashes are then merged with each run, which needs no shuffle of the runs, and its lines
+are anti-joined with the hashes that turn out frequent.
 
 A line's key is the line without ASCII white space at its ends and with A-Z lower-cased.
 """
@@ -16,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.llm.corpus import bind, document_key, keyed, whole_text
-from varve.operators.joins import union_all
 from varve.session import materialize, scratch_dir
 from varve.sources import files
 
@@ -28,6 +28,8 @@ RUNS_PER_LEVEL = 4
 HOT_DOCUMENTS = 1000
 MAX_HOT_LINES = 100_000
 
+RUN_SCHEMA = "hash binary, documents long"
+
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _RUN_NAME = re.compile(r"level-(\d+)-batches-(\d+)-(\d+)-buckets-(\d+)")
 
@@ -91,11 +93,17 @@ class LineRuns:
             merged = Run(full[0].level + 1, full[0].first_batch, full[-1].last_batch, self.buckets)
             self._write(self._merge(full), merged)
 
+    def known_documents(self, lines: DataFrame) -> DataFrame:
+        """Each `hash` among the `hashed_lines`, with its number of `documents` in all runs together."""
+        counts = lines.select("hash").dropna().distinct().repartition(self.buckets, "hash").withColumn("total", F.lit(0))
+        for run in self.runs():
+            merged = counts.join(self._read_sorted(run).hint("merge"), "hash", "left")
+            counts = merged.select("hash", (F.col("total") + F.zeroifnull("documents")).alias("total"))
+        return counts.withColumnRenamed("total", "documents")
+
     def anti_join(self, lines: DataFrame, min_documents: int) -> DataFrame:
         """The `hashed_lines` that the runs know from fewer than `min_documents` documents."""
-        if not (runs := self.runs()):
-            return lines
-        repeated = self._merge(runs).where(F.col("documents") >= min_documents)
+        repeated = materialize(self.known_documents(lines).where(F.col("documents") >= min_documents))
         hot = repeated.where(F.col("documents") >= HOT_DOCUMENTS).orderBy(F.desc("documents")).limit(MAX_HOT_LINES)
         rare = (
             lines.where(F.col("hash").isNotNull())
@@ -110,7 +118,9 @@ class LineRuns:
         return newest_level if len(newest_level) >= self.runs_per_level else []
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        return union_all(map(self._read, runs)).groupBy("hash").agg(F.sum("documents").alias("documents"))
+        # Read as plain files: Spark 4.1 takes a union of bucketed scans for bucketed, and would not add up across runs.
+        rows = self.spark.read.schema(RUN_SCHEMA).parquet(*(f"{self.folder}/{run.name}" for run in runs))
+        return rows.groupBy("hash").agg(F.sum("documents").alias("documents"))
 
     # Spark knows of buckets only through its catalog, so a run is an external table while it is written or opened.
 
@@ -122,10 +132,10 @@ class LineRuns:
         self.spark.sql(f"DROP TABLE {table}")
         files.move_into_place(self.spark, draft, f"{self.folder}/{run.name}")
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read_sorted(self, run: Run) -> DataFrame:
         table = f"line_run_{uuid.uuid4().hex}"
         self.spark.sql(
-            f"CREATE TABLE {table} (hash binary, documents long) USING parquet "
+            f"CREATE TABLE {table} ({RUN_SCHEMA}) USING parquet "
             f"CLUSTERED BY (hash) SORTED BY (hash) INTO {run.buckets} BUCKETS LOCATION {{path}}",
             path=f"{self.folder}/{run.name}",
         )
