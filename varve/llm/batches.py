@@ -29,12 +29,12 @@ class PerWorker:
         return held["built"]
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.StringArray]]:
-    """Consecutive rows with about `SLICE_BYTES` of text, and their texts with null as empty. No text is cut."""
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[slice, pa.StringArray]]:
+    """Consecutive rows with up to `max_bytes` of text, and their texts with null as empty. No text is cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
-        limit = SLICE_BYTES + (ends[start - 1] if start else 0)
+        limit = max_bytes + (ends[start - 1] if start else 0)
         rows = slice(start, max(start + 1, int(np.searchsorted(ends, limit, "right"))))
         yield rows, texts[rows].cast(pa.string()).fill_null("")
         start = rows.stop

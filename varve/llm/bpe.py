@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import over_texts, text_slices
 from varve.llm.corpus import document_key, whole_text
-from varve.llm.tokenizer import shared_encoder
+from varve.llm.tokenizer import ENCODE_BYTES, shared_encoder
 
 LEAF_CHARS = 32_768
 FIRST_WINDOW_CHARS = 128
@@ -90,7 +90,7 @@ def encode(documents: DataFrame, tokenizer_path: str, decoded: bool = False, lea
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], ENCODE_BYTES):
                 yield pa.record_batch(result(batch["doc_id"][rows], encoder.get().encode(texts)))
 
     def join_leaves(leaves: pa.Table) -> pa.Table:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from varve.llm import pfor
 from varve.llm.batches import offsets_of, text_slices
-from varve.llm.tokenizer import shared_encoder
+from varve.llm.tokenizer import ENCODE_BYTES, shared_encoder
 
 SEGMENTS = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks binary"
 PARTS = "part int, part_start long"
@@ -48,7 +48,7 @@ def write_tokens(
     def to_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
         for batch in batches:
-            for rows, texts in text_slices(batch["text"]):
+            for rows, texts in text_slices(batch["text"], ENCODE_BYTES):
                 encoded = encoder.get().encode(texts)
                 bounds = encoded.offsets.to_numpy().astype(np.int64)
                 ids = np.insert(encoded.values.to_numpy().view(np.uint32), bounds[1:], end_id)

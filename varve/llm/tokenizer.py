@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
@@ -14,6 +15,9 @@ from varve.llm.batches import PerWorker, from_utf8_bytes, positions_in, utf8_byt
 MAX_CACHED_PIECES = 1_500_000
 PIECES_PER_CALL = 256
 
+# Each call of `encode` goes through the whole cache once, so it should be given about this much text.
+ENCODE_BYTES = 8 << 20
+
 # Stands between pieces that are encoded in one call. Texts are cut before such a space, so no piece holds it.
 _SEPARATOR = "\ue000a \ue001"
 
@@ -107,7 +111,8 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(text_offsets), ids.values)
 
     def _learn(self, pieces: pa.StringArray) -> None:
-        ended = [_SEPARATOR.join([*group, ""]) for group in itertools.batched(pieces.to_pylist(), PIECES_PER_CALL)]
+        groups = pa.ListArray.from_arrays([*range(0, len(pieces), PIECES_PER_CALL), len(pieces)], pieces)
+        ended = [text + _SEPARATOR for text in pc.binary_join(groups, _SEPARATOR).to_pylist()]
         encoded = (self._separated.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in ended)
         ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int32)
         is_end = ids == self._separated.token_to_id(_SEPARATOR)
