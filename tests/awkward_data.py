@@ -1,15 +1,16 @@
-"""All twelve sources, filled with the most awkward rows that their schemas allow.
+"""All sources, filled with the most awkward rows that their schemas allow.
 
 Everything here, the passwords and the broken JSON included, is made up for the tests.
 """
 
 import json
 import random
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 from tests.support import day, land
-from varve.domain.entities import ACCOUNTS, EXTRACTS, HASHTAGS, PROFILES, Entity
+from varve.domain.entities import ACCOUNT_CHANGES, ACCOUNTS, EXTRACTS, HASHTAGS, INHERITED_HISTORY, PROFILES, Entity
+from varve.operators.versions import OPEN_END
 
 LOAD_DAYS = (0, 20, 40, 60, 80)
 IDS = (None, -(2**63), -1, 0, 1, 2, 3, 4, 5, 12, 23, 2**63 - 1)
@@ -28,6 +29,7 @@ BY_TYPE = {
 }
 BY_COLUMN = {
     "status": (None, "active", "active", "active", "Active", "active ", "n/d"),
+    "visibility": (None, "public", "public", "public", "Public"),
     "reaction_type": (None, "like", "Like", "n/d", ""),
     "tag_text": (None, "", "a", "a", " a", "b", "🙂", "￮"),
     "advertiser_name": (None, "a", "a", "A", "b"),
@@ -56,6 +58,35 @@ def write_awkward_sources(folder: Path, seed: int = 7) -> None:
         for number in range(25)
     ]
     land(folder, PROFILES, [*documents, (1, "only_junk.json", 0, "", day(95))])
+    land(folder, ACCOUNT_CHANGES, _captured_rows(chance))
+    land(folder, INHERITED_HISTORY, _inherited_rows(chance))
+
+
+def _moment(chance: random.Random, days: range):
+    """A time that often coincides with a load or with another such time, and often falls in the same hour."""
+    return day(chance.choice(days)) + timedelta(minutes=chance.choice((0, 0, 1, 2, 3, 45)))
+
+
+def _captured_rows(chance: random.Random) -> list[tuple]:
+    """A change log with repeats, shared commit times, and updates of nothing or of the password alone."""
+    rows = []
+    for number in range(500):
+        values = {"account_id": chance.choice((*IDS[:7], 1, 1, 1, 77)), "first_name": chance.choice((None, "a", "a"))}
+        values["password"] = chance.choice(("made-up", "made-up", "made-up-too"))
+        place = (number // 8, number // 4 % 2, number % 4 + 1, _moment(chance, range(-10, 100, 10)))
+        rows += [(*(values.get(name) for name in ACCOUNTS.columns), *place)] * chance.choice((0, 1, 1, 2))
+    chance.shuffle(rows)
+    return rows
+
+
+def _inherited_rows(chance: random.Random) -> list[tuple]:
+    def version(number):
+        key = chance.choice(("posts", "Posts")), chance.choice((None, 1, 1, 1, 2)), chance.choice((None, None, 1))
+        start = _moment(chance, range(9)) if chance.random() < 0.95 else None
+        end = chance.choice((None, OPEN_END, _moment(chance, range(9)), _moment(chance, range(9))))
+        return number, *key, chance.choice((None, "a", "a", "a", "b")), start, end, chance.choice(BY_TYPE["boolean"])
+
+    return [version(number) for number in range(400)]
 
 
 def _extract_rows(chance: random.Random, entity: Entity) -> list[tuple]:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
-    return os.environ["TEST_DATA_DIR"]
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder of the sample tables")
 
 
 @pytest.fixture(scope="session")

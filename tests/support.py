@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from varve.domain.entities import ACCOUNTS, SOURCES, Entity
+from varve.domain.entities import ACCOUNTS, Entity
 from varve.session import literal_rows
 from varve.sources.tables import Table
 
@@ -25,6 +25,7 @@ ARROW_TYPES = {
     "float": pa.float32(),
     "double": pa.float64(),
     "date": pa.date32(),
+    "timestamp": pa.timestamp("us", "UTC"),
 }
 
 
@@ -48,9 +49,9 @@ def account(account_id: int | None, load: int, **values) -> tuple:
 
 
 def land(source_dir: str | Path, entity: Entity, rows: Iterable[tuple]) -> Path:
-    """Add a file of rows, each ending with its ingest_time, to a source table."""
+    """Add a file of rows, each ending with any ingest_time, to a source table."""
     fields = [(name, ARROW_TYPES[kind]) for name, kind in entity.columns.items()]
-    schema = pa.schema([*fields, ("ingest_time", pa.timestamp("us", "UTC"))])
+    schema = pa.schema([*fields, ("ingest_time", ARROW_TYPES["timestamp"])] if entity.in_loads else fields)
     path = Path(source_dir, f"{entity.name}.parquet", f"{uuid.uuid4().hex}.parquet")
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
@@ -69,10 +70,8 @@ def run_sql(statement: str, source_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the source tables that the folder holds."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for entity in SOURCES:
-            path = Path(source_dir, f"{entity.name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(entity.name)
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

@@ -1,6 +1,7 @@
 """All documents here, the broken ones included, are made up for the tests."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from varve.domain.entities import PROFILES
 from varve.functions import json_values
 from varve.operators.documents import member_types, parse_objects
 from varve.plans.exploration import count_bot_flags, first_keywords, inferred_feed_schema, json_schema_inference
-from varve.streaming.feed import ingest_profile_files
+from varve.plans.extraction import land_documents
+from varve.streaming.feed import details_feed_audit, ingest_profile_files, triage_landing
 
 VALUES = ("5", '"5"', "2.5", "1.0", "1e2", "1", "0", "true", '"true"', '""', "null", "[5]", "{}", "4294967296")
 
@@ -61,11 +63,18 @@ def test_the_inferred_schema_reads_the_feed(spark, lake):
     assert_rows(parsed.select("doc.*"), [(None, [{"n": 1.0}]), ("x", [{"n": 2.5}])])
 
 
-def test_a_feed_with_too_many_paths_for_a_struct_is_still_listed_whole(spark, lake, monkeypatch):
-    monkeypatch.setattr("varve.operators.documents.MAX_SCHEMA_PATHS", 2)
-    land(lake.source_dir, PROFILES, [(1, "a.json", 0, '{"a": 1, "b": 2, "c": 3, "d": 4}', day(0))])
-    assert json_schema_inference(spark, lake.source_dir, lake.root).count() == 4
-    assert inferred_feed_schema(lake).simpleString() == "variant"
+@pytest.mark.parametrize("depth", [1, 5, 9])
+def test_numbers_keep_their_spelling_at_any_depth(spark, depth):
+    doc = '{"a":' * (depth - 1) + '{"whole": 1, "fraction": 1.0, "exponent": 1e2}' + "}" * (depth - 1)
+    types = dict(tuples(member_types(frame(spark, "doc string", [(doc,)]), "doc").select("path", "data_type")))
+    leaves = {path.rpartition(".")[2]: data_type for path, data_type in types.items() if data_type != "struct"}
+    assert leaves == {"whole": "bigint", "fraction": "double", "exponent": "double"}
+
+
+def test_the_delivered_schema_has_a_field_for_every_path(spark, lake):
+    documents = [json.dumps({f"m{number}": number for number in range(start, start + 1001)}) for start in range(0, 100_100, 1001)]
+    land(lake.source_dir, PROFILES, [(1, "a.json", at, doc, day(0)) for at, doc in enumerate(documents)])
+    assert json_schema_inference(spark, lake.source_dir, lake.root).count() == len(inferred_feed_schema(lake)) == 100_100
 
 
 def write_json(folder, name, documents):
@@ -76,10 +85,10 @@ def write_json(folder, name, documents):
 def test_files_are_ingested_once_and_a_bad_member_costs_nothing_else(spark, tmp_path):
     landing, table = tmp_path / "landing", str(tmp_path / "bronze")
     write_json(landing, "a +ż%.json", [{"userId": "1", "friendsCount": "1.2k", "location": "x"}, {"userId": 2}])
-    assert ingest_profile_files(spark, str(landing), table).count() == 2
+    assert ingest_profile_files(spark, str(landing), table).read().count() == 2
     write_json(landing, "b.json", {"userId": 2, "accountMetadata": [], "friendsCount": 7})
     for _ in range(2):
-        bronze = ingest_profile_files(spark, str(landing), table)
+        bronze = ingest_profile_files(spark, str(landing), table).read()
     assert_rows(
         bronze.select("file_name", "user_id", "friends_count", "location"),
         [("a +ż%.json", 1, None, "x"), ("a +ż%.json", 2, None, None), ("b.json", 2, 7, None)],
@@ -106,3 +115,40 @@ def test_the_view_reaches_members_whose_parent_drifts(spark, tmp_path):
     keywords = first_keywords(spark, str(tmp_path), "drifting")
     assert_rows(keywords, [("ż", None, "first"), (None, "2019", None), (None, None, None)])
     assert spark.sql("SELECT count(username) FROM drifting").first()[0] == 1
+
+
+def test_members_that_differ_only_in_case_stay_apart(spark, tmp_path):
+    nested = {"accountAge": {"createdyear": 1, "createdYear": 2019}}
+    write_json(tmp_path, "a.json", [{"userName": "b"}, {"username": "a", "id": 1, "ID": 2, "accountMetadata": nested}])
+    (tmp_path / "damaged.json").write_text('[{"username": "c"},')
+    assert_rows(first_keywords(spark, str(tmp_path), "cased"), [(None, None, None), ("a", "2019", None)])
+    assert_rows(spark.sql("SELECT id, ID_2, userName_2 FROM cased"), [("1", "2", None), (None, None, "b")])
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_every_file_of_an_untidy_folder_is_accounted_for(spark, tmp_path):
+    landing, table = tmp_path / "landing", str(tmp_path / "bronze")
+    damaged = ("", " ", '[{"a": 1}, {}', "[{}]]", "[{}] x", "[{}], [{}]", "{}, {}", "[{'a': 1}]", '[{"a": NaN}]', "[{},]")
+    sound = {'[{}, {}, {"accountMetadata": []}]': 3, "\ufeff {}\n": 1, "[]": 0, "[7, null, [], {}]": 1}
+    write_json(landing, "late.json.part", [{}])
+    write_json(landing, "upper.JSON", [{}])
+    for number, text in enumerate((*damaged, *sound)):
+        (landing / f"{number}.json").write_text(text, encoding="utf-8")
+    outcomes = [("damaged", 0)] * len(damaged) + [("loaded", count) for count in sound.values()]
+    expected = [(f"{number}.json", *outcome) for number, outcome in enumerate(outcomes)] + [("upper.JSON", "ignored", 0)]
+    assert_rows(triage_landing(spark, str(landing), table), [*expected, ("late.json.part", "ignored", 0)])
+
+    os.utime((landing / "late.json.part").rename(landing / "late.json"), (1e9, 1e9))
+    for _ in range(2):
+        assert_rows(triage_landing(spark, str(landing), table), [*expected, ("late.json", "loaded", 1)])
+
+
+def test_landing_keeps_undeclared_members_and_damaged_files(spark, lake, tmp_path):
+    document = {"userId": 1, "username": "ż", "ratio": 1.0, "profileAnalysis": {"keywordsExtracted": ["a", None]}}
+    write_json(tmp_path / "landing", "whole.json", [document])
+    (tmp_path / "landing" / "cut.json").write_text('[{"userId": 2}, {"userId": 3}, {"user')
+    land_documents(lake, str(tmp_path / "landing"))
+    [(landed,)] = tuples(lake.source(PROFILES).where("user_id = 1").select("doc"))
+    assert repr(json.loads(landed)) == repr(document)
+    audit = details_feed_audit(spark, lake.source_dir).select("file_name", "documents", "unreadable")
+    assert_rows(audit, [("whole.json", 1, 0), ("cut.json", 1, 1)])

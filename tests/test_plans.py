@@ -3,11 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import executed_plan, settings
+from tests.support import day, executed_plan, land, settings
 from varve.domain.entities import REACTIONS
+from varve.operators.changes import differences
 from varve.operators.joins import look_up
-from varve.plans import audits, reports
-from varve.plans.silver import history_view
+from varve.operators.loads import loads_of
+from varve.plans import audits, notifications, reports
+from varve.plans.silver import history_view, merge_source
 from varve.sources.lake import Lake
 
 WITHOUT_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -23,10 +25,28 @@ def scans(plan, table):
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
 
 
-def test_a_history_is_deduplicated_and_versioned_in_one_shuffle(spark, awkward_dir):
+def test_a_history_is_deduplicated_before_it_is_shuffled(spark, awkward_dir):
     plan = executed_plan(history_view(Lake(spark, awkward_dir), REACTIONS).select("reaction_id", "is_current"))
-    _, before_the_shuffle = plan.split("Exchange")
-    assert "partial_max" in before_the_shuffle
+    _, _, before_the_shuffles = plan.split("Exchange hashpartitioning")
+    assert "partial_max" in before_the_shuffles
+
+
+def test_many_loads_take_as_many_jobs_and_exchanges_as_few(spark, tmp_path):
+    def effort(loads):
+        lake = Lake(spark, str(tmp_path / f"sources of {loads}"), str(tmp_path / f"lake of {loads}"))
+        spark.sparkContext.setJobGroup(lake.root, "")
+        for start in (0, loads):
+            rows = [(key, 1, 1, 1, str(load // 2), day(load)) for load in range(start, start + loads) for key in range(9)]
+            land(lake.source_dir, REACTIONS, rows)
+            history = merge_source(lake, REACTIONS)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert history.read().count() == 9 * loads
+        source = lake.source(REACTIONS)
+        views = history_view(lake, REACTIONS), differences(source, REACTIONS.keys, loads_of(source))
+        exchanges = [executed_plan(view).count("Exchange") for view in views]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(lake.root)), exchanges
+
+    assert effort(365) == effort(4)
 
 
 def test_a_lookup_reaches_the_scan(spark, awkward_dir):
@@ -59,7 +79,9 @@ def test_a_hot_parent_is_split_over_tasks(spark):
         assert "skew=true" in executed_plan(look_up(children, "parent", parents, "key"))
 
 
-@pytest.mark.parametrize("job", [reports.advertiser_bot_exposure, reports.hashtag_audiences])
+@pytest.mark.parametrize(
+    "job", [reports.advertiser_bot_exposure, reports.hashtag_audiences, notifications.hashtag_post_notifications]
+)
 def test_no_side_is_broadcast_unless_spark_finds_it_small(spark, awkward_dir, job):
     with settings(spark, WITHOUT_BROADCASTS):
         plan = executed_plan(job(spark, awkward_dir))

@@ -1,24 +1,53 @@
 """However the input arrives and wherever a job stops, the tables end up as one run over all input leaves them."""
 
+import os
 import shutil
+from datetime import timedelta
+from itertools import batched, pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import account, assert_rows, day, interrupted_before_publishing, land, run_sql, source_rows
-from varve.domain.entities import ACCOUNTS, CALENDAR, COMMENTS, FOLLOWS, HASHTAGS, POSTS, PROFILES, REACTIONS, SOURCES
+from tests.support import (
+    account,
+    assert_rows,
+    day,
+    interrupted_before_publishing,
+    land,
+    run_sql,
+    settings,
+    source_rows,
+    tuples,
+)
+from varve.domain.entities import (
+    ACCOUNT_CHANGES,
+    ACCOUNTS,
+    CALENDAR,
+    COMMENTS,
+    FOLLOWS,
+    HASHTAGS,
+    POSTS,
+    PROFILES,
+    REACTIONS,
+    SOURCES,
+)
 from varve.operators.rules import RuleViolation
-from varve.plans import audits, audits_sql, marts_sql, runs, runs_sql, silver_sql
-from varve.plans.bronze import load_extracts
-from varve.plans.silver import merge_source, merge_staged
-from varve.sources.tables import SET_ASIDE, find_tables
-from varve.streaming import change_feed_sql, counts, counts_sql, feed_sql, histories, histories_sql
+from varve.plans import audits, audits_sql, bronze_sql, marts_sql, runs, runs_sql, silver_sql
+from varve.plans.bronze import audit_loads, load_extracts
+from varve.plans.quality import gate_loads
+from varve.plans.silver import load_report, merge_source, merge_staged
+from varve.plans.views import register_tables
+from varve.sources.tables import CLOSED, SET_ASIDE, find_tables
+from varve.streaming import capture_sql, change_feed_sql, counts, counts_sql, feed_sql, histories, histories_sql
+from varve.streaming.capture import capture_account_history
 from varve.streaming.change_feed import published_feed, reactions_change_feed
 from varve.streaming.change_history import ChangeHistory
 from varve.streaming.feed import ingest_feed
 
+SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def by_time(rows):
     """Three waves, each wholly later than the one before."""
@@ -41,15 +70,45 @@ def with_stragglers(rows):
 
 
 def table_versions(spark, folder):
-    return {table.path: table.version.number for table in find_tables(spark, folder)}
+    return {table.path: (table.sections, table.progress) for table in find_tables(spark, folder)}
+
+
+def spoil(file):
+    """Make a file unreadable, without changing the size and time by which it is known."""
+    known = file.stat()
+    file.write_bytes(bytes(known.st_size))
+    os.utime(file, ns=(known.st_atime_ns, known.st_mtime_ns))
 
 
 @pytest.mark.parametrize("waves", [by_time, mixed, newest_first])
 def test_a_snapshot_history_takes_loads_in_any_order(awkward_dir, lake, waves):
     for wave in waves(source_rows(awkward_dir, POSTS)):
         land(lake.source_dir, POSTS, wave)
-        history = merge_staged(lake, POSTS, *load_extracts(lake, POSTS))
+        staged = load_extracts(lake, POSTS)
+        history, audit = merge_staged(lake, POSTS, staged), audit_loads(lake, POSTS, staged)
     assert_rows(history.read().drop("end_reason"), run_sql(silver_sql.POST_HISTORY, awkward_dir))
+    assert_rows(audit, run_sql(f"FROM ({bronze_sql.LOAD_AUDIT}) WHERE table_name = 'posts'", awkward_dir))
+
+
+def test_a_merge_and_its_report_open_no_file_of_an_earlier_load(lake):
+    for number in range(2):
+        landed = land(lake.source_dir, FOLLOWS, [(1, 2, 0, "active", "a", day(number)), (1, 3 + number, 0, "", "", day(number))])
+        in_partition = landed.parent / f"ingest_time={day(number):%Y-%m-%d %H%%3A%M%%3A%S.%f}" / landed.name
+        in_partition.parent.mkdir()
+        landed.rename(in_partition)
+        report = tuples(load_report(lake, {FOLLOWS: merge_source(lake, FOLLOWS)}).select("inserted", "unchanged"))
+        spoil(in_partition)
+    assert sorted(report) == [(1, 1), (2, 0)]
+
+
+def test_the_current_files_hold_separate_key_ranges_after_every_merge(spark, lake):
+    for number in range(2):
+        land(lake.source_dir, HASHTAGS, [(key * 7 % 999, f"tag {key % 5 * number}", 0, day(number)) for key in range(900)])
+        with settings(spark, SEVERAL_FILES):
+            current = merge_source(lake, HASHTAGS).current()
+        by_file = current.groupBy("_metadata.file_path").agg(F.min("hashtag_id"), F.max("hashtag_id"))
+        ranges = sorted(row[1:] for row in tuples(by_file))
+        assert len(ranges) > 3 and all(earlier[1] < later[0] for earlier, later in pairwise(ranges))
 
 
 def test_audits_answer_alike_from_stored_histories(spark, awkward_dir, lake):
@@ -88,7 +147,7 @@ def test_the_medallion_run_resumes_after_stops(spark, awkward_dir, lake):
 
     before = table_versions(spark, lake.root)
     assert_rows(runs.medallion_run(spark, lake.source_dir, lake.root), expected)
-    rewritten = {path for path, number in table_versions(spark, lake.root).items() if number != before[path]}
+    rewritten = {path for path, state in table_versions(spark, lake.root).items() if state != before[path]}
     assert rewritten == table_versions(spark, f"{lake.root}/gold").keys()
 
 
@@ -121,19 +180,42 @@ def test_a_streamed_history_survives_any_order_and_a_stop(awkward_dir, lake, wav
     assert_rows(judged.select("rows").distinct(), [(len(first + second + third),)])
 
 
-def test_a_batch_writes_only_the_keys_that_it_alters(lake):
-    tags = {key: f"tag {key}" for key in range(5000)}
-    land(lake.source_dir, HASHTAGS, [(key, tag, 0, day(1)) for key, tag in tags.items()])
-    histories.follow_source(lake, HASHTAGS)
-    extract = [(key, tag, 0, day(2)) for key, tag in (tags | {1: "renamed"}).items()]
-    land(lake.source_dir, HASHTAGS, [*extract, (2, "late", 0, day(0))])
-    versions = histories.follow_source(lake, HASHTAGS).versions
+def test_a_batch_rewrites_only_the_files_of_its_keys(spark, lake):
+    def stored_files(rows):
+        land(lake.source_dir, HASHTAGS, rows)
+        return set(histories.follow_source(lake, HASHTAGS).versions.read().inputFiles())
+
+    with settings(spark, SEVERAL_FILES):
+        before = stored_files([(key, f"tag {load}", 0, day(load)) for key in range(800) for load in (1, 2)])
+    assert len(before) == 16
+    assert len(before - stored_files([(1, "renamed", 0, day(3)), (2, "late", 0, day(0))])) == 2
+    versions = histories.follow_source(lake, HASHTAGS).versions.read()
+    assert versions.count() == 1602
     assert_rows(
-        versions.read_folders(versions.folders()[1:]).select("tag_text", "valid_from", "valid_to"),
-        [("tag 1", day(1), day(2)), ("renamed", day(2), None), ("late", day(0), day(1)), ("tag 2", day(1), None)],
+        versions.where("hashtag_id = 2").select("tag_text", "valid_from", "valid_to"),
+        [("late", day(0), day(1)), ("tag 1", day(1), day(2)), ("tag 2", day(2), None)],
     )
 
 
+def test_a_batch_in_order_reads_neither_closed_versions_nor_the_log(lake):
+    land(lake.source_dir, HASHTAGS, [(1, "a", 0, day(0)), (1, "b", 0, day(1))])
+    history = histories.follow_source(lake, HASHTAGS)
+    [closed] = history.versions.folders(CLOSED)
+    for file in (*Path(history.versions.path, closed).glob("*.parquet"), *Path(history.log.path).rglob("*.parquet")):
+        spoil(file)
+    land(lake.source_dir, HASHTAGS, [(1, "c", 0, day(2))])
+    assert_rows(histories.follow_source(lake, HASHTAGS).open_versions(), [(1, "c", 0, day(2), None)])
+
+
+def test_late_keys_read_only_their_part_of_the_log(spark, lake):
+    land(lake.source_dir, HASHTAGS, [(key * 7919 % 200_000, "a", key, day(1)) for key in range(200_000)])
+    logged = histories.follow_source(lake, HASHTAGS).logged(spark.range(5, 200_000, 199_000).toDF("hashtag_id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert sorted(row.hashtag_id for row in logged.collect()) == [5, 199_005]
+    scan = logged._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 50_000
+
+
 def test_a_change_that_its_own_batch_undoes_still_makes_versions(lake):
     for wave in ([(1, "a", 0, day(0))], [(1, "a", 0, day(1)), (1, "b", 0, day(2)), (1, "a", 0, day(3))]):
         land(lake.source_dir, HASHTAGS, wave)
@@ -148,24 +230,79 @@ def test_a_change_that_its_own_batch_undoes_still_makes_versions(lake):
 def test_deletes_may_arrive_before_their_inserts_and_twice(spark, awkward_dir, lake, monkeypatch, broadcast_keys):
     monkeypatch.setattr("varve.streaming.change_history.MAX_BROADCAST_KEYS", broadcast_keys)
     changes = reactions_change_feed(spark, awkward_dir).where("change_type <> 'update_preimage'")
+    changes = changes.withColumns({"revision": F.lit(1), "stands": F.lit(True)})
     history = ChangeHistory(lake, "reactions", changes, histories.REACTION_FEED_TRACKING)
     history.apply(changes.where("change_type = 'delete'"))
     history.apply(changes)
     assert_rows(history.versions.read(), run_sql(histories_sql.REACTION_VERSIONS_WITH_DELETES, awkward_dir))
 
 
-def test_the_change_feed_and_its_consumers_grow_load_by_load(spark, awkward_dir, lake):
-    for wave in by_time(source_rows(awkward_dir, REACTIONS)):
+def assert_feed_and_consumers_catch_up(spark, lake, waves, whole_dir):
+    for wave in waves:
         land(lake.source_dir, REACTIONS, wave)
         per_post = counts.stream_post_reaction_counts(spark, lake.source_dir, lake.root)
         versions = histories.stream_apply_changes_with_deletes(spark, lake.source_dir, lake.root)
-    assert_rows(published_feed(lake, REACTIONS).read(), run_sql(change_feed_sql.REACTION_CHANGES, awkward_dir))
-    assert_rows(per_post, run_sql(counts_sql.POST_REACTION_COUNTS, awkward_dir))
-    assert_rows(versions, run_sql(histories_sql.REACTION_VERSIONS_WITH_DELETES, awkward_dir))
+    assert_rows(published_feed(lake, REACTIONS).read(), run_sql(change_feed_sql.REACTION_CHANGES, whole_dir))
+    assert_rows(per_post, run_sql(counts_sql.POST_REACTION_COUNTS, whole_dir))
+    assert_rows(versions, run_sql(histories_sql.REACTION_VERSIONS_WITH_DELETES, whole_dir))
 
-    land(lake.source_dir, REACTIONS, [(999, 1, 1, 1, "like", day(0))])
-    with pytest.raises(ValueError, match="has changed since"):
+
+@pytest.mark.parametrize("waves", [by_time, mixed, newest_first])
+def test_the_change_feed_and_its_consumers_take_any_order_and_a_stop(spark, awkward_dir, lake, waves):
+    first, *later = waves(source_rows(awkward_dir, REACTIONS))
+    land(lake.source_dir, REACTIONS, first)
+    with interrupted_before_publishing("changes/reactions"):
         published_feed(lake, REACTIONS)
+    assert_feed_and_consumers_catch_up(spark, lake, later, awkward_dir)
+
+
+def test_the_change_feed_takes_the_sample_reactions_in_file_order(spark, data_dir, lake):
+    rows = source_rows(f"{data_dir}/sf0.01", REACTIONS)
+    assert_feed_and_consumers_catch_up(spark, lake, batched(rows, len(rows) // 4 + 1), f"{data_dir}/sf0.01")
+
+
+def test_captured_changes_come_in_any_order_through_a_stop(spark, awkward_dir, lake):
+    first, second, third = mixed(source_rows(awkward_dir, ACCOUNT_CHANGES))
+    land(lake.source_dir, ACCOUNTS, source_rows(awkward_dir, ACCOUNTS))
+    land(lake.source_dir, ACCOUNT_CHANGES, first + second)
+    capture_account_history(spark, lake.source_dir, lake.root)
+    land(lake.source_dir, ACCOUNT_CHANGES, second + third)
+    with interrupted_before_publishing("silver/account_user_changes"):
+        capture_account_history(spark, lake.source_dir, lake.root)
+    history = capture_account_history(spark, lake.source_dir, lake.root)
+    assert_rows(history, run_sql(capture_sql.CAPTURED_ACCOUNT_VERSIONS, awkward_dir))
+    assert not any("password" in table.schema.names for table in find_tables(spark, lake.root))
+
+
+def test_the_gate_keeps_every_published_load_and_none_of_them_expires(lake):
+    waves = [account(1, 0), account(2, 1)], [account(3, 2)], [account(4, 1)], [account(5, 3), account(-6, 4), account(7, 5)]
+    for wave, published in zip(waves, (2, 3, 4, 5)):
+        land(lake.source_dir, ACCOUNTS, wave)
+        gate_loads(lake, ACCOUNTS, lake.source(ACCOUNTS))
+        table = lake.table("published", ACCOUNTS.name)
+        assert_rows(table.read().select("account_id"), [(number + 1,) for number in range(published)])
+        assert not any(folder in name for folder in table.expired_folders(timedelta(0)) for name in table.read().inputFiles())
+    assert len(table.folders()) == 2
+
+
+def test_views_show_a_refresh_once_they_are_registered_again(spark, lake):
+    lake.table("gold", "numbers").replace(spark.range(1))
+    assert register_tables(spark, lake.root) == ["gold_numbers"]
+    lake.table("gold", "numbers").replace(spark.range(2))
+    assert spark.table("gold_numbers").count() == 1
+    register_tables(spark, lake.root)
+    assert spark.table("gold_numbers").count() == 2
+
+
+@pytest.mark.parametrize("faulty", [account(-5, 1), account(5, 1, login=None)], ids=["negative id", "null login"])
+def test_a_broken_fail_rule_leaves_the_streamed_master_readable(spark, lake, faulty):
+    land(lake.source_dir, PROFILES, [])
+    land(lake.source_dir, ACCOUNTS, [account(1, 0), account(None, 0, login=None)])
+    runs.mart_account_master_all(spark, lake.source_dir, lake.root)
+    land(lake.source_dir, ACCOUNTS, [faulty])
+    with pytest.raises(RuleViolation):
+        runs.mart_account_master_all(spark, lake.source_dir, lake.root)
+    assert_rows(lake.table("streaming/gold", "account_master_view").read().select("account_id"), [(1,)])
 
 
 @pytest.mark.parametrize(

@@ -13,9 +13,9 @@ from varve import read_table
 from varve.domain.entities import HASHTAGS, REACTIONS
 from varve.plans import maintenance
 from varve.plans.silver import merge_source
-from varve.sources import files, keyed_tables, tables
-from varve.sources.keyed_tables import CountTable, UpsertTable
-from varve.sources.tables import Table
+from varve.sources import files
+from varve.sources.tables import POINTER, ROWS, Table
+from varve.streaming.totals import add_counts
 
 
 @pytest.fixture
@@ -44,11 +44,11 @@ def test_a_reader_outlives_the_replacement_of_its_table(spark, path):
     assert (earlier.count(), later.count()) == (3, 1)
 
 
-def test_a_writer_that_has_been_overtaken_is_refused(spark, path):
-    first, second = Table(spark, path), Table(spark, path)
-    first.replace(spark.range(1))
-    with pytest.raises(FileExistsError):
-        second.replace(spark.range(2))
+def test_one_pointer_names_the_content(spark, path):
+    for size in (1, 2, 3):
+        Table(spark, path).replace(spark.range(size))
+    assert [entry.name for entry in Path(path).iterdir() if entry.is_file()] == [POINTER]
+    assert_rows(read_table(spark, path), spark.range(3))
 
 
 def test_a_stream_batch_is_appended_once(spark, path):
@@ -59,32 +59,24 @@ def test_a_stream_batch_is_appended_once(spark, path):
         Table(spark, path).append(spark.range(1), batch_id=0)
 
 
-def test_small_appends_are_merged(spark, path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SMALL_FOLDERS", 3)
+def test_only_the_files_of_affected_rows_are_rewritten(spark, path):
     table = Table(spark, path)
-    for number in range(4):
-        table.append(spark.range(number, number + 1))
-    assert len(table.folders()) == 2
-    assert_rows(table.read(), spark.range(4))
-
-
-def test_small_upserts_replace_their_keys_without_rewriting_the_base(spark, path, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "MAX_SMALL_FOLDERS", 2)
-    table = UpsertTable(spark, path, ["id"], "id bigint, value bigint")
-    table.append(spark.range(20_000).withColumn("value", F.xxhash64("id")))
-    [base] = table.folders()
-    for update in ([(0, 1), (0, 2), (1, 1)], [(1, 5), (-1, 5)], [(-1, 6)]):
-        table.append(frame(spark, "id bigint, value bigint", update))
-    assert table.folders()[0] == base
-    assert_rows(read_table(spark, path).where("id < 2"), [(-1, 6), (0, 1), (0, 2), (1, 5)])
-    assert table.read().count() == 20_002
-
-
-def test_counts_add_up_and_vanish_at_zero(spark, path):
-    table = CountTable(spark, path, ["kind"])
-    for update in ([("a", -1), (None, 2)], [("a", 1), (None, 1), ("b", 1), ("b", 1)]):
-        table.append(frame(spark, "kind string, n bigint", update))
-    assert_rows(read_table(spark, path), [(None, 3), ("b", 2)])
+    before = set(table.replace(spark.range(40, numPartitions=4)).inputFiles())
+    rows, staying = table.split(ROWS, lambda stored: stored.where("id = 15"))
+    assert_rows(rows, spark.range(10, 20))
+    table.add({ROWS: table.write(rows.where("id <> 15"))}, {ROWS: staying})
+    assert len(before & set(table.read().inputFiles())) == 3
+    assert_rows(table.read(), spark.range(40).where("id <> 15"))
+    assert table.expired_folders(timedelta(0)) == []
+
+
+@pytest.mark.parametrize("layout", [None, "id"])
+def test_counts_add_up_and_vanish_at_zero(spark, path, layout):
+    schema = "id bigint, kind string, n bigint"
+    table = Table(spark, path, schema)
+    for update in ([(1, "a", -1), (1, None, 2)], [(1, "a", 1), (1, None, 1), (2, "b", 1), (2, "b", 1)], []):
+        add_counts(table, frame(spark, schema, update), ["id", "kind"], layout)
+    assert_rows(read_table(spark, path), [(1, None, 3), (2, "b", 2)])
 
 
 def test_compaction_keeps_every_row_through_a_stop(spark, path):

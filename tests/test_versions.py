@@ -1,27 +1,28 @@
 """The history operators, on hand-made transitions and against a row-by-row model."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, day, frame, micros, tuples
 from varve.domain.entities import HASHTAGS, POST_HASHTAGS
-from varve.domain.staging import kept_runs, stage
+from varve.domain.staging import kept_rows, stage
 from varve.operators.changes import change_feed
-from varve.operators.keys import LOADS_PER_PASS, greatest_per_key, latest_per_key
-from varve.operators.loads import pending_passes
+from varve.operators.keys import greatest_per_key, latest_per_key
+from varve.operators.loads import first_grown_load, load_sequence
 from varve.operators.temporal import as_of, integrity
 from varve.operators.versions import OPEN_END, apply_changes, merge_snapshots
 from varve.session import materialize
 
-MANY_DAYS = range(LOADS_PER_PASS + 3)
+MANY_DAYS = range(11)
 
 
 def merged(spark, entity, rows, days, current=None, absence_deletes=True):
-    loads = [micros(number) for number in days]
-    staged = stage(entity, kept_runs(entity, frame(spark, entity.schema, rows), loads))
-    return merge_snapshots(current, staged, entity.keys, loads, absence_deletes)
+    extracts = frame(spark, entity.schema, [row for row in rows if row[-1] in map(day, days)])
+    loads = load_sequence(extracts) if absence_deletes else None
+    return merge_snapshots(current, stage(entity, kept_rows(entity, extracts)), entity.keys, loads)
 
 
 def random_extracts(seed):
@@ -97,7 +98,7 @@ def test_merging_matches_the_model_however_the_loads_are_grouped(spark, passes,
 def test_replaying_the_change_feed_rebuilds_every_extract(spark):
     extracts = random_extracts(seed=2)
     rows = frame(spark, HASHTAGS.schema, extract_rows(extracts))
-    feed = change_feed(rows, HASHTAGS.keys, [micros(number) for number in MANY_DAYS]).collect()
+    feed = change_feed(rows, HASHTAGS.keys, load_sequence(rows)).collect()
     state = {}
     for version, extract in enumerate(extracts, 1):
         changes = [row for row in feed if row.commit_version == version]
@@ -133,20 +134,33 @@ def test_integrity_finds_each_kind_of_fault(spark):
     assert found == {"keys": 4, "versions": 8, "comebacks": 1, "overlapping": 2, "empty": 1, "redundant": 1}
 
 
+def test_a_busy_key_is_versioned_alike_hour_by_hour(spark):
+    chance = random.Random(3)
+    times = (day(0) + timedelta(minutes=minutes) for minutes in chance.sample(range(900), 300))
+    rows = [(chance.choice((1, 1, 1, 2)), chance.choice("aaaaaaaab"), chance.random(), time) for time in times]
+    changes = frame(spark, "id bigint, tracked string, other double, ingest_time timestamp", rows)
+    whole, divided = (apply_changes(None, changes, ["id"], tracked=["tracked"], continuous=flag) for flag in (False, True))
+    assert_rows(divided, whole)
+
+
+def ledger(spark, sizes):
+    return frame(spark, "ingest_time timestamp, row_count bigint", [(day(load), size) for load, size in sizes.items()])
+
+
 @pytest.mark.parametrize(
-    ("available", "applied", "pending"),
+    ("available", "applied", "first"),
     [
-        ({1: 5, 2: 5}, {1: 5, 2: 5}, []),
-        ({2: 5, 3: 5}, {1: 5, 2: 5}, [(3,)]),
-        ({1: 5, 2: 5, 3: 5}, {1: 5, 3: 5}, [(2, 3)]),
-        ({1: 6, 2: 5}, {1: 5, 2: 5}, [(1, 2)]),
+        ({1: 5, 2: 5}, {1: 5, 2: 5}, None),
+        ({2: 5, 3: 5}, {1: 5, 2: 5}, micros(3)),
+        ({1: 5, 2: 5, 3: 5}, {1: 5, 3: 5}, micros(2)),
+        ({1: 6, 2: 5}, {1: 5, 2: 5}, micros(1)),
     ],
     ids=["nothing new", "old load archived", "load out of order", "late rows"],
 )
-def test_pending_loads(available, applied, pending):
-    assert [loads for loads, _ in pending_passes(available, applied)] == pending
+def test_pending_loads(spark, available, applied, first):
+    assert first_grown_load(ledger(spark, available), ledger(spark, applied)) == first
 
 
-def test_late_rows_are_refused_when_the_later_loads_are_gone():
+def test_late_rows_are_refused_when_the_later_loads_are_gone(spark):
     with pytest.raises(ValueError, match="no longer holds"):
-        list(pending_passes({1: 6}, {1: 5, 2: 5}))
+        first_grown_load(ledger(spark, {1: 6}), ledger(spark, {1: 5, 2: 5}))

@@ -12,25 +12,40 @@ from pyspark.sql import DataFrame
 
 from varve.bots import jobs as bot_jobs
 from varve.operators.rules import RuleViolation
-from varve.plans import audits, bronze, exploration, extraction, gold, maintenance, quality, reports, runs, silver
+from varve.plans import (
+    audits,
+    bronze,
+    exploration,
+    extraction,
+    gold,
+    inherited,
+    maintenance,
+    notifications,
+    quality,
+    reports,
+    runs,
+    silver,
+    views,
+)
 from varve.session import build_session
-from varve.streaming import change_feed, counts, feed, histories
+from varve.streaming import capture, change_feed, counts, feed, histories
 
 JOB_MODULES = (
-    *(extraction, runs, bronze, silver, gold),
-    *(feed, change_feed, histories, counts),
-    *(quality, audits, reports, exploration, maintenance, bot_jobs),
+    *(extraction, runs, bronze, silver, gold, views),
+    *(feed, change_feed, histories, counts, capture),
+    *(quality, audits, inherited, reports, notifications, exploration, maintenance, bot_jobs),
 )
+JOB_FOLDERS = ("source_dir", "landing_dir", "lake_dir")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions that start from a session and a folder of sources or a lake, by name."""
+    """The public functions that start from a session and a folder of sources, of landed files or a lake, by name."""
     return {
         name: function
         for module in JOB_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-        if list(inspect.signature(function).parameters)[:2] in (["spark", "source_dir"], ["spark", "lake_dir"])
+        if list(inspect.signature(function).parameters)[:2] in (["spark", folder] for folder in JOB_FOLDERS)
     }
 
 

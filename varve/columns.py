@@ -3,8 +3,9 @@
 # Every source row: the time of the load that brought it.
 INGEST_TIME = "ingest_time"
 
-# Rows that stand for their repeats in the following loads: the last of those loads.
-LAST_LOAD = "last_load"
+# Tables of loads: a load's number, and the time of the one after it.
+LOAD_NO = "load_no"
+NEXT_LOAD = "next_load"
 
 # Staging tables and the histories merged from them: a hash of the row's values.
 SHA_KEY = "sha_key"
@@ -19,3 +20,11 @@ END_REASON = "end_reason"
 CHANGE_TYPE = "change_type"
 COMMIT_VERSION = "commit_version"
 COMMIT_TIMESTAMP = "commit_timestamp"
+
+# Stored change feeds: the run that published a change, and whether it holds or takes back an earlier one.
+REVISION = "revision"
+STANDS = "stands"
+
+# Captured changes: a transaction's place in the database log, and a change's place in its transaction.
+LOG_POSITION = "log_position"
+SEQUENCE_NO = "sequence_no"

@@ -2,6 +2,7 @@
 
 Eleven tables arrive as repeated full extracts of a relational database; the rows that share an
 `ingest_time` are one extract, or load. The twelfth is an append-only feed of JSON profile documents.
+Beside them stand the database's change log of the accounts, and the histories of an older loader.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ class Entity:
 
     `secrets` never get beyond bronze. `absence_deletes` tells whether a key that a load lacks is gone.
     Where a table has `position` columns, they tell which of a key's rows in one load is the last.
+    A table that does not come `in_loads` has no `ingest_time`.
     """
 
     name: str
@@ -23,6 +25,7 @@ class Entity:
     secrets: tuple[str, ...] = ()
     absence_deletes: bool = True
     position: tuple[str, ...] = ()
+    in_loads: bool = True
 
     @property
     def values(self) -> list[str]:
@@ -30,7 +33,8 @@ class Entity:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in (self.columns | {INGEST_TIME: "timestamp"}).items())
+        columns = self.columns | ({INGEST_TIME: "timestamp"} if self.in_loads else {})
+        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 ACCOUNTS = Entity(
@@ -186,6 +190,36 @@ PROFILES = Entity(
     position=("file_name", "doc_no"),
 )
 
+ACCOUNT_CHANGES = Entity(
+    "account_user_changes",
+    keys=ACCOUNTS.keys,
+    columns={
+        **ACCOUNTS.columns,
+        "log_position": "bigint",
+        "sequence_no": "bigint",
+        "operation": "int",
+        "commit_time": "timestamp",
+    },
+    secrets=ACCOUNTS.secrets,
+    in_loads=False,
+)
+
+INHERITED_HISTORY = Entity(
+    "inherited_history",
+    keys=("table_name", "key_1", "key_2"),
+    columns={
+        "version_id": "bigint",
+        "table_name": "string",
+        "key_1": "bigint",
+        "key_2": "bigint",
+        "sha_key": "string",
+        "valid_from": "timestamp",
+        "valid_to": "timestamp",
+        "is_current": "boolean",
+    },
+    in_loads=False,
+)
+
 EXTRACTS = (
     ACCOUNTS,
     CALENDAR,

@@ -1,16 +1,13 @@
 """Staged rows: a load's kept rows, cleaned and stamped with the hash that change detection compares."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from varve.columns import INGEST_TIME, LAST_LOAD, SHA_KEY
+from varve.columns import INGEST_TIME, SHA_KEY
 from varve.domain.cleaning import clean_advertisements
 from varve.domain.entities import ADVERTISEMENTS, PROFILES, Entity
 from varve.domain.profiles import flatten_profiles, readable_profiles
 from varve.functions.hashing import RowHash, exact_hash
-from varve.operators.keys import greatest_per_key, greatest_per_run
-from varve.operators.loads import rows_of_loads
+from varve.operators.keys import greatest_per_key
 
 
 def tabular(entity: Entity, source: DataFrame) -> DataFrame:
@@ -23,17 +20,12 @@ def kept_rows(entity: Entity, rows: DataFrame) -> DataFrame:
     return greatest_per_key(rows, [*entity.keys, INGEST_TIME], entity.position).drop(*entity.position)
 
 
-def kept_runs(entity: Entity, rows: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """The `kept_rows` of the given loads, where a row may stand for its repeats up to `last_load`."""
-    return greatest_per_run(rows_of_loads(rows, loads), entity.keys, loads, entity.position).drop(*entity.position)
-
-
 def stage(entity: Entity, rows: DataFrame, row_hash: RowHash = exact_hash) -> DataFrame:
     """Clean flat rows and hash their non-key values, or their key if they have nothing else.
 
     Secrets count in the hash, so that a new one is a change, and are then dropped.
     """
     cleaned = clean_advertisements(rows) if entity is ADVERTISEMENTS else rows
-    unhashed = {*entity.keys, *entity.position, INGEST_TIME, LAST_LOAD}
+    unhashed = {*entity.keys, *entity.position, INGEST_TIME}
     hashed = [name for name in cleaned.columns if name not in unhashed] or entity.keys
     return cleaned.withColumn(SHA_KEY, row_hash([cleaned.schema[name] for name in hashed])).drop(*entity.secrets)

@@ -8,11 +8,10 @@ from varve.functions import json_values
 from varve.operators.joins import union_all
 from varve.session import materialize
 
+# How deep one pass descends. It shapes the plan only: what lies deeper is handed to the next pass as it is.
 LEVELS_PER_PASS = 4
-# A feed with more member paths than this uses member names as data, and no reader wants it as a struct.
-MAX_SCHEMA_PATHS = 100_000
 
-_END_MARK = "varve: end of document"
+END_MARK = "varve: end of document"
 
 
 def parse_objects(rows: DataFrame, text: str, declared: json_values.Declared, parsed: str) -> DataFrame:
@@ -26,11 +25,11 @@ def _parse(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     """Parse `text` followed by an end mark, since Spark's parser ignores whatever trails the first value."""
     # A repeated member is valid JSON and its last value counts; the parser has no option for this per call.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.withColumn(parsed, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))))
+    return rows.withColumn(parsed, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))))
 
 
 def _whole_value(marked: Column, data_type: str) -> Column:
-    complete = F.try_variant_get(marked, "$[1]", "string") == _END_MARK
+    complete = F.try_variant_get(marked, "$[1]", "string") == END_MARK
     return F.when(complete, F.try_variant_get(marked, "$[0]", data_type))
 
 
@@ -82,21 +81,18 @@ def _branches(rows: DataFrame, text: str) -> DataFrame:
             step = F.when(F.col("pos").isNotNull(), step).alias(f"step_{level}")
             pending = children.select("branch", *steps, step, F.col("value").alias("node"))
             steps.append(f"step_{level}")
-        deeper = F.when(F.col(steps[-1])["kind"].isin("struct", "array"), F.to_json("node"))
-        distinct = pending.select("branch", *steps, deeper.alias("deeper")).distinct()
-        extended = F.concat("branch", F.array_compact(F.array(*steps)))
-        reached = materialize(distinct.select(extended.alias("branch"), "deeper"))
+        extended = F.concat("branch", F.array_compact(F.array(*steps))).alias("branch")
+        goes_on = F.col(steps[-1])["kind"].isin("struct", "array")
+        reached = materialize(pending.select("branch", *steps).distinct().select(extended, goes_on.alias("goes_on")))
         found.append(reached.select("branch"))
-        pending = reached.where(F.col("deeper").isNotNull()).select("branch", F.parse_json("deeper").alias("node"))
-        if pending.isEmpty():
+        if reached.where("goes_on").isEmpty():
             return union_all(found).where(F.size("branch") > 0).distinct()
+        pending = materialize(pending.where(goes_on).select(extended, "node"))
 
 
-def merged_schema(types: DataFrame) -> T.StructType | T.VariantType:
-    """The result of `member_types` as a schema that `from_json` can be given; a variant if no struct will do."""
-    paths = types.select("steps", "data_type").limit(MAX_SCHEMA_PATHS + 1).collect()
-    if len(paths) > MAX_SCHEMA_PATHS:
-        return T.VariantType()
+def merged_schema(types: DataFrame) -> T.StructType:
+    """The result of `member_types` as a schema that `from_json` can be given, with a field for every path."""
+    paths = types.select("steps", "data_type").collect()
     children: dict[tuple, dict] = {}
     for (*parent, name), data_type in paths:
         children.setdefault(tuple(parent), {})[name] = data_type

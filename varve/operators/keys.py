@@ -7,17 +7,12 @@ choice is an aggregate rather than a window, so the copies of a hot key collapse
 import operator
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME, LAST_LOAD
-from varve.functions.dates import instant
-
-# The most loads that one aggregation lines up side by side; it bounds the width of a row.
-LOADS_PER_PASS = 8
+from varve.columns import INGEST_TIME
 
 
 def has_key(keys: Sequence[str], how: Literal["all", "any"] = "all") -> Column:
@@ -28,7 +23,7 @@ def has_key(keys: Sequence[str], how: Literal["all", "any"] = "all") -> Column:
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """One row per complete key: the greatest by the `order` columns, then by the others."""
     keyed = rows.where(has_key(keys))
-    compared = _compared(rows, keys, order)
+    compared = [*order, *(name for name in rows.columns if name not in keys and name not in order)]
     if not compared:
         return keyed.distinct()
     kept = keyed.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_row"))
@@ -38,47 +33,3 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
     """The newest row of each complete key across all loads; `order` settles ties within a load first."""
     return greatest_per_key(rows, keys, [INGEST_TIME, *order])
-
-
-def line_up_loads(
-    rows: DataFrame, keys: Sequence[str], loads: Sequence[int], order: Sequence[str] = (), time: str = INGEST_TIME
-) -> tuple[DataFrame, list[Column]]:
-    """One row per complete key with a struct column for each load, and those columns.
-
-    A struct holds the other values of the key's greatest row in that load, and is null if the load
-    lacks the key. This removes repeats and brings a key's loads together in a single shuffle.
-    """
-    state = F.struct(*_compared(rows, [*keys, time], order))
-    names = [f"_load_{position}" for position in range(len(loads))]
-    states = (F.max(F.when(F.col(time) == instant(load), state)).alias(name) for load, name in zip(loads, names))
-    return rows.where(has_key(keys)).groupBy(*keys).agg(*states), [F.col(name) for name in names]
-
-
-def greatest_per_run(
-    rows: DataFrame, keys: Sequence[str], loads: Sequence[int], order: Sequence[str] = (), time: str = INGEST_TIME
-) -> DataFrame:
-    """The greatest row of each complete key and load, which stands for its repeats up to `last_load`.
-
-    `loads` lists every time in `rows`, or is empty. If they are few, a row that the next loads merely
-    repeat comes only once, and the result is partitioned by key, ready for a window over each key.
-    """
-    if not 0 < len(loads) <= LOADS_PER_PASS:
-        return greatest_per_key(rows, [*keys, time], order).withColumn(LAST_LOAD, F.col(time))
-    lined_up, states = line_up_loads(rows, keys, loads, order, time)
-    moments = [instant(load) for load in loads]
-    breaks = [~state.eqNullSafe(following) for state, following in pairwise(states)]
-    starts = [states[0], *(F.when(broken, state) for broken, state in zip(breaks, states[1:]))]
-    ends = F.array(*(F.when(broken, moment) for broken, moment in zip(breaks, moments)), moments[-1])
-    dated = F.array(*(F.struct(moment.alias(time), start.alias("_row")) for moment, start in zip(moments, starts)))
-    later_ends = (F.expr(f"if(_ends[{load}] >= {time}, _ends[{load}], NULL)") for load in range(len(loads)))
-    return (
-        lined_up.select(*keys, dated.alias("_starts"), ends.alias("_ends"))
-        .select(*keys, F.inline("_starts"), "_ends")
-        .where(F.col("_row").isNotNull())
-        .select(*keys, time, "_row.*", F.coalesce(*later_ends).alias(LAST_LOAD))
-        .select(*rows.columns, LAST_LOAD)
-    )
-
-
-def _compared(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[str]:
-    return [*order, *(name for name in rows.columns if name not in keys and name not in order)]

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varve.operators.joins import having_keys
 from varve.operators.keys import has_key
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+KEY_RANGES = 32
 
 
 def default_file_bytes(spark: SparkSession, table_bytes: int, at_least: int) -> int:
@@ -25,3 +27,18 @@ def cluster_by(rows: DataFrame, columns: Sequence[str], files: int | None = None
     spread = F.when(~has_key(columns, "any"), F.xxhash64(*rows.columns))
     count = [files] if files else []
     return rows.repartitionByRange(*count, *columns, spread).sortWithinPartitions(*columns)
+
+
+def near_keys(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose integer `column` lies in one of a few ranges that together cover its values in `others`.
+
+    The filter reaches the scan, which skips the files and pages of a sorted table that lie outside the ranges.
+    """
+    slices = others.select(column).dropna().distinct().repartitionByRange(KEY_RANGES, column)
+    bounds = slices.groupBy(F.spark_partition_id().alias("_slice")).agg(F.min(column), F.max(column)).collect()
+    return rows.where(" OR ".join(f"({column} >= {low} AND {column} <= {high})" for _, low, high in bounds) or "false")
+
+
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a sorted table whose key occurs in `others`, read from those parts of it that may hold one."""
+    return having_keys(near_keys(rows, others, keys[0]), others, keys)

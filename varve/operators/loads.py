@@ -1,21 +1,13 @@
-"""Loads: the rows of a table that share one `ingest_time`, which is named in microseconds since 1970."""
+"""Loads: the rows of a table that share one `ingest_time`. In Python a load is named by microseconds since 1970."""
 
-from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
-from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME
+from varve.columns import INGEST_TIME, LOAD_NO, NEXT_LOAD
 from varve.functions.dates import instant
-from varve.operators.keys import LOADS_PER_PASS
-
-# Over ten years of hourly loads. More distinct times than this mean that rows were stamped one by one.
-MAX_LOADS = 100_000
-
-# The number of source rows in each load. Stored tables keep one to know what they have taken in.
-type Ledger = dict[int, int]
+from varve.session import materialize
 
 
 def with_ingest_time(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -23,19 +15,26 @@ def with_ingest_time(rows: DataFrame, load_time: datetime | None = None) -> Data
     return rows.withColumn(INGEST_TIME, instant(load_time or datetime.now(UTC)))
 
 
-def count_loads(rows: DataFrame) -> Ledger:
-    """The ledger of `rows`, oldest load first."""
-    sizes = rows.groupBy(F.unix_micros(INGEST_TIME)).count().limit(MAX_LOADS + 1).collect()
-    if len(sizes) > MAX_LOADS:
-        raise ValueError(f"more than {MAX_LOADS} values of {INGEST_TIME}: the rows of a load must share one")
-    return dict(sorted(sizes))
+def load_sequence(rows: DataFrame) -> DataFrame:
+    """One row for each load: its `ingest_time`, its `load_no` from 1, and the time of the `next_load`."""
+    in_order = Window.orderBy(INGEST_TIME)
+    numbered = {LOAD_NO: F.row_number().over(in_order).cast("bigint"), NEXT_LOAD: F.lead(INGEST_TIME).over(in_order)}
+    return rows.select(INGEST_TIME).distinct().withColumns(numbered)
+
+
+def loads_of(rows: DataFrame) -> DataFrame:
+    """The `load_sequence` of a large table, stored so that Spark knows its size when it plans a join with it."""
+    return materialize(load_sequence(rows))
+
+
+def from_load(rows: DataFrame, first: int | None, time: str = INGEST_TIME) -> DataFrame:
+    """The rows from one load on, by a filter that reaches the scan; all rows if there is no `first`."""
+    return rows if first is None else rows.where(F.col(time) >= instant(first))
 
 
-def rows_of_loads(rows: DataFrame, loads: Sequence[int]) -> DataFrame:
-    """The rows of consecutive loads, chosen by a range that reaches the scan."""
-    if not loads:
-        return rows.limit(0)
-    return rows.where(F.col(INGEST_TIME).between(instant(loads[0]), instant(loads[-1])))
+def time_span(rows: DataFrame, time: str = INGEST_TIME) -> tuple[int | None, int | None]:
+    """The first and the last load, or None twice if there are no rows."""
+    return tuple(rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first())
 
 
 def newest_load(rows: DataFrame) -> DataFrame:
@@ -43,18 +42,15 @@ def newest_load(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(INGEST_TIME) == rows.select(F.max(INGEST_TIME)).scalar())
 
 
-def pending_passes(available: Ledger, applied: Ledger) -> Iterator[tuple[Sequence[int], Ledger]]:
-    """The loads still to apply, oldest first and a few per pass, each with the ledger to record after it.
+def first_grown_load(available: DataFrame, applied: DataFrame) -> int | None:
+    """The first load with more rows available than were applied; both tables have `ingest_time` and `row_count`.
 
-    A load that arrived out of order, or has gained rows since it was applied, is pending along with
-    every later load.
+    It is new, out of order or has gained late rows, and must be applied along with every later load.
     """
-    first = min((load for load, size in available.items() if size > applied.get(load, 0)), default=None)
-    if first is None:
-        return
-    if any(load > first and available.get(load, 0) < size for load, size in applied.items()):
+    taken = applied.select(INGEST_TIME, -F.col("row_count"))
+    growth = available.select(INGEST_TIME, "row_count").union(taken).groupBy(INGEST_TIME).sum("row_count")
+    load, gained = F.unix_micros(INGEST_TIME), F.col("sum(row_count)")
+    first, last_shrunk = growth.agg(F.min(F.when(gained > 0, load)), F.max(F.when(gained < 0, load))).first()
+    if first is not None and last_shrunk is not None and last_shrunk > first:
         raise ValueError("rows arrived late, but the source no longer holds the loads to redo after them")
-    ledger = {load: size for load, size in applied.items() if load < first}
-    for loads in batched(sorted(load for load in available if load >= first), LOADS_PER_PASS):
-        ledger = ledger | {load: available[load] for load in loads}
-        yield loads, ledger
+    return first

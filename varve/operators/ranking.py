@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and medians that never bring a whole group into one task."""
+"""Exact ranks, neighbours, running totals and medians that never bring a whole group into one task."""
 
 from collections.abc import Sequence
 
@@ -20,6 +20,26 @@ def with_dense_rank(rows: DataFrame, group: Sequence[str], count: Column, name:
     return counted.join(ranks, [*group, "_count"]).select(*rows.columns, name)
 
 
+def with_neighbours(rows: DataFrame, keys: Sequence[str], time: str, value: Column, by_hour: bool = False) -> DataFrame:
+    """Add `_previous` and `_next`: the struct `value` of the key's rows just before and after, if it has such.
+
+    A key has at most one row per `time`. Where it may still have very many, `by_hour` orders each of its hours in
+    a task of its own, and brings only the first and last row of each hour together.
+    """
+
+    def look_around(among: DataFrame, *group: Column | str) -> DataFrame:
+        timeline = Window.partitionBy(*group).orderBy(time)
+        found = {"_previous": F.lag(value).over(timeline), "_next": F.lead(value).over(timeline)}
+        return among.withColumns({name: F.coalesce(name, neighbour) for name, neighbour in found.items()})
+
+    rows = rows.withColumns({"_previous": F.lit(None), "_next": F.lit(None)})
+    if not by_hour:
+        return look_around(rows, *keys)
+    hourly = look_around(rows, *keys, F.floor(F.unix_seconds(time) / 3600))
+    is_inner = F.col("_previous").isNotNull() & F.col("_next").isNotNull()
+    return hourly.where(is_inner).unionByName(look_around(hourly.where(~is_inner), *keys))
+
+
 def with_running_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
 ) -> DataFrame:

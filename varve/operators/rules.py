@@ -93,6 +93,13 @@ def raise_on_failures(counts: DataFrame, table: str) -> None:
         raise RuleViolation(table, failures)
 
 
+def enforce(rows: DataFrame, rules: Sequence[Rule], table: str) -> DataFrame:
+    """The rows that no rule drops, unless one of them breaks a 'fail' rule, which raises `RuleViolation`."""
+    if any(rule.action == "fail" for rule in rules):
+        raise_on_failures(rule_counts(rows, rules), table)
+    return rows.where(passes(rules, "drop"))
+
+
 def judge_loads(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """One row per load with its `status` under the 'fail' rules, and the `broken_rules` behind it.
 

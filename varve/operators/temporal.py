@@ -18,6 +18,17 @@ def as_of(history: DataFrame, moment: datetime) -> DataFrame:
     return history.where((F.col(VALID_FROM) <= at) & ((F.col(VALID_TO) > at) | F.col(VALID_TO).isNull()))
 
 
+def at_moments(history: DataFrame, loads: DataFrame, time: str) -> DataFrame:
+    """Each version once for every distinct `time` of `loads` at which it held, with that time.
+
+    The times travel as one list of eight bytes for each load, so the history is neither joined nor shuffled.
+    """
+    moments = loads.select(time).distinct().agg(F.collect_list(time)).scalar()
+    start, end = F.col(VALID_FROM), F.col(VALID_TO)
+    held_at = F.filter("_moments", lambda moment: (start <= moment) & (end.isNull() | (moment < end)))
+    return history.withColumn("_moments", moments).select(*history.columns, F.explode(held_at).alias(time))
+
+
 def deleted_keys(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The keys with closed versions only: their last values of `columns`, `first_seen` and `deleted_at`."""
     last_version = F.max(F.struct(VALID_TO, IS_CURRENT, *columns))

@@ -1,17 +1,19 @@
 """Type 2 histories: one row per period in which a key's values held.
 
 A version holds from `valid_from` up to but excluding `valid_to`. The inputs have at most one row per
-key and moment, so a window over a key never sees more rows than there are moments.
+key and moment, so a window over a key never sees more rows than there are moments. With `clustered`, the
+shuffle for that window is by key range, and the result is ready to be stored in files that do not overlap.
 """
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, LAST_LOAD, SHA_KEY, VALID_FROM, VALID_TO
+from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, NEXT_LOAD, SHA_KEY, VALID_FROM, VALID_TO
 from varve.functions.dates import instant
+from varve.operators.ranking import with_neighbours
 
 UPDATED = "updated"
 DELETED = "deleted"
@@ -23,28 +25,26 @@ def merge_snapshots(
     current: DataFrame | None,
     snapshots: DataFrame,
     keys: Sequence[str],
-    loads: Sequence[int],
-    absence_deletes: bool = True,
+    loads: DataFrame | None,
+    clustered: bool = False,
 ) -> DataFrame:
     """Merge hash-stamped snapshots, oldest first, into the current versions of a history.
 
-    `snapshots` has one row per key and load; with a `last_load`, a row stands for the loads up to that one.
-    `loads` lists their times, empty loads included; all are later than anything in `current`. A changed
-    `sha_key` closes a version and opens another. With `absence_deletes`, a load that lacks a key closes
-    its version.
+    `snapshots` has one row per key and load, all later than anything in `current`. A changed `sha_key` closes a
+    version and opens another. Given the `load_sequence` of these loads, empty ones included, a load that lacks
+    a key closes its version too; without it, absence deletes nothing.
 
     Returns what replaces `current`. Open versions end at `OPEN_END`; closed ones have an `end_reason`.
     """
-    if LAST_LOAD not in snapshots.columns:
-        snapshots = snapshots.withColumn(LAST_LOAD, F.col(INGEST_TIME))
-    if current is not None:
-        current = current.withColumn(LAST_LOAD, F.col(VALID_FROM))
-    rows = _continuing(current, snapshots.withColumnRenamed(INGEST_TIME, VALID_FROM), keys)
-    later_loads = (F.when(F.col(LAST_LOAD) < moment, moment) for moment in map(instant, loads))
-    next_load = F.coalesce(*later_loads) if absence_deletes and loads else None
-    versions = _collapse_runs(rows, keys, F.col(SHA_KEY), next_load)
+    rows = snapshots
+    if loads is not None:
+        rows = rows.join(loads.select(INGEST_TIME, NEXT_LOAD), INGEST_TIME)
+        if current is not None:
+            current = current.withColumn(NEXT_LOAD, loads.select(F.min(INGEST_TIME)).scalar())
+    rows = _continuing(current, rows.withColumnRenamed(INGEST_TIME, VALID_FROM))
+    versions = _collapse_runs(rows.repartitionByRange(*keys) if clustered else rows, keys, F.col(SHA_KEY))
     return versions.select(
-        *snapshots.drop(INGEST_TIME, LAST_LOAD).columns,
+        *snapshots.drop(INGEST_TIME).columns,
         VALID_FROM,
         F.coalesce(VALID_TO, instant(OPEN_END)).alias(VALID_TO),
         F.col(VALID_TO).isNull().alias(IS_CURRENT),
@@ -60,13 +60,16 @@ def apply_changes(
     tracked: Sequence[str] | None = None,
     deletes: Column | None = None,
     omitted: Sequence[str] = (),
+    continuous: bool = False,
+    clustered: bool = False,
 ) -> DataFrame:
     """Apply upserts in `sequence` order to the open versions of a history.
 
     `changes` has one row per key and moment, all later than anything `open_versions` was built from.
     Only a change in a `tracked` column (by default any) opens a version; the other columns are
     overwritten in place. Rows that match `deletes` close a version and open none. `omitted` columns
-    do not enter the history.
+    do not enter the history. Changes are `continuous` if they do not come in loads, so that one key may
+    have any number of moments; its rows are then divided among tasks by time.
 
     Returns what replaces `open_versions`. Open versions have a null `valid_to`.
     """
@@ -77,35 +80,42 @@ def apply_changes(
         open_versions = open_versions.withColumn("_deleted", F.lit(False))
     if tracked is None:
         tracked = [name for name in columns if name not in keys]
-    versions = _collapse_runs(_continuing(open_versions, rows, keys), keys, F.struct("_deleted", *tracked))
-    return versions.where(~F.col("_deleted")).select(*columns, VALID_FROM, VALID_TO)
+    rows = _continuing(open_versions, rows)
+    rows = rows.repartitionByRange(*keys) if clustered and not continuous else rows
+    runs = _collapse_runs(rows, keys, F.struct("_deleted", *tracked), by_hour=continuous)
+    versions = runs.where(~F.col("_deleted")).select(*columns, VALID_FROM, VALID_TO)
+    return versions.repartitionByRange(*keys, VALID_FROM) if clustered and continuous else versions
 
 
-def _continuing(stored: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put stored versions ahead of new rows. Sides that are both partitioned by key stay so in a union."""
-    if stored is None:
-        return rows
-    return rows.unionByName(stored.select(rows.columns).repartition(*keys))
+def _continuing(stored: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return rows if stored is None else rows.unionByName(stored.select(rows.columns))
 
 
-def _collapse_runs(rows: DataFrame, keys: Sequence[str], state: Column, lapses: Column | None = None) -> DataFrame:
+def _collapse_runs(rows: DataFrame, keys: Sequence[str], state: Column, by_hour: bool = False) -> DataFrame:
     """Keep the last row of each run of equal `state`, dated from the run's start to its end, else null.
 
-    A row holds until the key's next row, or only until `lapses` where that is given. `_followed` tells
+    A row holds until the key's next row, or only until its `next_load` where rows have one. `_followed` tells
     whether another version starts just as this one ends.
     """
-    timeline = Window.partitionBy(*keys).orderBy(VALID_FROM)
-    next_from = F.col("_next_from")
-    ends_at = next_from if lapses is None else lapses
-    run_ends = (
-        rows.withColumns(
+    start, previous, following = F.col(VALID_FROM), F.col("_previous"), F.col("_next")
+    if NEXT_LOAD in rows.columns:
+        seen, previous_end, end = [NEXT_LOAD], previous[NEXT_LOAD], F.col(NEXT_LOAD)
+    else:
+        seen, previous_end, end = [], start, following[VALID_FROM]
+    follows = previous.isNotNull() & previous_end.eqNullSafe(start)
+    followed = following.isNotNull() & end.eqNullSafe(following[VALID_FROM])
+    edges = (
+        with_neighbours(rows, keys, VALID_FROM, F.struct(start, state.alias("state"), *seen), by_hour)
+        .withColumns(
             {
-                "_first_from": F.first(VALID_FROM).over(timeline.rowsBetween(Window.unboundedPreceding, 0)),
-                "_next_from": F.lead(VALID_FROM).over(timeline),
-                "_next_state": F.lead(state).over(timeline),
+                VALID_TO: end,
+                "_followed": followed,
+                "_opens": ~(follows & state.eqNullSafe(previous["state"])),
+                "_closes": ~(followed & state.eqNullSafe(following["state"])),
             }
         )
-        .withColumns({VALID_TO: ends_at, "_followed": next_from.isNotNull() & next_from.eqNullSafe(ends_at)})
-        .where(~(F.col("_followed") & state.eqNullSafe(F.col("_next_state"))))
+        .where("_opens OR _closes")
     )
-    return run_ends.withColumn(VALID_FROM, F.coalesce(F.lag(next_from).over(timeline), "_first_from"))
+    run_start = F.when(F.col("_opens"), start).otherwise(previous[VALID_FROM])
+    paired = with_neighbours(edges, keys, VALID_FROM, F.struct(start), by_hour)
+    return paired.withColumn(VALID_FROM, run_start).where("_closes")

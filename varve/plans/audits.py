@@ -14,7 +14,7 @@ from varve.functions.hashing import joined_text
 from varve.functions.text import names_where
 from varve.operators.changes import classify_changes, differences
 from varve.operators.keys import latest_per_key
-from varve.operators.loads import count_loads
+from varve.operators.loads import loads_of
 from varve.operators.temporal import as_of, deleted_keys, overlap
 from varve.plans.silver import history_view, merge_source
 from varve.sources.lake import Lake
@@ -32,7 +32,7 @@ def dedup_latest_reactions(spark: SparkSession, source_dir: str) -> DataFrame:
 def classify_post_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Preview a merge: the posts that the newest extract inserts, updates or deletes."""
     posts = Lake(spark, source_dir).source(POSTS)
-    return classify_changes(posts, POSTS.keys, list(count_loads(posts)))
+    return classify_changes(posts, POSTS.keys, loads_of(posts))
 
 
 def row_hash_missed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def row_hash_missed_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     old_text, new_text = (joined_text([row[name] for name in ACCOUNTS.values]) for row in (before, after))
     changed = names_where({name: ~before[name].eqNullSafe(after[name]) for name in ACCOUNTS.values})
     return (
-        differences(accounts, ACCOUNTS.keys, list(count_loads(accounts)))
+        differences(accounts, ACCOUNTS.keys, loads_of(accounts))
         .where(before.isNotNull() & after.isNotNull() & (old_text == new_text))
         .select("account_id", INGEST_TIME, F.sha2(new_text, 256).alias("plain_hash"), changed.alias("changed_columns"))
     )
@@ -54,7 +54,7 @@ def account_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     before, after = F.col("before"), F.col("after")
     differing = (F.when(~before[name].eqNullSafe(after[name]), name) for name in ACCOUNTS.values)
     return (
-        differences(accounts, ACCOUNTS.keys, list(count_loads(accounts)))
+        differences(accounts, ACCOUNTS.keys, loads_of(accounts))
         .where(before.isNotNull() & after.isNotNull())
         .select(INGEST_TIME, F.array_compact(F.array(*differing)).alias("changed"))
         .withColumn("column_name", F.explode("changed"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, VariantType
+from pyspark.sql.types import StructType
 
 from varve.domain.current import newest_rows
 from varve.domain.entities import ACCOUNTS, PROFILES
@@ -11,7 +11,7 @@ from varve.functions.json_values import text_or_integer
 from varve.functions.text import integer_text
 from varve.operators.documents import member_types, merged_schema, parse_objects
 from varve.operators.joins import look_up
-from varve.sources.json_files import inferred_member, read_json_files, register_json_view
+from varve.sources.json_files import JSON_NAMES, inferred_member, read_documents, register_json_view, with_members
 from varve.sources.lake import Lake
 from varve.sources.tables import ROWS, Table
 
@@ -28,10 +28,9 @@ def json_schema_inference(spark: SparkSession, source_dir: str, lake_dir: str |
     return table.read().select("path", "data_type")
 
 
-def inferred_feed_schema(lake: Lake) -> StructType | VariantType:
+def inferred_feed_schema(lake: Lake) -> StructType:
     """The schema that the last `json_schema_inference` in this lake arrived at."""
-    stored = _member_table(lake).version.progress["feed_schema"]
-    return StructType.fromJson(stored) if isinstance(stored, dict) else VariantType()
+    return StructType.fromJson(_member_table(lake).progress["feed_schema"])
 
 
 def _member_table(lake: Lake) -> Table:
@@ -51,16 +50,18 @@ def details_account_match(spark: SparkSession, source_dir: str) -> DataFrame:
     return look_up(documents, "spelled", accounts, "id", "left").drop("spelled")
 
 
-def count_bot_flags(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The documents in a folder of JSON files, counted by their nested bot flag."""
-    documents = read_json_files(spark, landing_dir, DECLARED)
+def count_bot_flags(spark: SparkSession, landing_dir: str, pattern: str = JSON_NAMES) -> DataFrame:
+    """The readable documents in a folder of JSON files, counted by their nested bot flag."""
+    documents = with_members(read_documents(spark, landing_dir, pattern), DECLARED).where("readable")
     flag = F.col("analyticsFlags.potentialBot").cast("int").alias("potential_bot")
     return documents.groupBy(flag).agg(F.count("*").alias("documents"))
 
 
-def first_keywords(spark: SparkSession, landing_dir: str, view: str = "landed_profiles") -> DataFrame:
+def first_keywords(
+    spark: SparkSession, landing_dir: str, view: str = "landed_profiles", pattern: str = JSON_NAMES
+) -> DataFrame:
     """Register a folder of JSON files as a SQL view, and show each document's name, year and first keyword."""
-    documents = register_json_view(spark, landing_dir, view, scalars_as_text=True)
+    documents = register_json_view(spark, landing_dir, view, pattern, scalars_as_text=True)
     members = {
         "username": ("username",),
         "created_year": ("accountMetadata", "accountAge", "createdYear"),

@@ -14,13 +14,12 @@ from pyspark.sql.types import StructType
 from varve.columns import INGEST_TIME
 from varve.domain.entities import EXTRACTS, PROFILES, Entity
 from varve.domain.profiles import DECLARED
-from varve.functions.json_values import integer_or_digits
 from varve.operators.conform import conform
 from varve.operators.joins import union_all
 from varve.operators.loads import with_ingest_time
 from varve.sources import files
 from varve.sources.database import Database, DatabaseTable
-from varve.sources.json_files import stream_untyped
+from varve.sources.json_files import JSON_NAMES, stream_documents, with_members
 from varve.sources.lake import Lake
 from varve.streaming.runner import drain
 
@@ -38,22 +37,21 @@ def land_extracts(
         files.add_partitions(conform(extract, StructType.fromDDL(entity.schema)), lake.source_path(entity), INGEST_TIME)
 
 
-def land_documents(lake: Lake, landing_dir: str) -> None:
-    """Add the documents of the JSON files not yet taken to the profile feed, with their declared members."""
-    documents = stream_untyped(lake.spark, landing_dir, DECLARED, lake.files_per_batch).select(
-        integer_or_digits(F.col("userId")).alias("user_id"),
-        "file_name",
-        F.to_json(F.struct(*DECLARED)).alias("doc"),
+def land_documents(lake: Lake, landing_dir: str, pattern: str = JSON_NAMES) -> None:
+    """Add the whole documents of the JSON files not yet taken to the profile feed.
+
+    A damaged file lands as one unreadable document, which bronze sets aside under the file's name.
+    """
+    documents = stream_documents(lake.spark, landing_dir, pattern, lake.files_per_batch)
+    rows = with_members(documents, {"userId": DECLARED["userId"]}).select(
+        F.col("userId").alias("user_id"),
+        *PROFILES.position,
+        "doc",
         # A batch that is delivered again keeps its time, and so finds its partition already there.
         F.current_timestamp().alias(INGEST_TIME),
     )
-
-    def deliver(batch: DataFrame, _: int) -> None:
-        # One task reads a file from start to end, so these numbers rise with the position in it.
-        numbered = batch.withColumn("doc_no", F.monotonically_increasing_id())
-        files.add_partitions(numbered, lake.source_path(PROFILES), INGEST_TIME)
-
-    drain(documents, f"{lake.source_path(PROFILES)}/_checkpoint", deliver)
+    feed = lake.source_path(PROFILES)
+    drain(rows, f"{feed}/_checkpoint", lambda batch, _: files.add_partitions(batch, feed, INGEST_TIME))
 
 
 def extract_database(
@@ -72,10 +70,12 @@ def extract_database(
     return union_all(_load_sizes(lake, entity) for entity in tables)
 
 
-def extract_profile_files(spark: SparkSession, source_dir: str, landing_dir: str) -> DataFrame:
+def extract_profile_files(
+    spark: SparkSession, source_dir: str, landing_dir: str, pattern: str = JSON_NAMES
+) -> DataFrame:
     """Add the new JSON files of a landing folder to the profile feed, and count the rows of all its loads."""
     lake = Lake(spark, source_dir)
-    land_documents(lake, landing_dir)
+    land_documents(lake, landing_dir, pattern)
     return _load_sizes(lake, PROFILES)
 
 

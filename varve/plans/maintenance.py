@@ -11,7 +11,6 @@ from varve.operators.layout import cluster_by, default_file_bytes
 from varve.session import literal_rows, run_concurrently
 from varve.sources import files
 from varve.sources.lake import Lake
-from varve.sources.load_tables import HistoryTable
 from varve.sources.tables import RETENTION_HOURS, Table, find_tables
 
 MIN_CLUSTERED_BYTES = 64 * 1024
@@ -34,17 +33,17 @@ def clustered_write_reactions(
 
 
 def compact_lake(spark: SparkSession, lake_dir: str, file_bytes: int | None = None) -> DataFrame:
-    """Compact the tables that grow with every load: the histories, which get clustered by key, and the feed."""
-    tables = [
-        *(HistoryTable(spark, f"{lake_dir}/silver/{entity.name}", entity.keys) for entity in SOURCES),
-        *(Table(spark, f"{lake_dir}/{layer}/{PROFILES.name}") for layer in ("bronze", "staging")),
-    ]
+    """Compact the tables that grow with every load: histories and their logs, clustered by key, and the feed."""
+    keyed_layers = ("silver", "streaming/bronze", "streaming/silver")
+    layouts = {f"{lake_dir}/{layer}/{entity.name}": entity.keys for layer in keyed_layers for entity in SOURCES}
+    layouts |= {f"{lake_dir}/{layer}/{PROFILES.name}": () for layer in ("bronze", "staging")}
 
     def compact(table: Table) -> tuple[str, int, int]:
         before = len(table.read().inputFiles())
-        table.compact(file_bytes)
+        table.compact(file_bytes, layouts[table.path])
         return table.path, before, len(table.read().inputFiles())
 
+    tables = (Table(spark, path) for path in layouts)
     counts = run_concurrently(spark, compact, (table for table in tables if table.exists))
     return literal_rows(spark, counts, "table string, files_before bigint, files_after bigint")
 

@@ -23,14 +23,14 @@ from varve.domain.entities import (
     Entity,
 )
 from varve.domain.expectations import RULES
+from varve.functions.dates import instant
 from varve.operators.conform import too_long
 from varve.operators.joins import union_all
 from varve.operators.keys import has_key
-from varve.operators.loads import newest_load, rows_of_loads
+from varve.operators.loads import newest_load
 from varve.operators.rules import broken_rules, judge_loads, passes, raise_on_failures, rule_counts
 from varve.sources.lake import Lake
-from varve.sources.load_tables import SnapshotTable
-from varve.sources.tables import ROWS, SET_ASIDE
+from varve.sources.tables import ROWS, SET_ASIDE, Table
 
 logger = logging.getLogger(__name__)
 
@@ -61,24 +61,32 @@ def checked_rows(lake: Lake, entity: Entity) -> DataFrame:
 def gate_loads(lake: Lake, entity: Entity, rows: DataFrame) -> DataFrame:
     """Publish the loads of `rows`, oldest first, up to the first that breaks a 'fail' rule.
 
-    The loads go to the table `published/<name>`, each readable by its time. Returns the stored verdict
-    on every load, whose `broken_rules` names what stopped the table.
+    The table `published/<name>` holds the rows of all published loads. Returns the stored verdict on
+    every load, whose `broken_rules` names what stopped the table.
     """
     rules = RULES[entity]
     judged = judge_loads(rows, rules).select(F.lit(entity.name).alias("table_name"), "*")
     verdicts = lake.table("quality", f"{entity.name}_loads").replace(judged)
-    cleared = {}
-    for verdict in verdicts.withColumn("load", F.unix_micros(INGEST_TIME)).collect():
-        if verdict.status == "published":
-            cleared[verdict.load] = verdict.rows_checked
-        elif verdict.status == "stopped":
-            logger.warning("%s stopped at the load of %s by %s", entity.name, verdict.ingest_time, verdict.broken_rules)
+    for stop in verdicts.where(F.col("status") == "stopped").take(1):
+        logger.warning("%s stopped at the load of %s by %s", entity.name, stop.ingest_time, stop.broken_rules)
     accepted = rows.where(passes(rules, "drop")).drop(*entity.secrets)
-    published = SnapshotTable(lake.spark, lake.path("published", entity.name), accepted.schema)
-    published.catch_up(cleared, lambda loads: rows_of_loads(accepted, loads))
+    _publish_cleared(lake.table("published", entity.name, accepted.schema), accepted, verdicts)
     return verdicts
 
 
+def _publish_cleared(table: Table, rows: DataFrame, verdicts: DataFrame) -> None:
+    """Append the cleared loads that are new. If late rows have changed the earlier ones, write all of them anew."""
+    time, last_load = F.col(INGEST_TIME), table.progress.get("last_load")
+    is_old = F.lit(False) if last_load is None else time <= instant(last_load)
+    figures = F.unix_micros(F.max(time)), F.sum("rows_checked"), F.sum(F.when(is_old, F.col("rows_checked")))
+    newest, total, old_total = verdicts.where(F.col("status") == "published").agg(*figures).first()
+    cleared = rows.limit(0) if newest is None else rows.where(time <= instant(newest))
+    if not table.exists or old_total != table.progress["row_count"]:
+        table.replace(cleared, last_load=newest, row_count=total)
+    elif newest != last_load:
+        table.append(cleared.where(~is_old), last_load=newest, row_count=total)
+
+
 def orphans(current: CurrentRows) -> DataFrame:
     """Each id that rows point to although its table has no such key, with the number of those rows."""
 

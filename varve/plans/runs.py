@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from varve.columns import IS_CURRENT, VALID_TO
 from varve.domain.current import newest_rows
 from varve.domain.entities import PROFILES, SOURCES, Entity
+from varve.domain.staging import kept_rows
 from varve.operators.joins import union_all
 from varve.operators.keys import latest_per_key
+from varve.operators.loads import from_load
+from varve.operators.rules import enforce
 from varve.plans.bronze import load_extracts
 from varve.plans.gold import ACCOUNT_MASTER_ALL, STREAMED_MARTS, refresh_marts
 from varve.plans.silver import merge_staged
 from varve.session import run_concurrently
 from varve.sources.lake import Lake
-from varve.sources.tables import Table
+from varve.sources.load_tables import Staged
+from varve.sources.tables import ROWS, SET_ASIDE
 from varve.streaming.feed import ingest_feed
 from varve.streaming.histories import TRACKING, follow_source, upserts
 
@@ -27,16 +31,19 @@ def medallion_run(spark: SparkSession, source_dir: str, lake_dir: str | None = N
     """
     lake = Lake(spark, source_dir, lake_dir)
 
-    def ingest(entity: Entity) -> tuple[Table, Table]:
-        return ingest_feed(lake) if entity is PROFILES else load_extracts(lake, entity)
+    def ingest(entity: Entity) -> Staged:
+        if entity is not PROFILES:
+            return load_extracts(lake, entity)
+        bronze, staging = ingest_feed(lake)
+        return Staged(bronze.read(ROWS, SET_ASIDE), lambda first: kept_rows(entity, from_load(staging.read(), first)))
 
     ingested = dict(zip(SOURCES, run_concurrently(spark, ingest, SOURCES)))
-    merged = run_concurrently(spark, lambda entity: merge_staged(lake, entity, *ingested[entity]), SOURCES)
+    merged = run_concurrently(spark, lambda entity: merge_staged(lake, entity, ingested[entity]), SOURCES)
     silver = dict(zip(SOURCES, merged))
     gold = refresh_marts(lake, lambda entity, *columns: silver[entity].current().select(*columns))
 
     tallies = [
-        *(_tally("bronze", entity.name, bronze.read()) for entity, (bronze, _) in ingested.items()),
+        *(_tally("bronze", entity.name, lake.table("bronze", entity.name).read()) for entity in SOURCES),
         *(_tally("silver", entity.name, history.read(), F.col(IS_CURRENT)) for entity, history in silver.items()),
         *(_tally("gold", name, rows) for name, rows in gold.items()),
     ]
@@ -84,14 +91,15 @@ def declarative_refresh(
 def mart_account_master_all(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """The streaming variant's account master alone: every cleaned account ever seen, with any details.
 
-    An open version is its key's latest cleaned row, so the histories themselves are not needed.
+    An open version is its key's latest cleaned row, so the histories themselves are not needed. Their rules hold
+    all the same: a broken 'fail' rule raises `RuleViolation`, and the stored mart stays as it was.
     """
     lake = Lake(spark, source_dir, lake_dir)
 
     def latest_cleaned(entity: Entity, *columns: str) -> DataFrame:
         tracking = TRACKING[entity]
-        latest = latest_per_key(upserts(entity, lake.source(entity)), tracking.keys, tracking.order)
-        return tracking.clean(latest).select(*columns)
+        accepted = enforce(upserts(entity, lake.source(entity)), tracking.rules, entity.name)
+        return tracking.clean(latest_per_key(accepted, tracking.keys, tracking.order)).select(*columns)
 
     return ACCOUNT_MASTER_ALL.refresh(lake, latest_cleaned, STREAMED_GOLD)
 

@@ -1,7 +1,5 @@
 """Silver: the type 2 history of every source, merged load by load."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,62 +7,50 @@ from pyspark.sql.types import StructType
 from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
 from varve.domain import entities
 from varve.domain.entities import Entity
-from varve.domain.staging import kept_rows, kept_runs, stage, tabular
+from varve.domain.staging import kept_rows, stage, tabular
 from varve.operators.joins import union_all
-from varve.operators.loads import count_loads, rows_of_loads
+from varve.operators.loads import from_load, loads_of
 from varve.operators.temporal import integrity
 from varve.operators.versions import DELETED, UPDATED, merge_snapshots
 from varve.session import run_concurrently
 from varve.sources.lake import Lake
-from varve.sources.load_tables import HistoryTable, SnapshotTable
-from varve.sources.tables import ROWS, SET_ASIDE, Table
+from varve.sources.load_tables import HistoryTable, LoadFigures, Staged
 
 PERIOD_SCHEMA = f"{VALID_FROM} timestamp, {VALID_TO} timestamp, {IS_CURRENT} boolean, {END_REASON} string"
 
 
-def merge_staged(lake: Lake, entity: Entity, bronze: Table, staging: Table) -> HistoryTable:
-    """Merge the loads that have come through bronze and staging into the stored history."""
-    history = _history_table(lake, entity, staging.schema)
-    if isinstance(staging, SnapshotTable):
-        history.catch_up(staging.ledger, staging.read_loads, entity.absence_deletes)
-    else:
-        deliveries = count_loads(bronze.read(ROWS, SET_ASIDE))
-        history.catch_up(deliveries, lambda loads: kept_runs(entity, staging.read(), loads), entity.absence_deletes)
+def merge_staged(lake: Lake, entity: Entity, staged: Staged) -> HistoryTable:
+    """Merge the staged loads that are pending into the stored history."""
+    versioned = stage(entity, tabular(entity, lake.source(entity))).drop(*entity.position, INGEST_TIME).schema
+    schema = StructType(versioned.fields + StructType.fromDDL(PERIOD_SCHEMA).fields).toNullable()
+    history = HistoryTable(lake.spark, lake.path("silver", entity.name), entity.keys, schema)
+    history.catch_up(staged, entity.absence_deletes)
     return history
 
 
 def merge_source(lake: Lake, entity: Entity) -> HistoryTable:
-    """Merge a source's loads into the stored history directly, staging them within the merge's one shuffle."""
-    source = lake.source(entity)
-    rows = tabular(entity, source)
+    """Merge a source's loads into the stored history directly, staging them on the way."""
+    return merge_staged(lake, entity, _staged_on_the_way(lake, entity))
 
-    def staged(loads: Sequence[int]) -> DataFrame:
-        return stage(entity, kept_runs(entity, rows, loads))
-
-    history = _history_table(lake, entity, stage(entity, rows).schema)
-    history.catch_up(count_loads(source), staged, entity.absence_deletes)
-    return history
 
-
-def _history_table(lake: Lake, entity: Entity, staged: StructType) -> HistoryTable:
-    versioned = [field for field in staged if field.name not in (*entity.position, INGEST_TIME)]
-    schema = StructType(versioned + StructType.fromDDL(PERIOD_SCHEMA).fields).toNullable()
-    return HistoryTable(lake.spark, lake.path("silver", entity.name), entity.keys, schema)
+def _staged_on_the_way(lake: Lake, entity: Entity) -> Staged:
+    source = lake.source(entity)
+    return Staged(source, lambda first: stage(entity, kept_rows(entity, tabular(entity, from_load(source, first)))))
 
 
 def history_view(lake: Lake, entity: Entity) -> DataFrame:
     """The versions that merging all loads would store, as a view that filters and projections reach through."""
-    source = lake.source(entity)
-    loads = list(count_loads(source))
-    staged = stage(entity, kept_runs(entity, tabular(entity, source), loads))
-    return merge_snapshots(None, staged, entity.keys, loads, entity.absence_deletes)
+    staged = _staged_on_the_way(lake, entity)
+    loads = loads_of(staged.source) if entity.absence_deletes else None
+    return merge_snapshots(None, staged.rows_from(None), entity.keys, loads)
 
 
 def load_report(lake: Lake, histories: dict[Entity, HistoryTable]) -> DataFrame:
     """What each load did to each stored history, read off the times at which versions begin and end."""
     events = union_all(_load_events(lake, entity, history) for entity, history in histories.items())
     opened, updated, deleted, delivered = (
-        F.count_if(F.col("event") == event) for event in ("opened", UPDATED, DELETED, "delivered")
+        F.sum(F.when(F.col("event") == event, F.col("times")).otherwise(0))
+        for event in ("opened", UPDATED, DELETED, "delivered")
     )
     loads = events.groupBy("table_name", INGEST_TIME).agg(
         (opened - updated).alias("inserted"),
@@ -83,13 +69,16 @@ def load_report(lake: Lake, histories: dict[Entity, HistoryTable]) -> DataFrame:
 
 
 def _load_events(lake: Lake, entity: Entity, history: HistoryTable) -> DataFrame:
+    """Rows of an `ingest_time`, an `event`, and how many `times` it happened."""
     edges = F.stack(F.lit(2), F.col(VALID_FROM), F.lit("opened"), F.col(VALID_TO), F.col(END_REASON))
     events = history.read().select(edges.alias(INGEST_TIME, "event")).dropna()
-    loads = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(history.ledger)).cast("array<bigint>")))
-    events = events.union(loads.select(F.timestamp_micros("col"), F.lit("loaded")))
+    events = events.union(history.ledger().select(INGEST_TIME, F.lit("loaded"))).withColumn("times", F.lit(1))
     if not entity.absence_deletes:
-        keys = kept_rows(entity, rows_of_loads(tabular(entity, lake.source(entity)), list(history.ledger)))
-        events = events.union(keys.select(INGEST_TIME, F.lit("delivered")))
+        staged, stored = _staged_on_the_way(lake, entity), lake.path("audit", f"{entity.name}_keys")
+        keys = LoadFigures(lake.spark, stored).catch_up(
+            staged.source, lambda first: staged.rows_from(first).groupBy(INGEST_TIME).count()
+        )
+        events = events.union(keys.select(INGEST_TIME, F.lit("delivered"), "count"))
     return events.withColumn("table_name", F.lit(entity.name))
 
 

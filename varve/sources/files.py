@@ -27,6 +27,12 @@ def listing(spark: SparkSession, folder: str) -> dict[str, float]:
     return {entry.getPath().getName(): entry.getModificationTime() / 1000 for entry in entries}
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The files directly in a folder, with their sizes in bytes."""
+    system, location = _locate(spark, folder)
+    return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location) if entry.isFile()}
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _locate(spark, path)
@@ -69,12 +75,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that readers see either whole or not at all."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    system, location = _locate(spark, draft)
-    stream = system.create(location, False)
+    """Create or swap a small file, so that readers see either the old text or the new one, whole."""
+    system, location = _locate(spark, path)
+    scheme = system.getUri().getScheme()
+    if scheme == "file":
+        # A checksum file could not be swapped in the same step.
+        system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getLocal(system.getConf()).getRawFileSystem()
+    # An object store replaces a file in one step as it is written; a file system does so in a rename.
+    renames = scheme in ("file", "hdfs", "viewfs")
+    draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")[1] if renames else location
+    stream = system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    move_into_place(spark, draft, path)
+    if renames and not system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(system.getUri(), system.getConf()).rename(draft, location, overwrite)

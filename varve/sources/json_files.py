@@ -1,68 +1,133 @@
-"""Folders of multi-line JSON files, each holding one document or an array of them."""
+"""Folders of multi-line JSON files, each holding one document or an array of them.
+
+A file is taken if its name matches a pattern, in which case matters. It is judged as a whole: one that is not
+complete JSON is damaged, and yields none of its documents. Spark sees no file that is empty or whose name begins
+with '_' or '.'.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from varve.functions.json_values import Declared, reader_schema, typed
+from varve.functions.json_values import Declared, typed
+from varve.operators.documents import END_MARK, parse_objects
+from varve.session import literal_rows
 from varve.sources import files
 
+ANY_NAME = "*"
+JSON_NAMES = "*.json"
 
-def read_json_files(spark: SparkSession, folder: str, declared: Declared) -> DataFrame:
-    """One row per document, with its `file_name` and its declared members; a bad member is null."""
-    return _typed(_named(spark.read.schema(reader_schema(declared)).json(folder, multiLine=True)), declared)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The metadata under which a view's field keeps the exact name of its member.
+_MEMBER = "member"
 
-def stream_json_files(
-    spark: SparkSession, folder: str, declared: Declared, files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of `read_json_files` as a stream of newly landed files."""
-    return _typed(stream_untyped(spark, folder, declared, files_per_batch), declared)
 
+def read_documents(spark: SparkSession, folder: str, pattern: str = JSON_NAMES) -> DataFrame:
+    """One row per document: its `file_name`, its `doc_no` there, and the `doc` with all its members.
 
-def stream_untyped(
-    spark: SparkSession, folder: str, declared: Declared, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like `stream_json_files`, but every value stays a variant, as it was written."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return _named(spark.readStream.schema(reader_schema(declared)).options(**limit).json(folder, multiLine=True))
+    A file that is `damaged` is one row, whose `doc` is all its text.
+    """
+    return _documents(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
 
 
-def _named(documents: DataFrame) -> DataFrame:
-    # Spark gives the name as in a URI, where a plus sign is itself and not a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return documents.select(file_name.alias("file_name"), *documents.columns)
+def stream_documents(
+    spark: SparkSession, folder: str, pattern: str = JSON_NAMES, files_per_batch: int | None = None
+) -> DataFrame:
+    """The rows of `read_documents` as a stream of newly landed files."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    # A file may get its final name long after it was written, and Spark would overlook it after a week.
+    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    return _documents(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
 
 
-def _typed(documents: DataFrame, declared: Declared) -> DataFrame:
-    return documents.withColumns({name: typed(F.col(name), member) for name, member in declared.items()})
+def list_files(spark: SparkSession, folder: str, pattern: str = JSON_NAMES) -> DataFrame:
+    """Each `file_name` in the folder now, whether it `matches` so that it is taken, and whether it is `empty`."""
+    glob = spark._jvm.org.apache.hadoop.fs.GlobPattern(pattern)
+    listed = [
+        (name, not name.startswith(("_", ".")) and glob.matches(name), size == 0)
+        for name, size in files.file_sizes(spark, folder).items()
+    ]
+    return literal_rows(spark, listed, "file_name string, matches boolean, empty boolean")
 
 
-def register_json_view(spark: SparkSession, folder: str, view: str, scalars_as_text: bool = False) -> DataFrame:
-    """Expose the files to SQL as a temporary view, with a schema inferred from all of them.
+def _documents(contents: DataFrame) -> DataFrame:
+    # Spark gives the name as in a URI, where a plus sign is itself and not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    text, parts = F.col("text"), F.col("parts")
+    is_array = text.rlike(r"\A[ \t\r\n]*\[")
+    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    # Spark ignores whatever trails a value, so the file is parsed along with a mark that must follow it directly.
+    marked = F.from_json(F.concat(F.lit("["), listed, F.lit(f',["{END_MARK}"]]')), "array<array<string>>", _STRICT_JSON)
+    is_complete = (F.size(parts) == 2) & (F.get(parts, 1) == F.lit([END_MARK]))
+    damaged = ~(is_complete & (is_array | (F.size(F.get(parts, 0)) == 1))).eqNullSafe(True)
+    documents = F.when(damaged, F.array(text)).otherwise(F.get(parts, 0))
+    return (
+        contents.select(file_name.alias("file_name"), F.ltrim("value", F.lit("﻿")).alias("text"))
+        # A generator keeps Spark from copying the parse into every later filter and projection.
+        .withColumn("parts", F.explode(F.array(marked)))
+        .select("file_name", F.posexplode(documents).alias("doc_no", "doc"), damaged.alias("damaged"))
+        .withColumns({"doc_no": F.col("doc_no").cast("bigint"), "doc": F.coalesce("doc", F.lit("null"))})
+    )
+
+
+def with_members(documents: DataFrame, declared: Declared) -> DataFrame:
+    """Add whether each document is a `readable` object, and its declared members, of which a bad one is null."""
+    parsed = F.col("_parsed")
+    members = (typed(parsed[name], member).alias(name) for name, member in declared.items())
+    rows = parse_objects(documents, "doc", declared, "_parsed")
+    return rows.select(*documents.columns, parsed.isNotNull().alias("readable"), *members)
+
+
+def register_json_view(
+    spark: SparkSession, folder: str, view: str, pattern: str = JSON_NAMES, scalars_as_text: bool = False
+) -> DataFrame:
+    """Expose the documents of the sound files to SQL as a temporary view, with a schema inferred from all of them.
 
-    Members whose names differ only in case need a session with `spark.sql.caseSensitive`.
+    SQL ignores case and JSON does not. Of members whose names differ only in case, the most lower-case one
+    keeps its name, and the others get a number, as in `id` and `ID_2`.
     """
-    if files.listing(spark, folder):
-        # Without a stated encoding, Spark opens the file again for each number or object that it reads as text.
-        documents = spark.read.json(folder, multiLine=True, primitivesAsString=scalars_as_text, encoding="UTF-8")
-    else:
-        documents = spark.read.schema(T.StructType()).json(folder)
-    documents.createOrReplaceTempView(view)
+    inferring = spark.newSession()
+    inferring.conf.set("spark.sql.caseSensitive", "true")
+    documents = read_documents(spark, folder, pattern).where(~F.col("damaged"))
+    rows = documents.select()
+    if documents.inputFiles():
+        options = {"multiLine": True, "pathGlobFilter": pattern, "primitivesAsString": scalars_as_text}
+        schema = inferring.read.options(**_STRICT_JSON).json(folder, mode="DROPMALFORMED", **options).schema
+        parsed = F.from_json("doc", schema).cast(_told_apart(schema))
+        rows = documents.select(F.inline(F.array(parsed))) if schema.fields else rows
+    rows.createOrReplaceTempView(view)
     return spark.table(view)
 
 
+def _told_apart(data_type: T.DataType) -> T.DataType:
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_told_apart(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    owners = {name.lower(): name for name in sorted(data_type.names)}
+    fields = []
+    for field in data_type:
+        name, number = field.name, 1
+        while owners.setdefault(name.lower(), field.name) != field.name:
+            number += 1
+            name = f"{field.name}_{number}"
+        fields.append(T.StructField(name, _told_apart(field.dataType), metadata={_MEMBER: field.name}))
+    return T.StructType(fields)
+
+
 def inferred_member(schema: T.StructType, *steps: str | int) -> Column:
-    """The member reached by names and array positions, as text; null wherever the way does not exist.
+    """The member of a JSON view that exact names and array positions lead to, as text; null where there is none.
 
     An inferred schema may lack the member, or hold a parent as JSON text because its type drifts.
     """
     value, data_type = None, schema
     for position, step in enumerate(steps):
         match data_type, step:
-            case T.StructType(), str() if step in data_type.names:
-                value = F.col(f"`{step}`") if value is None else value[step]
-                data_type = data_type[step].dataType
+            case T.StructType(), str() if step in (columns := _columns_by_member(data_type)):
+                name = columns[step]
+                value = F.col(f"`{name}`") if value is None else value[name]
+                data_type = data_type[name].dataType
             case T.ArrayType(), int():
                 value, data_type = F.get(value, step), data_type.elementType
             case T.StringType(), _:
@@ -73,3 +138,7 @@ def inferred_member(schema: T.StructType, *steps: str | int) -> Column:
             case _:
                 return F.lit(None).cast("string")
     return value.cast("string") if isinstance(data_type, T.AtomicType) else F.to_json(value)
+
+
+def _columns_by_member(struct: T.StructType) -> dict[str, str]:
+    return {field.metadata.get(_MEMBER, field.name): field.name for field in struct}

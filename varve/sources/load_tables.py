@@ -1,48 +1,126 @@
-"""Stored tables that are fed load by load: snapshots and their type 2 histories."""
+"""Stored tables that are fed load by load: snapshots, their type 2 histories, and figures about each load.
+
+Beside its rows, such a table keeps a ledger of how many rows of which load it took from which source file. All
+pending loads are applied in one pass, so the plan is the same for one load and for thousands.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
+from varve.columns import INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
 from varve.functions.dates import instant
-from varve.operators.layout import cluster_by
-from varve.operators.loads import Ledger, pending_passes
-from varve.operators.versions import OPEN_END, merge_snapshots
-from varve.sources.tables import ROWS, Sections, Table
+from varve.operators.loads import first_grown_load, from_load, load_sequence
+from varve.operators.versions import merge_snapshots
+from varve.sources.tables import CLOSED, CURRENT, ROWS, Table, new_folder
 
-CURRENT = "current"
-CLOSED = "closed"
+LEDGER = "ledger"
+LEDGER_SCHEMA = f"file bigint, {INGEST_TIME} timestamp, row_count bigint"
+REPLACED = "replaced"
 
-# Gives the rows of the named loads, one per key and load.
-type LoadReader = Callable[[Sequence[int]], DataFrame]
+# Tells files apart, also one that is overwritten. Spark applies a filter on it before it opens any file.
+_FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
+# Gives one row per key and load, from the named load on, or for all loads.
+type LoadReader = Callable[[int | None], DataFrame]
 
-class SnapshotTable(Table):
-    """A table that each load replaces as a whole. Replaced loads stay readable for consumers that lag."""
 
-    def catch_up(self, available: Ledger, rows_of: LoadReader) -> None:
-        """Take in the available loads that the table does not have yet."""
-        self.create_if_missing()
-        for loads, ledger in pending_passes(available, self.ledger):
-            by_load = self._by_load | self.write_sections(rows_of(loads), F.unix_micros(INGEST_TIME))
-            self.publish({ROWS: by_load.get(str(loads[-1]), [])}, ledger=ledger, folders_by_load=by_load)
+@dataclass(frozen=True)
+class Staged:
+    """A scan of the files in which loads arrive, and a reader of those loads' hash-stamped rows."""
+
+    source: DataFrame
+    rows_from: LoadReader
+
+
+@dataclass(frozen=True)
+class Pending:
+    """The loads from `first` on, or all, are to be applied. Then `ledger`, stored in `folder`, is the table's."""
+
+    first: int | None
+    folder: str
+    ledger: DataFrame
+
+
+class LoadTable(Table):
+    """A table that knows which rows of its source it has taken."""
+
+    def ledger(self) -> DataFrame:
+        return self._read_ledger(*self.folders(LEDGER))
+
+    def pending(self, source: DataFrame) -> Pending | None:
+        """What a scan of files holds beyond the ledger, if anything. Only files that are new are counted."""
+        if not self.folders(LEDGER):
+            return self._pending(None, _count_by_file(source))
+        applied = self.ledger()
+        listed = self.spark.read.format("binaryFile").load([unquote(name) for name in source.inputFiles()])
+        present = listed.selectExpr(f"{_FILE_ID} AS file")
+        new_files = [str(file) for (file,) in present.join(applied, "file", "left_anti").collect()]
+        if not new_files:
+            return None
+        arrived = _count_by_file(source.where(f"{_FILE_ID} IN ({', '.join(new_files)})"))
+        available = self._pending(None, applied.join(present, "file", "left_semi").union(arrived)).ledger
+        if (first := first_grown_load(available, applied)) is None:
+            return None
+        settled = applied.where(F.col(INGEST_TIME) < instant(first))
+        return self._pending(first, settled.union(from_load(available, first)))
+
+    def _pending(self, first: int | None, ledger: DataFrame) -> Pending:
+        folder = new_folder()
+        ledger.write.parquet(f"{self.path}/{folder}")
+        return Pending(first, folder, self._read_ledger(folder))
 
-    def read_loads(self, loads: Sequence[int]) -> DataFrame:
-        return self.read_folders([folder for load in loads for folder in self._by_load.get(str(load), [])])
+    def _read_ledger(self, folder: str) -> DataFrame:
+        # A few numbers for each source file: in one partition, they are summed and ordered without any shuffle.
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.path}/{folder}").coalesce(1)
 
-    @property
-    def _by_load(self) -> Sections:
-        return self.version.progress.get("folders_by_load", {})
 
+def _count_by_file(source: DataFrame) -> DataFrame:
+    file = F.expr(_FILE_ID) if source.inputFiles() else F.lit(None).cast("bigint")
+    by_file = source.select(file.alias("file"), INGEST_TIME).groupBy("file", INGEST_TIME)
+    return by_file.agg(F.count("*").alias("row_count"))
 
-class HistoryTable(Table):
+
+class SnapshotTable(LoadTable):
+    """A table that each load replaces as a whole. All loads of its last run stay at hand for the next layer."""
+
+    def catch_up(self, source: DataFrame, rows_from: LoadReader) -> LoadReader:
+        """Take in the source's pending loads, and return a reader that prefers the rows stored here."""
+        if pending := self.pending(source):
+            is_newest = F.col(INGEST_TIME) == pending.ledger.select(F.max(INGEST_TIME)).scalar()
+            written = self.write_sections(rows_from(pending.first), F.when(is_newest, ROWS).otherwise(REPLACED))
+            self.publish(written | {LEDGER: [pending.folder]}, first_load=pending.first)
+
+        def stored_from(first: int | None) -> DataFrame:
+            held = self.progress["first_load"]
+            holds_all = held is None or (first is not None and held <= first)
+            return from_load(self.read(ROWS, REPLACED), first) if holds_all else rows_from(first)
+
+        return stored_from
+
+
+class LoadFigures(LoadTable):
+    """A row of figures for each load, which is worked out only while the load is pending."""
+
+    def catch_up(self, source: DataFrame, figures_from: LoadReader) -> DataFrame:
+        """Bring the figures up to date with the source, and return those of all loads."""
+        if pending := self.pending(source):
+            figures = self._typed(figures_from(pending.first))
+            if pending.first is not None:
+                figures = figures.union(self.read().where(F.col(INGEST_TIME) < instant(pending.first)))
+            self.publish({ROWS: self.write(figures), LEDGER: [pending.folder]})
+        return self.read()
+
+
+class HistoryTable(LoadTable):
     """The type 2 history of a series of snapshots.
 
-    Closed versions lie apart from the current ones, so a merge neither reads nor rewrites them. Each
-    merge leaves a key's versions of either kind in one file, and every file sorted by key.
+    Closed versions lie apart from the current ones, so loads that come in order neither read nor rewrite them.
+    Each merge writes files that are sorted by key and whose key ranges do not overlap.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str | None = None):
@@ -52,34 +130,25 @@ class HistoryTable(Table):
     def current(self) -> DataFrame:
         return self.read(CURRENT)
 
-    def catch_up(self, available: Ledger, rows_of: LoadReader, absence_deletes: bool = True) -> None:
-        """Merge, oldest first, the available loads that the history does not have yet."""
+    def catch_up(self, staged: Staged, absence_deletes: bool = True) -> None:
+        """Merge, oldest first, the source's loads that the history does not have yet."""
         self.create_if_missing()
-        for loads, ledger in pending_passes(available, self.ledger):
-            if any(applied >= loads[0] for applied in self.ledger):
-                self._rewind(loads[0])
-            current = self.current() if self.folders(CURRENT) else None
-            written = self._write_versions(merge_snapshots(current, rows_of(loads), self.keys, loads, absence_deletes))
-            closed = self._consolidated(self.folders(CLOSED) + written.get(CLOSED, []))
-            self.publish(written | {CLOSED: closed}, ledger=ledger)
-
-    def _rewind(self, load: int) -> None:
-        """Put the history back to how it stood just before `load`."""
-        reopened = F.col(VALID_TO) >= instant(load)
-        earlier = self.read().where(F.col(VALID_FROM) < instant(load))
-        undone = earlier.withColumns(
-            {
-                VALID_TO: F.when(reopened, instant(OPEN_END)).otherwise(F.col(VALID_TO)),
-                IS_CURRENT: reopened,
-                END_REASON: F.when(~reopened, F.col(END_REASON)),
-            }
-        )
-        ledger = {applied: size for applied, size in self.ledger.items() if applied < load}
-        self.publish(self._write_versions(undone), ledger=ledger)
-
-    def _write_versions(self, versions: DataFrame) -> Sections:
+        if not (pending := self.pending(staged.source)):
+            return
+        current, closed = self._before(pending.first)
+        loads = load_sequence(from_load(pending.ledger, pending.first)) if absence_deletes else None
+        versions = merge_snapshots(current, staged.rows_from(pending.first), self.keys, loads, clustered=True)
         section = F.when(F.col(IS_CURRENT), CURRENT).otherwise(CLOSED)
-        return self.write_sections(versions, section, [*self.keys, VALID_FROM])
-
-    def _packed(self, rows: DataFrame, file_count: int) -> DataFrame:
-        return cluster_by(rows, self.keys, file_count)
+        written = self.write_sections(versions, section, [*self.keys, VALID_FROM])
+        self.add(written, staying={CURRENT: [], CLOSED: closed, LEDGER: [pending.folder]})
+
+    def _before(self, load: int | None) -> tuple[DataFrame | None, list[str]]:
+        """The versions that were current just before `load`, and the files of those that were closed by then."""
+        if load is None:
+            return None, []
+        if from_load(self.ledger(), load).isEmpty():
+            return self.current(), self.folders(CLOSED)
+        ends_later = F.col(VALID_TO) >= instant(load)
+        recent, closed = self.split(CLOSED, lambda versions: versions.where(ends_later))
+        current = self.current().union(recent.where(ends_later)).where(F.col(VALID_FROM) < instant(load))
+        return current, closed + self.write(recent.where(~ends_later))

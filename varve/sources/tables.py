@@ -1,17 +1,15 @@
 """Parquet tables that change wholly or not at all.
 
-Every write goes to a new folder. It counts only once a small numbered JSON file lists it, together
-with the loads or the stream batch that it came from. So a job that stops midway leaves the table as
-it was, a replay can see that its work is done, and readers of replaced files are never disturbed.
-A table has one writer at a time.
+Every write goes to a new folder, and counts once the table's pointer file is swapped for one that names it. The
+pointer also records the last load or stream batch. So a job that stops midway leaves the table as it was, a replay
+can see that its work is done, and readers of replaced files are never disturbed. A table has one writer at a time.
 """
 
 import json
 import math
 import time
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterator, Sequence
 from datetime import timedelta
 from typing import Any
 
@@ -20,54 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from varve.operators.conform import conform
-from varve.operators.layout import TARGET_FILE_BYTES, default_file_bytes
-from varve.operators.loads import Ledger
+from varve.operators.layout import cluster_by, default_file_bytes
 from varve.sources import files
 
+POINTER = "_current.json"
 RETENTION_HOURS = 720
-# How many small folders appends may leave behind before they are merged.
-MAX_SMALL_FOLDERS = 16
 MIN_COMPACTED_BYTES = 4 * 1024 * 1024
 
+# The sections that make up a table's content: plain rows, or the two kinds of version in a history.
 ROWS = "rows"
+CURRENT = "current"
+CLOSED = "closed"
+CONTENT = (ROWS, CURRENT, CLOSED)
+
 SET_ASIDE = "set_aside"
 
-# Folders, relative to the table, by the section of the table that they hold.
+# Folders or files, relative to the table, by the section of the table that they hold.
 type Sections = dict[str, list[str]]
 
 
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table. Number 0 is a table that does not exist yet."""
-
-    number: int = 0
-    published_at: float = 0.0
-    schema: str | None = None
-    sections: Sections = field(default_factory=dict)
-    progress: dict[str, Any] = field(default_factory=dict)
-
-
 class Table:
     """A stored table. Without a declared `schema` it adopts that of the first rows written."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
-        published = [name for name in files.listing(spark, f"{path}/_versions") if name.endswith(".json")]
-        self.version = self._load_version(int(max(published).removesuffix(".json"))) if published else Version()
-        if schema is None and self.version.schema:
-            schema = StructType.fromJson(json.loads(self.version.schema))
+        self.exists = files.exists(spark, f"{path}/{POINTER}")
+        pointer = json.loads(files.read_text(spark, f"{path}/{POINTER}")) if self.exists else {}
+        self.sections: Sections = pointer.get("sections", {})
+        self.progress: dict[str, Any] = pointer.get("progress", {})
+        if schema is None and self.exists:
+            schema = StructType.fromJson(pointer["schema"])
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    @property
-    def exists(self) -> bool:
-        return self.version.number > 0
-
-    @property
-    def ledger(self) -> Ledger:
-        """The loads that the table has taken in."""
-        return {int(load): size for load, size in self.version.progress.get("ledger", {}).items()}
-
     @property
     def checkpoint(self) -> str:
         """Where the stream that feeds the table keeps its position, so that the two stay together."""
@@ -75,15 +58,14 @@ class Table:
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this stream batch is already in the table. Only the last one is ever delivered again."""
-        last = self.version.progress.get("batch_id", -1)
+        last = self.progress.get("batch_id", -1)
         if batch_id is not None and batch_id < last:
             raise ValueError(f"{self.path} is ahead of its stream checkpoint, which must have been replaced")
         return batch_id == last
 
     def folders(self, *sections: str) -> list[str]:
-        """The folders of the named sections, by default of all but the rows set aside."""
-        names = sections or [name for name in self.version.sections if name != SET_ASIDE]
-        return [folder for name in names for folder in self.version.sections.get(name, [])]
+        """The folders of the named sections, by default of the table's content."""
+        return [folder for name in sections or CONTENT for folder in self.sections.get(name, [])]
 
     def read(self, *sections: str) -> DataFrame:
         """The table's content, or the named sections."""
@@ -96,13 +78,23 @@ class Table:
             return self.spark.range(0).select(F.lit(None).cast(self.schema).alias("row")).select("row.*").limit(0)
         return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def split(self, section: str, affected: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
+        """All rows of the files that hold an `affected` row, to be written anew; and the files that can stay."""
+        rows = self.read(section)
+        if not self.folders(section):
+            return rows, []
+        holders = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
+        touched = {_within_table(name) for (name,) in holders.collect()}
+        staying = sorted(set(map(_within_table, rows.inputFiles())) - touched) if touched else self.folders(section)
+        return self.read_folders(sorted(touched)), staying
+
     def create_if_missing(self) -> None:
         if not self.exists:
             self.publish({})
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, **progress: Any) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        self.publish({ROWS: self.write(rows)})
+        self.publish({ROWS: self.write(rows)}, **progress)
         return self.read()
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
@@ -112,98 +104,87 @@ class Table:
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write `rows` where no reader sees them until they are published."""
-        folder = _new_folder()
+        folder = new_folder()
         self._typed(rows).write.parquet(f"{self.path}/{folder}")
         return [folder]
 
     def write_sections(self, rows: DataFrame, section: Column, order: Sequence[str] = ()) -> Sections:
         """Like `write`, but one job sends each row to the section that it names, sorted by `order`."""
-        folder = _new_folder()
+        folder = new_folder()
         labelled = self._typed(rows).withColumn("section", section).sortWithinPartitions("section", *order)
         labelled.write.partitionBy("section").parquet(f"{self.path}/{folder}")
         names = [name for name in files.listing(self.spark, f"{self.path}/{folder}") if name.startswith("section=")]
         return {name.removeprefix("section="): [f"{folder}/{name}"] for name in names}
 
-    def add(self, written: Sections, **progress: Any) -> None:
-        """Publish written folders on top of the present ones, unless the table already holds that batch."""
+    def add(self, written: Sections, staying: Sections | None = None, **progress: Any) -> None:
+        """Publish written folders beside the present ones, unless the table already holds that batch.
+
+        Of a section that `staying` names, only what is listed there is kept.
+        """
         if not self.has_batch(progress.get("batch_id")):
-            grown = {name: self._consolidated(self.folders(name) + folders) for name, folders in written.items()}
-            self.publish(self.version.sections | grown, **progress)
+            kept = self.sections | (staying or {})
+            self.publish({name: kept.get(name, []) + written.get(name, []) for name in kept | written}, **progress)
 
     def publish(self, sections: Sections, **progress: Any) -> None:
-        """Make `sections` the table, and record in the same step its `ledger` or stream `batch_id`."""
-        version = Version(
-            number=self.version.number + 1,
-            published_at=time.time(),
-            schema=self.schema.json(),
-            sections=sections,
-            progress=self.version.progress | progress,
-        )
-        files.write_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
-        self.version = version
-
-    def compact(self, target_bytes: int | None = None) -> None:
-        """Rewrite the table into files of about `target_bytes`, if that leaves it with fewer files."""
+        """Make `sections` the table, and record in the same step how far it has come."""
+        for folder in _top_folders(self.sections) - _top_folders(sections):
+            files.write_text(self.spark, f"{self.path}/{folder}/_replaced", "")
+        pointer = {"schema": self.schema.jsonValue(), "sections": sections, "progress": self.progress | progress}
+        files.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(pointer))
+        self.exists, self.sections, self.progress = True, sections, pointer["progress"]
+
+    def compact(self, target_bytes: int | None = None, keys: Sequence[str] = ()) -> None:
+        """Rewrite the table into files of about `target_bytes`, clustered by any `keys`, if that makes fewer files."""
         compacted = {}
-        for name, folders in self.version.sections.items():
-            size = self._size(folders)
+        for name in (*CONTENT, SET_ASIDE):
+            size = sum(files.size(self.spark, f"{self.path}/{folder}") for folder in self.folders(name))
             wanted = math.ceil(size / (target_bytes or default_file_bytes(self.spark, size, MIN_COMPACTED_BYTES)))
-            if len(self.read_folders(folders).inputFiles()) > wanted:
-                compacted[name] = self.write(self._packed(self.read(name), wanted))
+            rows = self.read(name)
+            if len(rows.inputFiles()) > wanted:
+                compacted[name] = self.write(cluster_by(rows, keys, wanted) if keys else rows.coalesce(wanted))
         if compacted:
-            self.publish(self.version.sections | compacted)
+            self.publish(self.sections | compacted)
 
     def expired_folders(self, retention: timedelta = timedelta(hours=RETENTION_HOURS)) -> list[str]:
-        """The data folders that no reader has had a use for within `retention`.
+        """The data folders that were replaced or abandoned longer ago than `retention`.
 
         They are safe to delete. That is left to whoever administers the storage.
         """
-        horizon = time.time() - retention.total_seconds()
-        needed = set()
-        for number in range(self.version.number, 0, -1):
-            version = self._load_version(number)
-            needed.update(folder.partition("/")[0] for folders in version.sections.values() for folder in folders)
-            if version.published_at <= horizon:
-                break
-        old = (name for name, changed in files.listing(self.spark, self.path).items() if changed <= horizon)
-        return sorted(f"{self.path}/{name}" for name in old if name.startswith("data-") and name not in needed)
-
-    def _packed(self, rows: DataFrame, file_count: int) -> DataFrame:
-        return rows.coalesce(file_count)
+        horizon, in_use = time.time() - retention.total_seconds(), _top_folders(self.sections)
+        return sorted(
+            f"{self.path}/{name}"
+            for name, changed in files.listing(self.spark, self.path).items()
+            if name.startswith("data-") and name not in in_use
+            if max([changed, *files.listing(self.spark, f"{self.path}/{name}").values()]) <= horizon
+        )
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         if self.schema is None:
             self.schema = rows.schema.toNullable()
         return conform(rows, self.schema)
 
-    def _size(self, folders: Sequence[str]) -> int:
-        return sum(files.size(self.spark, f"{self.path}/{folder}") for folder in folders)
-
-    def _consolidated(self, folders: list[str]) -> list[str]:
-        """Merge the newest folders once there is a run of small ones. Large ones are never rewritten."""
-        older, newest = folders[:-MAX_SMALL_FOLDERS], folders[-MAX_SMALL_FOLDERS:]
-        if len(newest) < MAX_SMALL_FOLDERS:
-            return folders
-        sizes = [self._size([folder]) for folder in newest]
-        if max(sizes) >= TARGET_FILE_BYTES:
-            return folders
-        return older + self.write(self._packed(self.read_folders(newest), math.ceil(sum(sizes) / TARGET_FILE_BYTES)))
 
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
-
-    def _load_version(self, number: int) -> Version:
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The present content of a stored table."""
+    return Table(spark, path).read()
 
 
 def find_tables(spark: SparkSession, folder: str) -> Iterator[Table]:
     """All stored tables at or below a folder."""
-    if files.exists(spark, f"{folder}/_versions"):
+    if files.exists(spark, f"{folder}/{POINTER}"):
         yield Table(spark, folder)
     elif not files.is_file(spark, folder):
         for name in sorted(files.listing(spark, folder)):
             yield from find_tables(spark, f"{folder}/{name}")
 
 
-def _new_folder() -> str:
+def new_folder() -> str:
     return f"data-{uuid.uuid4().hex}"
+
+
+def _top_folders(sections: Sections) -> set[str]:
+    return {folder.partition("/")[0] for folders in sections.values() for folder in folders}
+
+
+def _within_table(file: str) -> str:
+    return file[file.rindex("/data-") + 1 :]

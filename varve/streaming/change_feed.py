@@ -1,49 +1,82 @@
 """The stored change feed of a table of full extracts."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from varve.columns import COMMIT_VERSION
+from varve.columns import COMMIT_TIMESTAMP, COMMIT_VERSION, INGEST_TIME, REVISION, STANDS
 from varve.domain.entities import REACTIONS, Entity
-from varve.operators.changes import change_feed
-from varve.operators.loads import count_loads, pending_passes
+from varve.functions.dates import instant
+from varve.operators.changes import change_feed, load_before
+from varve.operators.loads import from_load, load_sequence
 from varve.sources import files
 from varve.sources.lake import Lake
+from varve.sources.load_tables import LEDGER, LoadTable
 
 
 class ChangeFeed:
-    """A parquet folder with one partition per extract, which any file stream can follow.
+    """A parquet folder that only grows, so that any file stream can follow it.
 
-    A version is moved into the folder only when it is complete, and never changes afterwards.
+    Each run adds one `revision` in one step, with a partition for each extract's version. Rows that come late
+    make some published changes wrong. The revision then repeats those with `stands` false, to take them back, and
+    adds the right ones. So consumers catch up by reading only what differs.
     """
 
     def __init__(self, lake: Lake, entity: Entity):
         self.lake = lake
         self.entity = entity
         self.extracts = lake.source(entity)
-        self.table = lake.table("changes", entity.name, self._changes([], 0).schema)
+        changes = self._changes(load_sequence(self.extracts), None)
+        self.table = LoadTable(lake.spark, lake.path("changes", entity.name), changes.schema)
         self.folder = f"{self.table.path}/feed"
+        # A stream that starts on an empty folder expects the partition columns last.
+        stored = changes.drop(COMMIT_VERSION).schema.add(STANDS, "boolean")
+        self._stored_schema = stored.add(REVISION, "long").add(COMMIT_VERSION, "long")
 
     def catch_up(self) -> None:
-        """Add a version for each extract that the feed does not have yet."""
-        files.make_folder(self.lake.spark, self.folder)
-        available = count_loads(self.extracts)
-        for loads, ledger in pending_passes(available, self.table.ledger):
-            published = list(self.table.ledger)
-            if published and (loads[0] <= published[-1] or published[-1] not in available):
-                raise ValueError(f"an extract of {self.entity.name} has changed since its changes were published")
-            files.add_partitions(self._changes(list(ledger), len(published)), self.folder, COMMIT_VERSION)
-            self.table.publish({}, ledger=ledger)
+        """Describe the extracts that are new, and correct the description of those that have gained rows."""
+        spark = self.lake.spark
+        files.make_folder(spark, self.folder)
+        if not (pending := self.table.pending(self.extracts)):
+            return
+        loads, revisions = load_sequence(pending.ledger), len(files.listing(spark, self.folder))
+        self._require_extract(load_before(loads, pending.first))
+        changes = self._changes(loads, pending.first).withColumn(STANDS, F.lit(True))
+        # Compared with the folder rather than the ledger, which a run that stopped may have left behind it.
+        published = from_load(self._stored(), pending.first, COMMIT_TIMESTAMP)
+        corrects = revisions > 0 and not published.isEmpty()
+        if corrects:
+            changes = self._net(changes.unionByName(published.withColumn(STANDS, ~F.col(STANDS)).drop(REVISION)))
+        draft = f"{self.table.path}/_drafts/{uuid.uuid4().hex}"
+        changes.write.partitionBy(COMMIT_VERSION).parquet(draft)
+        files.move_into_place(spark, draft, f"{self.folder}/{REVISION}={revisions + 1}")
+        self.table.publish({LEDGER: [pending.folder]}, corrected=corrects or self.table.progress.get("corrected", False))
 
     def read(self) -> DataFrame:
-        return self.lake.spark.read.schema(self.table.schema).parquet(self.folder).select(self.table.schema.names)
+        """The changes that stand: the same as if every row had come in time."""
+        changes = self._net(self._stored()) if self.table.progress.get("corrected") else self._stored()
+        return changes.select(self.table.schema.names)
 
     def stream(self) -> DataFrame:
-        # A stream that starts on an empty folder expects the partition column last.
-        schema = self.table.read().drop(COMMIT_VERSION).schema.add(self.table.schema[COMMIT_VERSION])
-        return self.lake.stream(self.folder, schema).select(self.table.schema.names)
+        """Every change and correction, with its `revision` and whether it `stands`."""
+        return self.lake.stream(self.folder, self._stored_schema).select(*self.table.schema.names, REVISION, STANDS)
+
+    def _stored(self) -> DataFrame:
+        return self.lake.spark.read.schema(self._stored_schema).parquet(self.folder)
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        """What is left when changes and their retractions cancel out."""
+        balance = F.sum(F.when(F.col(STANDS), 1).otherwise(-1)).alias("_balance")
+        left = changes.groupBy(self.table.schema.names).agg(balance).where(F.col("_balance") != 0)
+        return left.withColumn(STANDS, F.col("_balance") > 0).drop("_balance")
+
+    def _changes(self, loads: DataFrame, first: int | None) -> DataFrame:
+        return change_feed(self.extracts, self.entity.keys, loads, first).drop(*self.entity.secrets)
 
-    def _changes(self, loads: list[int], skip: int) -> DataFrame:
-        return change_feed(self.extracts, self.entity.keys, loads, skip).drop(*self.entity.secrets)
+    def _require_extract(self, load: int | None) -> None:
+        if load is not None and self.extracts.where(F.col(INGEST_TIME) == instant(load)).isEmpty():
+            raise ValueError(f"{self.entity.name} no longer holds the extract that the new ones must be compared with")
 
 
 def published_feed(lake: Lake, entity: Entity) -> ChangeFeed:

@@ -2,22 +2,24 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME, LAST_LOAD, VALID_FROM, VALID_TO
+from varve.columns import INGEST_TIME, VALID_FROM, VALID_TO
 from varve.domain.cleaning import unchanged
 from varve.functions.dates import instant
 from varve.operators.joins import having_keys, lacking_keys
-from varve.operators.keys import LOADS_PER_PASS, greatest_per_run
-from varve.operators.rules import Rule, passes, raise_on_failures, rule_counts
+from varve.operators.keys import greatest_per_key
+from varve.operators.layout import near_keys, with_keys
+from varve.operators.loads import time_span
+from varve.operators.rules import Rule, enforce, passes, rule_counts
 from varve.operators.versions import apply_changes
-from varve.session import materialize
-from varve.sources.keyed_tables import CountTable, UpsertTable
 from varve.sources.lake import Lake
-from varve.sources.tables import ROWS
+from varve.sources.tables import CLOSED, CURRENT, ROWS, Sections
 from varve.streaming.runner import drain
+from varve.streaming.totals import add_counts
 
 # The most late keys that are broadcast, to filter the log as it is read.
 MAX_BROADCAST_KEYS = 1_000_000
@@ -40,14 +42,16 @@ class Tracking:
     order: Sequence[str] = ()
     deletes: str = "false"
     omitted: Sequence[str] = ()
+    continuous: bool = False
 
 
 class ChangeHistory:
     """Three stored tables: the raw changes (`log`), their `rule_counts`, and the `versions`.
 
-    Changes that are newer than all before them only extend the open versions. A late change can split
-    a version, and what lay inside that version is known only to the log; so the keys of late changes
-    are replayed from there. The versions of a key that a batch lacks, or just repeats, are not rewritten.
+    Open and closed versions lie apart, in files of separate key ranges, and a batch rewrites only the files that
+    hold its keys. Changes that are newer than all before them need just the open versions. A late change can split
+    a version, and what lay inside that version is known only to the log; so the keys of late changes are replayed
+    from there. The log's files are sorted by key, which lets that skip the rest of them.
     """
 
     def __init__(self, lake: Lake, name: str, changes: DataFrame, tracking: Tracking):
@@ -55,101 +59,88 @@ class ChangeHistory:
         self.name = name
         self.tracking = tracking
         self.log = lake.table("streaming/bronze", name, changes.schema)
-        schema = self._versions(None, tracking.clean(self.log.read_folders([]))).schema
-        self.versions = UpsertTable(lake.spark, lake.path("streaming/silver", name), tracking.keys, schema)
-        self.rule_counts = CountTable(
-            lake.spark,
-            lake.path("streaming/quality", name),
-            keys=[tracking.sequence, "column_name", "rule", "action"],
-            schema=f"{tracking.sequence} timestamp, column_name string, rule string, action string, "
-            "passed bigint, failed bigint",
-        )
+        values = tracking.clean(changes).drop(tracking.sequence, *tracking.omitted).schema.toNullable()
+        schema = values.add(VALID_FROM, "timestamp").add(VALID_TO, "timestamp")
+        self.versions = lake.table("streaming/silver", name, schema)
+        counted = "column_name string, rule string, action string, passed bigint, failed bigint"
+        self.rule_counts = lake.table("streaming/quality", name, f"{tracking.sequence} timestamp, {counted}")
         self.versions.create_if_missing()
 
     def consume(self, stream: DataFrame) -> DataFrame:
         """Apply whatever the stream holds that is not applied yet, and return all versions."""
-        drain(stream, self.versions.checkpoint, self.apply)
+        drain(stream, self.versions.checkpoint, lambda batch, batch_id: self.apply(batch, batch_id=batch_id))
         return self.versions.read()
 
     def open_versions(self) -> DataFrame:
-        return self.versions.read().where(F.col(VALID_TO).isNull())
+        return self.versions.read(CURRENT)
 
-    def apply(self, batch: DataFrame, batch_id: int | None = None) -> None:
-        """Apply one batch; repeated changes leave the versions as they are.
+    def apply(self, batch: DataFrame, **progress: Any) -> None:
+        """Apply one batch and record `progress` with it; repeated changes leave the versions as they are.
 
         A broken 'fail' rule raises `RuleViolation`, and nothing of the batch is published.
         """
-        if self.versions.has_batch(batch_id):
+        if self.versions.has_batch(progress.get("batch_id")):
             return
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        landed = self.log.write(batch)
+        spec = self.tracking
+        landed = self.log.write(batch.sortWithinPartitions(*spec.keys))
         changes = self.log.read_folders(landed)
-        self._check(changes, progress)
-        moments, first, last = self._moments(changes)
+        enforce(changes, spec.rules, self.name)
+        if spec.rules:
+            outcomes = rule_counts(changes, spec.rules, [spec.sequence])
+            add_counts(self.rule_counts, outcomes, [spec.sequence, "column_name", "rule", "action"], **progress)
+        first, last = time_span(changes, spec.sequence)
         if first is None:
             return
-        newest = self.versions.version.progress.get("newest")
-        kept = self._kept(changes, moments)
-        if newest is None:
-            versions = self._versions(None, kept)
-        elif first > newest:
-            versions = self._extended(kept)
-        else:
-            late = self._late_keys(changes, newest)
-            versions = self._replayed(changes, late)
-            if last > newest:
-                versions = versions.union(self._extended(lacking_keys(kept, late, self.tracking.keys)))
+        newest = self.versions.progress.get("newest", first - 1)
+        versions, staying = self._extended(changes) if first > newest else self._replayed(changes, newest)
+        section = F.when(F.col(VALID_TO).isNull(), CURRENT).otherwise(CLOSED)
+        written = self.versions.write_sections(versions, section, [*spec.keys, VALID_FROM])
         # The versions are published last: until then a restart does this batch again.
         self.log.add({ROWS: landed}, **progress)
-        self.versions.append(versions, newest=last if newest is None else max(last, newest), **progress)
-
-    def _check(self, changes: DataFrame, progress: dict[str, int]) -> None:
-        rules = self.tracking.rules
-        if any(rule.action == "fail" for rule in rules):
-            raise_on_failures(rule_counts(changes, rules), self.name)
-        if rules:
-            self.rule_counts.append(rule_counts(changes, rules, [self.tracking.sequence]), **progress)
-
-    def _moments(self, changes: DataFrame) -> tuple[list[int], int | None, int | None]:
-        """The batch's distinct times if they are few, else none; then its first and its last time."""
-        times = changes.select(F.unix_micros(self.tracking.sequence).alias("time")).dropna()
-        earliest = [time for (time,) in times.distinct().orderBy("time").take(LOADS_PER_PASS + 1)]
-        if len(earliest) > LOADS_PER_PASS:
-            return [], earliest[0], times.agg(F.max("time")).first()[0]
-        return earliest, min(earliest, default=None), max(earliest, default=None)
-
-    def _extended(self, kept: DataFrame) -> DataFrame:
-        """All versions of the keys that are altered by `kept` rows, none of which is late."""
-        spec, stored = self.tracking, self.versions.read()
-        values = F.struct(*stored.drop(VALID_FROM, VALID_TO).columns)
-        compared = kept.join(self.open_versions().select(*spec.keys, values.alias("_open")), list(spec.keys), "left")
-        # Only a key's first row can be skipped: a later one that equals the open version may undo a change.
-        is_first = F.row_number().over(Window.partitionBy(*spec.keys).orderBy(spec.sequence)) == 1
-        repeats = is_first & values.eqNullSafe(F.col("_open")) & F.expr(f"({spec.deletes}) IS NOT TRUE")
-        news = materialize(compared.withColumn("_repeats", repeats).where("NOT _repeats").select(kept.columns))
-        altered, is_open = having_keys(stored, news, spec.keys), F.col(VALID_TO).isNull()
-        return altered.where(~is_open).union(self._versions(altered.where(is_open), news))
-
-    def _late_keys(self, changes: DataFrame, newest: int) -> DataFrame:
-        late = changes.where(F.col(self.tracking.sequence) <= instant(newest))
-        return materialize(late.select(*self.tracking.keys).distinct())
-
-    def _replayed(self, changes: DataFrame, late: DataFrame) -> DataFrame:
-        """All versions of the `late` keys, from the log and the new changes."""
-        keys, everything = list(self.tracking.keys), self.log.read().union(changes)
-        if late.count() <= MAX_BROADCAST_KEYS:
-            kept = self._kept(everything.join(F.broadcast(late), keys, "left_semi").select(everything.columns))
-        else:
-            # This join shuffles, so the copies of a hot key must collapse before it.
-            kept = having_keys(self._kept(everything), late, keys)
-        return self._versions(None, kept)
-
-    def _kept(self, changes: DataFrame, moments: Sequence[int] = ()) -> DataFrame:
-        """The changes that count, cleaned, with at most one per key and moment."""
+        self.versions.add(written, staying, newest=max(last, newest), **progress)
+
+    def logged(self, wanted: DataFrame) -> DataFrame:
+        """The logged changes of the distinct keys in `wanted`."""
+        keys = list(self.tracking.keys)
+        nearby = near_keys(self.log.read(), wanted, keys[0])
+        if wanted.count() <= MAX_BROADCAST_KEYS:
+            return nearby.join(F.broadcast(wanted), keys, "left_semi")
+        # This join shuffles, so the copies of a hot key must collapse before it.
+        return having_keys(self._counting(nearby), wanted, keys)
+
+    def _extended(self, changes: DataFrame) -> tuple[DataFrame, Sections]:
+        """The versions to write after changes of which none is late, and the files that stay beside them."""
+        opened, staying = self._files_of(CURRENT, changes)
+        return self._versions(opened, changes), staying
+
+    def _replayed(self, changes: DataFrame, newest: int) -> tuple[DataFrame, Sections]:
+        """Like `_extended`, but the keys with a change up to `newest` are built again from their whole log."""
+        keys = self.tracking.keys
+        late = changes.where(F.col(self.tracking.sequence) <= instant(newest)).select(*keys).distinct()
+        opened, open_staying = self._files_of(CURRENT, changes)
+        closed, closed_staying = self._files_of(CLOSED, late)
+        versions = self._versions(lacking_keys(opened, late, keys), changes.unionByName(self.logged(late)))
+        return versions.unionByName(lacking_keys(closed, late, keys)), open_staying | closed_staying
+
+    def _files_of(self, section: str, wanted: DataFrame) -> tuple[DataFrame, Sections]:
+        rows, staying = self.versions.split(section, lambda stored: with_keys(stored, wanted, self.tracking.keys))
+        return rows, {section: staying}
+
+    def _counting(self, changes: DataFrame) -> DataFrame:
+        """The changes that count, with at most one per key and moment."""
         spec = self.tracking
-        accepted = changes.where(passes(spec.rules, "drop") & F.col(spec.sequence).isNotNull())
-        return spec.clean(greatest_per_run(accepted, spec.keys, moments, spec.order, spec.sequence).drop(LAST_LOAD))
+        return greatest_per_key(changes.where(passes(spec.rules, "drop")), [*spec.keys, spec.sequence], spec.order)
 
-    def _versions(self, open_versions: DataFrame | None, kept: DataFrame) -> DataFrame:
-        spec, deletes = self.tracking, F.expr(self.tracking.deletes)
-        return apply_changes(open_versions, kept, spec.keys, spec.sequence, spec.tracked, deletes, spec.omitted)
+    def _versions(self, opened: DataFrame, changes: DataFrame) -> DataFrame:
+        spec = self.tracking
+        return apply_changes(
+            opened,
+            spec.clean(self._counting(changes)),
+            spec.keys,
+            spec.sequence,
+            spec.tracked,
+            F.expr(spec.deletes),
+            spec.omitted,
+            spec.continuous,
+            clustered=True,
+        )

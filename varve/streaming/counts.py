@@ -3,32 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.columns import CHANGE_TYPE, INGEST_TIME
+from varve.columns import CHANGE_TYPE, INGEST_TIME, STANDS
 from varve.domain.current import newest_rows
 from varve.domain.entities import CALENDAR, FOLLOWS, REACTIONS
 from varve.domain.expectations import RULES
 from varve.operators.changes import INSERT, POSTIMAGE
-from varve.operators.joins import having_keys, look_up
+from varve.operators.joins import look_up
 from varve.operators.keys import latest_per_key
+from varve.operators.layout import cluster_by, with_keys
 from varve.operators.rules import rule_counts, rule_name
-from varve.session import materialize
-from varve.sources.keyed_tables import CountTable, UpsertTable
 from varve.sources.lake import Lake
 from varve.sources.tables import ROWS
 from varve.streaming.change_feed import published_feed
 from varve.streaming.runner import drain
+from varve.streaming.totals import add_counts
 
 LAYER = "streaming/counts"
 
 
 def count_rule_outcomes(lake: Lake) -> DataFrame:
     """Passes and failures of the reaction rules per load. Late rows count under their own load."""
-    schema = f"{INGEST_TIME} timestamp, rule string, passed bigint, failed bigint"
-    metrics = CountTable(lake.spark, lake.path(LAYER, "reaction_rules"), [INGEST_TIME, "rule"], schema)
+    metrics = lake.table(LAYER, "reaction_rules", f"{INGEST_TIME} timestamp, rule string, passed bigint, failed bigint")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = rule_counts(batch, RULES[REACTIONS], [INGEST_TIME])
-        metrics.append(counts.select(INGEST_TIME, rule_name().alias("rule"), "passed", "failed"), batch_id=batch_id)
+        named = counts.select(INGEST_TIME, rule_name().alias("rule"), "passed", "failed")
+        add_counts(metrics, named, [INGEST_TIME, "rule"], batch_id=batch_id)
 
     judged = dict.fromkeys(rule.column for rule in RULES[REACTIONS])
     drain(lake.source_stream(REACTIONS).select(INGEST_TIME, *judged), metrics.checkpoint, add)
@@ -36,13 +36,15 @@ def count_rule_outcomes(lake: Lake) -> DataFrame:
 
 
 def count_reactions(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Reactions per post and type from a streamed change feed: after images add one, before images take one."""
+    """Reactions per post and type from a streamed change feed: after images add one, before images take one.
+
+    A change that is taken back does the opposite.
+    """
     keys = ["post_id", "reaction_type"]
-    schema = "post_id bigint, reaction_type string, num_reacts bigint"
-    counts = CountTable(lake.spark, lake.path(LAYER, "post_reactions"), keys, schema)
-    sign = F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE), 1).otherwise(-1)
+    counts = lake.table(LAYER, "post_reactions", "post_id bigint, reaction_type string, num_reacts bigint")
+    sign = F.when(F.col(CHANGE_TYPE).isin(INSERT, POSTIMAGE) == F.col(STANDS), 1).otherwise(-1)
     steps = changes.where(F.col("post_id").isNotNull()).select(*keys, sign.alias("num_reacts"))
-    drain(steps, counts.checkpoint, lambda batch, batch_id: counts.append(batch, batch_id=batch_id))
+    drain(steps, counts.checkpoint, lambda batch, number: add_counts(counts, batch, keys, "post_id", batch_id=number))
     return counts.read().where(F.col("num_reacts") > 0)
 
 
@@ -53,15 +55,8 @@ def count_followers(lake: Lake) -> DataFrame:
     that contribution back.
     """
     keys = ["year", "followed_account_id"]
-    counts = CountTable(
-        lake.spark,
-        lake.path(LAYER, "followers"),
-        keys,
-        "year int, followed_account_id bigint, number_of_followers bigint",
-    )
-    follows = UpsertTable(
-        lake.spark, lake.path(LAYER, "counted_follows"), FOLLOWS.keys, f"{FOLLOWS.schema}, year int, counted boolean"
-    )
+    counts = lake.table(LAYER, "followers", "year int, followed_account_id bigint, number_of_followers bigint")
+    follows = lake.table(LAYER, "counted_follows", f"{FOLLOWS.schema}, year int, counted boolean")
     days = newest_rows(lake.source)(CALENDAR, "time_id", "year").withColumn("dated", F.lit(True))
 
     def steps(rows: DataFrame, sign: int) -> DataFrame:
@@ -70,13 +65,15 @@ def count_followers(lake: Lake) -> DataFrame:
     def apply(batch: DataFrame, batch_id: int) -> None:
         if follows.has_batch(batch_id):
             return
-        before = materialize(having_keys(follows.read(), batch, FOLLOWS.keys)) if follows.folders() else follows.read()
+        before, staying = follows.split(ROWS, lambda stored: with_keys(stored, batch, FOLLOWS.keys))
         latest = latest_per_key(batch.unionByName(before.select(batch.columns)), FOLLOWS.keys)
         dated = look_up(latest, "followed_at_time_id", days, "time_id", "left")
-        after = follows.write(dated.withColumn("counted", F.col("dated") & (F.col("status") == "active")))
+        judged = dated.withColumn("counted", F.col("dated") & (F.col("status") == "active"))
+        after = follows.write(cluster_by(judged, FOLLOWS.keys))
+        moves = steps(follows.read_folders(after), 1).union(steps(before, -1))
         # The follows are published last: until then a restart finds the state that these steps start from.
-        counts.append(steps(follows.read_folders(after), 1).union(steps(before, -1)), batch_id=batch_id)
-        follows.add({ROWS: after}, batch_id=batch_id)
+        add_counts(counts, moves, keys, "followed_account_id", batch_id=batch_id)
+        follows.add({ROWS: after}, {ROWS: staying}, batch_id=batch_id)
 
     drain(lake.source_stream(FOLLOWS), follows.checkpoint, apply)
     return counts.read()

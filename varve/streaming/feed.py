@@ -1,13 +1,13 @@
 """Incremental ingestion of the profile feed, from its table of documents or from landed JSON files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.columns import INGEST_TIME, SHA_KEY
 from varve.domain.entities import PROFILES
 from varve.domain.profiles import DECLARED, MEMBER_COLUMNS, NESTED_COLUMNS, UNREADABLE_DOC, flatten_profiles, parse_feed
 from varve.domain.staging import stage
-from varve.sources.json_files import stream_json_files
+from varve.sources.json_files import JSON_NAMES, list_files, stream_documents, with_members
 from varve.sources.lake import Lake
 from varve.sources.tables import ROWS, SET_ASIDE, Table
 from varve.streaming.runner import drain
@@ -22,11 +22,10 @@ def ingest_feed(lake: Lake) -> tuple[Table, Table]:
     parsed = parse_feed(lake.source_stream(PROFILES))
     bronze = lake.table("bronze", PROFILES.name, parsed.schema)
     staging = lake.table("staging", PROFILES.name, _staged(bronze.read()).schema)
-    section = F.when(F.col(UNREADABLE_DOC).isNull(), ROWS).otherwise(SET_ASIDE)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         if not bronze.has_batch(batch_id):
-            written = bronze.write_sections(batch, section)
+            written = bronze.write_sections(batch, _section())
             staging.append(_staged(bronze.read_folders(written.get(ROWS, []))), batch_id=batch_id)
             bronze.add(written, batch_id=batch_id)
 
@@ -36,22 +35,52 @@ def ingest_feed(lake: Lake) -> tuple[Table, Table]:
     return bronze, staging
 
 
+def _section() -> Column:
+    return F.when(F.col(UNREADABLE_DOC).isNull(), ROWS).otherwise(SET_ASIDE)
+
+
 def _staged(profiles: DataFrame) -> DataFrame:
     return stage(PROFILES, flatten_profiles(profiles))
 
 
 def ingest_profile_files(
-    spark: SparkSession, landing_dir: str, table_dir: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Append the documents of files not yet taken from `landing_dir` to a bronze table, and return it."""
+    spark: SparkSession, landing_dir: str, table_dir: str, pattern: str = JSON_NAMES, files_per_batch: int | None = None
+) -> Table:
+    """Append the documents of the matching files not yet taken from `landing_dir` to a bronze table.
+
+    Damaged files, and whatever else is no JSON object, go to its `SET_ASIDE` section with their name and text.
+    """
+    unreadable_doc = F.when(~F.col("readable"), F.col("doc"))
     documents = (
-        stream_json_files(spark, landing_dir, DECLARED, files_per_batch)
+        with_members(stream_documents(spark, landing_dir, pattern, files_per_batch), DECLARED)
         .withColumnsRenamed({"userId": "user_id"} | MEMBER_COLUMNS)
-        .withColumn(INGEST_TIME, F.current_timestamp())
+        .withColumns({INGEST_TIME: F.current_timestamp(), UNREADABLE_DOC: unreadable_doc})
+        .drop("doc", "readable")
+    )
+    bronze = Table(spark, table_dir, documents.schema.toNullable())
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not bronze.has_batch(batch_id):
+            bronze.add(bronze.write_sections(batch, _section()), batch_id=batch_id)
+
+    bronze.create_if_missing()
+    drain(documents, bronze.checkpoint, append)
+    return bronze
+
+
+def triage_landing(spark: SparkSession, landing_dir: str, table_dir: str, pattern: str = JSON_NAMES) -> DataFrame:
+    """Ingest a landing folder, and give each file in it a `status` and its number of `documents` in bronze.
+
+    A file is 'ignored' for as long as its name does not match, else 'damaged' or 'loaded'.
+    """
+    landed = list_files(spark, landing_dir, pattern)
+    bronze = ingest_profile_files(spark, landing_dir, table_dir, pattern)
+    figures = F.bool_or("damaged").alias("damaged"), F.count_if(F.col(UNREADABLE_DOC).isNull()).alias("documents")
+    taken = bronze.read(ROWS, SET_ASIDE).groupBy("file_name").agg(*figures)
+    status = F.when(~F.col("matches"), "ignored").when(F.col("empty") | F.col("damaged"), "damaged").otherwise("loaded")
+    return landed.join(taken, "file_name", "left").select(
+        "file_name", status.alias("status"), F.zeroifnull("documents").alias("documents")
     )
-    writer = documents.writeStream.format("parquet").option("checkpointLocation", f"{table_dir}/_checkpoint")
-    writer.trigger(availableNow=True).start(table_dir).awaitTermination()
-    return spark.read.schema(documents.schema).parquet(table_dir)
 
 
 def details_feed_bronze(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.columns import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION
+from varve.columns import CHANGE_TYPE, COMMIT_TIMESTAMP, COMMIT_VERSION, REVISION, STANDS
 from varve.domain import cleaning
 from varve.domain.entities import (
     ACCOUNTS,
@@ -68,12 +68,15 @@ TRACKING: dict[Entity, Tracking] = {
     ),
 }
 
+# Of what the feed says about a key and a load, the last revision counts, and it may leave nothing standing.
 REACTION_FEED_TRACKING = Tracking(
     REACTIONS.keys,
+    order=(REVISION, STANDS),
+    clean=lambda changes: changes.where(STANDS),
     tracked=("reaction_type",),
     sequence=COMMIT_TIMESTAMP,
     deletes=f"{CHANGE_TYPE} = '{DELETE}'",
-    omitted=(CHANGE_TYPE, COMMIT_VERSION),
+    omitted=(CHANGE_TYPE, COMMIT_VERSION, REVISION, STANDS),
 )
 
 
