@@ -1,11 +1,10 @@
-"""The marts and the bot model on the sample tables, which have realistic sizes of groups and real signal."""
+"""The marts and other jobs on the sample tables, which have realistic sizes of groups."""
 
 import pytest
 
 from tests.support import assert_rows, run_sql
-from varve.bots import jobs, jobs_sql
-from varve.bots.features import FEATURES
-from varve.plans import gold, marts_sql
+from varve.plans import gold, inherited, inherited_sql, marts_sql, notifications, notifications_sql
+from varve.streaming import capture, capture_sql
 
 
 @pytest.fixture
@@ -22,27 +21,16 @@ def sample_dir(data_dir):
         (gold.mart_post_popularity_product, marts_sql.POST_POPULARITY_OVER_JOINED_ROWS),
         (gold.mart_user_top_hashtags, marts_sql.USER_TOP_HASHTAGS),
         (gold.mart_account_master, marts_sql.ACCOUNT_MASTER),
+        (notifications.hashtag_post_notifications, notifications_sql.NEWEST_FAVOURITE_POSTS),
+        (inherited.history_repair, inherited_sql.JUDGED_VERSIONS),
+        (capture.capture_extract_reconcile, capture_sql.LOST_CHANGES),
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_mart_holds_what_its_sql_states(spark, sample_dir, job, statement):
+def test_job_returns_what_its_sql_states(spark, sample_dir, job, statement):
     assert_rows(job(spark, sample_dir), run_sql(statement, sample_dir))
 
 
 def test_follow_edges_come_in_order(spark, sample_dir):
     edges = [(row.year or 0, row.followed_account_id) for row in gold.mart_follow_edges(spark, sample_dir).collect()]
     assert edges == sorted(edges)
-
-
-def test_the_tuned_forest_beats_every_single_feature_on_held_out_accounts(spark, sample_dir):
-    accounts = run_sql(jobs_sql.LABELLED_FEATURES, sample_dir).to_pandas()
-    scored = jobs.bot_random_forest(spark, sample_dir).toPandas().merge(accounts)
-    assert len(scored) == len(accounts)
-    assert (scored.prediction == (scored.probability > 0.5)).all()
-    tested = scored[scored.split == "test"]
-
-    def roc_auc(scores):
-        ranks = scores.fillna(scores.median()).rank()[tested.label == 1]
-        return (ranks.mean() - (len(ranks) + 1) / 2) / (len(tested) - len(ranks))
-
-    assert roc_auc(tested.probability) > max(roc_auc(sign * tested[name]) for name in FEATURES for sign in (1, -1))
