@@ -106,7 +106,11 @@ def test_cross_validation_measures_every_point_on_real_train_accounts(spark, sam
     [
         (
             jobs.bot_boosted_trees,
-            lambda model, _: {"trees": len(model.trees), "depth": model.getMaxDepth(), "learning_rate": model.treeWeights[1]},
+            lambda model, _: {
+                "trees": len(model.trees),
+                "depth": model.getMaxDepth(),
+                "learning_rate": model.treeWeights[1],
+            },
         ),
         (jobs.bot_random_forest, lambda model, _: {"trees": len(model.trees), "depth": model.getMaxDepth()}),
         (jobs.bot_logistic_regression, lambda model, rows: {"C": 1 / model.getRegParam() / rows}),
@@ -120,7 +124,7 @@ def test_cross_validation_measures_every_point_on_real_train_accounts(spark, sam
     ],
     ids=["boosted trees", "forest", "logistic", "svm"],
 )
-def test_the_saved_model_is_the_chosen_one_and_is_good(spark, sample_dir, accounts, small_grids, lake, job, parameters_of):
+def test_the_chosen_model_is_saved_and_is_good(spark, sample_dir, accounts, small_grids, lake, job, parameters_of):
     scored = by_account(job(spark, sample_dir, lake.root).toPandas())
     assert scored[["label", "split"]].equals(accounts[["label", "split"]])
     assert scored.probability.between(0, 1).all() and (scored.prediction == (scored.probability > 0.5)).all()

@@ -72,9 +72,10 @@ def test_numbers_keep_their_spelling_at_any_depth(spark, depth):
 
 
 def test_the_delivered_schema_has_a_field_for_every_path(spark, lake):
-    documents = [json.dumps({f"m{number}": number for number in range(start, start + 1001)}) for start in range(0, 100_100, 1001)]
+    documents = [json.dumps({f"m{doc}_{number}": number for number in range(1001)}) for doc in range(100)]
     land(lake.source_dir, PROFILES, [(1, "a.json", at, doc, day(0)) for at, doc in enumerate(documents)])
-    assert json_schema_inference(spark, lake.source_dir, lake.root).count() == len(inferred_feed_schema(lake)) == 100_100
+    assert json_schema_inference(spark, lake.source_dir, lake.root).count() == 100_100
+    assert len(inferred_feed_schema(lake)) == 100_100
 
 
 def write_json(folder, name, documents):
@@ -128,14 +129,16 @@ def test_members_that_differ_only_in_case_stay_apart(spark, tmp_path):
 
 def test_every_file_of_an_untidy_folder_is_accounted_for(spark, tmp_path):
     landing, table = tmp_path / "landing", str(tmp_path / "bronze")
-    damaged = ("", " ", '[{"a": 1}, {}', "[{}]]", "[{}] x", "[{}], [{}]", "{}, {}", "[{'a': 1}]", '[{"a": NaN}]', "[{},]")
+    damaged = ("", " ", '[{"a": 1}, {}', "[{}]]", "[{}] x", "[{}], [{}]", "{}, {}")
+    damaged += ("[{'a': 1}]", '[{"a": NaN}]', "[{},]")
     sound = {'[{}, {}, {"accountMetadata": []}]': 3, "\ufeff {}\n": 1, "[]": 0, "[7, null, [], {}]": 1}
     write_json(landing, "late.json.part", [{}])
     write_json(landing, "upper.JSON", [{}])
     for number, text in enumerate((*damaged, *sound)):
         (landing / f"{number}.json").write_text(text, encoding="utf-8")
     outcomes = [("damaged", 0)] * len(damaged) + [("loaded", count) for count in sound.values()]
-    expected = [(f"{number}.json", *outcome) for number, outcome in enumerate(outcomes)] + [("upper.JSON", "ignored", 0)]
+    expected = [(f"{number}.json", *outcome) for number, outcome in enumerate(outcomes)]
+    expected.append(("upper.JSON", "ignored", 0))
     assert_rows(triage_landing(spark, str(landing), table), [*expected, ("late.json.part", "ignored", 0)])
 
     os.utime((landing / "late.json.part").rename(landing / "late.json"), (1e9, 1e9))

@@ -35,8 +35,8 @@ def test_many_loads_take_as_many_jobs_and_exchanges_as_few(spark, tmp_path):
     def effort(loads):
         lake = Lake(spark, str(tmp_path / f"sources of {loads}"), str(tmp_path / f"lake of {loads}"))
         spark.sparkContext.setJobGroup(lake.root, "")
-        for start in (0, loads):
-            rows = [(key, 1, 1, 1, str(load // 2), day(load)) for load in range(start, start + loads) for key in range(9)]
+        for wave in (range(loads), range(loads, 2 * loads)):
+            rows = [(key, 1, 1, 1, str(load // 2), day(load)) for load in wave for key in range(9)]
             land(lake.source_dir, REACTIONS, rows)
             history = merge_source(lake, REACTIONS)
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)

@@ -92,7 +92,7 @@ def test_a_snapshot_history_takes_loads_in_any_order(awkward_dir, lake, waves):
 
 def test_a_merge_and_its_report_open_no_file_of_an_earlier_load(lake):
     for number in range(2):
-        landed = land(lake.source_dir, FOLLOWS, [(1, 2, 0, "active", "a", day(number)), (1, 3 + number, 0, "", "", day(number))])
+        landed = land(lake.source_dir, FOLLOWS, [(1, other, 0, "active", "a", day(number)) for other in (2, 3 + number)])
         in_partition = landed.parent / f"ingest_time={day(number):%Y-%m-%d %H%%3A%M%%3A%S.%f}" / landed.name
         in_partition.parent.mkdir()
         landed.rename(in_partition)
@@ -103,7 +103,7 @@ def test_a_merge_and_its_report_open_no_file_of_an_earlier_load(lake):
 
 def test_the_current_files_hold_separate_key_ranges_after_every_merge(spark, lake):
     for number in range(2):
-        land(lake.source_dir, HASHTAGS, [(key * 7 % 999, f"tag {key % 5 * number}", 0, day(number)) for key in range(900)])
+        land(lake.source_dir, HASHTAGS, [(key * 7 % 999, f"{key % 5 * number}", 0, day(number)) for key in range(900)])
         with settings(spark, SEVERAL_FILES):
             current = merge_source(lake, HASHTAGS).current()
         by_file = current.groupBy("_metadata.file_path").agg(F.min("hashtag_id"), F.max("hashtag_id"))
@@ -275,13 +275,15 @@ def test_captured_changes_come_in_any_order_through_a_stop(spark, awkward_dir, l
 
 
 def test_the_gate_keeps_every_published_load_and_none_of_them_expires(lake):
-    waves = [account(1, 0), account(2, 1)], [account(3, 2)], [account(4, 1)], [account(5, 3), account(-6, 4), account(7, 5)]
+    waves = [account(1, 0), account(2, 1)], [account(3, 2)], [account(4, 1)]
+    waves += ([account(5, 3), account(-6, 4), account(7, 5)],)
     for wave, published in zip(waves, (2, 3, 4, 5)):
         land(lake.source_dir, ACCOUNTS, wave)
         gate_loads(lake, ACCOUNTS, lake.source(ACCOUNTS))
         table = lake.table("published", ACCOUNTS.name)
         assert_rows(table.read().select("account_id"), [(number + 1,) for number in range(published)])
-        assert not any(folder in name for folder in table.expired_folders(timedelta(0)) for name in table.read().inputFiles())
+        in_use = " ".join(table.read().inputFiles())
+        assert not any(folder in in_use for folder in table.expired_folders(timedelta(0)))
     assert len(table.folders()) == 2
 
 

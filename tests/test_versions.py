@@ -139,8 +139,8 @@ def test_a_busy_key_is_versioned_alike_hour_by_hour(spark):
     times = (day(0) + timedelta(minutes=minutes) for minutes in chance.sample(range(900), 300))
     rows = [(chance.choice((1, 1, 1, 2)), chance.choice("aaaaaaaab"), chance.random(), time) for time in times]
     changes = frame(spark, "id bigint, tracked string, other double, ingest_time timestamp", rows)
-    whole, divided = (apply_changes(None, changes, ["id"], tracked=["tracked"], continuous=flag) for flag in (False, True))
-    assert_rows(divided, whole)
+    whole = apply_changes(None, changes, ["id"], tracked=["tracked"])
+    assert_rows(apply_changes(None, changes, ["id"], tracked=["tracked"], continuous=True), whole)
 
 
 def ledger(spark, sizes):

@@ -14,7 +14,10 @@ MARCH, JULY, JANUARY = date(2024, 3, 1), date(2024, 7, 1), date(2025, 1, 1)
 
 # The newest extract of each table: some of its columns, and its rows.
 NEWEST = {
-    entities.ACCOUNTS: ("account_id account_name is_group login", [(1, "ann", False, "a"), (2, " bo ", True, "b"), (3, "cy", None, "c")]),
+    entities.ACCOUNTS: (
+        "account_id account_name is_group login",
+        [(1, "ann", False, "a"), (2, " bo ", True, "b"), (3, "cy", None, "c")],
+    ),
     entities.CALENDAR: (
         "time_id date year month quarter",
         [(10, MARCH, 2024, 3, 1), (20, JULY, 2024, 7, 3), (30, JANUARY, 2025, 1, 1)],
@@ -43,7 +46,10 @@ NEWEST = {
     entities.COMMENTS: ("comment_id post_id created_at_time", [(1, 100, 10), (2, 100, 20), (3, 100, 20), (4, 101, 20)]),
     entities.REACTIONS: (
         "reaction_id account_id post_id reacted_at_time reaction_type",
-        [(1, 2, 100, 10, "like"), (1, 2, 100, 10, "like"), (2, 3, 100, 20, "like"), (3, 1, 100, 10, "wow"), (4, 2, 103, 30, "sad")],
+        [
+            *[(1, 2, 100, 10, "like"), (1, 2, 100, 10, "like"), (2, 3, 100, 20, "like")],
+            *[(3, 1, 100, 10, "wow"), (4, 2, 103, 30, "sad")],
+        ],
     ),
 }
 
@@ -56,7 +62,9 @@ OLDER = {
     entities.REACTIONS: [(9, 1, 101, 10, "like")],
 }
 
-POST_100, POST_101, POST_102 = (2024, 3, 100, 1, "public", None), (2024, 3, 101, 1, "private", None), (2025, 1, 102, 2, "public", None)
+POST_100 = (2024, 3, 100, 1, "public", None)
+POST_101 = (2024, 3, 101, 1, "private", None)
+POST_102 = (2025, 1, 102, 2, "public", None)
 
 EXPECTED = {
     gold.mart_follow_edges: [(2024, 1, 2), (2024, 1, 3), (2024, 2, 1), (2025, 2, 3), (2025, 3, 1)],

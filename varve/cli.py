@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -38,22 +39,22 @@ JOB_MODULES = (
 JOB_FOLDERS = ("source_dir", "landing_dir", "lake_dir")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that start from a session and a folder of sources, of landed files or a lake, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] in (["spark", folder] for folder in JOB_FOLDERS)
     }
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's parameters."""
     top = argparse.ArgumentParser(prog="varve", description=__doc__)
     commands = top.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -64,8 +65,8 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    options = vars(parser(modules).parse_args(arguments))
     job, output, shown = (options.pop(name) for name in ("job", "output", "show"))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:

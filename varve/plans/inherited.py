@@ -21,4 +21,5 @@ def history_repair(spark: SparkSession, source_dir: str, lake_dir: str | None =
     judged = judge_versions(lake.source(INHERITED_HISTORY), keys, "version_id", F.col("key_1").isNotNull())
     table = lake.table("repaired", INHERITED_HISTORY.name)
     table.publish(table.write_sections(judged, F.when(is_kept, ROWS).otherwise(SET_ASIDE), keys))
-    return table.read(ROWS, SET_ASIDE).withColumns({name: F.when(is_kept, F.col(name)) for name in (VALID_TO, IS_CURRENT)})
+    shown = {name: F.when(is_kept, F.col(name)) for name in (VALID_TO, IS_CURRENT)}
+    return table.read(ROWS, SET_ASIDE).withColumns(shown)

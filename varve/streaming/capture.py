@@ -53,7 +53,8 @@ def follow_capture(lake: Lake) -> DataFrame:
             return history.versions.read()
         oldest = kept_rows(ACCOUNTS, extracts.where(F.col(INGEST_TIME) == instant(origin)))
         as_inserts = {LOG_POSITION: F.lit(0), SEQUENCE_NO: F.lit(0), OPERATION: F.lit(CODES[INSERT])}
-        history.apply(_stamped(oldest.withColumns(as_inserts).withColumnRenamed(INGEST_TIME, COMMIT_TIME)), origin=origin)
+        first_state = oldest.withColumns(as_inserts).withColumnRenamed(INGEST_TIME, COMMIT_TIME)
+        history.apply(_stamped(first_state), origin=origin)
     return history.consume(changes.where(F.col(COMMIT_TIME) > instant(origin)))
 
 

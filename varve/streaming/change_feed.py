@@ -51,7 +51,7 @@ class ChangeFeed:
         draft = f"{self.table.path}/_drafts/{uuid.uuid4().hex}"
         changes.write.partitionBy(COMMIT_VERSION).parquet(draft)
         files.move_into_place(spark, draft, f"{self.folder}/{REVISION}={revisions + 1}")
-        self.table.publish({LEDGER: [pending.folder]}, corrected=corrects or self.table.progress.get("corrected", False))
+        self.table.publish({LEDGER: [pending.folder]}, corrected=corrects or self.table.progress.get("corrected"))
 
     def read(self) -> DataFrame:
         """The changes that stand: the same as if every row had come in time."""
