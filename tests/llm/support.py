@@ -13,7 +13,7 @@ from tests.support import frame
 SYLLABLES = "ka lo mi ne su ra ti po ve zu bé ñu gor fen dal".split()
 
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = "key document score spans leaks line hash fingerprint ids row value count blob place toxic part".split()
+CLASHING_NAMES = "key document score spans leaks line hash fingerprint ids row value count blob place toxic".split()
 
 ODD_TEXTS = (
     *(None, "", " ", "\n", " \t\r\n\x0b\x0c ", "a", "A  b", "it's 12.5% <|endoftext|>  <|startoftext|>!'s"),
@@ -50,8 +50,9 @@ def write_table(folder: Path, name: str, schema: dict[str, pa.DataType], rows: l
 
 def write_documents(folder: Path, rows: list[tuple]) -> str:
     """Store rows of an id and a text as the folder's documents, with extra columns of clashing names."""
-    schema = {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()} | dict.fromkeys(CLASHING_NAMES, pa.string())
-    filled = [(doc_id, text, text and len(text) or None, *["extra"] * len(CLASHING_NAMES)) for doc_id, text in rows]
+    schema = {"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64()}
+    schema |= dict.fromkeys(CLASHING_NAMES, pa.string())
+    filled = [(doc_id, text, len(text or ""), *["extra"] * len(CLASHING_NAMES)) for doc_id, text in rows]
     return write_table(folder, "documents", schema, filled)
 
 

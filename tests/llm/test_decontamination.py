@@ -71,10 +71,10 @@ def test_copies_are_verified_and_lookalikes_are_not(spark, max_index_bytes):
     }
     rows = [(n, f"{prose(n, 3000 + 31 * n)} {text} {prose(-n, 9)}") for n, (text, _) in enumerate(planted.values())]
     items = frame(spark, ITEM_SCHEMA, ITEMS + ITEMS[:1])
-    leaks = find_leaks(documents(spark, rows), items, max_index_bytes=max_index_bytes).select("document.doc_id", "leaks")
+    leaks = find_leaks(documents(spark, rows), items, max_index_bytes=max_index_bytes)
     found = {
         list(planted)[number]: [(leak["item_id"], leak["question_overlap"], leak["answer_overlap"]) for leak in own]
-        for number, own in tuples(leaks)
+        for number, own in tuples(leaks.select("document.doc_id", "leaks"))
     }
     assert found == {name: expected for name, (_, expected) in planted.items()}
 

@@ -54,7 +54,8 @@ def redactions(spark, model, texts):
 def test_the_query_keeps_every_conclusive_span(spark, model, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(pii, "fit", lambda examples: model)
     chance = random.Random(1)
-    rows = sample_rows(data_dir) + odd_rows() + [(3000 + n, "".join(chance.choices(FRAGMENTS, k=25))) for n in range(300)]
+    rows = sample_rows(data_dir) + odd_rows()
+    rows += [(3000 + n, "".join(chance.choices(FRAGMENTS, k=25))) for n in range(300)]
     rows += rows[-3:]
     result = queries.personal_data_spans(spark, write_documents(tmp_path, rows)).cache()
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -41,7 +42,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         docs = kept
     assert sorted(removed["toxicity"]) == list(range(300, 330))
     assert removed["line_dedup"] == []
-    assert sorted(removed["simhash_near_dedup"], key=str) == [1001, 1002, 1003, 1004, 2000, 501, None]
+    blank, same_words, repeated = [1001, 1002, 1003, 1004, None], 1012, 2000
+    assert Counter(removed["simhash_near_dedup"]) == Counter([501, *blank, same_words, repeated])
     assert removed["benchmark_decontamination"] == [600]
     shortened = docs.where("doc_id BETWEEN 400 AND 409").select("text", "n_chars", "score")
     assert_rows(shortened, [(prose(n, 50), len(prose(n, 50)), "extra") for n in range(400, 410)])

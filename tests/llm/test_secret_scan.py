@@ -46,7 +46,8 @@ def scanned_pairs(ledger):
 
 def test_the_query_finds_what_plain_matching_does(spark, data_dir, tmp_path):
     chance = random.Random(1)
-    rows = sample_rows(data_dir) + odd_rows() + [(3000 + n, "".join(chance.choices(FRAGMENTS, k=60))) for n in range(300)]
+    rows = sample_rows(data_dir) + odd_rows()
+    rows += [(3000 + n, "".join(chance.choices(FRAGMENTS, k=60))) for n in range(300)]
     rows += [*rows[-3:], (4000, "é token=made-up " * 10_000), (4001, "f" * 200_000), (4002, "secret=token:abcdefg")]
 
     def figures(spans):

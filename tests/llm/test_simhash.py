@@ -68,8 +68,9 @@ def test_close_fingerprints_share_a_bucket_at_every_size(count):
         assert any(difference & mask == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("shard_size", [20, simhash.SHARD_SIZE])
-def test_crowded_buckets_lose_no_link(spark, shard_size):
+@pytest.mark.parametrize(("shard_size", "broadcast_nodes"), [(20, 0), (20, 10_000), (simhash.SHARD_SIZE, 0)])
+def test_crowded_buckets_lose_no_link(spark, shard_size, broadcast_nodes, monkeypatch):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_NODES", broadcast_nodes)
     values = clustered_fingerprints(3)
     links = simhash.spanning_links(frame(spark, "fingerprint long", [(value,) for value in values]), 4, shard_size)
     assert groups_of(values, tuples(links)) == groups_of(values, close_pairs(values, 4))

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.support import documents, odd_rows, prose, sample_rows, write_documents, write_table
 from tests.support import assert_rows, frame, tuples
 from varve.llm import queries, toxicity
-from varve.llm.label_model import LabelModel
+from varve.llm.label_model import LabelModel, pair_counts
 from varve.llm.toxic_signals import PATTERNS, SignalCounter, mine_terms
 
 INSULTS = ("idiot", "moron", "pathetic", "loser", "scum", "trash", "bastard")
@@ -45,13 +46,22 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     echoes = own[:, [4, 4, 4]] ^ (chance.random((len(truth), 3)) < 0.02)
     votes = np.hstack([own, echoes])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = LabelModel.fit(patterns, counts, np.full(len(counts), np.nan), 1 - 0.99 * 0.8 ** patterns.sum(axis=1))
+    model = LabelModel.fit(partial(pair_counts, patterns, counts, np.full(len(counts), np.nan)))
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert np.array([model.firing_rates(voter) for voter in range(6)]) == pytest.approx(rates, abs=0.03)
     assert model.parents[6:].tolist() == [4, 4, 4]
     assert ((model.posterior(votes) > 0.5) == truth).mean() > ((votes.mean(axis=1) > 0.5) == truth).mean() + 0.05
 
 
+def test_the_label_model_is_the_same_when_its_patterns_stay_in_spark(spark, monkeypatch):
+    rows = [([True, True, False], True), ([True, True, True], None), ([False, False, True], False)] * 9
+    ballots = frame(spark, "votes array<boolean>, toxic boolean", rows + [([False] * 3, None)] * 50)
+    monkeypatch.setattr("varve.llm.label_model.MAX_ITERATIONS", 2)
+    collected = toxicity.fit_label_model(ballots, 3)
+    monkeypatch.setattr(toxicity, "MAX_COLLECTED_PATTERNS", 0)
+    assert toxicity.fit_label_model(ballots, 3).rates == pytest.approx(collected.rates)
+
+
 def test_signals_count_whole_words_stems_and_phrases():
     counter = SignalCounter({"words": ["trash", "été"], "stems": ["idio*", "idiot*"]}, [PATTERNS["dismissal"]])
     hits, share = counter.count(pa.array(["TRASH, trashy—ÉTÉ!", "Idiots! Shut up, idiot.", ""]))
@@ -69,7 +79,8 @@ def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
 def test_the_classifier_learns_beyond_its_voters(spark, unsupervised):
     extras = [["idiot", "scum", "loser"], ["zorblat"] * 3, ["shoot"], []]
     texts = documents(spark, [(n, sprinkled(900, extra)) for n, extra in enumerate(extras)])
-    insulting, unlisted, innocent, plain = (score for _, score in sorted(tuples(texts.select("doc_id", unsupervised.score()))))
+    scores = dict(tuples(texts.select("doc_id", unsupervised.score())))
+    insulting, unlisted, innocent, plain = (scores[number] for number in range(4))
     assert insulting > 0.5 > max(innocent, plain) and unlisted > 5 * plain
     precision = {name: estimate for name, estimate, _ in unsupervised.voter_report()}
     assert precision["filth_once"] > 0.9 > 0.5 > precision["violence_once"]

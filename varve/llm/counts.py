@@ -77,12 +77,16 @@ def sum_values(
         totals = np.bincount(owners_of(offsets), values[codes], len(texts)).astype(np.float64)
         in_tail = np.flatnonzero((slots < 0)[codes])
         tail = pa.ListArray.from_arrays(np.searchsorted(in_tail, offsets).astype(np.int32), keys.values.take(in_tail))
-        return pa.StructArray.from_arrays([np.diff(offsets).astype(np.int64), totals, tail], ["n_keys", "total", "tail"])
+        n_keys = np.diff(offsets).astype(np.int64)
+        return pa.StructArray.from_arrays([n_keys, totals, tail], ["n_keys", "total", "tail"])
 
     summary_type = f"struct<n_keys:long,total:double,tail:array<{head.schema['key'].dataType.simpleString()}>>"
-    summaries = documents.select(F.struct("*").dropFields("text").alias("document"), over_texts(summarize, summary_type))
-    # The row numbers are stored before they are used, so that a task which runs again cannot change them.
-    summaries = summaries.toDF("document", "summary").withColumn("row", F.monotonically_increasing_id())
+    summaries = documents.select(
+        # The row numbers are stored before they are used, so that a task which runs again cannot change them.
+        F.monotonically_increasing_id().alias("row"),
+        F.struct("*").dropFields("text").alias("document"),
+        over_texts(summarize, summary_type).alias("summary"),
+    )
     summaries = materialize(summaries.select("row", "document", "summary.*"))
     tails = (
         with_values(summaries.select("row", F.explode("tail").alias("key")))

@@ -55,7 +55,8 @@ def completion_items(benchmark: DataFrame) -> DataFrame:
     """Items that are one `text`, as a `question` and its last sentence, the `answer`. A lone sentence is a question."""
     text = whole_text()
     question = F.coalesce(F.nullif(F.regexp_extract(text, r"(?s)\A(.*[.?!:])\s+\S", 1), F.lit("")), text)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def _run_hashes(terms: np.ndarray, length: int) -> np.ndarray:

@@ -5,6 +5,7 @@ tree that explains the most of their correlation (Chow and Liu, 1968). So voters
 counted twice. Expectation-maximization fits the rates; labels that are known stay fixed and anchor the rest.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,13 +14,26 @@ MAX_ITERATIONS = 500
 TOLERANCE = 1e-6
 PSEUDO_COUNT = 1.0
 
+# The weight that the first guess keeps as a prior. Votes alone cannot tell how many cases of label 1 draw no vote
+# at all, and without it that number would drift.
+GUESS_WEIGHT = 0.02
 
-def _class_weights(counts: np.ndarray, positive: np.ndarray) -> np.ndarray:
-    return np.stack([counts * (1 - positive), counts * positive])
+# Gives the probability of label 1 for each row of votes.
+Posterior = Callable[[np.ndarray], np.ndarray]
 
 
-def _pair_counts(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Weighted counts by label, first voter, second voter, first vote and second vote."""
+def first_guess(votes: np.ndarray) -> np.ndarray:
+    """Label 1 is rare, and every vote speaks for it. This start decides which of the two classes is which."""
+    return 1 - 0.99 * 0.8 ** votes.sum(axis=1)
+
+
+def pair_counts(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, posterior: Posterior) -> np.ndarray:
+    """Expected numbers of cases by label, first voter, second voter, first vote and second vote.
+
+    Each row of `votes` stands for `counts` cases, and has a label or NaN. The results for parts of the rows add up.
+    """
+    votes, positive = votes.astype(float), np.where(np.isnan(labels), posterior(votes), labels)
+    weights = np.stack([counts * (1 - positive), counts * positive])
     both = np.stack([(votes.T * weight) @ votes for weight in weights])
     fired = np.einsum("yii->yi", both)
     only_first, only_second = fired[:, :, None] - both, fired[:, None, :] - both
@@ -40,15 +54,12 @@ def _dependency_tree(pairs: np.ndarray) -> np.ndarray:
     while is_open.any():
         voter = np.flatnonzero(is_open)[strongest[is_open].argmax()]
         is_open[voter] = False
-        better = is_open & (information[voter] > strongest)
-        parents[better], strongest[better] = voter, information[voter, better]
+        # Rounded, so that the order in which counts were added cannot decide between equal voters.
+        better = is_open & (information[voter].round(6) > strongest)
+        parents[better], strongest[better] = voter, information[voter, better].round(6)
     return parents
 
 
-def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    return np.where(parents >= 0, votes[:, parents], 0)
-
-
 @dataclass(frozen=True)
 class LabelModel:
     """The `prior` of label 1, each voter's parent or -1, and its `rates` of firing by label and parent's vote."""
@@ -58,41 +69,35 @@ class LabelModel:
     rates: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, guesses: np.ndarray) -> "LabelModel":
-        """Fit on the distinct rows of `votes` with their `counts` and their `labels`, NaN where unknown.
+    def fit(cls, count_pairs: Callable[[Posterior], np.ndarray]) -> "LabelModel":
+        """Fit on the cases for which `count_pairs` gives the `pair_counts`, wherever they are held.
 
-        The `guesses` at label 1 are the starting point, and so decide which class is which.
+        The dependencies are chosen from the first guess, and chosen again once the rates have converged.
         """
-        votes, is_known = votes.astype(int), ~np.isnan(labels)
-
-        def converge(positive: np.ndarray, parents: np.ndarray) -> tuple["LabelModel", np.ndarray]:
+        guessed = pairs = count_pairs(first_guess)
+        for _ in range(2):
+            parents = _dependency_tree(pairs)
             for _ in range(MAX_ITERATIONS):
-                model = cls._maximize(votes, _class_weights(counts, positive), parents)
-                before, positive = positive, np.where(is_known, labels, model.posterior(votes))
-                if np.abs(positive - before).max(initial=0) < TOLERANCE:
+                model = cls._maximize(pairs + GUESS_WEIGHT * guessed, parents)
+                before, pairs = pairs, count_pairs(model.posterior)
+                if np.abs(pairs - before).max() <= TOLERANCE * pairs[:, 0, 0].sum():
                     break
-            return model, positive
-
-        positive = np.where(is_known, labels, guesses)
-        for _ in range(2):
-            parents = _dependency_tree(_pair_counts(votes, _class_weights(counts, positive)))
-            model, positive = converge(positive, parents)
         return model
 
     @classmethod
-    def _maximize(cls, votes: np.ndarray, weights: np.ndarray, parents: np.ndarray) -> "LabelModel":
-        parent_fired = _parent_votes(votes, parents)
-        cases = np.stack([weights @ (1 - parent_fired), weights @ parent_fired], axis=-1)
-        fired = np.stack([weights @ (votes * (1 - parent_fired)), weights @ (votes * parent_fired)], axis=-1)
+    def _maximize(cls, pairs: np.ndarray, parents: np.ndarray) -> "LabelModel":
+        with_parent = pairs[:, parents, np.arange(len(parents))]
+        table = np.where(parents[:, None, None] >= 0, with_parent, with_parent.sum(axis=2, keepdims=True))
+        fired, cases = table[..., 1], table.sum(axis=3)
         # Smoothed toward the rate of both classes together, so that a voter without evidence has no say.
         pooled = (fired.sum(axis=0) + 0.5) / (cases.sum(axis=0) + 1)
-        rates = (fired + PSEUDO_COUNT * pooled) / (cases + PSEUDO_COUNT)
-        return cls(float((weights[1].sum() + 0.5) / (weights.sum() + 1)), parents, rates)
+        negative, positive = pairs[:, 0, 0].sum(axis=(1, 2)) + 0.5
+        rates = ((fired + PSEUDO_COUNT * pooled) / (cases + PSEUDO_COUNT)).clip(1e-12, 1 - 1e-12)
+        return cls(positive / (negative + positive), parents, rates)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
-        votes = votes.astype(int)
-        rates = self.rates[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents)]
+        rates = self.rates[:, np.arange(len(self.parents)), votes[:, self.parents].astype(int)]
         negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
         return (1 + np.tanh((positive - negative + np.log(self.prior / (1 - self.prior))) / 2)) / 2
 

@@ -50,7 +50,8 @@ def hashed_lines(documents: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     A key of fewer than `min_chars` characters has a null hash, and such a line always stays.
     """
-    lines = documents.select(document_key().alias("key"), F.posexplode(F.split(whole_text(), "\n")).alias("line", "raw"))
+    numbered = F.posexplode(F.split(whole_text(), "\n")).alias("line", "raw")
+    lines = documents.select(document_key().alias("key"), numbered)
     stripped = F.btrim("raw", F.lit(_WHITE_SPACE))
     digest = F.sha2(F.translate(stripped, string.ascii_uppercase, string.ascii_lowercase), 256)
     line_hash = F.when(F.length(stripped) >= min_chars, F.unhex(F.substring(digest, 1, 32)))
@@ -95,7 +96,8 @@ class LineRuns:
 
     def known_documents(self, lines: DataFrame) -> DataFrame:
         """Each `hash` among the `hashed_lines`, with its number of `documents` in all runs together."""
-        counts = lines.select("hash").dropna().distinct().repartition(self.buckets, "hash").withColumn("total", F.lit(0))
+        hashes = lines.select("hash").dropna().distinct()
+        counts = hashes.repartition(self.buckets, "hash").withColumn("total", F.lit(0))
         for run in self.runs():
             merged = counts.join(self._read_sorted(run).hint("merge"), "hash", "left")
             counts = merged.select("hash", (F.col("total") + F.zeroifnull("documents")).alias("total"))

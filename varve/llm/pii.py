@@ -123,7 +123,8 @@ def fit(
     calibration = LogisticRegression(regParam=1e-3).fit(margins)
     slope, intercept = float(calibration.coefficients[0]), calibration.intercept
     probability = SpanModel(margin_sql, slope, intercept, {}).probability()
-    return SpanModel(margin_sql, slope, intercept, _thresholds(held_out.withColumn("probability", probability), precision))
+    thresholds = _thresholds(held_out.withColumn("probability", probability), precision)
+    return SpanModel(margin_sql, slope, intercept, thresholds)
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:

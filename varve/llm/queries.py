@@ -18,10 +18,10 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each document repeats benchmark items, which ones, and the strongest evidence among them."""
-    items = decontamination.completion_items(read_table(spark, sf_dir, "benchmark"))
-    return decontamination.find_leaks(read_documents(spark, sf_dir).select("doc_id", "text"), items).select(
+    items = decontamination.completion_items(read_table(spark, source_dir, "benchmark"))
+    return decontamination.find_leaks(read_documents(spark, source_dir).select("doc_id", "text"), items).select(
         "document.doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").cast("long").alias("n_items"),
@@ -30,9 +30,9 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    encoded = bpe.encode(read_documents(spark, sf_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), decoded=True)
+    encoded = bpe.encode(read_documents(spark, source_dir), tokenizer_file(WORD_TOKENIZER, tokenizer_dir), decoded=True)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -41,16 +41,16 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     )
 
 
-def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near copies."""
-    groups = simhash.near_duplicates(read_documents(spark, sf_dir))
+    groups = simhash.near_duplicates(read_documents(spark, source_dir))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def token_file_read_back(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_file_read_back(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the corpus as packed token ids, and read each document's place, length and checksum from the files."""
     folder, tokenizer = scratch_dir(spark, "tokens"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    token_files.write_tokens(read_table(spark, sf_dir, "documents"), folder, tokenizer, end_id=0)
+    token_files.write_tokens(read_table(spark, source_dir, "documents"), folder, tokenizer, end_id=0)
     stored = token_files.read_tokens(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -60,35 +60,35 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def training_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labels that toxicity is learned from. A fifth are held out, so that the model can be judged."""
-    return read_table(spark, sf_dir, "labels").where(~_in_fold(0, 5))
+    return read_table(spark, source_dir, "labels").where(~_in_fold(0, 5))
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was held out from learning."""
-    documents = read_documents(spark, sf_dir)
-    model = toxicity.fit(documents, training_labels(spark, sf_dir))
+    documents = read_documents(spark, source_dir)
+    model = toxicity.fit(documents, training_labels(spark, source_dir))
     scored = documents.select("doc_id", _in_fold(0, 5).alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
-def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest of all embeddings by cosine, for each one whose id is divisible by 50."""
-    embeddings = read_table(spark, sf_dir, "embeddings")
+    embeddings = read_table(spark, source_dir, "embeddings")
     return vector_search.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 50 == 0), k=5)
 
 
-def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many lines each document has and loses as boilerplate, with a digest of what remains."""
-    return line_dedup.dedup_lines(read_documents(spark, sf_dir).select("doc_id", "text")).select(
+    return line_dedup.dedup_lines(read_documents(spark, source_dir).select("doc_id", "text")).select(
         "document.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
     )
 
 
-def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's log10 probability by PPM and by a unigram baseline, both trained on six sevenths of them."""
-    documents = read_documents(spark, sf_dir).select(
+    documents = read_documents(spark, source_dir).select(
         document_key().alias("key"), _in_fold(2, 7).alias("held_out"), "text"
     )
     training = documents.where(~F.col("held_out"))
@@ -111,17 +111,17 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the conclusive spans, and a list of all."""
-    found = pii.find_personal_data(read_documents(spark, sf_dir), pii.fit(synthetic_examples(spark)))
+    found = pii.find_personal_data(read_documents(spark, source_dir), pii.fit(synthetic_examples(spark)))
     conclusive = F.filter("spans", lambda span: span["conclusive"])
     return found.select("document.doc_id", *_span_report(F.col("spans"), KINDS, conclusive, CONCLUSIVE_KINDS))
 
 
-def secret_findings(spark: SparkSession, sf_dir: str, ledger_dir: str | None = None) -> DataFrame:
+def secret_findings(spark: SparkSession, source_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """The secrets in each document. Given the same `ledger_dir` again, it scans only texts that are new."""
     ledger = secret_scan.SecretLedger(spark, ledger_dir or scratch_dir(spark, "secret-ledger"))
-    scanned = ledger.scan(read_documents(spark, sf_dir).select("doc_id", "text"))
+    scanned = ledger.scan(read_documents(spark, source_dir).select("doc_id", "text"))
     kinds, base_kinds = ([rule.kind for rule in rules] for rules in (secret_scan.RULES, secret_scan.BASE_RULES))
     base = F.filter("findings", lambda finding: finding["kind"].isin(base_kinds))
     return scanned.select("place.doc_id", *_span_report(F.col("findings"), kinds, base, base_kinds))

@@ -3,8 +3,8 @@
 One tree over all fingerprints would prune too little, so the trees are sharded by the pigeonhole rule: cut the
 64 bits into blocks, and two fingerprints within the radius agree on all but `radius` of them. Each choice of
 agreeing blocks sorts the fingerprints into buckets, and each bucket gets its own tree. A crowded bucket gets
-several trees of bounded size, and each is sent to the tasks that hold the bucket's other shards. Trees go from
-executor to executor, because Spark's own broadcast would pass every fingerprint through one machine.
+several trees of bounded size, which are broadcast to the tasks that hold the bucket's other shards; or, if
+they are measured to be too large for that, copied to them by a shuffle. No other tree has to travel at all.
 """
 
 import itertools
@@ -30,6 +30,7 @@ SHARD_SIZE = 4096
 
 # Blocks are added until unrelated fingerprints fill a bucket no more than this.
 MEAN_BUCKET_SIZE = 256
+MAX_BROADCAST_NODES = 2_000_000
 NODES_PER_STEP = 1 << 18
 HASHES_PER_STEP = 1 << 16
 
@@ -107,6 +108,17 @@ def _shard_trees(fingerprints: DataFrame, radius: int, shard_size: int) -> DataF
     return materialize(shards.mapInArrow(_with_edges, schema))
 
 
+def _sent_abroad(trees: DataFrame) -> DataFrame:
+    """Each tree of a crowded bucket, with the fingerprints of each later shard of that bucket as its `probes`."""
+    crowded = trees.where(F.col("shards") > 1)
+    hosts = crowded.select("bucket", F.col("shard").alias("host"), F.col("nodes").alias("probes"))
+    if crowded.agg(F.zeroifnull(F.sum(F.size("nodes")))).first()[0] <= MAX_BROADCAST_NODES:
+        return hosts.repartition("bucket", "host").join(F.broadcast(crowded), "bucket").where("shard < host")
+    later_shards = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1))
+    copies = crowded.where("shard + 1 < shards").withColumn("host", later_shards)
+    return copies.join(hosts, ["bucket", "host"]).repartition("bucket", "shard", "host")
+
+
 def spanning_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
     """Links `a`, `b` that connect the distinct values of `fingerprint` just as all pairs within `radius` would.
 
@@ -122,12 +134,8 @@ def spanning_links(fingerprints: DataFrame, radius: int = MAX_DISTANCE, shard_si
             yield pa.record_batch({"a": values[roots != values], "b": roots[roots != values]})
 
     trees = _shard_trees(fingerprints, radius, shard_size)
-    later_shards = F.explode(F.sequence(F.col("shard") + 1, F.col("shards") - 1))
-    sent = trees.where(F.col("shard") + 1 < F.col("shards")).withColumn("shard", later_shards)
-    hosts = trees.where(F.col("shards") > 1).select("bucket", "shard", F.col("nodes").alias("probes"))
     at_home = trees.select("nodes", "edges", F.col("nodes").alias("probes"))
-    abroad = sent.join(hosts, ["bucket", "shard"]).repartition("bucket", "shard", F.col("nodes")[0])
-    return at_home.unionByName(abroad.select(at_home.columns)).mapInArrow(probe, "a long, b long")
+    return at_home.unionByName(_sent_abroad(trees).select(at_home.columns)).mapInArrow(probe, "a long, b long")
 
 
 def _groups(documents: DataFrame, shingle_words: int, radius: int, shard_size: int) -> tuple[DataFrame, DataFrame]:

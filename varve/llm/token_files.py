@@ -92,8 +92,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     def to_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, doc_ids, lengths, blocks in zip(*batch.columns):
-                offsets = offsets_of(lengths.values.to_numpy())
-                buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(pfor.unpack(blocks.as_py()))]
+                offsets, ids = offsets_of(lengths.values.to_numpy()), pfor.unpack(blocks.as_py())
+                buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids)]
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids.values,

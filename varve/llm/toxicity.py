@@ -9,8 +9,9 @@
 Only the text is an input of a score.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,15 @@ from pyspark.sql import functions as F
 
 from varve.llm.batches import over_texts
 from varve.llm.corpus import document_key
-from varve.llm.label_model import LabelModel
+from varve.llm.label_model import LabelModel, Posterior, pair_counts
 from varve.llm.toxic_signals import LEXICONS, PATTERNS, Lexicons, SignalCounter, graded_lexicons, mine_terms
 from varve.session import materialize
 
 THRESHOLD = 0.5
 MAX_TRAINING_ROWS = 30_000
-MAX_VOTE_PATTERNS = 200_000
+
+# Up to so many distinct patterns of votes are collected. With more, each step of the label model is a Spark job.
+MAX_COLLECTED_PATTERNS = 50_000
 
 VOTER_KINDS = ("once", "repeatedly", "densely")
 DENSE_SHARE = 0.008
@@ -107,7 +110,7 @@ def fit(
     voting = SignalCounter(lexicons, patterns.values())
     votes = over_texts(lambda texts: _rows_of(_votes(voting, texts)), "array<boolean>")
     ballots = materialize(documents.select("draw", "toxic", votes.alias("votes")))
-    label_model = _fit_label_model(ballots, len(voters))
+    label_model = fit_label_model(ballots, len(voters))
 
     last_draw = ballots.select("draw").distinct().orderBy("draw").limit(max_training_rows).agg(F.max("draw")).first()[0]
     if last_draw is None:
@@ -122,14 +125,25 @@ def fit(
     return ToxicityModel(voters, label_model, counter, *_fit_classifier(sample, counter))
 
 
-def _fit_label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
-    """Fit on the number of documents with each pattern of votes, which is all that the model needs of them."""
-    tally = ballots.groupBy("votes", F.col("toxic").cast("double")).count().limit(MAX_VOTE_PATTERNS + 1).toArrow()
-    if len(tally) > MAX_VOTE_PATTERNS:
-        raise ValueError(f"the voters form over {MAX_VOTE_PATTERNS} patterns of votes; merge some lexicons")
-    votes = tally["votes"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, n_voters)
-    guesses = 1 - 0.99 * 0.8 ** votes.sum(axis=1)
-    return LabelModel.fit(votes, tally["count"].to_numpy(), tally["toxic"].to_numpy(), guesses)
+def fit_label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
+    """Fit on rows of `votes` and a label `toxic` or null. The model needs only the number of each distinct row."""
+    tally = materialize(ballots.groupBy("votes", F.col("toxic").cast("double")).count())
+
+    def columns(rows: pa.Table) -> tuple[np.ndarray, ...]:
+        votes = rows["votes"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, n_voters)
+        return votes, rows["count"].to_numpy(), rows["toxic"].to_numpy()
+
+    def count_in_tasks(posterior: Posterior) -> np.ndarray:
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                cases = pair_counts(*columns(pa.table(batch)), posterior).ravel()
+                yield pa.record_batch({"cell": np.arange(len(cases)), "cases": cases})
+
+        cells = tally.mapInArrow(count, "cell long, cases double").groupBy("cell").sum("cases").toArrow()
+        return cells.sort_by("cell")["sum(cases)"].to_numpy().reshape(2, n_voters, n_voters, 2, 2)
+
+    is_small = tally.count() <= MAX_COLLECTED_PATTERNS
+    return LabelModel.fit(partial(pair_counts, *columns(tally.toArrow())) if is_small else count_in_tasks)
 
 
 def _fit_classifier(sample: DataFrame, counter: SignalCounter) -> tuple[np.ndarray, float]:

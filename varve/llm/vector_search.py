@@ -79,7 +79,9 @@ def _extent(vectors: DataFrame) -> tuple[int, int]:
     return count, dimension or 1
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int, hashing: Hashing, shard_values: int = SHARD_VALUES) -> DataFrame:
+def search(
+    vectors: DataFrame, queries: DataFrame, k: int, hashing: Hashing, shard_values: int = SHARD_VALUES
+) -> DataFrame:
     """The `k` nearest that `hashing` finds for each query among the other ids, with ties to the smaller id.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact cosine as `score`.
@@ -152,4 +154,5 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, hashing:
     short = materialize(usable(queries).join(complete, "vec_id", "left_anti"))
     if short.isEmpty():
         return found
-    return found.join(complete.toDF("query_id"), "query_id", "left_semi").unionByName(search(vectors, short, k, EXHAUSTIVE))
+    searched_again = search(vectors, short, k, EXHAUSTIVE)
+    return found.join(complete.toDF("query_id"), "query_id", "left_semi").unionByName(searched_again)
