@@ -15,8 +15,8 @@ from varve.operators.versions import OPEN_END
 LOAD_DAYS = (0, 20, 40, 60, 80)
 IDS = (None, -(2**63), -1, 0, 1, 2, 3, 4, 5, 12, 23, 2**63 - 1)
 TEXTS = (
-    *(None, "", " ", "a", "A", " a ", "a\t", " a", "a|", "|a", "1:a", "n/d", " n/d ", "N/D"),
-    *("ż_Ó_ü", "é", "12-3🙂٣", "￮", "🙂", "x" * 50 + "  ", "🙂" * 51, 'line\n"two"'),
+    *(None, "", " ", "a", "A", " a ", "a\t", "\u00a0a", "a|", "|a", "1:a", "n/d", " n/d ", "N/D"),
+    *("ż_Ó_ü", "e\u0301", "12-3🙂٣", "￮", "🙂", "x" * 50 + "  ", "🙂" * 51, 'line\n"two"'),
 )
 BY_TYPE = {
     "bigint": IDS,

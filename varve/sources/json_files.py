@@ -63,7 +63,7 @@ def _documents(contents: DataFrame) -> DataFrame:
     damaged = ~(is_complete & (is_array | (F.size(F.get(parts, 0)) == 1))).eqNullSafe(True)
     documents = F.when(damaged, F.array(text)).otherwise(F.get(parts, 0))
     return (
-        contents.select(file_name.alias("file_name"), F.ltrim("value", F.lit("﻿")).alias("text"))
+        contents.select(file_name.alias("file_name"), F.ltrim("value", F.lit("\ufeff")).alias("text"))
         # A generator keeps Spark from copying the parse into every later filter and projection.
         .withColumn("parts", F.explode(F.array(marked)))
         .select("file_name", F.posexplode(documents).alias("doc_no", "doc"), damaged.alias("damaged"))
