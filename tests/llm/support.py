@@ -17,7 +17,7 @@ CLASHING_NAMES = "key document score spans leaks line hash fingerprint ids row v
 
 ODD_TEXTS = (
     *(None, "", " ", "\n", " \t\r\n\x0b\x0c ", "a", "A  b", "it's 12.5% <|endoftext|>  <|startoftext|>!'s"),
-    *("ΟΔΟΣ İ ß ẹ́", "🙂🙂 漢字かな", "x   y　 z ", "nul\x00byte﻿", "a\n\n\nb \n"),
+    *("ΟΔΟΣ İ ß e\u0301\u0323", "🙂🙂 漢字かな", "x\u00a0  y\u3000 z\u2028", "nul\x00byte\ufeff", "a\n\n\nb \n"),
     "a ",
 )
 

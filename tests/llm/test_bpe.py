@@ -13,8 +13,9 @@ from varve.llm import bpe, queries, tokenizer
 from varve.llm.tokenizer import Encoder, tokenizer_file
 
 FRAGMENTS = [
-    *("a", "the", "ing", "Z", "é", "é", "̣", "Σ", "7", "42", "漢", "🙂", "ᄀ", "ᅡ", "ᆨ"),
-    *(" ", "  ", "\n", "\t", " ", "　", "\x1c", "'", "'s", "'ll", ".", ",", "!", "<|endoftext|>", "<|"),
+    *("a", "the", "ing", "Z", "é", "e\u0301", "\u0323", "Σ", "7", "42", "漢", "🙂"),
+    *("\u1100", "\u1161", "\u11a8"),
+    *(" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "'", "'s", "'ll", ".", ",", "!", "<|endoftext|>", "<|"),
 ]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 150])), max_size=40).map(
     lambda runs: "".join(fragment * times for fragment, times in runs)
@@ -60,7 +61,7 @@ def test_tree_concatenation_is_exact_wherever_the_cuts_fall(library, encoder, te
 
 @pytest.mark.parametrize(
     "text",
-    ["a" * 5001, prose(1, 900).replace(" ", "").replace(".", ""), "a" + "̴" * 900 + "́", "x" + " " * 3000 + "y"],
+    ["a" * 5001, prose(1, 900).replace(" ", "").replace(".", ""), "a" + "\u0334" * 900 + "\u0301", "x" + " " * 3000 + "y"],
     ids=["one letter", "one word", "marks", "spaces"],
 )
 def test_unsplit_texts_are_joined_exactly(library, encoder, text):

@@ -9,7 +9,7 @@ from varve.session import materialize
 
 
 def test_the_query_returns_what_its_sql_states(spark, data_dir, tmp_path):
-    variants = ("Menu", " menu\t", "MENU\r", "\x0bmenu\x0c", "menu ", "MENÜ", "menü", "", " ")
+    variants = ("Menu", " menu\t", "MENU\r", "\x0bmenu\x0c", "menu\u00a0", "MENÜ", "menü", "", " ")
     rows = sample_rows(data_dir, "sf0.01") + [(5000, None), (5001, "")]
     rows += [(6000 + n, f"{variants[n % 9]}\nnine\nnine" if n < 9 else f"\n{variants[n % 9]}") for n in range(45)]
     folder = write_documents(tmp_path, rows)

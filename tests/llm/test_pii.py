@@ -75,9 +75,9 @@ def test_context_decides_between_equal_formats(spark, model):
     cases = {
         "Please call me on 555-010-0199.": "Please call me on [PHONE].",
         "It is order 555-010-0199.": None,
-        "🙂 She was born on 12/03/1984, ﻿here.": "🙂 She was born on [BIRTH_DATE], ﻿here.",
+        "🙂 She was born on 12/03/1984, \ufeffhere.": "🙂 She was born on [BIRTH_DATE], \ufeffhere.",
         "It was published 12/03/1984.": None,
-        "ssn 123-45-6789﻿ or jo [at] example [dot] org": "ssn [NATIONAL_ID]﻿ or [EMAIL]",
+        "ssn 123-45-6789\ufeff or jo [at] example [dot] org": "ssn [NATIONAL_ID]\ufeff or [EMAIL]",
         "Send it to DE89 3704 0044 0532 0130 00 today": "Send it to [IBAN] today",
         "+1 (555) 010-0199 from 10.0.0.1": "[PHONE] from [IP]",
         "Licensed under version 2.0 since 2019, at 12:30:45.": None,
