@@ -25,6 +25,10 @@ def sprinkled(seed, extra_words, n_words=120):
     return " ".join(words)
 
 
+def by_number_of_votes(votes):
+    return 1 - 0.99 * 0.8 ** votes.sum(axis=1)
+
+
 def is_held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
@@ -46,7 +50,7 @@ def test_the_label_model_finds_accuracies_and_echoes_without_labels():
     echoes = own[:, [4, 4, 4]] ^ (chance.random((len(truth), 3)) < 0.02)
     votes = np.hstack([own, echoes])
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = LabelModel.fit(partial(pair_counts, patterns, counts, np.full(len(counts), np.nan)))
+    model = LabelModel.fit(partial(pair_counts, patterns, counts, np.full(len(counts), np.nan)), by_number_of_votes)
     assert model.prior == pytest.approx(0.2, abs=0.02)
     assert np.array([model.firing_rates(voter) for voter in range(6)]) == pytest.approx(rates, abs=0.03)
     assert model.parents[6:].tolist() == [4, 4, 4]
@@ -57,9 +61,10 @@ def test_the_label_model_is_the_same_when_its_patterns_stay_in_spark(spark, monk
     rows = [([True, True, False], True), ([True, True, True], None), ([False, False, True], False)] * 9
     ballots = frame(spark, "votes array<boolean>, toxic boolean", rows + [([False] * 3, None)] * 50)
     monkeypatch.setattr("varve.llm.label_model.MAX_ITERATIONS", 2)
-    collected = toxicity.fit_label_model(ballots, 3)
+    fit = partial(toxicity.fit_label_model, ballots, 3, lambda votes: votes.mean(axis=1))
+    collected = fit()
     monkeypatch.setattr(toxicity, "MAX_COLLECTED_PATTERNS", 0)
-    assert toxicity.fit_label_model(ballots, 3).rates == pytest.approx(collected.rates)
+    assert fit().rates == pytest.approx(collected.rates)
 
 
 def test_signals_count_whole_words_stems_and_phrases():

@@ -14,19 +14,14 @@ MAX_ITERATIONS = 500
 TOLERANCE = 1e-6
 PSEUDO_COUNT = 1.0
 
-# The weight that the first guess keeps as a prior. Votes alone cannot tell how many cases of label 1 draw no vote
-# at all, and without it that number would drift.
-GUESS_WEIGHT = 0.02
+# Votes alone cannot tell how many cases of label 1 draw no vote at all. Each step discounts their number by this
+# much, so that it settles at the least that explains the votes instead of drifting.
+SILENCE_DISCOUNT = 0.1
 
 # Gives the probability of label 1 for each row of votes.
 Posterior = Callable[[np.ndarray], np.ndarray]
 
 
-def first_guess(votes: np.ndarray) -> np.ndarray:
-    """Label 1 is rare, and every vote speaks for it. This start decides which of the two classes is which."""
-    return 1 - 0.99 * 0.8 ** votes.sum(axis=1)
-
-
 def pair_counts(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, posterior: Posterior) -> np.ndarray:
     """Expected numbers of cases by label, first voter, second voter, first vote and second vote.
 
@@ -69,17 +64,18 @@ class LabelModel:
     rates: np.ndarray
 
     @classmethod
-    def fit(cls, count_pairs: Callable[[Posterior], np.ndarray]) -> "LabelModel":
+    def fit(cls, count_pairs: Callable[[Posterior], np.ndarray], first_guess: Posterior) -> "LabelModel":
         """Fit on the cases for which `count_pairs` gives the `pair_counts`, wherever they are held.
 
-        The dependencies are chosen from the first guess, and chosen again once the rates have converged.
+        Without labels, several models may explain the votes equally well, and `first_guess` decides among them.
+        The dependencies are chosen from it, and chosen again once the rates have converged.
         """
-        guessed = pairs = count_pairs(first_guess)
+        pairs = count_pairs(first_guess)
         for _ in range(2):
             parents = _dependency_tree(pairs)
             for _ in range(MAX_ITERATIONS):
-                model = cls._maximize(pairs + GUESS_WEIGHT * guessed, parents)
-                before, pairs = pairs, count_pairs(model.posterior)
+                model = cls._maximize(pairs, parents)
+                before, pairs = pairs, count_pairs(model._discounted_posterior)
                 if np.abs(pairs - before).max() <= TOLERANCE * pairs[:, 0, 0].sum():
                     break
         return model
@@ -101,6 +97,9 @@ class LabelModel:
         negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
         return (1 + np.tanh((positive - negative + np.log(self.prior / (1 - self.prior))) / 2)) / 2
 
+    def _discounted_posterior(self, votes: np.ndarray) -> np.ndarray:
+        return self.posterior(votes) * np.where(votes.any(axis=1), 1, 1 - SILENCE_DISCOUNT)
+
     def firing_rates(self, voter: int) -> np.ndarray:
         """How often the voter fires under label 0 and under label 1."""
         parent = self.firing_rates(self.parents[voter]) if self.parents[voter] >= 0 else 0

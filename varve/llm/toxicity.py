@@ -110,7 +110,8 @@ def fit(
     voting = SignalCounter(lexicons, patterns.values())
     votes = over_texts(lambda texts: _rows_of(_votes(voting, texts)), "array<boolean>")
     ballots = materialize(documents.select("draw", "toxic", votes.alias("votes")))
-    label_model = fit_label_model(ballots, len(voters))
+    telling = [voters.index(f"any_lexicon_{kind}") for kind in ("repeatedly", "densely")]
+    label_model = fit_label_model(ballots, len(voters), lambda votes: 0.001 + 0.99 * votes[:, telling].mean(axis=1))
 
     last_draw = ballots.select("draw").distinct().orderBy("draw").limit(max_training_rows).agg(F.max("draw")).first()[0]
     if last_draw is None:
@@ -125,7 +126,7 @@ def fit(
     return ToxicityModel(voters, label_model, counter, *_fit_classifier(sample, counter))
 
 
-def fit_label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
+def fit_label_model(ballots: DataFrame, n_voters: int, first_guess: Posterior) -> LabelModel:
     """Fit on rows of `votes` and a label `toxic` or null. The model needs only the number of each distinct row."""
     tally = materialize(ballots.groupBy("votes", F.col("toxic").cast("double")).count())
 
@@ -143,7 +144,7 @@ def fit_label_model(ballots: DataFrame, n_voters: int) -> LabelModel:
         return cells.sort_by("cell")["sum(cases)"].to_numpy().reshape(2, n_voters, n_voters, 2, 2)
 
     is_small = tally.count() <= MAX_COLLECTED_PATTERNS
-    return LabelModel.fit(partial(pair_counts, *columns(tally.toArrow())) if is_small else count_in_tasks)
+    return LabelModel.fit(partial(pair_counts, *columns(tally.toArrow())) if is_small else count_in_tasks, first_guess)
 
 
 def _fit_classifier(sample: DataFrame, counter: SignalCounter) -> tuple[np.ndarray, float]:
