@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varve.domain.current import CurrentRows, newest_rows
+from varve.domain.entities import ACCOUNTS, CALENDAR, POST_HASHTAGS, POSTS, Entity
 from varve.operators.joins import union_all
 from varve.operators.layout import cluster_by
 from varve.plans import marts
-from varve.session import run_concurrently
+from varve.session import materialize, run_concurrently
 from varve.sources.lake import Lake
 
 
@@ -76,6 +77,14 @@ SHARED_MARTS = (TOP_ACCOUNT_GROWTH, ADVERTISER_SPEND, POST_POPULARITY, USER_TOP_
 BATCH_MARTS = (*SHARED_MARTS, ACCOUNT_MASTER)
 STREAMED_MARTS = (*SHARED_MARTS, ACCOUNT_MASTER_ALL)
 
+# The tables that several marts read, with the columns that they need. A refresh deduplicates them once.
+SHARED_INPUTS = {
+    ACCOUNTS: ("account_id", "account_name", "is_group"),
+    CALENDAR: ("time_id", "year", "month", "quarter"),
+    POSTS: ("post_id", "author_id", "visibility", "created_at_time", "language_code", "is_deleted"),
+    POST_HASHTAGS: POST_HASHTAGS.keys,
+}
+
 
 def refresh_marts(
     lake: Lake, current: CurrentRows, wanted: Sequence[Mart] = BATCH_MARTS, layer: str = "gold"
@@ -87,9 +96,16 @@ def refresh_marts(
 def gold_marts_refresh(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Rebuild the five marts from the sources' current rows, and count the rows that each now stores."""
     lake = Lake(spark, source_dir, lake_dir)
+    newest = newest_rows(lake.source)
+    stored = run_concurrently(spark, lambda entity: materialize(newest(entity, *SHARED_INPUTS[entity])), SHARED_INPUTS)
+    shared = dict(zip(SHARED_INPUTS, stored))
+
+    def current(entity: Entity, *columns: str) -> DataFrame:
+        return shared[entity].select(*columns) if entity in shared else newest(entity, *columns)
+
     return union_all(
         rows.select(F.lit(name).alias("mart"), F.count("*").alias("row_count"))
-        for name, rows in refresh_marts(lake, newest_rows(lake.source)).items()
+        for name, rows in refresh_marts(lake, current).items()
     )
 
 
