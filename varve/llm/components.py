@@ -25,8 +25,8 @@ def local_roots(size: int, links: Iterable[tuple[np.ndarray, np.ndarray]]) -> np
 def component_roots(links: DataFrame) -> DataFrame:
     """Each linked `node` with its `root`, the smallest node that it reaches. Roots themselves have no row.
 
-    `links` has the integer columns `a` and `b`. Rounds of large-star and small-star moves (Kiveris et al., 2014)
-    turn every component into a star, in a number of rounds that grows with the logarithm of its size. A node's
+    `links` has the integer columns `a` and `b`. Alternating large-star and small-star moves (Kiveris et al., 2014)
+    turn every component into a star, in a number of steps that grows with the logarithm of its size. A node's
     neighbours are never gathered: their minimum is an aggregate, which is joined back in a way that Spark can split.
     """
     edges = links.where(F.col("a") != F.col("b"))

@@ -69,7 +69,7 @@ GENERATORS = (
         conclusive=True,
     ),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", check=_is_address, conclusive=True),
-    Generator("card", r"[0-9](?:[ -]?[0-9])++", check=_is_card, conclusive=True),
+    Generator("card", r"[0-9](?:[ -]?[0-9]){11,}+", check=_is_card, conclusive=True),
     Generator(
         "phone",
         r"\+[0-9][ ().0-9-]+[0-9]",
