@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, odd_rows, sample_rows, write_documents
-from tests.support import Interrupted, assert_rows, frame, tuples
+from tests.support import Interrupted, assert_rows, frame
 from varve.llm import queries, secret_scan
 from varve.llm.secret_scan import BASE_RULES, FORMAT_RULES, SecretLedger
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from varve.llm.batches import offsets_of, over_texts, owners_of, positions_in, text_slices
+from varve.llm.batches import over_texts, owners_of, positions_in, text_slices
 from varve.session import materialize
 
 MAX_HEAD_KEYS = 1 << 19
