@@ -92,7 +92,7 @@ def test_a_snapshot_history_takes_loads_in_any_order(awkward_dir, lake, waves):
 
 def test_a_merge_and_its_report_open_no_file_of_an_earlier_load(lake):
     for number in range(2):
-        landed = land(lake.source_dir, FOLLOWS, [(1, other, 0, "active", "a", day(number)) for other in (2, 3 + number)])
+        landed = land(lake.source_dir, FOLLOWS, [(1, other, 0, "", "", day(number)) for other in (2, 3 + number)])
         in_partition = landed.parent / f"ingest_time={day(number):%Y-%m-%d %H%%3A%M%%3A%S.%f}" / landed.name
         in_partition.parent.mkdir()
         landed.rename(in_partition)
@@ -101,6 +101,15 @@ def test_a_merge_and_its_report_open_no_file_of_an_earlier_load(lake):
     assert sorted(report) == [(1, 1), (2, 0)]
 
 
+def test_an_archived_load_stays_in_the_history_and_its_report(lake):
+    for number, tag in enumerate("abb"):
+        landed = land(lake.source_dir, HASHTAGS, [(1, tag, 0, day(number))])
+        report = load_report(lake, {HASHTAGS: merge_source(lake, HASHTAGS)})
+        landed.rename(landed.with_name(f"_archived-{landed.name}"))
+    figures = report.select("ingest_time", "inserted", "updated", "unchanged")
+    assert_rows(figures, [(day(0), 1, 0, 0), (day(1), 0, 1, 0), (day(2), 0, 0, 1)])
+
+
 def test_the_current_files_hold_separate_key_ranges_after_every_merge(spark, lake):
     for number in range(2):
         land(lake.source_dir, HASHTAGS, [(key * 7 % 999, f"{key % 5 * number}", 0, day(number)) for key in range(900)])

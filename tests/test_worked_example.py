@@ -126,7 +126,8 @@ def network(tmp_path_factory) -> str:
         for load, rows in ((OLD, OLDER.get(entity, [])), (NEW, newest)):
             given = (dict(zip(columns.split(), row, strict=True)) for row in rows)
             land(folder, entity, [(*map(values.get, entity.columns), load) for values in given])
-    documents = [(1, profile(2018, 10, True), OLD), (1, profile(2018, 30, False), NEW), (2, profile(2025, 35, True), OLD)]
+    documents = [(1, profile(2018, 10, True), OLD), (1, profile(2018, 30, False), NEW)]
+    documents.append((2, profile(2025, 35, True), OLD))
     land(folder, entities.PROFILES, [(user, "a.json", number, *rest) for number, (user, *rest) in enumerate(documents)])
     return str(folder)
 

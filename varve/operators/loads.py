@@ -42,15 +42,18 @@ def newest_load(rows: DataFrame) -> DataFrame:
     return rows.where(F.col(INGEST_TIME) == rows.select(F.max(INGEST_TIME)).scalar())
 
 
-def first_grown_load(available: DataFrame, applied: DataFrame) -> int | None:
-    """The first load with more rows available than were applied; both tables have `ingest_time` and `row_count`.
-
-    It is new, out of order or has gained late rows, and must be applied along with every later load.
-    """
+def growth(available: DataFrame, applied: DataFrame) -> DataFrame:
+    """For each load, the rows `gained` since it was applied; both tables have `ingest_time` and `row_count`."""
     taken = applied.select(INGEST_TIME, -F.col("row_count"))
-    growth = available.select(INGEST_TIME, "row_count").union(taken).groupBy(INGEST_TIME).sum("row_count")
-    load, gained = F.unix_micros(INGEST_TIME), F.col("sum(row_count)")
-    first, last_shrunk = growth.agg(F.min(F.when(gained > 0, load)), F.max(F.when(gained < 0, load))).first()
+    counts = available.select(INGEST_TIME, "row_count").union(taken)
+    return counts.groupBy(INGEST_TIME).agg(F.sum("row_count").alias("gained"))
+
+
+def first_grown_load(available: DataFrame, applied: DataFrame) -> int | None:
+    """The first load that is new, out of order or has late rows. It must be applied along with every later one."""
+    load, gained = F.unix_micros(INGEST_TIME), F.col("gained")
+    extremes = F.min(F.when(gained > 0, load)), F.max(F.when(gained < 0, load))
+    first, last_shrunk = growth(available, applied).agg(*extremes).first()
     if first is not None and last_shrunk is not None and last_shrunk > first:
         raise ValueError("rows arrived late, but the source no longer holds the loads to redo after them")
     return first

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from varve.columns import INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
 from varve.functions.dates import instant
-from varve.operators.loads import first_grown_load, from_load, load_sequence
+from varve.operators.loads import first_grown_load, from_load, growth, load_sequence
 from varve.operators.versions import merge_snapshots
 from varve.sources.tables import CLOSED, CURRENT, ROWS, Table, new_folder
 
@@ -66,8 +66,8 @@ class LoadTable(Table):
         available = self._pending(None, applied.join(present, "file", "left_semi").union(arrived)).ledger
         if (first := first_grown_load(available, applied)) is None:
             return None
-        settled = applied.where(F.col(INGEST_TIME) < instant(first))
-        return self._pending(first, settled.union(from_load(available, first)))
+        archived = growth(available, applied).where("gained < 0").selectExpr("NULL AS file", INGEST_TIME, "-gained")
+        return self._pending(first, available.union(archived))
 
     def _pending(self, first: int | None, ledger: DataFrame) -> Pending:
         folder = new_folder()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from varve.columns import INGEST_TIME, IS_CURRENT, LOG_POSITION, SEQUENCE_NO, SHA_KEY, VALID_FROM, VALID_TO
+from varve.columns import INGEST_TIME, IS_CURRENT, LOG_POSITION, SEQUENCE_NO, SHA_KEY, VALID_TO
 from varve.domain.entities import ACCOUNT_CHANGES, ACCOUNTS
 from varve.domain.staging import kept_rows
 from varve.functions.dates import instant
