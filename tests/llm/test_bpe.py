@@ -1,3 +1,4 @@
+import re
 from hashlib import sha256
 from pathlib import Path
 
@@ -61,7 +62,7 @@ def test_tree_concatenation_is_exact_wherever_the_cuts_fall(library, encoder, te
 
 @pytest.mark.parametrize(
     "text",
-    ["a" * 5001, prose(1, 900).replace(" ", "").replace(".", ""), "a" + "\u0334" * 900 + "\u0301", "x" + " " * 3000 + "y"],
+    ["a" * 5001, re.sub("[ .]", "", prose(1, 900)), "a" + "\u0334" * 900 + "\u0301", "x" + " " * 3000 + "y"],
     ids=["one letter", "one word", "marks", "spaces"],
 )
 def test_unsplit_texts_are_joined_exactly(library, encoder, text):
@@ -106,9 +107,9 @@ def test_byte_level_ids_decode_to_the_text_itself(spark):
     assert_rows(encoded.drop("ids"), [(doc_id, text or "") for doc_id, text in rows])
 
 
-def test_null_lists_and_null_ids_decode_to_nothing(spark):
-    lists = frame(spark, "ids array<int>", [(None,), ([],), ([64, None],)])
-    assert_rows(lists.select(bpe.decode(spark, "ids", tokenizer_file(queries.BYTE_TOKENIZER))), [("",), ("",), ("a",)])
+def test_null_lists_and_null_or_unknown_ids_decode_to_nothing(spark, path, library):
+    lists = frame(spark, "ids array<int>", [(None,), ([],), ([64, None, 99_999],)])
+    assert_rows(lists.select(bpe.decode(spark, "ids", path)), [("",), ("",), (library.decode([64]),)])
 
 
 def test_the_round_trip_query(spark, data_dir, tmp_path):

@@ -70,6 +70,9 @@ class Encoder:
         self._tokenizer = _load(definition)
         self._separated = _load(definition)
         self._separated.add_special_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        # Without a decoder the library just puts spaces between the tokens, which Arrow does far faster.
+        spellings = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._spellings = pa.array(spellings, pa.string()) if self._tokenizer.decoder is None else None
         self._forget()
         self.splits_words = self._passes_probe()
 
@@ -82,7 +85,13 @@ class Encoder:
         return pa.array([self.encode_one(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
-        """The texts of id lists, special tokens included. A null list is empty, and null ids are skipped."""
+        """The texts of id lists, special tokens included. A null list is empty; null and unknown ids are skipped."""
+        if self._spellings is not None and not ids.null_count:
+            flat, offsets = ids.flatten(), ids.offsets.to_numpy()
+            is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._spellings)))
+            tokens = self._spellings.take(pc.if_else(is_known, flat, None))
+            if not tokens.null_count:
+                return pc.binary_join(pa.ListArray.from_arrays(offsets - offsets[0], tokens), " ")
         lists = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
         return pa.array([self._tokenizer.decode(row, skip_special_tokens=False) for row in lists], pa.string())
 
