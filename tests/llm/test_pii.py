@@ -47,8 +47,10 @@ def model(spark):
 
 
 def redactions(spark, model, texts):
-    found = pii.find_personal_data(documents(spark, list(enumerate(texts))), model)
-    return [text for _, text in sorted(tuples(found.select("document.doc_id", "redacted")))]
+    given = documents(spark, list(enumerate(texts)))
+    redacted = pii.redact_personal_data(given, model)
+    assert redacted.dtypes == given.dtypes
+    return [text for _, text in sorted(tuples(redacted.select("doc_id", "text")))]
 
 
 def test_the_query_keeps_every_conclusive_span(spark, model, data_dir, tmp_path, monkeypatch):
@@ -105,7 +107,7 @@ def test_no_python_runs_on_the_executors(spark, model, monkeypatch):
     plans = []
     store = pii.materialize
     monkeypatch.setattr(pii, "materialize", lambda rows: plans.append(executed_plan(rows)) or store(rows))
-    plans.append(executed_plan(pii.find_personal_data(documents(spark, [(1, "a@b.co 12")]), model)))
+    plans.append(executed_plan(pii.redact_personal_data(documents(spark, [(1, "a@b.co 12")]), model)))
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", "".join(plans))
 
 

@@ -127,13 +127,8 @@ def fit(
     return SpanModel(margin_sql, slope, intercept, thresholds)
 
 
-def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
-    """Each row as the struct `document`, with its `spans` in order of position and its `redacted` text.
-
-    A span has `start`, `end`, `kind`, whether it is `conclusive`, and a `probability`, which is then 1. Conclusive
-    spans all stay, even where they overlap. One that the model selects is left out if it lies within another. A null
-    or empty text has no spans and stays as it is. Repeated rows get the same result.
-    """
+def _selected_spans(documents: DataFrame, model: SpanModel) -> DataFrame:
+    """For each `key` that has any: its `spans`, and the `outermost` ones, which lie within no other."""
     # Stored, or Spark would copy the features' expressions into every branch of the trees.
     candidates = materialize(propose(documents.select(document_key().alias("key"), whole_text().alias("text"))))
     widest_first = Window.partitionBy("key").orderBy(
@@ -141,7 +136,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     )
     reached = F.max("end").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
     span = F.struct("start", "end", "kind", "conclusive", "probability")
-    found = (
+    return (
         candidates.withColumn("probability", F.when(F.col("conclusive"), 1.0).otherwise(model.probability()))
         .where(F.col("conclusive") | (F.col("probability") >= model.threshold()))
         .withColumn("outermost", F.col("end") > F.zeroifnull(reached))
@@ -152,12 +147,22 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
             F.sort_array(F.collect_list(F.when(F.col("outermost"), span))).alias("outermost"),
         )
     )
-    return (
-        keyed(documents)
-        .join(found, "key", "left")
-        .select(
-            "document",
-            F.coalesce("spans", F.array()).alias("spans"),
-            redact(F.col("document.text"), F.col("outermost")).alias("redacted"),
-        )
-    )
+
+
+def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
+    """Each row but for its text as the struct `document`, with its `spans` in order. No text is shuffled.
+
+    A span has `start`, `end`, `kind`, whether it is `conclusive`, and a `probability`, which is then 1. Conclusive
+    spans all stay, even where they overlap. One that the model selects is left out if it lies within another. A null
+    or empty text has no spans, and repeated rows get the same result.
+    """
+    rows = documents.select(document_key().alias("key"), F.struct("*").dropFields("text").alias("document"))
+    found = rows.join(_selected_spans(documents, model), "key", "left")
+    return found.select("document", F.coalesce("spans", F.array()).alias("spans"))
+
+
+def redact_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
+    """The rows with all their columns, and each span of `find_personal_data` replaced by a mark such as `[EMAIL]`."""
+    found = keyed(documents).join(_selected_spans(documents, model), "key", "left")
+    redacted = F.col("document").withField("text", redact(F.col("document.text"), F.col("outermost")))
+    return found.select(redacted.alias("document")).select("document.*")
