@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes for each byte of text, so this bounds a task's memory.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 class PerWorker:
@@ -38,6 +38,8 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         rows = slice(start, max(start + 1, int(np.searchsorted(ends, limit, "right"))))
         yield rows, texts[rows].cast(pa.string()).fill_null("")
         start = rows.stop
+    # Workers outlive their tasks, and Arrow would keep what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(function: Callable[[pa.StringArray], pa.Array], result_type: str, text: Column | str = "text") -> Column:
