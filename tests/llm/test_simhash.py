@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from tests.llm.support import CLASHING_NAMES, documents, odd_rows, prose, sample_rows, write_documents
-from tests.support import assert_rows, frame, tuples
+from tests.support import assert_rows, executed_plan, frame, settings, tuples
 from varve.llm import bk_trees, queries, simhash
 from varve.llm.components import component_roots
 
@@ -104,3 +104,9 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(None, text), (5, text + " more"), (5, text + " more"), (9, text), (None, "alone"), (3, None), (2, " ")]
     kept = simhash.drop_near_duplicates(documents(spark, rows))
     assert_rows(kept, [(*row, *["extra"] * len(CLASHING_NAMES)) for row in (rows[1], rows[4], rows[6])])
+
+
+def test_the_texts_are_shuffled_once(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(simhash.drop_near_duplicates(documents(spark, [(1, "a"), (2, "b")])))
+    assert plan.partition("LocalTableScan")[0].count("Exchange") == 1

@@ -34,7 +34,8 @@ def document_key() -> Column:
 
     Copies of a text under different ids have different keys, so a join on it spreads them evenly.
     """
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("digest"))
+    # Nullable like a key that has been stored. A join would otherwise cast one side, and shuffle it once more.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id:long,digest:long>")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
