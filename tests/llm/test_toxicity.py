@@ -81,6 +81,12 @@ def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
     assert {"grumba", "grumb*"} <= terms and all(term.startswith("grum") for term in terms)
 
 
+def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
+    rows = [(sprinkled(n, ["loser"] * 4 + ["loses", "losel"] * (n == 0)), True) for n in range(20)]
+    rows += [(sprinkled(n, ["loses"] * (n % 40 == 0)), False) for n in range(20, 200)]
+    assert [term for term, _ in mine_terms(frame(spark, "text string, toxic boolean", rows))] == ["loser"]
+
+
 def test_the_classifier_learns_beyond_its_voters(spark, unsupervised):
     extras = [["idiot", "scum", "loser"], ["zorblat"] * 3, ["shoot"], []]
     texts = documents(spark, [(n, sprinkled(900, extra)) for n, extra in enumerate(extras)])

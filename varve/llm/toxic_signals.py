@@ -79,7 +79,8 @@ def mine_terms(examples: DataFrame, max_terms: int = MAX_MINED_TERMS) -> list[tu
     """The words and stems that mark the `text` of `toxic` examples, with their lift, best evidence first.
 
     In toxic text a word counts once for each distinct neighbour that it has on its less varied side. So copies
-    of one toxic page, and passages that many share, do not make their ordinary words look toxic.
+    of one toxic page, and passages that many share, do not make their ordinary words look toxic. A stem must hold
+    without its most frequent word, or one insult would taint all the harmless words that begin like it.
     """
     word, words = F.col("word"), F.col("words")
     neighbours = F.arrays_zip(
@@ -105,12 +106,14 @@ def mine_terms(examples: DataFrame, max_terms: int = MAX_MINED_TERMS) -> list[tu
     toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
     own_share = toxic / (toxic + clean + 0.5)
     evidence = toxic * F.log(own_share / share) + clean * F.log((1 - own_share) / (1 - share))
+    is_stem = F.col("term").endswith("*")
+    support = F.sum(toxic) - F.when(is_stem, F.max(toxic)).otherwise(0)
     terms = (
         counts.where(F.length(word) <= MAX_TERM_CHARS)
         .withColumn("term", F.explode(F.array_compact(F.array(word, *stems))))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count_if(toxic > 0).alias("words"))
-        .where(~F.col("term").endswith("*") | (words >= MIN_WORDS_PER_STEM))
+        .agg(support.alias("toxic"), F.sum("clean").alias("clean"), F.count_if(toxic > 0).alias("words"))
+        .where((toxic > 0) & (~is_stem | (words >= MIN_WORDS_PER_STEM)))
         .select("term", (toxic / n_toxic / ((clean + 0.5) / n_clean)).alias("lift"), evidence.alias("evidence"))
         # The log-likelihood ratio must exceed what the luckiest of so many words would reach by chance.
         .where((F.col("lift") >= LIKELY_LIFT) & (F.col("evidence") >= math.log(n_words)))
