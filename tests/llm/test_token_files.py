@@ -1,6 +1,7 @@
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -71,6 +72,15 @@ def test_a_range_of_the_stream_spans_files(spark, tmp_path):
     assert b"".join(ids for _, ids in pieces) == np.concatenate([ids for _, ids in stream_of(rows)])[777:5000].tobytes()
 
 
+def test_the_texts_of_a_hot_id_are_shared_among_files_in_order(spark, tmp_path):
+    rows, folder = [(7 if number % 4 else number, prose(number, 30)) for number in range(200)], str(tmp_path / "tokens")
+    with support.settings(spark, SEVERAL_FILES):
+        token_files.write_tokens(documents(spark, rows), folder, tokenizer_file(queries.BYTE_TOKENIZER), end_id=0)
+    assert max(map(len, pq.read_table(f"{folder}/segments")["doc_ids"].to_pylist())) < len(rows) / 4
+    stored = sorted(tuples(token_files.read_tokens(spark, folder).select("start", "doc_id", "ids")))
+    assert [row[1:] for row in stored] == [(doc_id, ids.tobytes()) for doc_id, ids in stream_of(rows)]
+
+
 def test_an_unfinished_folder_cannot_be_read(spark, tmp_path):
     (tmp_path / "segments").mkdir()
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -23,6 +23,9 @@ from varve.llm.tokenizer import ENCODE_BYTES, shared_encoder
 SEGMENTS = "part int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks binary"
 PARTS = "part int, part_start long"
 
+# Files are cut by id and then by so much of the text, so that the rows of a hot id are shared among tasks.
+BOUNDARY_CHARS = 64
+
 # Rows are megabytes of packed bits, which neither compress nor may be buffered by the hundred.
 _WRITE_OPTIONS = {
     "compression": "none",
@@ -67,7 +70,7 @@ def write_tokens(
 
     (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, BOUNDARY_CHARS))
         .sortWithinPartitions("doc_id", "text")
         .withColumn("part", F.spark_partition_id())
         .mapInArrow(to_segments, SEGMENTS)
