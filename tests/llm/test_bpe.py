@@ -1,3 +1,4 @@
+import itertools
 import re
 from hashlib import sha256
 from pathlib import Path
@@ -15,7 +16,7 @@ from varve.llm.tokenizer import Encoder, tokenizer_file
 
 FRAGMENTS = [
     *("a", "the", "ing", "Z", "é", "e\u0301", "\u0323", "Σ", "7", "42", "漢", "🙂"),
-    *("\u1100", "\u1161", "\u11a8"),
+    *("\u1100", "\u1161", "\u11a8", "ß", "İ", "\x01", "\x02"),
     *(" ", "  ", "\n", "\t", "\u00a0", "\u3000", "\x1c", "'", "'s", "'ll", ".", ",", "!", "<|endoftext|>", "<|"),
 ]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS), st.sampled_from([1, 1, 1, 2, 3, 150])), max_size=40).map(
@@ -54,6 +55,13 @@ def test_remembered_words_give_the_ids_of_the_whole_text(library, encoder, texts
     assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_a_word_may_end_in_any_character(library, encoder):
+    codes = [*range(0xD800), *range(0xE000, 0x10000), *range(0x10000, 0x110000, 509)]
+    texts = ["".join(f"a{chr(code)}.{chr(code)} " for code in group) for group in itertools.batched(codes, 64)]
+    texts += [f"a{chr(code)}\n\n{chr(code)}\n" for code in codes if code < 256 or chr(code).isspace()]
+    assert encoder.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 @settings(max_examples=100, deadline=None, derandomize=True)
 @given(text=TEXTS, leaf_chars=st.sampled_from([40, 300]))
 def test_tree_concatenation_is_exact_wherever_the_cuts_fall(library, encoder, text, leaf_chars):

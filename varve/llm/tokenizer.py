@@ -2,6 +2,8 @@
 
 import itertools
 import os
+import unicodedata
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -13,19 +15,19 @@ from tokenizers import AddedToken, Tokenizer
 from varve.llm.batches import PerWorker, from_utf8_bytes, positions_in, utf8_bytes
 
 MAX_CACHED_PIECES = 1_500_000
-PIECES_PER_CALL = 256
+PIECES_PER_CALL = 64
 
 # Each call of `encode` goes through the whole cache once, so it should be given about this much text.
 ENCODE_BYTES = 8 << 20
 
 # Stands between pieces that are encoded in one call. Texts are cut before such a space, so no piece holds it.
-_SEPARATOR = "\ue000a \ue001"
+_SEPARATOR = "\x01 \x02"
 
-# The bytes in which a white space character can end. The last such character is U+3000.
-_ENDS_SPACE = np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
-_IS_LETTER = np.array([byte < 128 and chr(byte).isalpha() for byte in range(256)])
 _ENDS_WORD = np.isin(np.arange(256), list(b" .,;:!?\n"))
 
+# The last code point of three bytes, which is neither a letter nor a space. It stands in for all longer ones.
+_LAST_CODE = 0xFFFF
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
@@ -44,16 +46,39 @@ def _load(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _stays_letter(character: str) -> bool:
+    """Whether it ends in a letter even when composed or lower-cased, and even by old Unicode tables."""
+    forms = {character, character.lower(), *(unicodedata.normalize(form, character) for form in ("NFC", "NFKC"))}
+    return all(form[-1].isalpha() and unicodedata.ucd_3_2_0.category(form[-1])[0] == "L" for form in forms)
+
+
+@cache
+def _character_classes() -> tuple[np.ndarray, np.ndarray]:
+    """For each code point up to `_LAST_CODE`, whether it is white space and whether it is a letter."""
+    characters = list(map(chr, range(_LAST_CODE + 1)))
+    return np.array([c.isspace() for c in characters]), np.array([c.isalpha() and _stays_letter(c) for c in characters])
+
+
+def _codes_before(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The code point that ends just before each of the places in UTF-8 bytes."""
+    codes = data[places - 1].astype(np.uint16)
+    wide = np.flatnonzero(codes > 0x7F)
+    last, second, third = (data.take(places[wide] - back, mode="clip").astype(np.uint16) for back in (1, 2, 3))
+    low_bits = (second & 0x3F) << 6 | last & 0x3F
+    codes[wide] = np.select([second >= 0xC0, third >= 0xE0], [low_bits, third << 12 | low_bits], _LAST_CODE)
+    return codes
+
+
 def _pieces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut before a space that follows no white space, and before punctuation that follows a letter.
+    """Cut before a space or line feed that follows no white space, and before punctuation that follows a letter.
 
     Returns the pieces, and the offsets of the texts among them.
     """
     data, offsets = utf8_bytes(texts)
     stops = np.flatnonzero(_ENDS_WORD[data[1:]]) + 1
-    before = data[stops - 1]
+    before, (is_space, is_letter) = _codes_before(data, stops), _character_classes()
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[stops] = np.where(data[stops] == ord(" "), ~_ENDS_SPACE[before], _IS_LETTER[before])
+    is_cut[stops] = np.where(data[stops] <= ord(" "), ~is_space[before], is_letter[before])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return from_utf8_bytes(data, cuts), np.searchsorted(cuts, offsets)
