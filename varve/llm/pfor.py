@@ -39,6 +39,18 @@ def _exception_records(headers: np.ndarray, starts: np.ndarray) -> tuple[np.ndar
     return block, first[block] + ranges(np.zeros_like(counts), counts) * (1 + headers["high_bytes"][block])
 
 
+def _low_bits(blocks: np.ndarray, width: int) -> np.ndarray:
+    """For each block, the low `width` bits of its values in a row, as 32-bit words. 32 values fill `width` words."""
+    lanes = np.ascontiguousarray(blocks.reshape(-1, 32).T) & ((1 << width) - 1)
+    words = np.zeros((width, lanes.shape[1]), "<u4")
+    for place, lane in enumerate(lanes):
+        word, shift = divmod(place * width, 32)
+        words[word] |= lane << shift
+        if shift + width > 32:
+            words[word + 1] |= lane >> (32 - shift)
+    return words.T.reshape(len(blocks), -1)
+
+
 def pack(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
     """One segment. Each block takes the least width that holds `percentile` percent of its values."""
     if not 0 < percentile <= 100:
@@ -61,11 +73,11 @@ def pack(values: np.ndarray, percentile: float = PERCENTILE) -> bytes:
     header_bytes = (starts[:, None] + np.arange(_BLOCK_HEADER.itemsize)).ravel()
     segment[header_bytes] = np.frombuffer(headers.tobytes(), np.uint8)
 
-    for width in np.unique(widths[widths > 0]):
+    word_at = np.ndarray(len(segment) - 3, "<u4", segment, strides=1)
+    for width in np.unique(widths[widths > 0]).tolist():
         chosen = np.flatnonzero(widths == width)
-        bits = np.unpackbits(deltas[chosen].view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
-        packed = np.packbits(bits.ravel(), bitorder="little").reshape(len(chosen), -1)
-        segment[starts[chosen, None] + (_BLOCK_HEADER.itemsize + np.arange(packed.shape[1]))] = packed
+        words = _low_bits(deltas[chosen], width)
+        word_at[starts[chosen, None] + (_BLOCK_HEADER.itemsize + 4 * np.arange(words.shape[1]))] = words
 
     block, records = _exception_records(headers, starts)
     places = np.flatnonzero(is_exception)
