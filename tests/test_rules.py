@@ -1,12 +1,11 @@
 import pytest
 
-from tests.support import account, assert_rows, day, frame, land, micros
+from tests.support import account, assert_rows, day, frame, land
 from varve.domain.entities import ACCOUNTS
 from varve.domain.expectations import RULES
 from varve.operators.conform import too_long
 from varve.operators.rules import RuleViolation, non_negative, not_null, positive, rule_counts
 from varve.plans import quality
-from varve.sources.load_tables import SnapshotTable
 from varve.sources.tables import SET_ASIDE
 
 
@@ -43,7 +42,7 @@ def test_the_gate_publishes_nothing_from_the_first_bad_load_on(spark, lake):
             (day(2), 1, 0, "blocked", None),
         ],
     )
-    published = SnapshotTable(spark, lake.path("published", ACCOUNTS.name)).read_loads([micros(n) for n in range(3)])
+    published = lake.table("published", ACCOUNTS.name).read()
     assert_rows(published.select("account_id", "ingest_time"), [(1, day(0))])
     assert "password" not in published.columns
 
