@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_data import UNREADABLE
-from tests.support import assert_rows, day, frame, land, tuples
+from tests.support import assert_rows, day, executed_plan, frame, land, tuples
 from varve.domain.entities import PROFILES
 from varve.functions import json_values
 from varve.operators.documents import member_types, parse_objects
 from varve.plans.exploration import count_bot_flags, first_keywords, inferred_feed_schema, json_schema_inference
 from varve.plans.extraction import land_documents
+from varve.sources.json_files import read_documents
 from varve.streaming.feed import details_feed_audit, ingest_profile_files, triage_landing
 
 VALUES = ("5", '"5"', "2.5", "1.0", "1e2", "1", "0", "true", '"true"', '""', "null", "[5]", "{}", "4294967296")
@@ -155,3 +156,11 @@ def test_landing_keeps_undeclared_members_and_damaged_files(spark, lake, tmp_pat
     assert repr(json.loads(landed)) == repr(document)
     audit = details_feed_audit(spark, lake.source_dir).select("file_name", "documents", "unreadable")
     assert_rows(audit, [("whole.json", 1, 0), ("cut.json", 1, 1)])
+
+
+def test_a_file_is_judged_once_and_not_for_each_of_its_documents(spark, tmp_path):
+    (tmp_path / "a.json").write_text('[{"userId": 1},\n{"userId": 2}]')
+    documents = read_documents(spark, str(tmp_path))
+    per_document, per_file = executed_plan(documents).split("Generate posexplode")
+    assert "text#" in per_file and "text#" not in per_document and "parts#" not in per_document
+    assert_rows(documents.drop("doc"), [("a.json", 0, False), ("a.json", 1, False)])

@@ -61,12 +61,14 @@ def _documents(contents: DataFrame) -> DataFrame:
     marked = F.from_json(F.concat(F.lit("["), listed, F.lit(f',["{END_MARK}"]]')), "array<array<string>>", _STRICT_JSON)
     is_complete = (F.size(parts) == 2) & (F.get(parts, 1) == F.lit([END_MARK]))
     damaged = ~(is_complete & (is_array | (F.size(F.get(parts, 0)) == 1))).eqNullSafe(True)
-    documents = F.when(damaged, F.array(text)).otherwise(F.get(parts, 0))
+    documents = F.when(F.col("damaged"), F.array(text)).otherwise(F.get(parts, 0))
     return (
         contents.select(file_name.alias("file_name"), F.ltrim("value", F.lit("\ufeff")).alias("text"))
         # A generator keeps Spark from copying the parse into every later filter and projection.
         .withColumn("parts", F.explode(F.array(marked)))
-        .select("file_name", F.posexplode(documents).alias("doc_no", "doc"), damaged.alias("damaged"))
+        # Judged while the file is one row: after the split, every document would go through the whole text again.
+        .withColumn("damaged", damaged)
+        .select("file_name", F.posexplode(documents).alias("doc_no", "doc"), "damaged")
         .withColumns({"doc_no": F.col("doc_no").cast("bigint"), "doc": F.coalesce("doc", F.lit("null"))})
     )
 
