@@ -13,7 +13,7 @@ from varve.functions import json_values
 from varve.operators.documents import member_types, parse_objects
 from varve.plans.exploration import count_bot_flags, first_keywords, inferred_feed_schema, json_schema_inference
 from varve.plans.extraction import land_documents
-from varve.sources.json_files import read_documents
+from varve.sources.json_files import read_documents, stream_documents
 from varve.streaming.feed import details_feed_audit, ingest_profile_files, triage_landing
 
 VALUES = ("5", '"5"', "2.5", "1.0", "1e2", "1", "0", "true", '"true"', '""', "null", "[5]", "{}", "4294967296")
@@ -164,3 +164,9 @@ def test_a_file_is_judged_once_and_not_for_each_of_its_documents(spark, tmp_path
     per_document, per_file = executed_plan(documents).split("Generate posexplode")
     assert "text#" in per_file and "text#" not in per_document and "parts#" not in per_document
     assert_rows(documents.drop("doc"), [("a.json", 0, False), ("a.json", 1, False)])
+
+
+def test_streamed_documents_do_not_carry_the_text_of_their_file(spark, tmp_path):
+    plan = stream_documents(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
+    per_document, per_file = plan.split("Generate posexplode")
+    assert "text#" in per_file and "text#" not in per_document and "parts#" not in per_document
