@@ -6,9 +6,9 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, day, frame, micros, tuples
-from varve.domain.entities import HASHTAGS, POST_HASHTAGS
-from varve.domain.staging import kept_rows, stage
+from tests.support import assert_rows, day, executed_plan, frame, micros, tuples
+from varve.domain.entities import ACCOUNTS, HASHTAGS, POST_HASHTAGS
+from varve.domain.staging import kept_rows, rehash, stage
 from varve.operators.changes import change_feed
 from varve.operators.keys import greatest_per_key, latest_per_key
 from varve.operators.loads import first_grown_load, load_sequence
@@ -164,3 +164,13 @@ def test_pending_loads(spark, available, applied, first):
 def test_late_rows_are_refused_when_the_later_loads_are_gone(spark):
     with pytest.raises(ValueError, match="no longer holds"):
         first_grown_load(ledger(spark, {1: 6}), ledger(spark, {1: 5, 2: 5}))
+
+
+def test_a_merge_shuffles_no_hash_that_it_can_work_out_again(spark):
+    rows = [(key, tag, None, day(load)) for key in (1, 2) for load, tag in enumerate(["a", "a", None, ""])]
+    staged = stage(HASHTAGS, materialize(frame(spark, HASHTAGS.schema, rows)))
+    merged = merge_snapshots(None, staged, HASHTAGS.keys, None, clustered=True, rehash=rehash(HASHTAGS, staged))
+    after_the_shuffle, before_it = executed_plan(merged).split("Exchange rangepartitioning")
+    assert "sha2" in after_the_shuffle and "sha2" not in before_it
+    assert_rows(merged, merge_snapshots(None, staged, HASHTAGS.keys, None))
+    assert rehash(ACCOUNTS, stage(ACCOUNTS, frame(spark, ACCOUNTS.schema, []))) is None

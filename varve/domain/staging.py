@@ -1,6 +1,6 @@
 """Staged rows: a load's kept rows, cleaned and stamped with the hash that change detection compares."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from varve.columns import INGEST_TIME, SHA_KEY
 from varve.domain.cleaning import clean_advertisements
@@ -26,6 +26,15 @@ def stage(entity: Entity, rows: DataFrame, row_hash: RowHash = exact_hash) -> Da
     Secrets count in the hash, so that a new one is a change, and are then dropped.
     """
     cleaned = clean_advertisements(rows) if entity is ADVERTISEMENTS else rows
+    return cleaned.withColumn(SHA_KEY, _hash(entity, cleaned, row_hash)).drop(*entity.secrets)
+
+
+def rehash(entity: Entity, staged: DataFrame) -> Column | None:
+    """The exact hash of staged rows from their other columns; None where it covers secrets, which they lack."""
+    return None if entity.secrets else _hash(entity, staged.drop(SHA_KEY), exact_hash)
+
+
+def _hash(entity: Entity, cleaned: DataFrame, row_hash: RowHash) -> Column:
     unhashed = {*entity.keys, *entity.position, INGEST_TIME}
     hashed = [name for name in cleaned.columns if name not in unhashed] or entity.keys
-    return cleaned.withColumn(SHA_KEY, row_hash([cleaned.schema[name] for name in hashed])).drop(*entity.secrets)
+    return row_hash([cleaned.schema[name] for name in hashed])

@@ -27,6 +27,7 @@ def merge_snapshots(
     keys: Sequence[str],
     loads: DataFrame | None,
     clustered: bool = False,
+    rehash: Column | None = None,
 ) -> DataFrame:
     """Merge hash-stamped snapshots, oldest first, into the current versions of a history.
 
@@ -34,6 +35,9 @@ def merge_snapshots(
     version and opens another. Given the `load_sequence` of these loads, empty ones included, a load that lacks
     a key closes its version too; without it, absence deletes nothing.
 
+    A hash does not compress, and outweighs most rows. Given `rehash`, which works out a row's `sha_key` from its
+    other columns, the rows are shuffled and sorted without it.
+
     Returns what replaces `current`. Open versions end at `OPEN_END`; closed ones have an `end_reason`.
     """
     rows = snapshots
@@ -42,7 +46,13 @@ def merge_snapshots(
         if current is not None:
             current = current.withColumn(NEXT_LOAD, loads.select(F.min(INGEST_TIME)).scalar())
     rows = _continuing(current, rows.withColumnRenamed(INGEST_TIME, VALID_FROM))
-    versions = _collapse_runs(rows.repartitionByRange(*keys) if clustered else rows, keys, F.col(SHA_KEY))
+    if rehash is not None:
+        bare = rows.drop(SHA_KEY)
+        shuffled = bare.repartitionByRange(*keys) if clustered else bare.repartition(*keys)
+        rows = shuffled.sortWithinPartitions(*keys, VALID_FROM).withColumn(SHA_KEY, rehash)
+    elif clustered:
+        rows = rows.repartitionByRange(*keys)
+    versions = _collapse_runs(rows, keys, F.col(SHA_KEY))
     return versions.select(
         *snapshots.drop(INGEST_TIME).columns,
         VALID_FROM,

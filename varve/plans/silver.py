@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from varve.columns import END_REASON, INGEST_TIME, IS_CURRENT, VALID_FROM, VALID_TO
 from varve.domain import entities
 from varve.domain.entities import Entity
-from varve.domain.staging import kept_rows, stage, tabular
+from varve.domain.staging import kept_rows, rehash, stage, tabular
 from varve.operators.joins import union_all
 from varve.operators.loads import from_load, loads_of
 from varve.operators.temporal import integrity
@@ -21,10 +21,10 @@ PERIOD_SCHEMA = f"{VALID_FROM} timestamp, {VALID_TO} timestamp, {IS_CURRENT} boo
 
 def merge_staged(lake: Lake, entity: Entity, staged: Staged) -> HistoryTable:
     """Merge the staged loads that are pending into the stored history."""
-    versioned = stage(entity, tabular(entity, lake.source(entity))).drop(*entity.position, INGEST_TIME).schema
-    schema = StructType(versioned.fields + StructType.fromDDL(PERIOD_SCHEMA).fields).toNullable()
+    versioned = stage(entity, tabular(entity, lake.source(entity))).drop(*entity.position, INGEST_TIME)
+    schema = StructType(versioned.schema.fields + StructType.fromDDL(PERIOD_SCHEMA).fields).toNullable()
     history = HistoryTable(lake.spark, lake.path("silver", entity.name), entity.keys, schema)
-    history.catch_up(staged, entity.absence_deletes)
+    history.catch_up(staged, entity.absence_deletes, rehash(entity, versioned))
     return history
 
 

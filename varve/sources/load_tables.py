@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -130,14 +130,15 @@ class HistoryTable(LoadTable):
     def current(self) -> DataFrame:
         return self.read(CURRENT)
 
-    def catch_up(self, staged: Staged, absence_deletes: bool = True) -> None:
-        """Merge, oldest first, the source's loads that the history does not have yet."""
+    def catch_up(self, staged: Staged, absence_deletes: bool = True, rehash: Column | None = None) -> None:
+        """Merge, oldest first, the source's loads that the history does not have yet, by `merge_snapshots`."""
         self.create_if_missing()
         if not (pending := self.pending(staged.source)):
             return
         current, closed = self._before(pending.first)
         loads = load_sequence(from_load(pending.ledger, pending.first)) if absence_deletes else None
-        versions = merge_snapshots(current, staged.rows_from(pending.first), self.keys, loads, clustered=True)
+        snapshots = staged.rows_from(pending.first)
+        versions = merge_snapshots(current, snapshots, self.keys, loads, clustered=True, rehash=rehash)
         section = F.when(F.col(IS_CURRENT), CURRENT).otherwise(CLOSED)
         written = self.write_sections(versions, section, [*self.keys, VALID_FROM])
         self.add(written, staying={CURRENT: [], CLOSED: closed, LEDGER: [pending.folder]})
