@@ -103,6 +103,15 @@ class SnapshotTable(LoadTable):
         return stored_from
 
 
+class SnapshotCopy(LoadTable):
+    """Rows made from a snapshot as it stands. The loads that it has replaced are not copied."""
+
+    def catch_up(self, source: DataFrame, newest: DataFrame) -> None:
+        """Make `newest` the whole table, if the source has pending loads."""
+        if pending := self.pending(source):
+            self.publish({ROWS: self.write(newest), LEDGER: [pending.folder]})
+
+
 class LoadFigures(LoadTable):
     """A row of figures for each load, which is worked out only while the load is pending."""
 
