@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from tests.support import assert_rows, day, land
 from varve.domain.entities import HASHTAGS
 from varve.plans.bronze import load_extracts
+from varve.plans.silver import merge_source
 
 
 def footers(folder):
@@ -20,3 +21,12 @@ def test_staging_stores_only_the_newest_load_and_hands_on_all(lake):
     assert sum(footer.num_rows for footer in footers(staging.path) if "sha_key" in footer.schema.names) == 5
     assert staged.count() == 20
     assert_rows(staging.read(), staged.where("tag_text = 'tag3'"))
+
+
+def test_a_stored_version_takes_less_room_than_the_digits_of_its_hash(lake):
+    versions = 20_000
+    land(lake.source_dir, HASHTAGS, [(key, f"tag{key}", 1, day(0)) for key in range(versions)])
+    merge_source(lake, HASHTAGS)
+    history = lake.table("silver", HASHTAGS.name)
+    for [folder] in (history.folders(), history.write(history.read())):
+        assert 0 < sum(file.stat().st_size for file in Path(history.path, folder).glob("*.parquet")) < 56 * versions

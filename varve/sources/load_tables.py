@@ -49,6 +49,9 @@ class Pending:
 class LoadTable(Table):
     """A table that knows which rows of its source it has taken."""
 
+    # Hexadecimal hashes take half the room under zstd, and all of it under Spark's default codec.
+    compression = "zstd"
+
     def ledger(self) -> DataFrame:
         return self._read_ledger(*self.folders(LEDGER))
 

@@ -40,6 +40,9 @@ type Sections = dict[str, list[str]]
 class Table:
     """A stored table. Without a declared `schema` it adopts that of the first rows written."""
 
+    # The parquet codec, by default the session's. The pointer records it, so that compaction keeps it.
+    compression: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
         self.spark = spark
         self.path = path
@@ -47,6 +50,7 @@ class Table:
         pointer = json.loads(files.read_text(spark, f"{path}/{POINTER}")) if self.exists else {}
         self.sections: Sections = pointer.get("sections", {})
         self.progress: dict[str, Any] = pointer.get("progress", {})
+        self.compression = pointer.get("compression") or self.compression
         if schema is None and self.exists:
             schema = StructType.fromJson(pointer["schema"])
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -105,14 +109,14 @@ class Table:
     def write(self, rows: DataFrame) -> list[str]:
         """Write `rows` where no reader sees them until they are published."""
         folder = new_folder()
-        self._typed(rows).write.parquet(f"{self.path}/{folder}")
+        self._typed(rows).write.parquet(f"{self.path}/{folder}", compression=self.compression)
         return [folder]
 
     def write_sections(self, rows: DataFrame, section: Column, order: Sequence[str] = ()) -> Sections:
         """Like `write`, but one job sends each row to the section that it names, sorted by `order`."""
         folder = new_folder()
         labelled = self._typed(rows).withColumn("section", section).sortWithinPartitions("section", *order)
-        labelled.write.partitionBy("section").parquet(f"{self.path}/{folder}")
+        labelled.write.partitionBy("section").parquet(f"{self.path}/{folder}", compression=self.compression)
         names = [name for name in files.listing(self.spark, f"{self.path}/{folder}") if name.startswith("section=")]
         return {name.removeprefix("section="): [f"{folder}/{name}"] for name in names}
 
@@ -130,7 +134,7 @@ class Table:
         for folder in _top_folders(self.sections) - _top_folders(sections):
             files.write_text(self.spark, f"{self.path}/{folder}/_replaced", "")
         pointer = {"schema": self.schema.jsonValue(), "sections": sections, "progress": self.progress | progress}
-        files.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(pointer))
+        files.write_text(self.spark, f"{self.path}/{POINTER}", json.dumps(pointer | {"compression": self.compression}))
         self.exists, self.sections, self.progress = True, sections, pointer["progress"]
 
     def compact(self, target_bytes: int | None = None, keys: Sequence[str] = ()) -> None:
