@@ -174,3 +174,13 @@ def test_a_merge_shuffles_no_hash_that_it_can_work_out_again(spark):
     assert "sha2" in after_the_shuffle and "sha2" not in before_it
     assert_rows(merged, merge_snapshots(None, staged, HASHTAGS.keys, None))
     assert rehash(ACCOUNTS, stage(ACCOUNTS, frame(spark, ACCOUNTS.schema, []))) is None
+
+
+def test_integrity_shuffles_packed_hashes_and_still_tells_all_apart(spark):
+    hashes = ["0a", "0A", "a", "61", "zz", "zy", "", None]
+    pairs = [(first, second) for first in hashes for second in hashes]
+    rows = [(key, sha, day(start), day(start + 1)) for key, pair in enumerate(pairs) for start, sha in enumerate(pair)]
+    history = materialize(frame(spark, "id int, sha_key string, valid_from timestamp, valid_to timestamp", rows))
+    found = integrity(history, ["id"])
+    assert "unhex" in executed_plan(found).partition("Exchange hashpartitioning")[2]
+    assert found.first().redundant == len(hashes) - 1

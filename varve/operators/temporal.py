@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from varve.columns import IS_CURRENT, SHA_KEY, VALID_FROM, VALID_TO
@@ -50,7 +50,7 @@ def integrity(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     start, end = F.col(VALID_FROM), F.col(VALID_TO)
     timeline = Window.partitionBy(*keys).orderBy(start, end)
     covered = F.col("_covered_until")
-    placed = history.withColumns(
+    placed = history.withColumn(SHA_KEY, _packed(F.col(SHA_KEY))).withColumns(
         {
             "_covered_until": F.max(end).over(timeline.rowsBetween(Window.unboundedPreceding, -1)),
             "_repeats": F.lag(SHA_KEY).over(timeline) == F.col(SHA_KEY),
@@ -66,6 +66,13 @@ def integrity(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _packed(digest: Column) -> Column:
+    """A value that is equal exactly when the hash is, and takes half the bytes if that is lower-case hexadecimal."""
+    is_hex = digest.rlike(r"\A[0-9a-f]*\z") & (F.octet_length(digest) % 2 == 0)
+    as_bytes, as_text = F.concat(F.lit(b"x"), F.unhex(digest)), F.concat(F.lit(b"t"), digest.cast("binary"))
+    return F.when(is_hex, as_bytes).otherwise(as_text)
+
+
 def overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join two histories over time: one row per pair of a key's versions whose periods overlap.
 
