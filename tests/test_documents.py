@@ -170,3 +170,23 @@ def test_streamed_documents_do_not_carry_the_text_of_their_file(spark, tmp_path)
     plan = stream_documents(spark, str(tmp_path))._jdf.queryExecution().analyzed().toString()
     per_document, per_file = plan.split("Generate posexplode")
     assert "text#" in per_file and "text#" not in per_document and "parts#" not in per_document
+
+
+def test_no_step_copies_a_whole_file_between_its_scan_and_its_split(spark, tmp_path):
+    (tmp_path / "a +%ż.json").write_text('\ufeff \r\n\t[{"a":"ż"},\nnull]', encoding="utf-8")
+    (tmp_path / "b.json").write_text('{"b":1}')
+    # This file is cut short on purpose, for the test.
+    (tmp_path / "c.json").write_text("[{},")
+    documents = read_documents(spark, str(tmp_path))
+    split, *below = executed_plan(documents).split("Generate posexplode")[1].split("+- ")
+    assert len(below) == 1 and "FileScan text" in below[0]
+    assert split.count("from_json") == 1 and "RLIKE" not in split
+    assert_rows(
+        documents.coalesce(1),
+        [
+            ("a +%ż.json", 0, '{"a":"ż"}', False),
+            ("a +%ż.json", 1, "null", False),
+            ("b.json", 0, '{"b":1}', False),
+            ("c.json", 0, "[{},", True),
+        ],
+    )

@@ -17,6 +17,7 @@ from varve.sources import files
 ANY_NAME = "*"
 JSON_NAMES = "*.json"
 
+_CONTENTS = "text string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The metadata under which a view's field keeps the exact name of its member.
@@ -28,7 +29,7 @@ def read_documents(spark: SparkSession, folder: str, pattern: str = JSON_NAMES)
 
     A file that is `damaged` is one row, whose `doc` is all its text.
     """
-    return _documents(spark.read.text(folder, wholetext=True, pathGlobFilter=pattern))
+    return _documents(spark.read.schema(_CONTENTS).text(folder, wholetext=True, pathGlobFilter=pattern))
 
 
 def stream_documents(
@@ -37,7 +38,7 @@ def stream_documents(
     """The rows of `read_documents` as a stream of newly landed files."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     # A file may get its final name long after it was written, and Spark would overlook it after a week.
-    reader = spark.readStream.options(maxFileAge="36500d", **limit)
+    reader = spark.readStream.schema(_CONTENTS).options(maxFileAge="36500d", **limit)
     return _documents(reader.text(folder, wholetext=True, pathGlobFilter=pattern))
 
 
@@ -52,27 +53,40 @@ def list_files(spark: SparkSession, folder: str, pattern: str = JSON_NAMES) -> D
 
 
 def _documents(contents: DataFrame) -> DataFrame:
+    """Split files straight from the scan: every step in between would hold further copies of a whole file."""
     # Spark gives the name as in a URI, where a plus sign is itself and not a space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    text, parts = F.col("text"), F.col("parts")
-    is_array = text.rlike(r"\A[ \t\r\n]*\[")
-    listed = F.when(is_array, text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
-    # Spark ignores whatever trails a value, so the file is parsed along with a mark that must follow it directly.
-    marked = F.from_json(F.concat(F.lit("["), listed, F.lit(f',["{END_MARK}"]]')), "array<array<string>>", _STRICT_JSON)
-    is_complete = (F.size(parts) == 2) & (F.get(parts, 1) == F.lit([END_MARK]))
-    damaged = ~(is_complete & (is_array | (F.size(F.get(parts, 0)) == 1))).eqNullSafe(True)
-    documents = F.when(F.col("damaged"), F.array(text)).otherwise(F.get(parts, 0))
-    return (
-        contents.select(file_name.alias("file_name"), F.ltrim("value", F.lit("\ufeff")).alias("text"))
-        # A generator keeps Spark from copying the parse into every later filter and projection.
-        .withColumn("parts", F.explode(F.array(marked)))
-        # Judged while the file is one row: after the split, every document would go through the whole text again.
-        .withColumn("damaged", damaged)
-        .select("file_name", F.posexplode(documents).alias("doc_no", "doc"), "damaged")
-        .withColumns({"doc_no": F.col("doc_no").cast("bigint"), "doc": F.coalesce("doc", F.lit("null"))})
+    file_name = F.url_decode(F.replace(F.substring_index(F.input_file_name(), "/", -1), F.lit("+"), F.lit("%2B")))
+    entries = F.posexplode(_entries(F.ltrim("text", F.lit("\ufeff")))).alias("doc_no", "entry")
+    return contents.select(file_name.alias("file_name"), entries).select(
+        "file_name",
+        F.col("doc_no").cast("bigint").alias("doc_no"),
+        F.coalesce("entry.doc", F.lit("null")).alias("doc"),
+        "entry.damaged",
     )
 
 
+def _entries(text: Column) -> Column:
+    """A file as an array of (doc, damaged): its documents, or else its whole text."""
+    # A regex would first copy the whole file into a Java string.
+    is_array = F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    listed = F.when(is_array, "").otherwise("["), text, F.when(is_array, "").otherwise("]")
+    # Spark ignores whatever trails a value, so the file is parsed along with a mark that must follow it directly.
+    marked = F.concat(F.lit("["), *listed, F.lit(f',["{END_MARK}"]]'))
+
+    def entry(doc: Column, damaged: bool) -> Column:
+        return F.struct(doc.alias("doc"), F.lit(damaged).alias("damaged"))
+
+    def judge(parts: Column) -> Column:
+        documents = F.get(parts, 0)
+        is_complete = (F.size(parts) == 2) & (F.get(parts, 1) == F.lit([END_MARK]))
+        is_sound = is_complete & (is_array | (F.size(documents) == 1))
+        sound = F.transform(documents, lambda doc: entry(doc, damaged=False))
+        return F.when(is_sound, sound).otherwise(F.array(entry(text, damaged=True)))
+
+    # As the argument of a function, the file is parsed once however often the parts are looked at.
+    return F.transform(F.array(F.from_json(marked, "array<array<string>>", _STRICT_JSON)), judge)[0]
+
+
 def with_members(documents: DataFrame, declared: Declared) -> DataFrame:
     """Add whether each document is a `readable` object, and its declared members, of which a bad one is null."""
     parsed = F.col("_parsed")
